@@ -1,0 +1,52 @@
+"""Exhaustive subset search over one short list of sells: the only Python run in tasks."""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Tasks receive this module's code with the function, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _subset_sums(items: np.ndarray) -> np.ndarray:
+    """The sum of every subset, at the index whose bits name its members."""
+    sums = np.zeros(1, dtype=complex)
+    for item in items:
+        sums = np.concatenate([sums, sums + item])
+    return sums
+
+
+def _search(quantities, values, quantity: float, value: float, slack: float) -> tuple[int, int]:
+    # Complex numbers sort by real, then imaginary part: here by quantity, then value.
+    items = quantities + 1j * values
+    half = (len(items) + 1) // 2
+    front = _subset_sums(items[:half])
+    order = np.argsort(front, kind="stable")
+    wanted = complex(quantity, value) - _subset_sums(items[half:])
+    start = np.searchsorted(front[order], wanted - 1j * slack, side="left")
+    end = np.searchsorted(front[order], wanted + 1j * slack, side="right")
+    ways = int((end - start).sum())
+    if not ways:
+        return 0, 0
+    back = int(np.argmax(end > start))
+    return ways, back << half | int(order[start[back] : end[back]].min())
+
+
+def matching_subset(quantities: Column, values: Column, quantity: Column, value: Column, slack: float) -> Column:
+    """How many ``ways`` items add up to a quantity and, within ``slack``, to a value.
+
+    ``members`` has a bit set for each item of the way that ends earliest in the list. Halves of
+    the list are enumerated and met in the middle, at a cost of 2**(n/2). Amounts are whole
+    numbers held as doubles, whose sums are exact below 2**53.
+    """
+
+    @F.pandas_udf("ways bigint, members bigint")
+    def search(quantities: pd.Series, values: pd.Series, quantity: pd.Series, value: pd.Series) -> pd.DataFrame:
+        found = [_search(*row, slack) for row in zip(quantities, values, quantity, value)]
+        return pd.DataFrame(found, columns=["ways", "members"])
+
+    return search(quantities, values, quantity, value)
