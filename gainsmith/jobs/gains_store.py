@@ -19,24 +19,23 @@ _GAINS = {**DATED_GAINS, "match_method": "string", COPIES: "bigint", "refreshed"
 
 @dataclass(frozen=True)
 class GainsStore:
-    """The dated gains of two statements, stored beside the bucket totals they came from.
+    """The dated gains of tagged statement rows, stored beside the bucket totals they came from.
 
     Bucket totals add up, so new trades are merged without reading the earlier ones, and only
     the positions that they touch are matched and written again.
     """
 
     folder: Folder
-    short_term: DataFrame
-    long_term: DataFrame
+    statements: DataFrame
     policy: TaxPolicy = ENACTED
 
     def open(self, trades: DataFrame | None = None) -> None:
-        """Date both statements by the trades known so far, unless the store exists already."""
+        """Date the statements by the trades known so far, unless the store exists already."""
         if self._gains.has(OPENING):
             return
         if trades is not None:
             self._positions.replace(OPENING, self._sold(trades))
-        matching = Matching(self._positions.written_by(OPENING), self.short_term, self.long_term, self.policy)
+        matching = Matching(self._positions.written_by(OPENING), self.statements, self.policy)
         self._gains.replace(OPENING, matching.counted_gains.withColumn("refreshed", F.lit(False)))
 
     def add_trades(self, delivery: str, trades: DataFrame) -> None:
@@ -51,10 +50,8 @@ class GainsStore:
             raise RuntimeError(f"The store in {self.folder.path} has not been opened")
         self._positions.replace(change, positions)
         touched = self._positions.written_by(change).dropna(subset=list(POSITION))
-        statements = (
-            lookup(statement, touched, POSITION, "left_semi") for statement in (self.short_term, self.long_term)
-        )
-        gains = Matching(touched, *statements, self.policy).counted_gains
+        statements = lookup(self.statements, touched, POSITION, "left_semi")
+        gains = Matching(touched, statements, self.policy).counted_gains
         self._gains.replace(change, gains.withColumn("refreshed", F.lit(True)), touched)
 
     def gains(self) -> DataFrame:

@@ -71,7 +71,7 @@ def _described_entries(matching: Matching, features: dict[str, Column]) -> DataF
         .select(*POSITION, "long_units", F.inline("terms"))
         .where(F.col("units").isNotNull())
     )
-    return matching.with_position(entries).withColumns(features).select(*ENTRY, *features)
+    return lookup(entries, matching.positions, POSITION).withColumns(features).select(*ENTRY, *features)
 
 
 def _labels(reviews: DataFrame, held_out_from: date) -> DataFrame:

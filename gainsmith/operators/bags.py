@@ -21,13 +21,12 @@ def copies_in(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
 
 
-def with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every number from ``first`` up to ``last``, in arrays of bounded size."""
-    start = F.col("_start")
+def with_range(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """Repeat each row for every number between two SQL bounds, in arrays of bounded size."""
     return (
-        rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_LONGEST_ARRAY))))
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + _LONGEST_ARRAY - 1, last))))
-        .drop("_start")
+        rows.selectExpr("*", f"explode(sequence({first}, {last}, {_LONGEST_ARRAY})) AS _from")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {_LONGEST_ARRAY - 1}, {last}))) AS {name}")
+        .drop("_from")
     )
 
 
@@ -35,7 +34,7 @@ def expand(rows: DataFrame) -> DataFrame:
     """Write each row out as often as it occurs, which is at least once."""
     if COPIES not in rows.columns:
         return rows
-    return with_range(rows, "_copy", F.lit(1), F.col(COPIES)).drop(COPIES, "_copy")
+    return with_range(rows, "_copy", "1", COPIES).drop(COPIES, "_copy")
 
 
 def tally(expected: DataFrame, actual: DataFrame) -> DataFrame:

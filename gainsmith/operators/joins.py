@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
@@ -14,7 +14,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
-    where: Column | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Join rows that may be skewed on ``keys`` to facts that have a few rows per key at most.
 
@@ -26,21 +26,23 @@ def lookup(
     one when it finds the facts small.
 
     Keys must have the same types on both sides, as they would hash differently otherwise.
-    ``where`` is a further condition for a row and a fact to match.
+    ``where`` is a further SQL condition for a row and a fact to match.
     """
-    differing = [key for key in keys if rows.schema[key].dataType != facts.schema[key].dataType]
-    if differing:
+    ours, theirs = dict(rows.dtypes), dict(facts.dtypes)
+    if differing := [key for key in keys if ours[key] != theirs[key]]:
         raise TypeError(f"Join keys differ in type: {differing}")
-    route = F.xxhash64(*keys)
-    theirs = {key: f"_their_{key}" for key in (_ROUTE, *keys)}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
-        for key, other in theirs.items()
-    ]
-    if where is not None:
-        conditions.append(where)
-    facts = facts.withColumn(_ROUTE, route).withColumnsRenamed(theirs)
-    return rows.withColumn(_ROUTE, route).join(facts, conditions, how).drop(_ROUTE, *theirs.values())
+
+    route, equals = f"xxhash64({', '.join(keys)})", "<=>" if match_nulls else "="
+    renamed = {key: f"_their_{key}" for key in (_ROUTE, *keys)}
+    facts = facts.selectExpr(
+        f"{route} AS {renamed[_ROUTE]}", *(f"`{name}` AS `{renamed.get(name, name)}`" for name in theirs)
+    )
+    same_keys = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
+    return (
+        rows.selectExpr("*", f"{route} AS {_ROUTE}")
+        .join(facts, F.expr(f"{same_keys} AND ({where})"), how)
+        .drop(_ROUTE, *renamed.values())
+    )
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,16 +18,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainsmith.functions.money import AMOUNT, REMAINDER, TOTAL, or_zero
+from gainsmith.functions.money import AMOUNT, EXACT_VALUE, REMAINDER, TOTAL
 from gainsmith.operators.bags import COPIES, expand
-from gainsmith.operators.joins import lookup
+from gainsmith.operators.joins import lacking_keys, lookup
 from gainsmith.operators.positions import (
-    SIDES,
+    YEAR_TOTALS,
     period_buckets,
     sells_in,
     sold_positions,
     symbol_totals,
-    with_year_totals,
 )
 from gainsmith.operators.statements import tagged
 from gainsmith.policy import ENACTED, LONG_TERM, SHORT_TERM, TaxPolicy
@@ -35,28 +34,31 @@ from gainsmith.sources.schemas import POSITION, STATEMENT_AMOUNTS
 from gainsmith.sources.tables import Books
 from gainsmith.workspace import checkpoint
 
-EXACT = "exact"
-FALLBACK = "fallback"
-RESIDUAL = "residual"
-UNMATCHED = "unmatched"
+_SHORT_TERM_DATES = """
+    CASE
+        WHEN is_leftover THEN array(past_trade_date)
+        WHEN equals_before AND equals_after THEN array(before_date, after_date)
+        WHEN equals_before THEN array(before_date)
+        ELSE array(after_date)
+    END
+"""
 
 
 def is_guessed() -> Column:
     """Whether a gain's date was guessed or not found at all."""
-    return F.col("match_method").isin(FALLBACK, UNMATCHED)
+    return F.expr("match_method IN ('fallback', 'unmatched')")
 
 
 @dataclass(frozen=True)
 class Matching:
-    """The stages of matching two statements to sold positions, each a lazy DataFrame.
+    """The stages of matching tagged statement rows to sold positions, each a lazy DataFrame.
 
     Statement rows are only ever joined to one row per key. Equal residuals are counted, not
     paired with the rows they match, so a position with many statement rows costs linear work.
     """
 
     positions: DataFrame
-    short_term: DataFrame
-    long_term: DataFrame
+    statements: DataFrame
     policy: TaxPolicy = ENACTED
     keys: Sequence[str] = POSITION
 
@@ -64,25 +66,44 @@ class Matching:
     def of(cls, books: Books, policy: TaxPolicy = ENACTED) -> Self:
         """Match a raw tradebook and its statements."""
         positions = sold_positions(sells_in(books.trades, policy), policy)
-        return cls(positions, books.short_term, books.long_term, policy)
+        return cls(positions, tagged(books.short_term, books.long_term), policy)
 
     def checkpointed(self) -> Self:
-        """The same matching on positions computed once, for work that needs many stages."""
+        """The same matching on positions computed once, for work that takes several actions."""
         return replace(self, positions=checkpoint(self.positions))
 
     @cached_property
-    def statements(self) -> DataFrame:
-        """The rows to be dated, tagged with their term."""
-        return tagged(self.short_term, self.long_term)
+    def compared(self) -> DataFrame:
+        """Statement rows beside their position's buckets and totals, null if it has no sells."""
+        facts = self.positions.selectExpr("*", "true AS has_sells")
+        return (
+            lookup(self.statements, facts, self.keys)
+            # Always true. It keeps the dates from being pruned in some stages only, so that all
+            # stages ask for the same positions and Spark aggregates the tradebook just once.
+            .where("(before_date < after_date) IS NOT FALSE")
+            .selectExpr(
+                "*",
+                *(f"{total} AS {name}" for name, total in YEAR_TOTALS.items()),
+                "(sell_value = before_value) IS TRUE AS equals_before",
+                "(sell_value = after_value) IS TRUE AS equals_after",
+            )
+            .selectExpr("*", f"type = '{SHORT_TERM}' AND NOT (equals_before OR equals_after) AS is_leftover")
+        )
+
+    @cached_property
+    def dated(self) -> DataFrame:
+        """The dated gains with ``copies``, still beside all the columns of :attr:`compared`."""
+        return self._dated_short_term.unionByName(self._dated_long_term).withColumns(
+            {
+                "date_group": self.policy.period_of(F.col("trade_date")),
+                "match_method": F.expr("if(trade_date IS NULL, 'unmatched', match_method)"),
+            }
+        )
 
     @cached_property
     def counted_gains(self) -> DataFrame:
         """The dated gains with a ``copies`` column in place of repeats made by matching."""
-        short_term = self._dated_short_term.withColumn(COPIES, F.lit(1).cast("long"))
-        short_method = F.when(F.col("is_leftover"), FALLBACK).otherwise(EXACT)
-        return self._as_gains(short_term, SHORT_TERM, short_method).unionByName(
-            self._as_gains(self._dated_long_term, LONG_TERM, F.lit(RESIDUAL))
-        )
+        return self.dated.selectExpr(*self._dated_columns, "type", "match_method", COPIES)
 
     def gains(self) -> DataFrame:
         """Every statement row with its date, period, term and ``match_method``."""
@@ -90,35 +111,32 @@ class Matching:
 
     def exact_matches(self) -> DataFrame:
         """Short-term rows, once for each dated bucket that they equal."""
-        return self._dated_short_term.where(~F.col("is_leftover")).select(*self._dated_columns())
+        return self.dated.where(f"type = '{SHORT_TERM}' AND NOT is_leftover").selectExpr(*self._dated_columns)
 
     def leftovers(self) -> DataFrame:
         """Short-term rows that equal no bucket, dated or not."""
-        return self._leftovers.select(*self.keys, *STATEMENT_AMOUNTS)
+        return self.compared.where("is_leftover").select(*self.keys, *STATEMENT_AMOUNTS)
 
     def fallback_dates(self) -> DataFrame:
         """The leftovers with the date guessed for them."""
-        guessed = self._leftovers.withColumn("trade_date", F.col("past_trade_date"))
-        return guessed.select(*self._dated_columns())
-
-    def counted_residuals(self) -> DataFrame:
-        """The distinct residuals of each position, with their ``copies``."""
-        value = F.col("total_trade_value")
-        return self._count_residuals(
-            self._totals,
-            "last_trade_date",
-            "past_trade_date",
-            F.col("total_quantity").cast(TOTAL).alias("total_quantity"),
-            value.cast(REMAINDER).alias("total_trade_value") if self.policy.round_each_trade else value,
-        )
+        return self.dated.where(f"type = '{SHORT_TERM}' AND is_leftover").selectExpr(*self._dated_columns)
 
     def residuals(self) -> DataFrame:
         """What remains of each position's sells once one leftover is taken off."""
-        return expand(self.counted_residuals())
+        value_type = REMAINDER if self.policy.round_each_trade else EXACT_VALUE
+        leftovers = self.compared.where("is_leftover AND has_sells")
+        without_leftovers = lacking_keys(symbol_totals(self.positions), leftovers, POSITION)
+        return leftovers.unionByName(without_leftovers, allowMissingColumns=True).selectExpr(
+            *POSITION,
+            "last_trade_date",
+            "past_trade_date",
+            f"cast(total_quantity - coalesce(quantity, 0) AS {TOTAL}) AS total_quantity",
+            f"cast(total_trade_value - coalesce(sell_value, 0) AS {value_type}) AS total_trade_value",
+        )
 
     def long_term_matches(self) -> DataFrame:
         """Long-term rows, once for each residual that they equal, or once without a date."""
-        return expand(self._dated_long_term.select(*self._dated_columns(), COPIES))
+        return expand(self.dated.where(f"type = '{LONG_TERM}'").selectExpr(*self._dated_columns, COPIES))
 
     def stages(self) -> dict[str, DataFrame]:
         """Every intermediate table by name, in the order of the work."""
@@ -133,90 +151,49 @@ class Matching:
             "dated_gains": self.gains(),
         }
 
-    def with_position(self, rows: DataFrame) -> DataFrame:
-        """Rows with their position's buckets, totals and ``has_sells``; all null without sells."""
-        return lookup(rows, self._matchable_totals.withColumn("has_sells", F.lit(True)), self.keys)
-
-    @cached_property
-    def _totals(self) -> DataFrame:
-        return with_year_totals(self.positions)
-
-    @cached_property
-    def _matchable_totals(self) -> DataFrame:
-        # Joins imply this filter. Stating it for all uses keeps their plans alike, so that
-        # Spark aggregates the tradebook once and reuses that shuffle.
-        return self._totals.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
-
-    @cached_property
-    def _compared_short_term(self) -> DataFrame:
-        equals = {
-            f"equals_{side}": (F.col("sell_value") == F.col(f"{side}_value")).eqNullSafe(True)
-            for side in SIDES
-        }
-        is_leftover = ~equals["equals_before"] & ~equals["equals_after"]
-        return self.with_position(self.short_term).withColumns({**equals, "is_leftover": is_leftover})
-
-    @cached_property
-    def _leftovers(self) -> DataFrame:
-        return self._compared_short_term.where("is_leftover")
+    @property
+    def _dated_columns(self) -> list[str]:
+        return [*self.keys, *STATEMENT_AMOUNTS, "trade_date", "date_group"]
 
-    @cached_property
+    @property
     def _dated_short_term(self) -> DataFrame:
-        dates = (
-            F.when(F.col("is_leftover"), F.array("past_trade_date"))
-            .when(~F.col("equals_after"), F.array("before_date"))
-            .when(~F.col("equals_before"), F.array("after_date"))
-            .otherwise(F.array("before_date", "after_date"))
-        )
-        return self._compared_short_term.withColumn("trade_date", F.explode(dates)).where(
-            F.col("is_leftover") | F.col("trade_date").isNotNull()
+        return (
+            self.compared.where(f"type = '{SHORT_TERM}'")
+            .selectExpr(
+                "*",
+                f"explode({_SHORT_TERM_DATES}) AS trade_date",
+                "if(is_leftover, 'fallback', 'exact') AS match_method",
+                f"1L AS {COPIES}",
+            )
+            .where("is_leftover OR trade_date IS NOT NULL")
         )
 
-    @cached_property
+    @property
     def _dated_long_term(self) -> DataFrame:
-        to_cents = self.policy.to_cents
-        residuals = self._count_residuals(
-            self._matchable_totals,
-            to_cents(F.col("total_trade_value")).cast(REMAINDER).alias("match_value"),
-            F.col("last_trade_date").alias("trade_date"),
-        )
-        rows = self.long_term.withColumn("match_value", to_cents(F.col("sell_value")).cast(REMAINDER))
-        if self.policy.round_long_term_values:
-            rows = rows.withColumn("sell_value", F.col("match_value").cast(AMOUNT))
-        return lookup(rows, residuals, [*self.keys, "match_value"]).fillna({COPIES: 1})
-
-    def _count_residuals(self, totals: DataFrame, *distinct_by: str | Column) -> DataFrame:
-        """Count each position's residuals in one aggregate, without a further join.
+        """Match long-term rows to the leftovers' residuals, or else to the whole total.
 
-        A position offers its whole total as a residual. Each of its leftovers withdraws that
-        offer and puts in a residual of its own.
+        Each leftover counts 1 at its own residual and 0 at its position's total. So a count at
+        the total, even of 0, shows that the total is no residual in its own right.
         """
-        position = [*self.keys, "last_trade_date", "past_trade_date"]
-        quantity, value = F.col("total_quantity"), F.col("total_trade_value")
-
-        def entry(quantity: Column, value: Column, own: int = 0, offered: int = 0) -> list[Column]:
-            return [
-                quantity.alias("total_quantity"),
-                value.alias("total_trade_value"),
-                F.lit(own).alias("own"),
-                F.lit(offered).alias("offered"),
-            ]
-
-        withdrawal = F.struct(*entry(quantity, value, offered=-1))
-        own = F.struct(*entry(quantity - or_zero("quantity"), value - or_zero("sell_value"), own=1))
-        with_sells = self._leftovers.where("has_sells")
-        entries = totals.select(*position, *entry(quantity, value, offered=1)).unionByName(
-            with_sells.select(*position, F.inline(F.array(withdrawal, own)))
+        to_cents = "bround" if self.policy.half_even else "round"
+
+        def match_value(amount: str) -> str:
+            # What is too large for this type is too large to equal a sell value.
+            return f"try_cast({to_cents}({amount}, 2) AS decimal(18,2))"
+
+        total, residual = map(match_value, ("total_trade_value", "total_trade_value - coalesce(sell_value, 0)"))
+        residuals = (
+            self.compared.where("is_leftover")
+            .selectExpr(*self.keys, f"stack(2, {residual}, 1, {total}, 0) AS (match_value, count)")
+            .groupBy(*self.keys, "match_value")
+            .agg(F.expr("sum(count) AS residuals"))
         )
-        copies = F.sum("own") + F.greatest(F.sum("offered"), F.lit(0))
-        return entries.groupBy(*self.keys, *distinct_by).agg(copies.alias(COPIES)).where(F.col(COPIES) > 0)
-
-    def _dated_columns(self) -> list[str | Column]:
-        period = self.policy.period_of(F.col("trade_date")).alias("date_group")
-        return [*self.keys, *STATEMENT_AMOUNTS, "trade_date", period]
-
-    def _as_gains(self, rows: DataFrame, term: str, method: Column) -> DataFrame:
-        method = F.when(F.col("trade_date").isNull(), UNMATCHED).otherwise(method)
-        return rows.select(
-            *self._dated_columns(), F.lit(term).alias("type"), method.alias("match_method"), COPIES
+        rows = self.compared.where(f"type = '{LONG_TERM}'").selectExpr("*", f"{match_value('sell_value')} AS match_value")
+        if self.policy.round_long_term_values:
+            rows = rows.withColumn("sell_value", F.col("match_value").cast(AMOUNT))
+        return lookup(rows, residuals, [*self.keys, "match_value"]).selectExpr(
+            *self.compared.columns,
+            f"if(coalesce(residuals > 0, match_value = {total}), last_trade_date, NULL) AS trade_date",
+            "'residual' AS match_method",
+            f"greatest(residuals, 1) AS {COPIES}",
         )

@@ -5,7 +5,6 @@ buckets sit side by side in one row, so the tradebook is scanned and shuffled on
 sums absorbing hot positions, and every later join meets one row per position.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,15 @@ from gainsmith.sources.schemas import POSITION
 
 SIDES = ("before", "after")
 
+# A position's two buckets taken together. The past date is the last sale of the earlier bucket,
+# not the first sale of the year.
+YEAR_TOTALS = {
+    "last_trade_date": "greatest(before_date, after_date)",
+    "past_trade_date": "least(before_date, after_date)",
+    "total_quantity": "coalesce(before_quantity + after_quantity, before_quantity, after_quantity)",
+    "total_trade_value": "coalesce(before_value + after_value, before_value, after_value)",
+}
+
 
 def with_base_symbols(trades: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """Trades whose symbols are spelt as in the statements, without series markers."""
@@ -49,17 +57,17 @@ def position_columns(policy: TaxPolicy = ENACTED) -> dict[str, str]:
 
 def bucket_measures(new_rates_from: date, policy: TaxPolicy = ENACTED) -> list[Column]:
     """Aggregates of sells with a ``trade_value`` into the buckets on both sides of a day."""
-    is_before = F.coalesce(F.col("trade_date") < F.lit(new_rates_from), F.lit(False))
+    is_before = f"(trade_date < DATE '{new_rates_from}') IS TRUE"
     measures = {}
-    for side, inside in zip(SIDES, (is_before, ~is_before)):
+    for side, inside in zip(SIDES, (is_before, f"NOT {is_before}")):
         measures |= {
-            f"{side}_count": F.count_if(inside),
-            f"{side}_date": F.max(F.when(inside, F.col("trade_date"))),
-            f"{side}_quantity": F.sum(F.when(inside, F.col("quantity"))),
-            f"{side}_value": F.sum(F.when(inside, F.col("trade_value"))),
+            f"{side}_count": f"count(*) FILTER (WHERE {inside})",
+            f"{side}_date": f"max(trade_date) FILTER (WHERE {inside})",
+            f"{side}_quantity": f"sum(quantity) FILTER (WHERE {inside})",
+            f"{side}_value": f"sum(trade_value) FILTER (WHERE {inside})",
         }
     types = position_columns(policy)
-    return [measure.cast(types[name]).alias(name) for name, measure in measures.items()]
+    return [F.expr(f"cast({measure} AS {types[name]}) AS {name}") for name, measure in measures.items()]
 
 
 def sold_positions(sells: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
@@ -100,31 +108,12 @@ def period_buckets(positions: DataFrame, policy: TaxPolicy = ENACTED) -> DataFra
     )
 
 
-def _both_buckets(measure: str) -> Column:
-    before, after = (F.col(f"{side}_{measure}") for side in SIDES)
-    return F.coalesce(before + after, before, after)
-
-
-def with_year_totals(positions: DataFrame) -> DataFrame:
-    """Add the year's totals and the two dates that matching can assign.
-
-    ``past_trade_date`` is the last sale of the earlier bucket, not the first sale of the year.
-    """
-    value_type = positions.schema["before_value"].dataType
-    return positions.withColumns(
-        {
-            "last_trade_date": F.greatest("before_date", "after_date"),
-            "past_trade_date": F.least("before_date", "after_date"),
-            "total_quantity": _both_buckets("quantity").cast(TOTAL),
-            "total_trade_value": _both_buckets("value").cast(value_type),
-        }
-    )
-
-
-def symbol_totals(positions: DataFrame, keys: Sequence[str] = POSITION) -> DataFrame:
-    """One row per position with just its year totals and dates."""
-    return with_year_totals(positions).select(
-        *keys, "last_trade_date", "past_trade_date", "total_quantity", "total_trade_value"
+def symbol_totals(positions: DataFrame) -> DataFrame:
+    """One row per position with its year totals and the two dates that matching can assign."""
+    types = ("date", "date", TOTAL, dict(positions.dtypes)["before_value"])
+    totals = zip(YEAR_TOTALS.items(), types)
+    return positions.selectExpr(
+        *POSITION, *(f"cast({total} AS {data_type}) AS {name}" for (name, total), data_type in totals)
     )
 
 

@@ -8,52 +8,52 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import AMOUNT, REMAINDER, or_zero, prorate, total
 from gainsmith.operators.bags import COPIES, expand
 from gainsmith.operators.joins import lookup
-from gainsmith.operators.matching import UNMATCHED, Matching, is_guessed
+from gainsmith.operators.matching import Matching, is_guessed
 from gainsmith.operators.positions import SIDES
 from gainsmith.operators.running import Groups, Span, max_of, min_of, within_groups
-from gainsmith.policy import LONG_TERM
+from gainsmith.policy import LONG_TERM, SHORT_TERM
 from gainsmith.sources.schemas import POSITION, STATEMENT, STATEMENT_AMOUNTS
 
 
-def _gaps_to_residuals(matching: Matching) -> DataFrame:
-    """For each long-term sell value of a position, its distance to the nearest residual.
+def _position_findings(matching: Matching) -> DataFrame:
+    """For each long-term sell value of a position, ``nearest_gap`` and ``has_exact``.
 
-    Both kinds of value are sorted together, which puts the nearest residual next to each sell
-    value without comparing every pair.
+    Sell values and residuals are sorted together, which puts the nearest residual next to each
+    sell value without comparing every pair.
     """
-    value, is_residual = F.col("value"), F.col("is_residual")
+    value, is_leftover, is_long = F.col("value"), F.col("is_leftover"), F.col("type") == LONG_TERM
+    whole = F.col("total_trade_value")
 
     def nearest(points: DataFrame, groups: Groups) -> DataFrame:
-        residual = F.when(is_residual, value)
-        neighbours = groups.ordered(points, "value").with_totals(
-            below=max_of(residual), above=min_of(residual, Span.LATER)
+        residual = F.when(is_leftover, value)
+        found = groups.ordered(points, "value").with_totals(
+            below=max_of(residual),
+            above=min_of(residual, Span.LATER),
+            has_exact=max_of(F.col("is_exact"), Span.ALL),
         )
-        gap = F.least(value - F.col("below"), F.col("above") - value).cast(REMAINDER)
-        return neighbours.rows.where("is_stated").select(
-            *POSITION, value.cast(AMOUNT).alias("sell_value"), gap.alias("nearest_gap")
+        gap = F.coalesce(F.least(value - F.col("below"), F.col("above") - value), F.abs(value - whole))
+        return found.rows.where("is_long").select(
+            *POSITION, value.cast(AMOUNT).alias("sell_value"), gap.cast(REMAINDER).alias("nearest_gap"), "has_exact"
         )
 
-    residuals = matching.counted_residuals().select(
-        *POSITION, F.col("total_trade_value").alias("value"), F.lit(True).alias("is_residual")
-    )
-    stated = matching.long_term.select(
-        *POSITION, F.col("sell_value").alias("value"), F.lit(False).alias("is_residual")
-    )
+    is_exact = ~is_long & F.expr("equals_before OR equals_after AND after_date IS NOT NULL")
+    point = F.when(is_long, F.col("sell_value")).when(is_leftover, whole - or_zero("sell_value"))
     points = (
-        residuals.unionByName(stated)
-        .dropna()
-        .groupBy(*POSITION, "value")
-        .agg(F.bool_or(is_residual).alias("is_residual"), F.bool_or(~is_residual).alias("is_stated"))
+        matching.compared.where(whole.isNotNull())
+        .groupBy(*POSITION, whole, point.alias("value"))
+        .agg(
+            F.bool_or(is_leftover).alias("is_leftover"),
+            F.bool_or(is_long).alias("is_long"),
+            F.bool_or(is_exact).alias("is_exact"),
+        )
     )
     return within_groups(points, POSITION, nearest, sized_by=matching.statements)
 
 
 def explain_unmatched(matching: Matching) -> DataFrame:
     """Why each undated gain got no date and, if long-term, how near it came to a residual."""
-    unmatched = matching.counted_gains.where(F.col("match_method") == UNMATCHED)
-    exactly_matched = matching.exact_matches().select(*POSITION, F.lit(True).alias("has_exact")).distinct()
-    rows = lookup(matching.with_position(unmatched), exactly_matched, POSITION)
-    rows = lookup(rows, _gaps_to_residuals(matching), [*POSITION, "sell_value"])
+    matching = matching.checkpointed()
+    unmatched = matching.dated.where(F.isnull("trade_date"))
     reason = (
         F.when(F.isnull("symbol"), "no_symbol")
         .when(F.isnull("has_sells"), "no_sells")
@@ -63,7 +63,7 @@ def explain_unmatched(matching: Matching) -> DataFrame:
         .otherwise("value_differs")
     )
     return expand(
-        rows.select(
+        lookup(unmatched, _position_findings(matching), [*POSITION, "sell_value"]).select(
             *POSITION,
             "type",
             "sell_value",
@@ -87,8 +87,7 @@ def match_within_tolerance(matching: Matching, tolerance: Decimal = Decimal("0.0
 
     day = F.col("nearest.day")
     return (
-        matching.with_position(matching.short_term)
-        .where(~F.greatest(*(F.col("sell_value").eqNullSafe(F.col(f"{side}_value")) for side in SIDES)))
+        matching.compared.where("is_leftover")
         .withColumn("nearest", F.least(*map(candidate, SIDES)))
         .where(day.isNotNull())
         .select(
@@ -108,8 +107,8 @@ def match_by_quantity(matching: Matching) -> DataFrame:
     proposed_date = F.coalesce(before, after)
     proposed_group = matching.policy.period_of(proposed_date)
     return expand(
-        matching.with_position(matching.counted_gains.where(is_guessed()))
-        .where(before.isNull() != after.isNull())
+        matching.checkpointed()
+        .dated.where(is_guessed() & (before.isNull() != after.isNull()))
         .select(
             *POSITION,
             "type",
@@ -132,14 +131,11 @@ def full_residual_matches(matching: Matching) -> DataFrame:
     has claimed.
     """
     claims = (
-        matching.with_position(matching.short_term)
+        matching.compared.where(F.col("type") == SHORT_TERM)
         .groupBy(*POSITION)
         .agg(
             total("sell_value").alias("short_value"),
-            *(
-                F.bool_or(F.col("sell_value") == F.col(f"{side}_value")).alias(f"{side}_claimed")
-                for side in SIDES
-            ),
+            *(F.bool_or(f"equals_{side}").alias(f"{side}_claimed") for side in SIDES),
         )
     )
     to_cents = matching.policy.to_cents
@@ -149,7 +145,7 @@ def full_residual_matches(matching: Matching) -> DataFrame:
         F.when(~F.col(f"{side}_claimed").eqNullSafe(True), F.col(f"{side}_date")) for side in SIDES
     )
     day = F.when(matched, F.greatest(*unclaimed))
-    return lookup(matching.with_position(matching.long_term), claims, POSITION).select(
+    return lookup(matching.compared.where(F.col("type") == LONG_TERM), claims, POSITION).select(
         *STATEMENT,
         day.alias("trade_date"),
         matching.policy.period_of(day).alias("date_group"),
@@ -181,8 +177,7 @@ def split_pro_rata(matching: Matching) -> DataFrame:
         for name in STATEMENT_AMOUNTS
     )
     return (
-        matching.with_position(matching.statements)
-        .withColumn("was_split", (before > 0) & (after > 0))
+        matching.compared.withColumn("was_split", (before > 0) & (after > 0))
         .withColumns(shares)
         .withColumn("date_group", F.explode(periods))
         .select(*POSITION, *pieces, "type", "date_group", "was_split")

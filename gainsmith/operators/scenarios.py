@@ -17,7 +17,7 @@ from gainsmith.operators.positions import (
     sold_positions,
     trade_value,
 )
-from gainsmith.operators.statements import by_term, revised
+from gainsmith.operators.statements import revised, tagged
 from gainsmith.operators.tax import tax_by_period, tax_side_by_side, weighted
 from gainsmith.operators.trades import clean_trades
 from gainsmith.policy import ENACTED, SHORT_TERM, TaxPolicy
@@ -42,11 +42,8 @@ def _nets_by_cutoff(books: Books, cutoffs: list, policy: TaxPolicy) -> DataFrame
         .agg(F.array(*buckets).alias("buckets"))
         .select(*POSITION, F.inline("buckets"))
     )
-    short_term, long_term = (
-        statement.withColumn(_CUTOFF, F.explode(F.lit(cutoffs)))
-        for statement in (books.short_term, books.long_term)
-    )
-    gains = Matching(positions, short_term, long_term, policy, (_CUTOFF, *POSITION)).counted_gains
+    statements = tagged(books.short_term, books.long_term).withColumn(_CUTOFF, F.explode(F.lit(cutoffs)))
+    gains = Matching(positions, statements, policy, (_CUTOFF, *POSITION)).counted_gains
     period = F.when(F.col("trade_date") < F.col(_CUTOFF), "before").otherwise("after")
     return gains.groupBy(_CUTOFF, "account_id", period.alias("tax_period"), "type").agg(
         F.sum(COPIES).alias("row_count"), total(weighted(gains, "realized_pnl")).alias("net")
@@ -127,7 +124,7 @@ def corrections_tax_impact(books: Books, revisions: DataFrame, policy: TaxPolicy
     original = Matching.of(books, policy)
     corrected = Matching(
         sold_positions(clean_trades(books.trades, policy).where(is_sell()), policy),
-        *by_term(revised(original.statements, revisions)),
+        revised(original.statements, revisions),
         policy,
     )
     return (

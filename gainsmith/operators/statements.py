@@ -19,14 +19,6 @@ def tagged(short_term: DataFrame, long_term: DataFrame) -> DataFrame:
     )
 
 
-def by_term(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The short-term and the long-term statement in a tagged table."""
-    short_term, long_term = (
-        statements.where(F.col("type") == term).select(*STATEMENT) for term in TERMS
-    )
-    return short_term, long_term
-
-
 def _revision_defect() -> Column:
     return (
         F.when(F.col("symbol").isNull(), "no_symbol")

@@ -90,7 +90,7 @@ def _searched(windows: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataF
     is_long = F.col("type") == LONG_TERM
     sell = F.struct("sell_no", "trade_quantity", "trade_value", "units", "proceeds")
     gathered = (
-        lookup(with_range(windows, "sell_no", F.col("first"), F.col("last")), sells, [*POSITION, "sell_no"])
+        lookup(with_range(windows, "sell_no", "first", "last"), sells, [*POSITION, "sell_no"])
         .repartition(int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_GAIN)
         .groupBy(*windows.columns)
         .agg(F.sort_array(F.collect_list(sell)).alias("window"))
@@ -122,8 +122,8 @@ def _searched(windows: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataF
 def _members(found: DataFrame) -> DataFrame:
     """One row per gain and ``sell_no`` of its set."""
     is_long, sell_no = F.col("type") == LONG_TERM, F.col("sell_no")
-    start = F.when(is_long, 1).otherwise(F.col("first"))
-    stop = F.when(is_long, F.col("last")).otherwise(F.col("sell_count"))
+    start = f"if(type = '{LONG_TERM}', 1, first)"
+    stop = f"if(type = '{LONG_TERM}', last, sell_count)"
     place = F.when(is_long, sell_no - F.col("first")).otherwise(F.col("last") - sell_no)
     chosen = F.when(place < 0, True).otherwise(F.bit_get("members", place.cast("int")) == 1)
     return with_range(found, "sell_no", start, stop).where(chosen)

@@ -38,7 +38,7 @@ def short_term_fallback_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each position's sells once one short-term leftover is taken off."""
-    return load_matching(spark, data_dir).residuals()
+    return load_matching(spark, data_dir).checkpointed().residuals()
 
 
 def long_term_residual_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gainsmith.operators import corporate_actions, tax, taxpayers
 from gainsmith.operators.matching import Matching
 from gainsmith.operators.positions import sold_positions, with_base_symbols
-from gainsmith.plans.inputs import load_each_statement, load_gains, load_history, load_sells
+from gainsmith.plans.inputs import load_gains, load_history, load_sells, load_statements
 from gainsmith.sources.tables import load
 
 
@@ -20,7 +20,7 @@ def attribute_gains_after_renames(spark: SparkSession, data_dir: str) -> DataFra
     """The dated gains when sells are first carried over to the names their statements use."""
     renames = corporate_actions.resolve_renames(load(spark, data_dir, "corporate_actions"))
     sells = corporate_actions.under_current_symbols(load_sells(spark, data_dir), renames)
-    return Matching(sold_positions(sells), *load_each_statement(spark, data_dir)).gains()
+    return Matching(sold_positions(sells), load_statements(spark, data_dir)).gains()
 
 
 def adjust_trades_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,9 @@ def load_history(spark: SparkSession, data_dir: str) -> History:
     return History.of(load(spark, data_dir, "tradebook"))
 
 
-def load_each_statement(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The short-term and the long-term statement."""
-    return load(spark, data_dir, "short_term_statement"), load(spark, data_dir, "long_term_statement")
-
-
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both statements, tagged with their term."""
-    return tagged(*load_each_statement(spark, data_dir))
+    return tagged(load(spark, data_dir, "short_term_statement"), load(spark, data_dir, "long_term_statement"))
 
 
 def load_matching(spark: SparkSession, data_dir: str) -> Matching:

@@ -51,12 +51,12 @@ def resume_branch_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gains_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gains stored at year end, once the trades that arrived afterwards are merged in."""
-    books = Books.load(spark, data_dir)
+    trades = load(spark, data_dir, "tradebook")
     new_year = F.lit(ENACTED.year_end + timedelta(days=1)).cast("timestamp_ntz")
     is_late = F.col("received_at") >= new_year
-    store = GainsStore(fresh_store(spark, "gains-store"), books.short_term, books.long_term)
-    store.open(books.trades.where(~is_late))
-    store.add_trades("after-year-end", books.trades.where(is_late))
+    store = GainsStore(fresh_store(spark, "gains-store"), load_statements(spark, data_dir))
+    store.open(trades.where(~is_late))
+    store.add_trades("after-year-end", trades.where(is_late))
     return store.gains()
 
 

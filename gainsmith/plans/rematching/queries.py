@@ -9,7 +9,7 @@ from gainsmith.sources.tables import load
 
 def explain_unmatched_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each undated gain got no date, and so fell under the higher rate."""
-    return rematching.explain_unmatched(load_matching(spark, data_dir).checkpointed())
+    return rematching.explain_unmatched(load_matching(spark, data_dir))
 
 
 def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,12 @@ def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed dates for guessed gains whose quantity is what was sold in one period."""
-    return rematching.match_by_quantity(load_matching(spark, data_dir).checkpointed())
+    return rematching.match_by_quantity(load_matching(spark, data_dir))
 
 
 def long_term_full_residual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-term rows dated after taking off all short-term sales, exact matches too."""
-    return rematching.full_residual_matches(load_matching(spark, data_dir).checkpointed())
+    return rematching.full_residual_matches(load_matching(spark, data_dir))
 
 
 def split_gains_pro_rata(spark: SparkSession, data_dir: str) -> DataFrame:

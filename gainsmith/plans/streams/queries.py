@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainsmith.plans.inputs import fresh_store, load_each_statement
+from gainsmith.plans.inputs import fresh_store, load_statements
 from gainsmith.sources.tables import load
 from gainsmith.streaming.daily_sells import DailySells
 from gainsmith.streaming.feeds import backfill
@@ -19,7 +19,7 @@ def stream_period_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dated_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated gains, with a position redated whenever its sells change."""
-    job = DatedGains(fresh_store(spark, "dated-gains"), *load_each_statement(spark, data_dir))
+    job = DatedGains(fresh_store(spark, "dated-gains"), load_statements(spark, data_dir))
     return backfill(job, load(spark, data_dir, "tradebook"))
 
 
@@ -35,7 +35,7 @@ def stream_daily_sells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revised_year_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-year tax report, kept current as revisions arrive out of order."""
-    job = RevisedYearTax(fresh_store(spark, "year-tax"), *load_each_statement(spark, data_dir))
+    job = RevisedYearTax(fresh_store(spark, "year-tax"), load_statements(spark, data_dir))
     return backfill(job, load(spark, data_dir, "statement_revisions"))
 
 

@@ -43,13 +43,11 @@ class PeriodBuckets(StreamJob):
 
 
 class DatedGains(StreamJob):
-    """The dated gains of two known statements, redated wherever the sells change."""
+    """The dated gains of known, tagged statement rows, redated wherever the sells change."""
 
-    def __init__(
-        self, folder: Folder, short_term: DataFrame, long_term: DataFrame, policy: TaxPolicy = ENACTED
-    ) -> None:
+    def __init__(self, folder: Folder, statements: DataFrame, policy: TaxPolicy = ENACTED) -> None:
         super().__init__(folder, policy)
-        self._store = GainsStore(folder, short_term, long_term, policy)
+        self._store = GainsStore(folder, statements, policy)
 
     def prepare(self) -> None:
         self._store.open()

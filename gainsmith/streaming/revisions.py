@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from gainsmith.functions.money import TAX, TOTAL
 from gainsmith.jobs.statement_store import StatementStore
 from gainsmith.operators.joins import having_keys
-from gainsmith.operators.statements import tagged
 from gainsmith.operators.tax import NET, tax_whole_year
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
@@ -28,11 +27,9 @@ class RevisedYearTax(StreamJob):
 
     table = "statement_revisions"
 
-    def __init__(
-        self, folder: Folder, short_term: DataFrame, long_term: DataFrame, policy: TaxPolicy = ENACTED
-    ) -> None:
+    def __init__(self, folder: Folder, statements: DataFrame, policy: TaxPolicy = ENACTED) -> None:
         super().__init__(folder, policy)
-        self._issued = tagged(short_term, long_term)
+        self._issued = statements
         self._store = StatementStore(folder)
         self._report = KeyedTable(folder / "report", _REPORT, _LINE)
 
