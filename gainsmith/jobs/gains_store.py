@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.operators.bags import COPIES, expand
-from gainsmith.operators.joins import having_keys, lookup
+from gainsmith.operators.joins import lookup
 from gainsmith.operators.matching import Matching
 from gainsmith.operators.positions import add_positions, position_columns, sells_in, sold_positions
 from gainsmith.policy import ENACTED, TaxPolicy
@@ -34,22 +34,22 @@ class GainsStore:
         if self._gains.has(OPENING):
             return
         if trades is not None:
-            self._positions.replace(OPENING, self._sold(trades))
-        matching = Matching(self._positions.written_by(OPENING), self.statements, self.policy)
+            self.positions.replace(OPENING, self._sold(trades))
+        matching = Matching(self.positions.written_by(OPENING), self.statements, self.policy)
         self._gains.replace(OPENING, matching.counted_gains.withColumn("refreshed", F.lit(False)))
 
     def add_trades(self, delivery: str, trades: DataFrame) -> None:
         """Merge a named delivery of further trades. Under the same name it counts only once."""
-        added = self._sold(trades)
-        known = having_keys(self._positions.read(before=delivery), added, POSITION)
-        self.redate(delivery, add_positions(known, added))
-
-    def redate(self, change: str, positions: DataFrame) -> None:
-        """Store new totals for some positions and replace those positions' gains."""
         if not self._gains.has(OPENING):
             raise RuntimeError(f"The store in {self.folder.path} has not been opened")
-        self._positions.replace(change, positions)
-        touched = self._positions.written_by(change).dropna(subset=list(POSITION))
+        added = self._sold(trades)
+        known = self.positions.read(among=added.select(*POSITION), before=delivery)
+        self.positions.replace(delivery, add_positions(known, added))
+        self.redate(delivery)
+
+    def redate(self, change: str) -> None:
+        """Replace the gains of the positions whose totals the named change has set."""
+        touched = self.positions.written_by(change).dropna(subset=list(POSITION))
         statements = lookup(self.statements, touched, POSITION, "left_semi")
         gains = Matching(touched, statements, self.policy).counted_gains
         self._gains.replace(change, gains.withColumn("refreshed", F.lit(True)), touched)
@@ -62,7 +62,8 @@ class GainsStore:
         return sold_positions(sells_in(trades, self.policy), self.policy)
 
     @property
-    def _positions(self) -> KeyedTable:
+    def positions(self) -> KeyedTable:
+        """The bucket totals of every position with sells."""
         return KeyedTable(self.folder / "positions", position_columns(self.policy), POSITION)
 
     @property

@@ -4,11 +4,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gainsmith.operators import statements
 from gainsmith.operators.bags import latest
-from gainsmith.operators.joins import having_keys
 from gainsmith.operators.statements import ENTRY, REVISION_ORDER
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import OPENING, KeyedTable
@@ -44,8 +42,9 @@ class StatementStore:
         if not self._entries.has(OPENING):
             raise RuntimeError(f"The store in {self.folder.path} has not been opened")
         arriving = statements.winning_revisions(revisions)
-        applied = self._entries.read(before=delivery).where(F.col("revision_id").isNotNull())
-        winners = latest(having_keys(applied, arriving, ENTRY).unionByName(arriving), ENTRY, REVISION_ORDER)
+        stored = self._entries.read(among=arriving.select(*ENTRY), before=delivery)
+        # An unrevised row has no revision time, so any revision comes after it.
+        winners = latest(stored.unionByName(arriving), ENTRY, REVISION_ORDER)
         concurrently(
             self.folder.spark,
             partial(self._entries.replace, delivery, winners),
@@ -53,9 +52,9 @@ class StatementStore:
         )
         return self._entries.written_by(delivery).select(*ENTRY)
 
-    def statements(self) -> DataFrame:
+    def statements(self, among: DataFrame | None = None) -> DataFrame:
         """The statement rows in force, each with the ``revision_id`` that set it, if any."""
-        return statements.in_force(self._entries.read())
+        return statements.in_force(self._entries.read(among))
 
     def quarantine(self) -> DataFrame:
         """The revisions that could not be applied, with the reason."""

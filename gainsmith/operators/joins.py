@@ -1,11 +1,14 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins and shuffles that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gainsmith.workspace import checkpoint
+
 _ROUTE = "_route"
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(
@@ -45,6 +48,19 @@ def lookup(
     )
 
 
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some rows, computed once, and broadcast if a count shows them few."""
+    distinct = checkpoint(rows.select(*keys).distinct())
+    return F.broadcast(distinct) if distinct.count() <= _MAX_BROADCAST_KEYS else distinct
+
+
+def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Deal rows out to all cores ahead of work that costs far more than their size suggests."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+
+
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``; null equals null."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", match_nulls=True)

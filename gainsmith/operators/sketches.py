@@ -69,6 +69,8 @@ def heavy_positions(sells: DataFrame, share: Decimal = Decimal("0.002")) -> Data
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Grouping by a constant yields no row for no sells, where an overall merge would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("all_sell_rows"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import EXACT_VALUE, TOTAL, or_zero
 from gainsmith.functions.subset_sum import matching_subset
 from gainsmith.operators.bags import copies_in, with_range
-from gainsmith.operators.joins import lookup
+from gainsmith.operators.joins import lookup, spread
 from gainsmith.operators.lots import History
 from gainsmith.operators.matching import is_guessed
 from gainsmith.operators.running import Groups, Ordered, max_of, sum_of, within_groups
@@ -89,9 +89,9 @@ def _searched(windows: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataF
     """Search each gain's window for what the sells on its side of the window leave open."""
     is_long = F.col("type") == LONG_TERM
     sell = F.struct("sell_no", "trade_quantity", "trade_value", "units", "proceeds")
+    candidates = lookup(with_range(windows, "sell_no", "first", "last"), sells, [*POSITION, "sell_no"])
     gathered = (
-        lookup(with_range(windows, "sell_no", "first", "last"), sells, [*POSITION, "sell_no"])
-        .repartition(int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_GAIN)
+        spread(candidates, *_GAIN)
         .groupBy(*windows.columns)
         .agg(F.sort_array(F.collect_list(sell)).alias("window"))
     )

@@ -1,12 +1,11 @@
 """Parsing, profiling and comparing the raw exports that investors upload.
 
 Each upload is one row with its whole text. Its header is resolved once; its lines then become
-rows and are split and typed by built-in expressions, without a shuffle.
+rows, are dealt out in blocks so that a huge file is no straggler, and are split and typed by
+built-in expressions.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from gainsmith.functions.money import total
 from gainsmith.functions.text import ascii_lower
 from gainsmith.operators.bags import latest
 from gainsmith.operators.conservation import conservation_check
-from gainsmith.operators.joins import lookup
+from gainsmith.operators.joins import lookup, spread
 from gainsmith.operators.matching import Matching
 from gainsmith.operators.running import Groups, Span, max_of, within_groups
 from gainsmith.policy import ENACTED, LONG_TERM, SHORT_TERM, TERMS, TaxPolicy
@@ -42,6 +41,7 @@ _TRADE_HEADERS = {name: name for name in TRADES if name != "account_id"}
 _STATEMENT_HEADERS = {name: header.lower() for name, header in STATEMENT_HEADERS.items()}
 _VALUES = tuple({**_TRADE_HEADERS, **_STATEMENT_HEADERS})
 _AMOUNTS = ("price", *STATEMENT_AMOUNTS)
+_LINES_PER_BLOCK = 1024
 
 # The inferable types, narrowest first, each with the kinds of field that it can hold.
 _TYPES = {
@@ -73,16 +73,29 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _names_each_once(headers: dict[str, str]) -> Column:
-    others = (F.size(F.array_remove("header", header)) for header in headers.values())
-    return reduce(and_, (count == F.size("header") - 1 for count in others))
+    counts = (f"size(header) - size(array_remove(header, '{header}'))" for header in headers.values())
+    return F.expr(" AND ".join(f"{count} = 1" for count in counts))
 
 
-def _place(name: str, headers: dict[str, str]) -> Column:
-    return F.array_position("header", headers[name]) - 1 if name in headers else F.lit(None)
+def _places(headers: dict[str, str]) -> Column:
+    """Where each of the typed values stands in a line; -1 for those of the other kind of file."""
+    places = (f"array_position(header, '{headers[name]}') - 1" if name in headers else "-1" for name in _VALUES)
+    return F.expr(f"cast(array({', '.join(places)}) AS array<int>)")
 
 
-def _has_all_fields() -> Column:
-    return F.col("fields").isNotNull() & (F.size("fields") == F.size("header"))
+def _split_lines(files: DataFrame, lines: Column) -> DataFrame:
+    """The first and all other non-empty lines, with ``fields`` if they fit the header."""
+    numbered = (
+        files.select("*", F.posexplode_outer(lines).alias("index", "raw_line"))
+        .withColumn("line_no", F.expr("coalesce(index + 1, 0)"))
+        .where("line_no < 2 OR raw_line <> ''")
+        .drop("file_text", "index")
+    )
+    return (
+        spread(numbered, "file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+        .withColumn("fields", _once(_fields(F.col("raw_line"))))
+        .withColumn("fields", F.expr("if(size(fields) = size(header), fields, NULL)"))
+    )
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -91,45 +104,38 @@ def parse_lines(files: DataFrame) -> DataFrame:
     Every file gives exactly one row with a ``line_no`` below 2: its header line, or the reason
     why it is unusable as a whole. Columns of ``files`` other than the text are passed through.
     """
-    text, line, line_no = F.col("file_text"), F.col("raw_line"), F.col("line_no")
+    text = F.col("file_text")
     good_header = _by_kind(_names_each_once(_TRADE_HEADERS), _names_each_once(_STATEMENT_HEADERS))
     file_defect = (
         F.when(~F.col("file_kind").isin(*FILE_KINDS), "unknown_kind")
         .when(text.isNull() | (text == ""), "empty_file")
         .when(~good_header.eqNullSafe(True), "bad_header")
     )
+    judged = _with_header(files).withColumns(
+        {"file_defect": file_defect, "places": _by_kind(_places(_TRADE_HEADERS), _places(_STATEMENT_HEADERS))}
+    )
     lines = F.when(F.isnull("file_defect"), lines_of(text)).when(
         F.col("file_defect") == "bad_header", F.array(first_line(text))
     )
-    places = {
-        f"{name}_place": _by_kind(_place(name, _TRADE_HEADERS), _place(name, _STATEMENT_HEADERS))
-        for name in _VALUES
-    }
-    written = {
-        name: F.nullif(F.get("fields", F.col(f"{name}_place").cast("int")), F.lit("")) for name in _VALUES
-    }
-    typed = {
-        **written,
-        "trade_date": day_in(written["trade_date"]),
-        **{name: amount_in(written[name]) for name in _AMOUNTS},
-    }
-    unreadable = {name: written[name].isNotNull() & F.isnull(f"values.{name}") for name in _VALUES}
-    reason = (
-        F.when(line_no < 2, F.col("file_defect"))
-        .when(~_has_all_fields(), "bad_fields")
-        .when(unreadable["trade_date"], "bad_date")
-        .when(reduce(or_, (unreadable[name] for name in _AMOUNTS)), "bad_number")
-    )
+
+    written = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(_VALUES))
+    readers = {"trade_date": day_in, **dict.fromkeys(_AMOUNTS, amount_in)}
+    typed = (readers[name](F.col(name)).alias(name) if name in readers else name for name in _VALUES)
+    unreadable = {name: f"{name} IS NOT NULL AND typed.{name} IS NULL" for name in readers}
+    reason = f"""
+        CASE
+            WHEN line_no < 2 THEN file_defect
+            WHEN fields IS NULL THEN 'bad_fields'
+            WHEN {unreadable["trade_date"]} THEN 'bad_date'
+            WHEN {" OR ".join(unreadable[name] for name in _AMOUNTS)} THEN 'bad_number'
+        END AS reason
+    """
     kept = [name for name in files.columns if name != "file_text"]
     return (
-        _with_header(files)
-        .withColumns({"file_defect": file_defect, **places})
-        .select(*kept, "header", "file_defect", *places, F.posexplode_outer(lines).alias("index", "raw_line"))
-        .withColumn("line_no", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .where((line_no < 2) | (line != ""))
-        .withColumn("fields", _once(_fields(line)))
-        .withColumn("values", _once(F.struct(*(value.alias(name) for name, value in typed.items()))))
-        .select(*kept, "line_no", "header", "raw_line", reason.alias("reason"), "values.*")
+        _split_lines(judged, lines)
+        .selectExpr("*", *written)
+        .withColumn("typed", _once(F.struct(*typed)))
+        .selectExpr(*kept, "line_no", "header", "raw_line", reason, "typed.*")
     )
 
 
@@ -158,16 +164,11 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns with the narrowest type that fits all their values."""
-    is_data, field_type = F.col("index") > 0, F.col("field_type")
+    is_data, field_type = F.col("line_no") > 1, F.col("field_type")
     fitting = (F.when(F.bool_and(field_type.isin(*held)), name) for name, held in _TYPES.items())
     return (
-        _with_header(files)
-        .where(F.col("header").isNotNull())
-        .select("file_id", "file_kind", "header", F.posexplode(lines_of(F.col("file_text"))).alias("index", "line"))
-        .where(F.col("line") != "")
-        .withColumn("fields", _once(_fields(F.col("line"))))
-        .where(_has_all_fields())
-        .select("file_id", "header", "index", F.posexplode("fields").alias("place", "field"))
+        _split_lines(_with_header(files).where("header IS NOT NULL"), lines_of(F.col("file_text")))
+        .select("file_id", "header", "line_no", F.posexplode("fields").alias("place", "field"))
         .withColumn("field_type", F.when(is_data, narrowest_type(F.col("field"))))
         .groupBy(
             "file_id",

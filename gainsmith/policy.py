@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SHORT_TERM = "short_term"
 LONG_TERM = "long_term"
 TERMS = (SHORT_TERM, LONG_TERM)
+RATE_NAMES = ("short_rate_before", "short_rate_after", "long_rate_before", "long_rate_after")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class TaxPolicy:
     count_null_symbols: bool = True
 
     def __post_init__(self) -> None:
-        for name in ("short_rate_before", "short_rate_after", "long_rate_before", "long_rate_after"):
+        for name in RATE_NAMES:
             rate = Decimal(str(getattr(self, name)))
             if rate != round(rate, 4):
                 raise ValueError(f"{name} has more than four decimal places: {rate}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gainsmith.sources.csv_files import read_delimited
+from gainsmith.sources.folders import Folder
 from gainsmith.sources.schemas import STATEMENT, STATEMENT_HEADERS, TABLES, TRADES, Columns, ddl
 
 SOLE_ACCOUNT = 0
@@ -30,6 +31,16 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(table_path(data_dir, table))
 
 
+def verify_folder(spark: SparkSession, data_dir: str) -> None:
+    """Check that each table present has its declared columns, which :func:`load` takes on trust."""
+    for table, columns in TABLES.items():
+        path = table_path(data_dir, table)
+        if Folder(spark, path).exists():
+            found = dict(spark.read.parquet(path).dtypes)
+            if wrong := {name: wanted for name, wanted in columns.items() if found.get(name) != wanted}:
+                raise SchemaError(f"{table} lacks {ddl(wrong)}")
+
+
 def _converts(found: T.DataType, wanted: str) -> bool:
     if isinstance(found, T.StringType | T.NullType) or found.simpleString() == wanted:
         return True

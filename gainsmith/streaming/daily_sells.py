@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gainsmith.functions.money import TOTAL, VALUE, total
 from gainsmith.operators.bags import earliest
-from gainsmith.operators.joins import having_keys
 from gainsmith.operators.positions import sells_in, trade_value
 from gainsmith.operators.trades import ALLOWED_DELAY, delay
 from gainsmith.policy import ENACTED, TaxPolicy
@@ -16,8 +15,9 @@ from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
 from gainsmith.sources.schemas import TABLES
 from gainsmith.streaming.feeds import StreamJob
-from gainsmith.workspace import concurrently
+from gainsmith.workspace import checkpoint, concurrently
 
+_DELIVERY = ("trade_id", "received_at")
 _DAY = {"symbol": "string", "sell_day": "date"}
 _MEASURES = {"sell_count": "bigint", "total_quantity": TOTAL, "total_trade_value": VALUE}
 _COUNTED = {"trade_id": "bigint", "received_at": "timestamp_ntz", **_DAY, **_MEASURES}
@@ -31,21 +31,21 @@ class DailySells(StreamJob):
     """
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, policy)
+        super().__init__(folder, KeyedTable(folder / "sells", TABLES["tradebook"], _DELIVERY), policy)
         self._counted = KeyedTable(folder / "counted", _COUNTED, ["trade_id"])
         self._totals = KeyedTable(folder / "daily_totals", {**_DAY, **_MEASURES}, list(_DAY))
-        self._set_aside = KeyedTable(folder / "set_aside", TABLES["tradebook"], ["trade_id", "received_at"])
+        self._set_aside = KeyedTable(folder / "set_aside", TABLES["tradebook"], _DELIVERY)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return sells_in(feed, self.policy)
 
-    def apply(self, change: str, batch: DataFrame) -> None:
+    def derive(self, change: str, landed: DataFrame) -> None:
         lag = F.col("received_at") - F.col("executed_at")
         on_time = lag.between(delay(timedelta()), delay(ALLOWED_DELAY)).eqNullSafe(True)
         concurrently(
             self.folder.spark,
-            partial(self._set_aside.replace, change, batch.where(~on_time).distinct()),
-            partial(self._count, change, batch.where(on_time)),
+            partial(self._set_aside.replace, change, landed.where(~on_time).distinct()),
+            partial(self._count, change, landed.where(on_time)),
         )
 
     def _count(self, change: str, sells: DataFrame) -> None:
@@ -59,13 +59,13 @@ class DailySells(StreamJob):
             F.col("quantity").alias("total_quantity"),
             trade_value(self.policy).alias("total_trade_value"),
         )
-        known = having_keys(self._counted.read(before=change), arrived, ["trade_id"])
+        known = checkpoint(self._counted.read(among=arrived.select("trade_id"), before=change))
         self._counted.replace(change, earliest(known.unionByName(arrived), ["trade_id"], ["received_at"]))
 
         withdrawn = known.select(*_DAY, *((-F.col(name)).alias(name) for name in _MEASURES))
         movements = self._counted.written_by(change).select(*_DAY, *_MEASURES).unionByName(withdrawn)
         totals = (
-            having_keys(self._totals.read(before=change), movements, list(_DAY))
+            self._totals.read(among=movements.select(*_DAY), before=change)
             .unionByName(movements)
             .groupBy(*_DAY)
             .agg(*(total(name, data_type).alias(name) for name, data_type in _MEASURES.items()))

@@ -1,16 +1,27 @@
 """Reading a feed, and the frame that all streaming jobs share."""
 
-import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gainsmith.policy import ENACTED, TaxPolicy
+from gainsmith.policy import TaxPolicy
 from gainsmith.sources.folders import Folder
+from gainsmith.sources.keyed_table import KeyedTable
 from gainsmith.sources.schemas import TABLES, ddl
-from gainsmith.workspace import checkpoint, fresh_folder
+from gainsmith.workspace import fresh_folder
+
+# State holds a row per trade or position, so it belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,30 +33,34 @@ def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int
 
 
 class StreamJob(ABC):
-    """A job that merges each batch of a feed into tables under its folder.
+    """A job that lands each batch of a feed in one table and derives its other tables from it.
 
-    Spark's checkpoint decides which input belongs to which batch, and the tables apply each
+    Spark's checkpoint decides which input belongs to which batch, and every table applies each
     batch's change once. Together they let a job stop or fail anywhere and resume without
     losing or repeating input.
+
+    Attributes:
+        table: The input table whose rows the feed carries.
+        arrival: The column of that table that says when a row arrived.
     """
 
     table = "tradebook"
     arrival = "received_at"
 
-    def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
+    def __init__(self, folder: Folder, landing: KeyedTable, policy: TaxPolicy) -> None:
         self.folder = folder
+        self.landing = landing
         self.policy = policy
 
     def prepare(self) -> None:
         """Store what is known before the first batch, unless that has been done."""
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job; an aggregate here yields only the rows that changed."""
+        """The rows to land. An aggregate here yields only the rows that a batch changed."""
         return feed
 
-    @abstractmethod
-    def apply(self, change: str, batch: DataFrame) -> None:
-        """Merge one batch of :meth:`changes`. Calling it again must have no further effect."""
+    def derive(self, change: str, landed: DataFrame) -> None:
+        """Update the other tables from one batch's rows. A second call must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -60,21 +75,31 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._take)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _defaults(feed.sparkSession, _STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        # The checkpoint runs the batch exactly once and in full. The stream's state is committed
-        # only that way, even on a replay in which every table skips the change.
-        batch = checkpoint(batch)
-        # The stream's own session has adaptive execution, and so skew handling, turned off.
-        # A global view hands the batch to the session that started the job.
-        spark, view = self.folder.spark, f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            database = spark.conf.get("spark.sql.globalTempDatabase")
-            self.apply(f"batch-{number}", spark.table(f"{database}.{view}"))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        change = f"batch-{number}"
+        if self.landing.has(change):
+            # A replayed batch must still run in full, or the stream's state is not committed.
+            batch.write.format("noop").mode("append").save()
+        self.landing.replace(change, batch)
+        # Reading the batch back moves the work to the job's session, which unlike the stream's
+        # has adaptive execution, and tells the planner how large the batch is.
+        self.derive(change, self.landing.written_by(change))
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _deliveries(history: DataFrame, arrival: str, count: int, folder: Folder) -> list[Folder]:

@@ -20,7 +20,6 @@ class PeriodBuckets(StreamJob):
     """Each position's sell totals per period."""
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, policy)
         columns = {
             "account_id": "bigint",
             "symbol": "string",
@@ -30,24 +29,22 @@ class PeriodBuckets(StreamJob):
             "total_quantity": TOTAL,
             "total_trade_value": position_columns(policy)["before_value"],
         }
-        self._buckets = KeyedTable(folder / "buckets", columns, [*POSITION, "date_group"])
+        buckets = KeyedTable(folder / "buckets", columns, [*POSITION, "date_group"])
+        super().__init__(folder, buckets, policy)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return sold_positions(sells_in(feed, self.policy), self.policy)
-
-    def apply(self, change: str, batch: DataFrame) -> None:
-        self._buckets.replace(change, period_buckets(batch, self.policy))
+        return period_buckets(sold_positions(sells_in(feed, self.policy), self.policy), self.policy)
 
     def result(self) -> DataFrame:
-        return self._buckets.read()
+        return self.landing.read()
 
 
 class DatedGains(StreamJob):
     """The dated gains of known, tagged statement rows, redated wherever the sells change."""
 
     def __init__(self, folder: Folder, statements: DataFrame, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, policy)
         self._store = GainsStore(folder, statements, policy)
+        super().__init__(folder, self._store.positions, policy)
 
     def prepare(self) -> None:
         self._store.open()
@@ -55,8 +52,8 @@ class DatedGains(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return sold_positions(sells_in(feed, self.policy), self.policy)
 
-    def apply(self, change: str, batch: DataFrame) -> None:
-        self._store.redate(change, batch)
+    def derive(self, change: str, landed: DataFrame) -> None:
+        self._store.redate(change)
 
     def result(self) -> DataFrame:
         return self._store.gains().drop("refreshed")

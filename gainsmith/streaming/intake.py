@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import TAX, or_zero, total
 from gainsmith.operators import uploads
 from gainsmith.operators.bags import COPIES, expand
-from gainsmith.operators.joins import having_keys
 from gainsmith.operators.tax import tax_by_period
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
@@ -35,25 +34,25 @@ class FileIntake(StreamJob):
     arrival = "uploaded_at"
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, policy)
-        self._files = KeyedTable(folder / "current_files", TABLES["broker_files"], _ACCOUNT)
+        super().__init__(folder, KeyedTable(folder / "uploads", TABLES[self.table], ["file_id"]), policy)
+        self._files = KeyedTable(folder / "current_files", TABLES[self.table], _ACCOUNT)
         self._gains = KeyedTable(folder / "gains", {**DATED_GAINS, COPIES: "bigint"}, _ACCOUNT)
         self._statuses = KeyedTable(folder / "statuses", _STATUSES, _ACCOUNT)
 
-    def apply(self, change: str, batch: DataFrame) -> None:
-        on_file = having_keys(self._files.read(before=change), batch, _ACCOUNT)
-        self._files.replace(change, uploads.current_files(on_file.unionByName(batch)))
+    def derive(self, change: str, landed: DataFrame) -> None:
+        on_file = self._files.read(among=landed.select("account_id"), before=change)
+        self._files.replace(change, uploads.current_files(on_file.unionByName(landed)))
         intake = uploads.take_in(self._files.written_by(change), self.policy)
         concurrently(
             self.folder.spark,
             partial(self._gains.replace, change, intake.gains, intake.statuses),
-            partial(self._statuses.replace, change, self._new_statuses(change, batch, intake)),
+            partial(self._statuses.replace, change, self._new_statuses(change, landed, intake)),
         )
 
-    def _new_statuses(self, change: str, batch: DataFrame, intake: uploads.Intake) -> DataFrame:
-        arrived = batch.select("account_id", F.lit(1).alias("file_count"), F.col("uploaded_at").alias("last_upload"))
+    def _new_statuses(self, change: str, landed: DataFrame, intake: uploads.Intake) -> DataFrame:
+        arrived = landed.select("account_id", F.lit(1).alias("file_count"), F.col("uploaded_at").alias("last_upload"))
         activity = (
-            having_keys(self._statuses.read(before=change), batch, _ACCOUNT)
+            self._statuses.read(among=landed.select("account_id"), before=change)
             .select(*arrived.columns)
             .unionByName(arrived)
             .groupBy("account_id")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from gainsmith.functions.money import TAX, TOTAL
 from gainsmith.jobs.statement_store import StatementStore
-from gainsmith.operators.joins import having_keys
 from gainsmith.operators.tax import NET, tax_whole_year
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import OPENING, KeyedTable
+from gainsmith.sources.schemas import TABLES
 from gainsmith.streaming.feeds import StreamJob
 
 _LINE = ("account_id", "type")
@@ -28,7 +28,8 @@ class RevisedYearTax(StreamJob):
     table = "statement_revisions"
 
     def __init__(self, folder: Folder, statements: DataFrame, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, policy)
+        received = KeyedTable(folder / "revisions", TABLES[self.table], ["revision_id"])
+        super().__init__(folder, received, policy)
         self._issued = statements
         self._store = StatementStore(folder)
         self._report = KeyedTable(folder / "report", _REPORT, _LINE)
@@ -38,9 +39,9 @@ class RevisedYearTax(StreamJob):
             self._store.open(self._issued)
             self._report.replace(OPENING, tax_whole_year(self._issued, self.policy))
 
-    def apply(self, change: str, batch: DataFrame) -> None:
-        touched = self._store.merge(change, batch).select(*_LINE)
-        rows = having_keys(self._store.statements(), touched, _LINE)
+    def derive(self, change: str, landed: DataFrame) -> None:
+        touched = self._store.merge(change, landed).select(*_LINE)
+        rows = self._store.statements(among=touched)
         self._report.replace(change, tax_whole_year(rows, self.policy), touched)
 
     def result(self) -> DataFrame:

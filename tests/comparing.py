@@ -46,8 +46,9 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
         return columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """A result has the names, types and rows that a SQL statement gives."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """A result has the names, types and rows that a SQL statement gives; returns how many rows."""
     columns, rows = run_sql(statement, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
+    return len(rows)
