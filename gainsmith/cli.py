@@ -40,11 +40,16 @@ _STATEMENT_JOBS = {"dated-gains": DatedGains, "revised-year-tax": RevisedYearTax
 
 def _policy(options: argparse.Namespace) -> TaxPolicy:
     given = {name: getattr(options, name) for name in ("cutoff", *RATE_NAMES)}
-    return replace(_POLICIES[options.policy], **{name: value for name, value in given.items() if value is not None})
+    return replace(
+        _POLICIES[options.policy],
+        **{name: value for name, value in given.items() if value is not None},
+    )
 
 
 def _locations(options: argparse.Namespace) -> BookLocations:
-    return BookLocations(options.tradebook, options.short_term, options.long_term, options.format == "text")
+    return BookLocations(
+        options.tradebook, options.short_term, options.long_term, options.format == "text"
+    )
 
 
 def _show(title: str, rows: DataFrame) -> None:
@@ -55,7 +60,10 @@ def _show(title: str, rows: DataFrame) -> None:
 def _report(published: publishing.Publication) -> int:
     _show("Tax by period", published.table(publishing.PERIOD_REPORT))
     _show("Tax on the whole year at the old rates", published.table(publishing.YEAR_REPORT))
-    if publishing.WITHHELD not in published.schemas or published.table(publishing.WITHHELD).isEmpty():
+    if (
+        publishing.WITHHELD not in published.schemas
+        or published.table(publishing.WITHHELD).isEmpty()
+    ):
         return 0
     _show("Withheld", published.table(publishing.WITHHELD))
     return SOME_WITHHELD
@@ -64,13 +72,17 @@ def _report(published: publishing.Publication) -> int:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Date, check and publish the gains, and report tax."""
     job = publishing.publish_unchecked if options.unchecked else publishing.publish_gains
-    return _report(job(spark, _locations(options), options.output, _policy(options), options.single_file))
+    return _report(
+        job(spark, _locations(options), options.output, _policy(options), options.single_file)
+    )
 
 
 def _publish_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the gains in a table of uploaded exports."""
     return _report(
-        publishing.publish_uploads(spark, options.files, options.output, _policy(options), options.single_file)
+        publishing.publish_uploads(
+            spark, options.files, options.output, _policy(options), options.single_file
+        )
     )
 
 
@@ -97,11 +109,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.job in _FEED_JOBS:
         job = _FEED_JOBS[options.job](store, _policy(options))
     elif options.data:
-        job = _STATEMENT_JOBS[options.job](store, load_statements(spark, options.data), _policy(options))
+        job = _STATEMENT_JOBS[options.job](
+            store, load_statements(spark, options.data), _policy(options)
+        )
     else:
         raise SystemExit(f"{options.job} needs --data, the folder with the statements")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(read_feed(spark, options.inbox, job.table, options.files_per_batch), **trigger).awaitTermination()
+    job.start(
+        read_feed(spark, options.inbox, job.table, options.files_per_batch), **trigger
+    ).awaitTermination()
     return 0
 
 

@@ -4,6 +4,8 @@ Amounts are join keys here, so one lost digit changes a match. Spark silently dr
 places once a result type would exceed 38 digits; these helpers keep every step within that.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ REMAINDER = "decimal(32,4)"
 TAX = "decimal(28,2)"
 
 _INTEGER = "decimal(38,0)"
+# Well above the relative error of a handful of floating-point operations.
+_FLOAT_ERROR = 1e-14
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -32,27 +36,35 @@ def value_of(quantity: Column, price: Column) -> Column:
     return F.round(quantity * price, 2).cast(VALUE)
 
 
-def scaled_to_integer(amount: Column, places: int) -> Column:
-    """An amount of at most ``places`` decimals, as a whole number of its smallest unit."""
-    whole = amount - amount % 1
-    return whole.cast(_INTEGER) * 10**places + (amount % 1 * 10**places).cast(_INTEGER)
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return ((dividend - dividend % divisor) / divisor).cast(_INTEGER)
 
 
+def _prorate_in_integers(
+    amount: Column, part: Column, whole: Column, scale: int, places: int
+) -> Column:
+    """A quotient cut off beyond the digit that decides the rounding still rounds correctly."""
+    fraction = amount % 1
+    units = (amount - fraction).cast(_INTEGER) * 10**scale + (fraction * 10**scale).cast(_INTEGER)
+    part, whole = (part * 10_000).cast(_INTEGER), (whole * 10_000).cast(_INTEGER)
+    share = _quotient(units, whole) * part + _quotient(units % whole * part, whole)
+    return F.round(share, places - scale) / 10**scale
+
+
 def prorate(amount: Column, part: Column, whole: Column, *, scale: int, places: int) -> Column:
-    """``amount * part / whole``, computed exactly and rounded once, halves away from zero.
+    """``amount * part / whole``, exactly, rounded once to ``places`` with halves away from zero.
 
     ``amount`` has at most ``scale`` decimals, which must exceed ``places``; ``part`` and
-    ``whole`` are positive and have at most four. The division is done in whole numbers, and a
-    quotient cut off beyond the digit that decides the rounding still rounds correctly.
+    ``whole`` are positive and have at most four. Floating point settles every result that lies
+    further from a half than its own error; only the rest take the much slower exact division.
     """
-    units = scaled_to_integer(amount, scale)
-    part, whole = (part * 10_000).cast(_INTEGER), (whole * 10_000).cast(_INTEGER)
-    share = _quotient(units, whole) * part + _quotient(units % whole * part, whole)
-    return F.round(F.round(share, places - scale) / 10**scale, places)
+    estimate = amount.cast("double") * ratio(part, whole) * 10**places
+    nearest = F.rint(estimate)
+    is_settled = F.abs(estimate - nearest) + F.abs(estimate) * _FLOAT_ERROR < 0.5
+    result_type = f"decimal(34,{places})"
+    settled = (nearest.cast("bigint") * Decimal(1).scaleb(-places)).cast(result_type)
+    exact = _prorate_in_integers(amount, part, whole, scale, places).cast(result_type)
+    return F.when(is_settled, settled).otherwise(exact)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -1,8 +1,10 @@
 """Exhaustive subset search over one short list of sells: the only Python run in tasks."""
 
 import sys
+from bisect import bisect_left
+from collections.abc import Sequence
+from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -12,40 +14,54 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _subset_sums(items: np.ndarray) -> np.ndarray:
-    """The sum of every subset, at the index whose bits name its members."""
-    sums = np.zeros(1, dtype=complex)
-    for item in items:
-        sums = np.concatenate([sums, sums + item])
+def _whole(amount: Decimal) -> int:
+    """An amount of up to eight places as a whole number of its smallest unit."""
+    numerator, denominator = amount.as_integer_ratio()
+    return numerator * 10**8 // denominator
+
+
+def _subset_sums(items: Sequence[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The total quantity, total value and member bits of every subset."""
+    sums = [(0, 0, 0)]
+    for quantity, value, bit in items:
+        sums += [(units + quantity, worth + value, members | bit) for units, worth, members in sums]
     return sums
 
 
-def _search(quantities, values, quantity: float, value: float, slack: float) -> tuple[int, int]:
-    # Complex numbers sort by real, then imaginary part: here by quantity, then value.
-    items = quantities + 1j * values
-    half = (len(items) + 1) // 2
-    front = _subset_sums(items[:half])
-    order = np.argsort(front, kind="stable")
-    wanted = complex(quantity, value) - _subset_sums(items[half:])
-    start = np.searchsorted(front[order], wanted - 1j * slack, side="left")
-    end = np.searchsorted(front[order], wanted + 1j * slack, side="right")
-    ways = int((end - start).sum())
-    if not ways:
-        return 0, 0
-    back = int(np.argmax(end > start))
-    return ways, back << half | int(order[start[back] : end[back]].min())
+def _search(
+    quantities, values, quantity: Decimal, value: Decimal, slack: Decimal
+) -> tuple[int, int]:
+    items = [
+        (_whole(units), _whole(worth), 1 << place)
+        for place, (units, worth) in enumerate(zip(quantities, values))
+    ]
+    wanted, lowest, highest = (
+        _whole(quantity), _whole(value) - _whole(slack), _whole(value) + _whole(slack)
+    )
+    front = sorted(_subset_sums(items[: len(items) // 2]))
+    ways = earliest = 0
+    for units, worth, members in _subset_sums(items[len(items) // 2 :]):
+        start = bisect_left(front, (wanted - units, lowest - worth))
+        end = bisect_left(front, (wanted - units, highest - worth + 1), start)
+        if end > start and not ways:
+            earliest = members | min(bits for _, _, bits in front[start:end])
+        ways += end - start
+    return ways, earliest
 
 
-def matching_subset(quantities: Column, values: Column, quantity: Column, value: Column, slack: float) -> Column:
+def matching_subset(
+    quantities: Column, values: Column, quantity: Column, value: Column, slack: Decimal
+) -> Column:
     """How many ``ways`` items add up to a quantity and, within ``slack``, to a value.
 
     ``members`` has a bit set for each item of the way that ends earliest in the list. Halves of
-    the list are enumerated and met in the middle, at a cost of 2**(n/2). Amounts are whole
-    numbers held as doubles, whose sums are exact below 2**53.
+    the list are enumerated and met in the middle, in exact arithmetic, at a cost of 2**(n/2).
     """
 
     @F.pandas_udf("ways bigint, members bigint")
-    def search(quantities: pd.Series, values: pd.Series, quantity: pd.Series, value: pd.Series) -> pd.DataFrame:
+    def search(
+        quantities: pd.Series, values: pd.Series, quantity: pd.Series, value: pd.Series
+    ) -> pd.DataFrame:
         found = [_search(*row, slack) for row in zip(quantities, values, quantity, value)]
         return pd.DataFrame(found, columns=["ways", "members"])
 

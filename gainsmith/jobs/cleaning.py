@@ -22,7 +22,9 @@ def store_clean_trades(
     versions = trades.judged_versions(tradebook, policy).withColumn("status", status)
     with new_release(spark, output) as draft:
         versions.write.partitionBy("status").parquet((draft / "trades").path)
-    stored = spark.read.schema(versions.schema).parquet((current_release(spark, output) / "trades").path)
+    stored = spark.read.schema(versions.schema).parquet(
+        (current_release(spark, output) / "trades").path
+    )
     return (
         stored.where(F.col("status") == "clean").select(*trades.CLEAN_COLUMNS),
         stored.where(F.col("status") == "quarantined").drop("status"),

@@ -23,7 +23,9 @@ def _store(output: str, predictions: DataFrame, quality: DataFrame) -> Publicati
     return stored
 
 
-def learn_sale_periods(books: Books, reviews: DataFrame, output: str, policy: TaxPolicy = ENACTED) -> Publication:
+def learn_sale_periods(
+    books: Books, reviews: DataFrame, output: str, policy: TaxPolicy = ENACTED
+) -> Publication:
     """Predict each statement entry's period, and report the accuracy on later reviews."""
     predictions = sale_period.predict_sale_periods(Matching.of(books, policy), reviews)
     return _store(output, predictions, sale_period.held_out_accuracy(predictions, reviews))

@@ -41,13 +41,19 @@ class Publication:
     schemas: Mapping[str, StructType] = field(default_factory=dict)
 
     @classmethod
-    def write(cls, output: str, tables: Mapping[str, DataFrame], *others: Callable[[Folder], None]) -> Self:
+    def write(
+        cls, output: str, tables: Mapping[str, DataFrame], *others: Callable[[Folder], None]
+    ) -> Self:
         """Write Parquet tables, and whatever ``others`` add, side by side as one new release."""
         spark = next(iter(tables.values())).sparkSession
         with new_release(spark, output) as draft:
-            writes = [partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()]
+            writes = [
+                partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()
+            ]
             concurrently(spark, *writes, *(partial(write, draft) for write in others))
-        return cls(current_release(spark, output), {name: rows.schema for name, rows in tables.items()})
+        return cls(
+            current_release(spark, output), {name: rows.schema for name, rows in tables.items()}
+        )
 
     def gains(self) -> DataFrame:
         """The dated gains in the release's CSV folder."""
@@ -55,7 +61,9 @@ class Publication:
 
     def table(self, name: str) -> DataFrame:
         """One of the release's Parquet tables, such as a report or the withheld accounts."""
-        return self.folder.spark.read.load((self.folder / name).path, "parquet", self.schemas.get(name))
+        return self.folder.spark.read.load(
+            (self.folder / name).path, "parquet", self.schemas.get(name)
+        )
 
     def preview(self, name: str, size: int = 100) -> DataFrame:
         """The first rows of a Parquet table, in the order of its columns."""
@@ -133,7 +141,11 @@ def publish_uploads(
     intake = uploads.take_in(uploads.current_files(uploaded), policy)
     withheld = intake.statuses.where(F.col("status") != uploads.PUBLISHED)
     return _publish(
-        intake.gains, output, policy, single_file, withheld=withheld.withColumnRenamed("status", "reason")
+        intake.gains,
+        output,
+        policy,
+        single_file,
+        withheld=withheld.withColumnRenamed("status", "reason")
     )
 
 
@@ -141,7 +153,9 @@ def publish_stages(
     spark: SparkSession, inputs: BookLocations, output: str, policy: TaxPolicy = CUTOFF_DAY_BEFORE
 ) -> Publication:
     """Store every stage of the matching as a table of its own, unchecked, for inspection."""
-    return Publication.write(output, Matching.of(inputs.read(spark), policy).checkpointed().stages())
+    return Publication.write(
+        output, Matching.of(inputs.read(spark), policy).checkpointed().stages()
+    )
 
 
 def publish_documents(books: Books, output: str, policy: TaxPolicy = ENACTED) -> DataFrame:

@@ -18,7 +18,13 @@ from gainsmith.workspace import checkpoint
 
 _ROW = ("account_id", "type", "symbol", *STATEMENT_AMOUNTS)
 _PEERS = ("asset_class", "type")
-_SIGNALS = ("quantity_vs_trades", "price_vs_trades", "price_vs_peers", "return_vs_peers", "arithmetic")
+_SIGNALS = (
+    "quantity_vs_trades",
+    "price_vs_trades",
+    "price_vs_peers",
+    "return_vs_peers",
+    "arithmetic",
+)
 # Relative deviations below this are rounding; above it, bins double in width every two steps.
 _NOISE = 1e-4
 _UNMEASURABLE = -1
@@ -31,9 +37,13 @@ def _log_ratio(part: str, whole: str) -> Column:
 def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Distinct statement rows with the histogram bin of each of their deviations."""
     rows = statements.groupBy(*_ROW).agg(F.count("*").alias("row_count"))
-    unit_price, log_return = _log_ratio("sell_value", "quantity"), _log_ratio("sell_value", "buy_value")
+    unit_price, log_return = _log_ratio("sell_value", "quantity"), _log_ratio(
+        "sell_value", "buy_value"
+    )
     sold = trades.where(is_sell()).select(
-        *POSITION, F.col("quantity").alias("sold"), (F.col("price") * F.col("quantity")).alias("proceeds")
+        *POSITION,
+        F.col("quantity").alias("sold"),
+        (F.col("price") * F.col("quantity")).alias("proceeds")
     )
     positions = (
         statements.select(*POSITION, F.col("quantity").alias("stated"))
@@ -79,7 +89,11 @@ def _surprises(rows: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("rows"))
         .withColumn("surprise", -F.log(share))
         .groupBy(*_PEERS)
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.array(signal, bin_no), "surprise"))).alias("surprises"))
+        .agg(
+            F.map_from_entries(
+                F.collect_list(F.struct(F.array(signal, bin_no), "surprise"))
+            ).alias("surprises")
+        )
     )
 
 

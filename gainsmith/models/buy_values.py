@@ -28,7 +28,10 @@ def _peer_sums(rows: DataFrame) -> DataFrame:
     for term in TERMS:
         for measure in ("label", "unit_cost"):
             value = F.when(F.col("type") == term, F.col(measure))
-            sums += [F.count(value).alias(f"{term}_{measure}_rows"), F.sum(value).alias(f"{term}_{measure}")]
+            sums += [
+                F.count(value).alias(f"{term}_{measure}_rows"),
+                F.sum(value).alias(f"{term}_{measure}"),
+            ]
     return rows.where(F.col("label").isNotNull()).groupBy("symbol").agg(*sums)
 
 
@@ -71,12 +74,19 @@ def estimate_buy_values(statements: DataFrame) -> DataFrame:
     label = F.when(role == "train", clipped(_log_cost_ratio(), -_LOG_LIMIT, _LOG_LIMIT))
     unit_price = F.log("sell_value") - F.log("quantity")
     rows = statements.where(F.col("sell_value") > 0).withColumns(
-        {"row_role": role, "label": label, "unit_price": unit_price, "unit_cost": label + unit_price}
+        {
+            "row_role": role,
+            "label": label,
+            "unit_price": unit_price,
+            "unit_cost": label + unit_price,
+        }
     )
     kept = ["account_id", "type", "symbol", "quantity", "buy_value", "sell_value", "row_role"]
     features = _features()
     described = checkpoint(
-        lookup(rows, _peer_sums(rows), ["symbol"]).withColumns(features).select(*kept, "label", *features)
+        lookup(rows, _peer_sums(rows), ["symbol"])
+        .withColumns(features)
+        .select(*kept, "label", *features)
     )
     examples = described.where(F.col("label").isNotNull())
     count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()

@@ -44,9 +44,16 @@ def cluster_investors(profiles: DataFrame, clusters: int = 5, starts: int = 4) -
         return profiles.withColumn("cluster_no", F.lit(0))
 
     points = profiles.select(array_to_vector(F.array(*point)).alias("features"))
-    fits = (partial(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(starts))
-    best = min(concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    fits = (
+        partial(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit, points)
+        for seed in range(starts)
+    )
+    best = min(
+        concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost
+    )
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    distances = F.array(*(sum((own - at) ** 2 for own, at in zip(point, centre)) for centre in centres))
+    distances = F.array(
+        *(sum((own - at) ** 2 for own, at in zip(point, centre)) for centre in centres)
+    )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("cluster_no", nearest.cast("int"))

@@ -30,7 +30,9 @@ class LinearScore:
 
     def column(self) -> Column:
         """The score of a row."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return sum(
+            (F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept)
+        )
 
 
 def clipped(value: Column, low: float, high: float) -> Column:

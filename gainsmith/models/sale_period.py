@@ -30,12 +30,16 @@ def _features() -> dict[str, Column]:
     )
     is_long = F.col("type") == LONG_TERM
     sold_before, sold_after = F.isnotnull("before_date"), F.isnotnull("after_date")
-    before_price, after_price = F.try_divide(before_value, before_units), F.try_divide(after_value, after_units)
+    before_price, after_price = F.try_divide(before_value, before_units), F.try_divide(
+        after_value, after_units
+    )
     shares = {
         "by_value": F.try_divide(before_value, before_value + after_value),
         # The oldest units go first, so the long-term ones take the earlier sales.
         "by_age": F.try_divide(before_units - F.when(is_long, 0).otherwise(long_units), units),
-        "by_price": F.try_divide(F.try_divide(value, units) - after_price, before_price - after_price),
+        "by_price": F.try_divide(
+            F.try_divide(value, units) - after_price, before_price - after_price
+        ),
         "at_most": F.try_divide(before_units, units),
         "at_least": 1 - F.try_divide(after_units, units),
     }
@@ -67,11 +71,17 @@ def _described_entries(matching: Matching, features: dict[str, Column]) -> DataF
     entries = (
         matching.statements.where(F.col("symbol").isNotNull())
         .groupBy(*POSITION)
-        .agg(F.array(*terms).alias("terms"), stated(LONG_TERM, F.col("quantity")).alias("long_units"))
+        .agg(
+            F.array(*terms).alias("terms"), stated(LONG_TERM, F.col("quantity")).alias("long_units")
+        )
         .select(*POSITION, "long_units", F.inline("terms"))
         .where(F.col("units").isNotNull())
     )
-    return lookup(entries, matching.positions, POSITION).withColumns(features).select(*ENTRY, *features)
+    return (
+        lookup(entries, matching.positions, POSITION)
+        .withColumns(features)
+        .select(*ENTRY, *features)
+    )
 
 
 def _labels(reviews: DataFrame, held_out_from: date) -> DataFrame:
@@ -83,7 +93,9 @@ def _labels(reviews: DataFrame, held_out_from: date) -> DataFrame:
     )
 
 
-def predict_sale_periods(matching: Matching, reviews: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def predict_sale_periods(
+    matching: Matching, reviews: DataFrame, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Each statement entry's ``probability_before`` and ``predicted_period``.
 
     A logistic regression learns from the reviews made before ``held_out_from`` how far to trust
@@ -101,20 +113,29 @@ def predict_sale_periods(matching: Matching, reviews: DataFrame, held_out_from:
         score = LinearScore(log((before + 1) / (after + 1)))
     period = F.when(F.col("probability_before") >= 0.5, "before").otherwise("after")
     probability = 1 / (1 + F.exp(-score.column()))
-    return entries.select(*ENTRY, probability.alias("probability_before")).withColumn("predicted_period", period)
+    return entries.select(*ENTRY, probability.alias("probability_before")).withColumn(
+        "predicted_period", period
+    )
 
 
-def held_out_accuracy(predictions: DataFrame, reviews: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def held_out_accuracy(
+    predictions: DataFrame, reviews: DataFrame, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """The share of held-out reviews predicted correctly, among entries never trained on."""
     held_out = F.col("held_out")
     verdicts = (
         _labels(reviews, held_out_from)
         .groupBy(*ENTRY)
-        .agg(F.bool_and(held_out).alias("held_out"), F.count("*").alias("reviews"), F.sum("label").alias("before"))
+        .agg(
+            F.bool_and(held_out).alias("held_out"),
+            F.count("*").alias("reviews"),
+            F.sum("label").alias("before"),
+        )
         .where(held_out)
     )
     before, count = F.col("before"), F.col("reviews")
     correct = F.when(F.col("predicted_period") == "before", before).otherwise(count - before)
     return predictions.join(verdicts, list(ENTRY)).agg(
-        or_zero(F.sum(count)).alias("test_labels"), (F.sum(correct) / F.sum(count)).alias("accuracy")
+        or_zero(F.sum(count)).alias("test_labels"),
+        (F.sum(correct) / F.sum(count)).alias("accuracy")
     )

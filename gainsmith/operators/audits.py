@@ -93,4 +93,6 @@ def audit_symbol_cleanup(
         .when(changed, "cleaned")
         .otherwise("unchanged")
     )
-    return symbols.select("raw_symbol", "symbol", "row_count", "account_count", status.alias("status"))
+    return symbols.select(
+        "raw_symbol", "symbol", "row_count", "account_count", status.alias("status")
+    )

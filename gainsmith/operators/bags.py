@@ -25,7 +25,9 @@ def with_range(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
     """Repeat each row for every number between two SQL bounds, in arrays of bounded size."""
     return (
         rows.selectExpr("*", f"explode(sequence({first}, {last}, {_LONGEST_ARRAY})) AS _from")
-        .selectExpr("*", f"explode(sequence(_from, least(_from + {_LONGEST_ARRAY - 1}, {last}))) AS {name}")
+        .selectExpr(
+            "*", f"explode(sequence(_from, least(_from + {_LONGEST_ARRAY - 1}, {last}))) AS {name}"
+        )
         .drop("_from")
     )
 

@@ -33,14 +33,23 @@ def document_parts(gains: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
     )
 
     def cut(runs: DataFrame, groups: Groups) -> DataFrame:
-        numbered = groups.ordered(runs, "line", "remaining").with_totals(reached=sum_of(F.col("count")))
+        numbered = groups.ordered(runs, "line", "remaining").with_totals(
+            reached=sum_of(F.col("count"))
+        )
         part_no = F.floor((F.col("reached") - F.col("count")) / lines_per_part).alias("part_no")
-        run = F.struct("line", F.repeat(F.concat("line", F.lit("\n")), F.col("count")).alias("text"))
+        run = F.struct(
+            "line", F.repeat(F.concat("line", F.lit("\n")), F.col("count")).alias("text")
+        )
         header = F.when(F.col("part_no") == 0, _HEADER)
         return (
             numbered.rows.groupBy("account_id", part_no)
             .agg(F.sum("count").alias("row_count"), F.sort_array(F.collect_list(run)).alias("runs"))
-            .select("account_id", "part_no", "row_count", F.concat_ws("", header, "runs.text").alias("text"))
+            .select(
+                "account_id",
+                "part_no",
+                "row_count",
+                F.concat_ws("", header, "runs.text").alias("text"),
+            )
         )
 
     return within_groups(runs, ["account_id"], cut, sized_by=gains)

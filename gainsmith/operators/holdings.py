@@ -21,7 +21,9 @@ _HOLDING = "decimal(19,4)"
 
 
 def _closes_until(closing_prices: DataFrame, day: date) -> DataFrame:
-    return closing_prices.where(F.col("close_price").isNotNull() & (F.col("price_date") <= F.lit(day)))
+    return closing_prices.where(
+        F.col("close_price").isNotNull() & (F.col("price_date") <= F.lit(day))
+    )
 
 
 def _last_close() -> Column:
@@ -110,7 +112,9 @@ def _carried_forward(rows: DataFrame, keys: Sequence[str], policy: TaxPolicy) ->
     )
 
 
-def month_end_holdings(trades: DataFrame, closing_prices: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
+def month_end_holdings(
+    trades: DataFrame, closing_prices: DataFrame, policy: TaxPolicy = ENACTED
+) -> DataFrame:
     """The number and market value of each account's positions at every month end of the year."""
     units = F.sum("change").over(Window.partitionBy(*POSITION).orderBy("month_end"))
     balances = (

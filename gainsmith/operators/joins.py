@@ -38,7 +38,8 @@ def lookup(
     route, equals = f"xxhash64({', '.join(keys)})", "<=>" if match_nulls else "="
     renamed = {key: f"_their_{key}" for key in (_ROUTE, *keys)}
     facts = facts.selectExpr(
-        f"{route} AS {renamed[_ROUTE]}", *(f"`{name}` AS `{renamed.get(name, name)}`" for name in theirs)
+        f"{route} AS {renamed[_ROUTE]}",
+        *(f"`{name}` AS `{renamed.get(name, name)}`" for name in theirs)
     )
     same_keys = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
     return (

@@ -3,6 +3,9 @@
 No queue of open lots is kept. Number a position's units in the order they were bought: each buy
 then owns an interval of that axis, and under first-in-first-out each sell takes the next one.
 Both follow from running totals, and a lot is the overlap of a buy's interval with a sell's.
+
+The axis is counted in ten-thousandths of a unit, in 64-bit integers, which windows handle much
+faster than wide decimals. That allows for 9 * 10**14 units traded in one position.
 """
 
 from collections.abc import Callable
@@ -14,7 +17,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gainsmith.functions.money import AMOUNT, TAX, TOTAL, VALUE, or_zero, ratio, total, value_of
+from gainsmith.functions.money import AMOUNT, TAX, TOTAL, VALUE, or_zero, total, value_of
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.positions import SIDES, is_sell, with_base_symbols
 from gainsmith.operators.running import Groups, Ordered, Span, max_of, sum_of, within_groups
@@ -25,6 +28,12 @@ from gainsmith.sources.schemas import POSITION
 
 UNCOVERED = "uncovered"
 
+# A trade's interval. Units sold beyond the holding take up no room on the axis, which is why
+# later buys never cover them.
+_REACH = "if(is_sell, sold - greatest(oversold, 0), bought)"
+_START = f"({_REACH} - length)"
+_STOP = f"least({_REACH}, bought)"
+
 
 @dataclass(frozen=True)
 class History:
@@ -51,62 +60,69 @@ class History:
         raw = None if self.raw is None else self.raw.where(is_sell())
         return replace(self, trades=self.trades.where(is_sell()), raw=raw)
 
-    def walk(self, work: Callable[[Ordered, Groups], DataFrame]) -> DataFrame:
+    def walk(self, work: Callable[[Ordered], DataFrame]) -> DataFrame:
         """Apply ``work`` to the trades in order of date, execution time (unknown last) and id."""
 
         def in_order(trades: DataFrame, groups: Groups) -> DataFrame:
-            trades = trades.withColumn("is_untimed", F.isnull("executed_at"))
-            return work(groups.ordered(trades, "trade_date", "is_untimed", "executed_at", "trade_id"), groups)
+            return work(
+                groups.ordered(trades, "trade_date", "is_untimed", "executed_at", "trade_id")
+            )
 
-        return within_groups(self.trades.drop("order_id"), POSITION, in_order, self.raw)
+        trades = self.trades.selectExpr(
+            *POSITION,
+            *("trade_id", "trade_date", "executed_at", "quantity", "price"),
+            "executed_at IS NULL AS is_untimed",
+            "trade_type = 'sell' AS is_sell",
+            "cast(quantity * 10000 AS bigint) AS length",
+        )
+        return within_groups(trades, POSITION, in_order, self.raw)
 
 
-def _on_unit_axis(trades: Ordered) -> Ordered:
-    """Add the units ``bought`` and ``sold`` so far, and the most ever oversold before."""
-    quantity = F.col("quantity")
+def _on_unit_axis(trades: Ordered, oversold_in: Span = Span.EARLIER) -> Ordered:
+    """Add how much was ``bought`` and ``sold`` so far, and the most ``oversold`` in a span."""
     return trades.with_totals(
-        bought=sum_of(F.when(is_sell(), 0).otherwise(quantity)),
-        sold=sum_of(F.when(is_sell(), quantity).otherwise(0)),
-    ).with_totals(oversold=max_of(F.col("sold") - F.col("bought"), Span.EARLIER))
-
+        bought=sum_of(F.expr("if(is_sell, 0, length)")),
+        sold=sum_of(F.expr("if(is_sell, length, 0)")),
+    ).with_totals(oversold=max_of(F.expr("sold - bought"), oversold_in))
 
-def _interval() -> tuple[Column, Column]:
-    """Where a trade starts and ends on the unit axis.
 
-    Units sold beyond the holding take up no room, so later buys never cover them.
-    """
-    quantity, bought = F.col("quantity"), F.col("bought")
-    reach = F.when(is_sell(), F.col("sold") - F.greatest("oversold", F.lit(0))).otherwise(bought)
-    return (reach - quantity).cast(TOTAL), F.least(reach, bought).cast(TOTAL)
+def _in_units(length: str) -> Column:
+    return F.expr(f"cast(({length}) * 0.0001 AS {AMOUNT})")
 
 
 def fifo_lots(history: History) -> DataFrame:
     """One row per sell and buy that share units, and one for what a sell leaves uncovered."""
     policy = history.policy
 
-    def overlaps(trades: Ordered, groups: Groups) -> DataFrame:
-        start, end = F.col("start"), F.col("end")
-        intervals = _on_unit_axis(trades).rows.select(
-            *POSITION,
-            *("trade_id", "trade_type", "trade_date", "quantity", "price"),
-            *(edge.alias(name) for edge, name in zip(_interval(), ("start", "end"))),
+    def overlaps(trades: Ordered) -> DataFrame:
+        interval = (
+            "is_sell",
+            "length",
+            f"{_START} AS start",
+            f"struct({_STOP} AS stop, trade_id, trade_date, price) AS own",
         )
         # Along the axis, every start opens a stretch shared by the latest buy and latest sell.
-        trade = F.struct("end", "trade_id", "trade_date", "price")
-        along_axis = groups.ordered(intervals, "start", "trade_id").with_totals(
-            buy=max_of(F.when(~is_sell(), trade)), sell=max_of(F.when(is_sell() & (end > start), trade))
-        )
-        shared = F.greatest(F.least(or_zero("buy.end"), or_zero("sell.end"), end), start) - start
-        beyond_holding = F.col("quantity") - (end - start)
-        pieces = F.array(
-            F.struct("sell", "buy", shared.cast(AMOUNT).alias("quantity")),
-            F.struct(trade.alias("sell"), F.lit(None).alias("buy"), beyond_holding.cast(AMOUNT).alias("quantity")),
+        along_axis = (
+            _on_unit_axis(trades)
+            .reordered([F.expr(column) for column in interval], "start", "own.trade_id")
+            .with_totals(
+                buy=max_of(F.expr("if(NOT is_sell, own, NULL)")),
+                sell=max_of(F.expr("if(is_sell AND own.stop > start, own, NULL)")),
+            )
         )
-        return along_axis.rows.select(*POSITION, F.inline(pieces)).where(F.col("quantity") > 0)
+        shared = "least(coalesce(buy.stop, 0), coalesce(sell.stop, 0), own.stop) - start"
+        beyond_holding = "start + length - own.stop"
+        return along_axis.rows.selectExpr(
+            *POSITION,
+            f"stack(2, sell, buy, {shared}, own, NULL, {beyond_holding}) AS (sell, buy, length)"
+        ).where("length > 0")
 
+    lots = history.walk(overlaps).withColumn("quantity", _in_units("length"))
     bought_on, sold_on = F.col("buy.trade_date"), F.col("sell.trade_date")
-    cost, proceeds = (value_of(F.col("quantity"), F.col(f"{side}.price")) for side in ("buy", "sell"))
-    return history.walk(overlaps).select(
+    cost, proceeds = (
+        value_of(F.col("quantity"), F.col(f"{side}.price")) for side in ("buy", "sell")
+    )
+    return lots.select(
         F.col("sell.trade_id").alias("sell_trade_id"),
         F.col("buy.trade_id").alias("buy_trade_id"),
         *POSITION,
@@ -116,7 +132,9 @@ def fifo_lots(history: History) -> DataFrame:
         cost.alias("buy_value"),
         proceeds.alias("sell_value"),
         (proceeds - cost).cast(VALUE).alias("realized_pnl"),
-        F.when(bought_on.isNull(), UNCOVERED).otherwise(policy.term_of(bought_on, sold_on)).alias("type"),
+        F.when(bought_on.isNull(), UNCOVERED)
+        .otherwise(policy.term_of(bought_on, sold_on))
+        .alias("type"),
         policy.period_of(sold_on).alias("date_group"),
     )
 
@@ -124,21 +142,15 @@ def fifo_lots(history: History) -> DataFrame:
 def open_lots(history: History) -> DataFrame:
     """The buys that still have units once every sell has taken its own, and how many."""
 
-    def remaining(trades: Ordered, _: Groups) -> DataFrame:
-        quantity = F.col("quantity")
-        balanced = trades.with_totals(
-            bought=sum_of(F.when(is_sell(), 0).otherwise(quantity)),
-            balance=sum_of(signed_quantity()),
-        ).with_totals(
-            all_sold=sum_of(F.when(is_sell(), quantity).otherwise(0), Span.ALL),
-            oversold=max_of(-F.col("balance"), Span.ALL),
-        )
-        taken = F.col("all_sold") - F.greatest("oversold", F.lit(0))
-        return balanced.rows.where(~is_sell() & (F.col("bought") > taken)).select(
+    def remaining(trades: Ordered) -> DataFrame:
+        all_sold = sum_of(F.expr("if(is_sell, length, 0)"), Span.ALL)
+        placed = _on_unit_axis(trades.with_totals(all_sold=all_sold), oversold_in=Span.ALL)
+        left = "bought - all_sold + greatest(oversold, 0)"
+        return placed.rows.where(f"NOT is_sell AND {left} > 0").select(
             F.col("trade_id").alias("buy_trade_id"),
             *POSITION,
             F.col("trade_date").alias("buy_date"),
-            F.least(quantity, F.col("bought") - taken).cast(AMOUNT).alias("quantity"),
+            _in_units(f"least(length, {left})").alias("quantity"),
             "price",
         )
 
@@ -161,14 +173,18 @@ def average_cost_gains(history: History) -> DataFrame:
     is_before = F.col("trade_date") < F.lit(policy.new_rates_from)
     sides = dict(zip(SIDES, (is_before, ~is_before)))
 
-    def costs(trades: Ordered, _: Groups) -> DataFrame:
-        start, end = _interval()
-        covered, left = F.when(is_sell(), end - start).cast(AMOUNT), F.col("bought") - end
-        log_left = F.when(left > 0, -F.log1p(ratio(covered, left))).when(covered > 0, float("-inf"))
+    def costs(trades: Ordered) -> DataFrame:
+        taken, left = f"if(is_sell, {_STOP} - {_START}, NULL)", f"(bought - {_STOP})"
+        covered = _in_units(taken)
+        emptied = f"if({taken} > 0, double('-inf'), NULL)"
+        log_left = F.expr(f"if({left} > 0, -log1p({taken} / {left}), {emptied})")
         decayed = _on_unit_axis(trades).with_totals(
-            **{f"{side}_decay": sum_of(F.when(inside, log_left), Span.LATER) for side, inside in sides.items()}
+            **{
+                f"{side}_decay": sum_of(F.when(inside, log_left), Span.LATER)
+                for side, inside in sides.items()
+            }
         )
-        cost = F.when(~is_sell(), F.col("price") * F.col("quantity")).cast("double")
+        cost = F.expr("if(is_sell, NULL, double(price * quantity))")
         opening_cost = {"before": cost, "after": cost * F.exp(or_zero("before_decay"))}
         periods = [
             F.struct(
@@ -188,8 +204,10 @@ def split_sales_by_term(history: History, long_term: DataFrame) -> DataFrame:
     """Sells divided into terms on the assumption that the stated long-term units went first."""
     quantity = F.col("quantity")
     stated = long_term.where(quantity > 0).groupBy(*POSITION).agg(total(quantity).alias("stated"))
-    sells = history.sells().walk(lambda sells, _: sells.with_totals(sold=sum_of(quantity)).rows)
-    long_units = F.least(quantity, F.greatest(or_zero("stated") - F.col("sold") + quantity, F.lit(0)))
+    sells = history.sells().walk(lambda sells: sells.with_totals(sold=sum_of(quantity)).rows)
+    long_units = F.least(
+        quantity, F.greatest(or_zero("stated") - F.col("sold") + quantity, F.lit(0))
+    )
     pieces = (
         F.struct(F.lit(term).alias("type"), units.cast(AMOUNT).alias("quantity"))
         for term, units in ((LONG_TERM, long_units), (SHORT_TERM, quantity - long_units))
@@ -259,9 +277,16 @@ def audit_against_lots(
 ) -> DataFrame:
     """The statement entries whose term, quantity or cost the year's lots do not bear out."""
     entry = [*POSITION, "type"]
-    sums = {"stated_quantity": TOTAL, "stated_cost": TOTAL, "lot_quantity": TOTAL, "lot_cost": VALUE}
+    sums = {
+        "stated_quantity": TOTAL,
+        "stated_cost": TOTAL,
+        "lot_quantity": TOTAL,
+        "lot_cost": VALUE,
+    }
     stated = statements.where(F.col("symbol").isNotNull()).select(
-        *entry, or_zero("quantity").alias("stated_quantity"), or_zero("buy_value").alias("stated_cost")
+        *entry,
+        or_zero("quantity").alias("stated_quantity"),
+        or_zero("buy_value").alias("stated_cost")
     )
     in_year = F.col("sell_date").between(policy.year_start, policy.year_end)
     sold = lots.where(in_year & (F.col("type") != UNCOVERED)).select(
@@ -271,7 +296,9 @@ def audit_against_lots(
         F.when(F.isnull("lot_quantity"), "statement_only")
         .when(F.isnull("stated_quantity"), "lots_only")
         .when(F.col("stated_quantity") != F.col("lot_quantity"), "quantity_differs")
-        .when(F.abs(F.col("stated_cost") - F.col("lot_cost")) > F.lit(cost_tolerance), "cost_differs")
+        .when(
+            F.abs(F.col("stated_cost") - F.col("lot_cost")) > F.lit(cost_tolerance), "cost_differs"
+        )
     )
     return (
         stated.unionByName(sold, allowMissingColumns=True)
@@ -289,7 +316,9 @@ def loss_sales_rebought(history: History, within_days: int = 30) -> DataFrame:
     bounds, and each sale finds its answer in a single row.
     """
     is_buy = ~is_sell()
-    ahead = Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(1, within_days)
+    ahead = (
+        Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(1, within_days)
+    )
     rebuys = (
         history.trades.groupBy(*POSITION, F.col("trade_date").alias("sell_date"))
         .agg(
@@ -299,7 +328,9 @@ def loss_sales_rebought(history: History, within_days: int = 30) -> DataFrame:
         )
         .withColumns(
             {
-                "first_rebuy_date": F.min(F.when(F.col("buys") > 0, F.col("sell_date"))).over(ahead),
+                "first_rebuy_date": F.min(
+                    F.when(F.col("buys") > 0, F.col("sell_date"))
+                ).over(ahead),
                 "rebuy_count": F.sum("buys").over(ahead),
                 "rebuy_quantity": F.sum("bought").over(ahead).cast(TOTAL),
             }

@@ -34,6 +34,10 @@ from gainsmith.sources.schemas import POSITION, STATEMENT_AMOUNTS
 from gainsmith.sources.tables import Books
 from gainsmith.workspace import checkpoint
 
+_DATED_COLUMNS = (*POSITION, *STATEMENT_AMOUNTS, "trade_date", "date_group")
+_IS_SHORT = f"type = '{SHORT_TERM}'"
+_IS_LONG = f"type = '{LONG_TERM}'"
+_RESIDUAL = "total_trade_value - coalesce(sell_value, 0)"
 _SHORT_TERM_DATES = """
     CASE
         WHEN is_leftover THEN array(past_trade_date)
@@ -49,6 +53,69 @@ def is_guessed() -> Column:
     return F.expr("match_method IN ('fallback', 'unmatched')")
 
 
+def compare(rows: DataFrame) -> DataFrame:
+    """Add the year totals, and how each row compares, to statement rows beside their buckets."""
+    return rows.selectExpr(
+        "*",
+        *(f"{total} AS {name}" for name, total in YEAR_TOTALS.items() if name != "total_quantity"),
+        "(sell_value = before_value) IS TRUE AS equals_before",
+        "(sell_value = after_value) IS TRUE AS equals_after",
+    ).selectExpr("*", f"{_IS_SHORT} AND NOT (equals_before OR equals_after) AS is_leftover")
+
+
+def _date_short_term(compared: DataFrame) -> DataFrame:
+    return (
+        compared.where(_IS_SHORT)
+        .selectExpr(
+            "*",
+            f"explode({_SHORT_TERM_DATES}) AS trade_date",
+            "if(is_leftover, 'fallback', 'exact') AS match_method",
+            f"1L AS {COPIES}",
+        )
+        .where("is_leftover OR trade_date IS NOT NULL")
+    )
+
+
+def _date_long_term(compared: DataFrame, policy: TaxPolicy, keys: Sequence[str]) -> DataFrame:
+    """Match long-term rows to the leftovers' residuals, or else to the whole total.
+
+    Each leftover counts 1 at its own residual and 0 at its position's total. So a count at the
+    total, even of 0, shows that the total is no residual in its own right.
+    """
+    rounding = "bround" if policy.half_even else "round"
+
+    def in_cents(amount: str) -> str:
+        # What is too large for this type is too large to equal a sell value.
+        return f"try_cast({rounding}({amount}, 2) AS decimal(18,2))"
+
+    total, residual = in_cents("total_trade_value"), in_cents(_RESIDUAL)
+    residuals = (
+        compared.where("is_leftover")
+        .selectExpr(*keys, f"stack(2, {residual}, 1, {total}, 0) AS (match_value, count)")
+        .groupBy(*keys, "match_value")
+        .agg(F.expr("sum(count) AS residuals"))
+    )
+    rows = compared.where(_IS_LONG).selectExpr("*", f"{in_cents('sell_value')} AS match_value")
+    if policy.round_long_term_values:
+        rows = rows.withColumn("sell_value", F.col("match_value").cast(AMOUNT))
+    return lookup(rows, residuals, [*keys, "match_value"]).selectExpr(
+        *compared.columns,
+        f"if(coalesce(residuals > 0, match_value = {total}), last_trade_date, NULL) AS trade_date",
+        "'residual' AS match_method",
+        f"greatest(residuals, 1) AS {COPIES}",
+    )
+
+
+def assign_dates(
+    compared: DataFrame, policy: TaxPolicy, keys: Sequence[str] = POSITION
+) -> DataFrame:
+    """Add ``trade_date``, ``match_method`` and ``copies`` to compared rows of both terms."""
+    dated = _date_short_term(compared).unionByName(_date_long_term(compared, policy, keys))
+    return dated.withColumn(
+        "match_method", F.expr("if(trade_date IS NULL, 'unmatched', match_method)")
+    )
+
+
 @dataclass(frozen=True)
 class Matching:
     """The stages of matching tagged statement rows to sold positions, each a lazy DataFrame.
@@ -60,7 +127,6 @@ class Matching:
     positions: DataFrame
     statements: DataFrame
     policy: TaxPolicy = ENACTED
-    keys: Sequence[str] = POSITION
 
     @classmethod
     def of(cls, books: Books, policy: TaxPolicy = ENACTED) -> Self:
@@ -75,35 +141,23 @@ class Matching:
     @cached_property
     def compared(self) -> DataFrame:
         """Statement rows beside their position's buckets and totals, null if it has no sells."""
-        facts = self.positions.selectExpr("*", "true AS has_sells")
-        return (
-            lookup(self.statements, facts, self.keys)
-            # Always true. It keeps the dates from being pruned in some stages only, so that all
-            # stages ask for the same positions and Spark aggregates the tradebook just once.
-            .where("(before_date < after_date) IS NOT FALSE")
-            .selectExpr(
-                "*",
-                *(f"{total} AS {name}" for name, total in YEAR_TOTALS.items()),
-                "(sell_value = before_value) IS TRUE AS equals_before",
-                "(sell_value = after_value) IS TRUE AS equals_after",
-            )
-            .selectExpr("*", f"type = '{SHORT_TERM}' AND NOT (equals_before OR equals_after) AS is_leftover")
+        rows = lookup(
+            self.statements, self.positions.selectExpr("*", "true AS has_sells"), POSITION
         )
+        # Always true. It keeps the dates from being pruned in some stages only, so that all
+        # stages ask for the same positions and Spark aggregates the tradebook just once.
+        return compare(rows.where(f"{_IS_LONG} OR (before_date < after_date) IS NOT FALSE"))
 
     @cached_property
     def dated(self) -> DataFrame:
         """The dated gains with ``copies``, still beside all the columns of :attr:`compared`."""
-        return self._dated_short_term.unionByName(self._dated_long_term).withColumns(
-            {
-                "date_group": self.policy.period_of(F.col("trade_date")),
-                "match_method": F.expr("if(trade_date IS NULL, 'unmatched', match_method)"),
-            }
-        )
+        period = self.policy.period_of(F.col("trade_date"))
+        return assign_dates(self.compared, self.policy).withColumn("date_group", period)
 
     @cached_property
     def counted_gains(self) -> DataFrame:
         """The dated gains with a ``copies`` column in place of repeats made by matching."""
-        return self.dated.selectExpr(*self._dated_columns, "type", "match_method", COPIES)
+        return self.dated.selectExpr(*_DATED_COLUMNS, "type", "match_method", COPIES)
 
     def gains(self) -> DataFrame:
         """Every statement row with its date, period, term and ``match_method``."""
@@ -111,32 +165,34 @@ class Matching:
 
     def exact_matches(self) -> DataFrame:
         """Short-term rows, once for each dated bucket that they equal."""
-        return self.dated.where(f"type = '{SHORT_TERM}' AND NOT is_leftover").selectExpr(*self._dated_columns)
+        return self.dated.where(f"{_IS_SHORT} AND NOT is_leftover").selectExpr(*_DATED_COLUMNS)
 
     def leftovers(self) -> DataFrame:
         """Short-term rows that equal no bucket, dated or not."""
-        return self.compared.where("is_leftover").select(*self.keys, *STATEMENT_AMOUNTS)
+        return self.compared.where("is_leftover").select(*POSITION, *STATEMENT_AMOUNTS)
 
     def fallback_dates(self) -> DataFrame:
         """The leftovers with the date guessed for them."""
-        return self.dated.where(f"type = '{SHORT_TERM}' AND is_leftover").selectExpr(*self._dated_columns)
+        return self.dated.where(f"{_IS_SHORT} AND is_leftover").selectExpr(*_DATED_COLUMNS)
 
     def residuals(self) -> DataFrame:
         """What remains of each position's sells once one leftover is taken off."""
         value_type = REMAINDER if self.policy.round_each_trade else EXACT_VALUE
-        leftovers = self.compared.where("is_leftover AND has_sells")
+        leftovers = self.compared.where("is_leftover AND has_sells").withColumn(
+            "total_quantity", F.expr(YEAR_TOTALS["total_quantity"])
+        )
         without_leftovers = lacking_keys(symbol_totals(self.positions), leftovers, POSITION)
         return leftovers.unionByName(without_leftovers, allowMissingColumns=True).selectExpr(
             *POSITION,
             "last_trade_date",
             "past_trade_date",
             f"cast(total_quantity - coalesce(quantity, 0) AS {TOTAL}) AS total_quantity",
-            f"cast(total_trade_value - coalesce(sell_value, 0) AS {value_type}) AS total_trade_value",
+            f"cast({_RESIDUAL} AS {value_type}) AS total_trade_value",
         )
 
     def long_term_matches(self) -> DataFrame:
         """Long-term rows, once for each residual that they equal, or once without a date."""
-        return expand(self.dated.where(f"type = '{LONG_TERM}'").selectExpr(*self._dated_columns, COPIES))
+        return expand(self.dated.where(_IS_LONG).selectExpr(*_DATED_COLUMNS, COPIES))
 
     def stages(self) -> dict[str, DataFrame]:
         """Every intermediate table by name, in the order of the work."""
@@ -150,50 +206,3 @@ class Matching:
             "long_term_matches": self.long_term_matches(),
             "dated_gains": self.gains(),
         }
-
-    @property
-    def _dated_columns(self) -> list[str]:
-        return [*self.keys, *STATEMENT_AMOUNTS, "trade_date", "date_group"]
-
-    @property
-    def _dated_short_term(self) -> DataFrame:
-        return (
-            self.compared.where(f"type = '{SHORT_TERM}'")
-            .selectExpr(
-                "*",
-                f"explode({_SHORT_TERM_DATES}) AS trade_date",
-                "if(is_leftover, 'fallback', 'exact') AS match_method",
-                f"1L AS {COPIES}",
-            )
-            .where("is_leftover OR trade_date IS NOT NULL")
-        )
-
-    @property
-    def _dated_long_term(self) -> DataFrame:
-        """Match long-term rows to the leftovers' residuals, or else to the whole total.
-
-        Each leftover counts 1 at its own residual and 0 at its position's total. So a count at
-        the total, even of 0, shows that the total is no residual in its own right.
-        """
-        to_cents = "bround" if self.policy.half_even else "round"
-
-        def match_value(amount: str) -> str:
-            # What is too large for this type is too large to equal a sell value.
-            return f"try_cast({to_cents}({amount}, 2) AS decimal(18,2))"
-
-        total, residual = map(match_value, ("total_trade_value", "total_trade_value - coalesce(sell_value, 0)"))
-        residuals = (
-            self.compared.where("is_leftover")
-            .selectExpr(*self.keys, f"stack(2, {residual}, 1, {total}, 0) AS (match_value, count)")
-            .groupBy(*self.keys, "match_value")
-            .agg(F.expr("sum(count) AS residuals"))
-        )
-        rows = self.compared.where(f"type = '{LONG_TERM}'").selectExpr("*", f"{match_value('sell_value')} AS match_value")
-        if self.policy.round_long_term_values:
-            rows = rows.withColumn("sell_value", F.col("match_value").cast(AMOUNT))
-        return lookup(rows, residuals, [*self.keys, "match_value"]).selectExpr(
-            *self.compared.columns,
-            f"if(coalesce(residuals > 0, match_value = {total}), last_trade_date, NULL) AS trade_date",
-            "'residual' AS match_method",
-            f"greatest(residuals, 1) AS {COPIES}",
-        )

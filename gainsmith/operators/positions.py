@@ -51,12 +51,14 @@ def position_columns(policy: TaxPolicy = ENACTED) -> dict[str, str]:
     """The names and types of the columns of :func:`sold_positions`."""
     value_type = VALUE if policy.round_each_trade else EXACT_VALUE
     measures = {"count": "bigint", "date": "date", "quantity": TOTAL, "value": value_type}
-    buckets = {f"{side}_{name}": data_type for side in SIDES for name, data_type in measures.items()}
+    buckets = {
+        f"{side}_{name}": data_type for side in SIDES for name, data_type in measures.items()
+    }
     return {"account_id": "bigint", "symbol": "string", **buckets}
 
 
-def bucket_measures(new_rates_from: date, policy: TaxPolicy = ENACTED) -> list[Column]:
-    """Aggregates of sells with a ``trade_value`` into the buckets on both sides of a day."""
+def bucket_measures(new_rates_from: date, policy: TaxPolicy = ENACTED) -> dict[str, str]:
+    """SQL aggregates of sells with a ``trade_value`` into the buckets on both sides of a day."""
     is_before = f"(trade_date < DATE '{new_rates_from}') IS TRUE"
     measures = {}
     for side, inside in zip(SIDES, (is_before, f"NOT {is_before}")):
@@ -67,15 +69,16 @@ def bucket_measures(new_rates_from: date, policy: TaxPolicy = ENACTED) -> list[C
             f"{side}_value": f"sum(trade_value) FILTER (WHERE {inside})",
         }
     types = position_columns(policy)
-    return [F.expr(f"cast({measure} AS {types[name]}) AS {name}") for name, measure in measures.items()]
+    return {name: f"cast({measure} AS {types[name]})" for name, measure in measures.items()}
 
 
 def sold_positions(sells: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """One row per position with the count, last date, quantity and value of both buckets."""
+    measures = bucket_measures(policy.new_rates_from, policy)
     return (
         sells.withColumn("trade_value", trade_value(policy))
         .groupBy(*POSITION)
-        .agg(*bucket_measures(policy.new_rates_from, policy))
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
     )
 
 
@@ -113,7 +116,8 @@ def symbol_totals(positions: DataFrame) -> DataFrame:
     types = ("date", "date", TOTAL, dict(positions.dtypes)["before_value"])
     totals = zip(YEAR_TOTALS.items(), types)
     return positions.selectExpr(
-        *POSITION, *(f"cast({total} AS {data_type}) AS {name}" for (name, total), data_type in totals)
+        *POSITION,
+        *(f"cast({total} AS {data_type}) AS {name}" for (name, total), data_type in totals)
     )
 
 

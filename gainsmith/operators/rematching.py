@@ -31,9 +31,14 @@ def _position_findings(matching: Matching) -> DataFrame:
             above=min_of(residual, Span.LATER),
             has_exact=max_of(F.col("is_exact"), Span.ALL),
         )
-        gap = F.coalesce(F.least(value - F.col("below"), F.col("above") - value), F.abs(value - whole))
+        gap = F.coalesce(
+            F.least(value - F.col("below"), F.col("above") - value), F.abs(value - whole)
+        )
         return found.rows.where("is_long").select(
-            *POSITION, value.cast(AMOUNT).alias("sell_value"), gap.cast(REMAINDER).alias("nearest_gap"), "has_exact"
+            *POSITION,
+            value.cast(AMOUNT).alias("sell_value"),
+            gap.cast(REMAINDER).alias("nearest_gap"),
+            "has_exact"
         )
 
     is_exact = ~is_long & F.expr("equals_before OR equals_after AND after_date IS NOT NULL")
@@ -102,7 +107,8 @@ def match_within_tolerance(matching: Matching, tolerance: Decimal = Decimal("0.0
 def match_by_quantity(matching: Matching) -> DataFrame:
     """A better date for each guessed gain whose quantity equals that of just one dated bucket."""
     before, after = (
-        F.when(F.col("quantity") == F.col(f"{side}_quantity"), F.col(f"{side}_date")) for side in SIDES
+        F.when(F.col("quantity") == F.col(f"{side}_quantity"), F.col(f"{side}_date"))
+        for side in SIDES
     )
     proposed_date = F.coalesce(before, after)
     proposed_group = matching.policy.period_of(proposed_date)
@@ -162,7 +168,9 @@ def split_pro_rata(matching: Matching) -> DataFrame:
     before, after = (or_zero(f"{side}_value") for side in SIDES)
     was_split, period = F.col("was_split"), F.col("date_group")
     shares = {
-        f"{name}_before": F.when(was_split, prorate(F.col(name), before, before + after, scale=5, places=4))
+        f"{name}_before": F.when(
+            was_split, prorate(F.col(name), before, before + after, scale=5, places=4)
+        )
         for name in STATEMENT_AMOUNTS
     }
     periods = F.when(was_split, F.lit([policy.before, policy.after])).otherwise(

@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gainsmith.operators.joins import lookup
 from gainsmith.workspace import checkpoint
 
 GROUP_ROWS_SETTING = "spark.gainsmith.maxRowsPerWindowGroup"
@@ -23,7 +24,7 @@ GROUP_ROWS_SETTING = "spark.gainsmith.maxRowsPerWindowGroup"
 _DEFAULT_GROUP_ROWS = 250_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 _MAX_BLOCKS = 100_000
-# Bounds the list that is collected and broadcast. A group left off it holds less than
+# Bounds the list of group hashes that is collected. A group left off it holds less than
 # 1/10,000 of the rows, and is still computed in full, by a plain window.
 _MAX_SPLIT_GROUPS = 10_000
 _BLOCK = "_block"
@@ -74,13 +75,30 @@ def _window(keys: Sequence[str], order: Sequence[str | Column], span: Span) -> W
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
+@dataclass(frozen=True)
+class Groups:
+    """How to order the groups at hand: whole, or cut into a number of blocks."""
+
+    keys: Sequence[str]
+    blocks: int = 0
+
+    def ordered(self, rows: DataFrame, *order: str | Column) -> "Ordered":
+        """Sort each group ascending, nulls first. The order must leave no large ties."""
+        if self.blocks:
+            ranged = rows.repartitionByRange(self.blocks, *self.keys, *order)
+            # Range bounds are sampled, so block numbers must be fixed before they are reused.
+            rows = checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        return Ordered(rows, self, order)
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in a fixed order within their groups, ready for running totals."""
 
     table: DataFrame
-    keys: Sequence[str]
+    groups: Groups
     order: Sequence[str | Column]
+    one_block_per_task: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -89,9 +107,15 @@ class Ordered:
 
     def with_totals(self, **totals: Total) -> Self:
         """Add a column for each total. Later calls may build on these columns."""
-        if _BLOCK in self.table.columns:
-            return replace(self, table=self._blockwise(totals))
-        return replace(self, table=self.table.withColumns(self._over(self.keys, totals)))
+        if self.groups.blocks:
+            return replace(self, table=self._blockwise(totals), one_block_per_task=True)
+        return replace(self, table=self.table.withColumns(self._over(self.groups.keys, totals)))
+
+    def reordered(self, columns: Sequence[str | Column], *order: str | Column) -> "Ordered":
+        """Keep the keys and the given columns, and sort the same groups another way."""
+        rows = self.table.select(*self.groups.keys, *columns)
+        # Sampling the new range bounds would otherwise compute all totals once more.
+        return self.groups.ordered(checkpoint(rows) if self.groups.blocks else rows, *order)
 
     def _over(self, keys: Sequence[str], totals: dict[str, Total]) -> dict[str, Column]:
         return {
@@ -100,37 +124,25 @@ class Ordered:
         }
 
     def _blockwise(self, totals: dict[str, Total]) -> DataFrame:
-        summaries = self.table.groupBy(_BLOCK).agg(
+        keys = self.groups.keys
+        block = [_BLOCK, *keys]
+        summaries = self.table.groupBy(*block).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        group, number = [f"{_BLOCK}.{key}" for key in self.keys], [f"{_BLOCK}._number"]
-        inside, outside, combined = self._over([_BLOCK], totals), {}, {}
+        inside, outside, combined = self._over(block, totals), {}, {}
         for name, total in totals.items():
             span = Span.EARLIER if total.span is Span.SO_FAR else total.span
             carried = f"_carried_{name}"
-            outside[carried] = total.aggregate(F.col(name)).over(_window(group, number, span))
+            outside[carried] = total.aggregate(F.col(name)).over(_window(keys, [_BLOCK], span))
             combined[name] = (
                 F.col(carried) if span is Span.ALL else total.combine(inside[name], F.col(carried))
             )
-        carries = summaries.withColumns(outside).select(_BLOCK, *outside)
-        return self.table.join(carries, _BLOCK).withColumns(combined).drop(*outside)
-
-
-@dataclass(frozen=True)
-class Groups:
-    """How to order the groups at hand: whole, or cut into a number of blocks."""
-
-    keys: Sequence[str]
-    blocks: int = 0
-
-    def ordered(self, rows: DataFrame, *order: str | Column) -> Ordered:
-        """Sort each group ascending, nulls first. The order must leave no large ties."""
-        if self.blocks:
-            block = F.struct(*self.keys, F.spark_partition_id().alias("_number"))
-            ranged = rows.repartitionByRange(self.blocks, *self.keys, *order)
-            # Range bounds are sampled, so block numbers must be fixed before they are reused.
-            rows = checkpoint(ranged.withColumn(_BLOCK, block))
-        return Ordered(rows, self.keys, order)
+        # Blocks are ranges, so this has at most _MAX_BLOCKS + _MAX_SPLIT_GROUPS rows.
+        carries = F.broadcast(summaries.withColumns(outside).select(*block, *outside))
+        rows = self.table
+        if not self.one_block_per_task:
+            rows = rows.repartitionById(self.groups.blocks, _BLOCK)
+        return lookup(rows, carries, block, match_nulls=True).withColumns(combined).drop(*outside)
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -172,7 +184,7 @@ def within_groups(
     needed = ceil(sum(group.rows for group in oversized) / limit)
     parallelism = spark.sparkContext.defaultParallelism
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism)
-    blocks = min(max(needed, parallelism), 4 * partitions, _MAX_BLOCKS)
+    blocks = min(ceil(needed / parallelism) * parallelism, 4 * partitions, _MAX_BLOCKS)
     is_oversized = F.xxhash64(*keys).isin([group.group for group in oversized])
     rows = checkpoint(rows)
     return work(rows.where(~is_oversized), Groups(keys)).unionByName(

@@ -1,6 +1,7 @@
 """What the tax would be under other rules or on corrected inputs."""
 
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gainsmith.functions.money import TAX, total
 from gainsmith.operators.bags import COPIES
-from gainsmith.operators.joins import lookup
-from gainsmith.operators.matching import Matching
+from gainsmith.operators.joins import key_set, lookup
+from gainsmith.operators.matching import Matching, assign_dates, compare
 from gainsmith.operators.positions import (
     bucket_measures,
     is_sell,
@@ -23,27 +24,49 @@ from gainsmith.operators.trades import clean_trades
 from gainsmith.policy import ENACTED, SHORT_TERM, TaxPolicy
 from gainsmith.sources.schemas import POSITION
 from gainsmith.sources.tables import Books
+from gainsmith.workspace import checkpoint
 
 _CUTOFF = "new_rates_from"
 _CUTOFFS_PER_SCAN = 8
+_MATCHED_ON = ("before_date", "before_value", "after_date", "after_value")
 
 
-def _nets_by_cutoff(books: Books, cutoffs: list, policy: TaxPolicy) -> DataFrame:
-    """Each account's net per period and term under each of a few cutoffs.
+def _bucket_variants(sells: DataFrame, cutoffs: list[date], policy: TaxPolicy) -> DataFrame:
+    """Each position's ``variants``: its buckets, and the cutoffs that give it those buckets.
 
-    The buckets for all cutoffs are columns of one aggregate, so the trades are read once and
-    only the much smaller positions and statements are repeated per cutoff.
+    Most cutoffs leave all of a position's sells on one side. Matching does not care which, so
+    those cutoffs share the one variant that has a single bucket.
     """
-    buckets = [F.struct(F.lit(day).alias(_CUTOFF), *bucket_measures(day, policy)) for day in cutoffs]
-    positions = (
-        sells_in(books.trades, policy)
-        .withColumn("trade_value", trade_value(policy))
-        .groupBy(*POSITION)
-        .agg(F.array(*buckets).alias("buckets"))
-        .select(*POSITION, F.inline("buckets"))
+
+    def variant(number: int, days: str, day: date) -> str:
+        measures = bucket_measures(day, policy)
+        buckets = ", ".join(f"{measures[name]} AS {name}" for name in _MATCHED_ON)
+        return f"struct({number} AS variant, {days} AS cutoffs, {buckets})"
+
+    divided, undivided = [], []
+    for number, day in enumerate(cutoffs, start=1):
+        measures = bucket_measures(day, policy)
+        divides = f"{measures['before_count']} > 0 AND {measures['after_count']} > 0"
+        literal = f"DATE '{day}'"
+        divided.append(f"if({divides}, {variant(number, f'array({literal})', day)}, NULL)")
+        undivided.append(f"if({divides}, NULL, {literal})")
+    single_bucket = variant(0, f"array({', '.join(undivided)})", date.min)
+    variants = F.expr(f"array_compact(array({single_bucket}, {', '.join(divided)})) AS variants")
+    return sells.withColumn("trade_value", trade_value(policy)).groupBy(*POSITION).agg(variants)
+
+
+def _nets_by_cutoff(books: Books, cutoffs: list[date], policy: TaxPolicy) -> DataFrame:
+    """Each account's net per period and term under each of a few cutoffs, from one scan."""
+    variants = _bucket_variants(sells_in(books.trades, policy), cutoffs, policy)
+    statements = tagged(books.short_term, books.long_term)
+    rows = lookup(statements, variants, POSITION).select(
+        *statements.columns, F.inline_outer("variants")
+    )
+    gains = (
+        assign_dates(compare(rows), policy, (*POSITION, "variant"))
+        .withColumn(_CUTOFF, F.explode(F.coalesce("cutoffs", F.lit(cutoffs))))
+        .where(F.isnotnull(_CUTOFF))
     )
-    statements = tagged(books.short_term, books.long_term).withColumn(_CUTOFF, F.explode(F.lit(cutoffs)))
-    gains = Matching(positions, statements, policy, (_CUTOFF, *POSITION)).counted_gains
     period = F.when(F.col("trade_date") < F.col(_CUTOFF), "before").otherwise("after")
     return gains.groupBy(_CUTOFF, "account_id", period.alias("tax_period"), "type").agg(
         F.sum(COPIES).alias("row_count"), total(weighted(gains, "realized_pnl")).alias("net")
@@ -59,7 +82,9 @@ def tax_by_scenario(books: Books, scenarios: DataFrame, policy: TaxPolicy = ENAC
     scenarios = scenarios.withColumn(
         _CUTOFF, F.date_add("cutoff_date", F.col("cutoff_inclusive").cast("int"))
     )
-    days = sorted(day for (day,) in scenarios.select(_CUTOFF).distinct().collect()) or [policy.cutoff]
+    days = (
+        sorted(day for (day,) in scenarios.select(_CUTOFF).distinct().collect()) or [policy.cutoff]
+    )
     scans = (
         _nets_by_cutoff(books, days[start : start + _CUTOFFS_PER_SCAN], policy)
         for start in range(0, len(days), _CUTOFFS_PER_SCAN)
@@ -85,17 +110,14 @@ def tax_by_scenario(books: Books, scenarios: DataFrame, policy: TaxPolicy = ENAC
 
 def cutoff_day_impact(books: Books, policy: TaxPolicy = ENACTED) -> DataFrame:
     """The tax of accounts that sold on the cutoff day, with that day in either period."""
-    sellers = (
+    sellers = checkpoint(
         books.trades.where(is_sell() & (F.col("trade_date") == F.lit(policy.cutoff)))
         .groupBy("account_id")
         .agg(F.count("*").alias("cutoff_day_sells"))
     )
-    affected = Books(
-        *(
-            lookup(rows, sellers, ["account_id"], "left_semi")
-            for rows in (books.trades, books.short_term, books.long_term)
-        )
-    )
+    accounts = key_set(sellers, ["account_id"])
+    tables = (books.trades, books.short_term, books.long_term)
+    affected = Books(*(lookup(rows, accounts, ["account_id"], "left_semi") for rows in tables))
     first_days = {
         name: replace(policy, cutoff_inclusive=inclusive).new_rates_from
         for name, inclusive in (("tax_strict", False), ("tax_inclusive", True))
@@ -119,7 +141,9 @@ def cutoff_day_impact(books: Books, policy: TaxPolicy = ENACTED) -> DataFrame:
     )
 
 
-def corrections_tax_impact(books: Books, revisions: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
+def corrections_tax_impact(
+    books: Books, revisions: DataFrame, policy: TaxPolicy = ENACTED
+) -> DataFrame:
     """The accounts whose tax changes on cleaned trades and revised statements."""
     original = Matching.of(books, policy)
     corrected = Matching(

@@ -20,7 +20,9 @@ def _named(sells: DataFrame, policy: TaxPolicy) -> DataFrame:
     return sells.where(F.col("symbol").isNotNull()).withColumn("date_group", period)
 
 
-def distinct_sellers(sells: DataFrame, policy: TaxPolicy = ENACTED, error: float = 0.02) -> DataFrame:
+def distinct_sellers(
+    sells: DataFrame, policy: TaxPolicy = ENACTED, error: float = 0.02
+) -> DataFrame:
     """About how many accounts sold each symbol in each period and in the whole year.
 
     ``error`` bounds the relative standard deviation of the HyperLogLog++ estimate, which depends
@@ -37,7 +39,9 @@ def distinct_sellers(sells: DataFrame, policy: TaxPolicy = ENACTED, error: float
     )
 
 
-def sale_value_quantiles(sells: DataFrame, policy: TaxPolicy = ENACTED, rank_error: float = 0.0005) -> DataFrame:
+def sale_value_quantiles(
+    sells: DataFrame, policy: TaxPolicy = ENACTED, rank_error: float = 0.0005
+) -> DataFrame:
     """Sale values near the 50th, 90th and 99th percentile of each symbol and period."""
     estimates = F.percentile_approx("value", list(_QUANTILES.values()), ceil(1 / rank_error))
     return (
@@ -63,7 +67,10 @@ def heavy_positions(sells: DataFrame, share: Decimal = Decimal("0.002")) -> Data
     item, count = F.col("item"), F.col("count")
     return (
         sells.where(F.col("symbol").isNotNull())
-        .select(F.concat_ws(" ", "account_id", "symbol").alias("item"), F.spark_partition_id().alias("task"))
+        .select(
+            F.concat_ws(" ", "account_id", "symbol").alias("item"),
+            F.spark_partition_id().alias("task"),
+        )
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),

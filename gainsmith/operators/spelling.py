@@ -77,12 +77,15 @@ def suggest_symbols(statements: DataFrame, sells: DataFrame) -> DataFrame:
         stated.unionByName(sold)
         .where(F.col("symbol").isNotNull())
         .groupBy(*POSITION)
-        .agg(F.bool_and("stated").alias("only_stated"), F.bool_or("stated").alias("ever_stated"))
+        .agg(F.bool_or("stated").alias("is_stated"), F.bool_or(~F.col("stated")).alias("is_sold"))
+        .where("is_stated <> is_sold")
         .withColumn("spelling", canonical(F.col("symbol")))
     )
     spelling = F.col("spelling")
-    orphans = one_sided.where("only_stated").select(*POSITION, spelling, _signatures(spelling, _MAX_EDITS))
-    candidates = one_sided.where(~F.col("ever_stated")).select(
+    orphans = one_sided.where("is_stated").select(
+        *POSITION, spelling, _signatures(spelling, _MAX_EDITS)
+    )
+    candidates = one_sided.where("is_sold").select(
         "account_id",
         F.col("symbol").alias("suggested_symbol"),
         spelling.alias("suggested_spelling"),

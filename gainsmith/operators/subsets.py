@@ -1,10 +1,10 @@
 """Searching for the individual sells that make up a guessed or undated gain.
 
-Subset sum takes exponential time, so the search is exhaustive over a window of consecutive
-sells. For all but the busiest positions the window is the whole position and the answer is
-exact. In a longer one it is centred where first-in-first-out puts the edge between the terms:
-the sells before it count as long-term and those after it as short-term. If that finds nothing
-and no bound rules the gain out, it is reported as undecided rather than as impossible.
+Subset sum takes exponential time. All but the busiest positions are searched exhaustively, and
+the answer is exact. In a longer one, the search covers a window of sells around the place where
+first-in-first-out puts the edge between the terms: the run of sells before the window counts as
+long-term and the run after it as short-term. If that finds nothing and no bound rules the gain
+out, it is reported as undecided rather than as impossible.
 """
 
 from decimal import Decimal
@@ -24,20 +24,27 @@ from gainsmith.sources.schemas import POSITION
 from gainsmith.workspace import checkpoint
 
 _GAIN = (*POSITION, "type", "quantity", "sell_value", "gain_rows")
-_WIDEST_WINDOW = 44
+_LONGEST_SEARCH = 44
+_EDGE_WINDOW = 16
+
+
+def _is_long() -> Column:
+    return F.col("type") == LONG_TERM
 
 
 def _numbered_sells(history: History) -> DataFrame:
     """Each position's sells in order, with the units and proceeds up to and including each."""
 
-    def number(sells: Ordered, _: Groups) -> DataFrame:
+    def number(sells: Ordered) -> DataFrame:
         value = F.col("price") * F.col("quantity")
         numbered = sells.with_totals(
-            sell_no=sum_of(F.lit(1)), units=sum_of(F.col("quantity")), proceeds=sum_of(value.cast("decimal(27,8)"))
+            sell_no=sum_of(F.lit(1)),
+            units=sum_of(F.col("quantity")),
+            proceeds=sum_of(value.cast("decimal(27,8)"))
         )
         return numbered.rows.select(
             *POSITION,
-            *("sell_no", "trade_id", "trade_date", "price"),
+            *("sell_no", "trade_id", "price"),
             F.col("quantity").alias("trade_quantity"),
             value.cast(EXACT_VALUE).alias("trade_value"),
             F.col("units").cast(TOTAL),
@@ -63,84 +70,105 @@ def _ruled_out(tolerance: Decimal) -> Column:
     )
 
 
-def _with_windows(gains: DataFrame, sells: DataFrame, width: int) -> DataFrame:
+def _with_windows(gains: DataFrame, sells: DataFrame, exhaustive_up_to: int) -> DataFrame:
     """Add the ``first`` and ``last`` sell of the window to search for each gain."""
-    count, is_long = F.col("sell_count"), F.col("type") == LONG_TERM
-    edge_units = F.when(is_long, F.col("quantity")).otherwise(F.col("all_units") - F.col("quantity"))
-    gains = gains.withColumn("units", edge_units.cast(TOTAL))
+    count, width = F.col("sell_count"), min(_EDGE_WINDOW, exhaustive_up_to)
+    edge_units = F.when(_is_long(), F.col("quantity")).otherwise(
+        F.col("all_units") - F.col("quantity")
+    )
+    gains = gains.withColumn("units", F.when(count > exhaustive_up_to, edge_units.cast(TOTAL)))
     points = (
         sells.where(F.col("sell_no") > width // 2)
         .select(*POSITION, "units", "sell_no")
-        .unionByName(gains.where(count > width).select(*POSITION, "units").distinct(), allowMissingColumns=True)
+        .unionByName(gains.select(*POSITION, "units").dropna().distinct(), allowMissingColumns=True)
     )
 
     def locate(points: DataFrame, groups: Groups) -> DataFrame:
-        passed = groups.ordered(points, "units", "sell_no").with_totals(edge=max_of(F.col("sell_no")))
+        passed = groups.ordered(points, "units", "sell_no").with_totals(
+            edge=max_of(F.col("sell_no"))
+        )
         return passed.rows.where(F.isnull("sell_no")).select(*POSITION, "units", "edge")
 
-    edges = within_groups(points, POSITION, locate)
-    first = F.greatest(F.least(or_zero("edge") - width // 2, count - width) + 1, F.lit(1))
-    return lookup(gains, edges, [*POSITION, "units"]).select(
-        *_GAIN, "sell_count", "all_units", "all_proceeds", first.alias("first"), F.least(first + width - 1, count).alias("last")
+    length = F.when(count > exhaustive_up_to, width).otherwise(count)
+    first = F.greatest(F.least(or_zero("edge") - width // 2, count - length), F.lit(0)) + 1
+    return (
+        lookup(gains, within_groups(points, POSITION, locate), [*POSITION, "units"])
+        .withColumns({"first": first, "last": first + length - 1})
+        .drop("units", "edge")
     )
 
 
-def _searched(windows: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Search each gain's window for what the sells on its side of the window leave open."""
-    is_long = F.col("type") == LONG_TERM
-    sell = F.struct("sell_no", "trade_quantity", "trade_value", "units", "proceeds")
-    candidates = lookup(with_range(windows, "sell_no", "first", "last"), sells, [*POSITION, "sell_no"])
-    gathered = (
-        spread(candidates, *_GAIN)
-        .groupBy(*windows.columns)
+def _searched(gains: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Search each gain's window for what the run on its side of the window leaves open."""
+    sell = F.struct("sell_no", "trade_id", "trade_quantity", "trade_value", "units", "proceeds")
+    wanted = with_range(
+        gains.select(*POSITION, "first", "last").distinct(), "sell_no", "first", "last"
+    )
+    windows = (
+        lookup(wanted, sells, [*POSITION, "sell_no"])
+        .groupBy(*POSITION, "first")
         .agg(F.sort_array(F.collect_list(sell)).alias("window"))
     )
-    head, tail = F.element_at("window", 1), F.element_at("window", -1)
-    nearest_first = F.when(is_long, F.col("window")).otherwise(F.reverse("window"))
 
-    def whole(amount: Column) -> Column:
-        return F.round(amount * 10_000).cast("double")
+    head, tail = F.element_at("window", 1), F.element_at("window", -1)
+    from_the_run = F.when(_is_long(), F.col("window")).otherwise(F.reverse("window"))
 
-    def still_open(stated: str, own: str, running: str) -> Column:
-        outside = F.when(is_long, head[running] - head[own]).otherwise(F.col(f"all_{running}") - tail[running])
-        return whole(F.col(stated) - outside)
+    def in_run(own: str, running: str) -> Column:
+        return F.when(_is_long(), head[running] - head[own]).otherwise(
+            F.col(f"all_{running}") - tail[running]
+        )
 
     found = matching_subset(
-        F.transform(nearest_first["trade_quantity"], whole),
-        F.transform(nearest_first["trade_value"], whole),
-        still_open("quantity", "trade_quantity", "units"),
-        still_open("sell_value", "trade_value", "proceeds"),
-        float(tolerance * 10_000),
+        from_the_run["trade_quantity"],
+        from_the_run["trade_value"],
+        F.col("quantity") - in_run("trade_quantity", "units"),
+        F.col("sell_value") - in_run("trade_value", "proceeds"),
+        tolerance,
     )
-    exhaustive = (F.size("window") == F.col("sell_count")) | (F.col("quantity") == F.col("all_units"))
-    status = F.when(F.col("found.ways") > 0, "found").when(exhaustive, "impossible").otherwise("undecided")
-    return gathered.withColumn("found", found).select(
-        *_GAIN, "sell_count", "first", "last", "found.*", status.alias("status")
+    is_found = F.col("found.ways") > 0
+    exhaustive = (
+        (F.size("window") == F.col("sell_count")) | (F.col("quantity") == F.col("all_units"))
+    )
+    members = F.sort_array(
+        F.filter(from_the_run, lambda _, place: F.bit_get("found.members", place) == 1)
+    )
+    run_length = F.when(_is_long(), F.col("first") - 1).otherwise(
+        F.col("sell_count") - F.col("last")
+    )
+    return (
+        spread(lookup(gains, windows, [*POSITION, "first"]), *_GAIN)
+        .withColumn("found", found)
+        .select(
+            *_GAIN,
+            F.when(is_found, "found")
+            .when(exhaustive, "impossible")
+            .otherwise("undecided")
+            .alias("status"),
+            F.col("found.ways").alias("sets_found"),
+            F.when(
+                is_found, F.array_join(members["trade_id"].cast("array<string>"), ",")
+            ).alias("trade_ids"),
+            F.when(is_found, run_length).alias("run_length"),
+        )
     )
-
-
-def _members(found: DataFrame) -> DataFrame:
-    """One row per gain and ``sell_no`` of its set."""
-    is_long, sell_no = F.col("type") == LONG_TERM, F.col("sell_no")
-    start = f"if(type = '{LONG_TERM}', 1, first)"
-    stop = f"if(type = '{LONG_TERM}', last, sell_count)"
-    place = F.when(is_long, sell_no - F.col("first")).otherwise(F.col("last") - sell_no)
-    chosen = F.when(place < 0, True).otherwise(F.bit_get("members", place.cast("int")) == 1)
-    return with_range(found, "sell_no", start, stop).where(chosen)
 
 
 def match_sale_subsets(
-    gains: DataFrame, history: History, tolerance: Decimal = Decimal("0.01"), window: int = 32
+    gains: DataFrame,
+    history: History,
+    tolerance: Decimal = Decimal("0.01"),
+    exhaustive_up_to: int = 32
 ) -> DataFrame:
-    """The sells whose units add up to each guessed gain exactly, and their value nearly.
+    """The sells whose units add up to each guessed gain exactly, and whose value nearly does.
 
-    Identical gains are searched once and counted in ``gain_rows``. A gain with status ``found``
-    has one row per sell of its set, and ``sets_found`` above 1 warns that other sets fit too.
-    Any other gain has a single row, with status ``no_amounts``, ``no_sells``, ``impossible`` or
-    ``undecided``.
+    Identical gains give one row and are counted in ``gain_rows``. The ``status`` is ``found``,
+    ``no_amounts``, ``no_sells``, ``impossible`` or ``undecided``. A found set consists of the
+    comma-separated ``trade_ids`` and, in a long position, of its first (long-term) or last
+    (short-term) ``run_length`` sells; listing those too would make the result quadratic.
+    ``sets_found`` above 1 warns that other sets fit as well.
     """
-    if not 2 <= window <= _WIDEST_WINDOW:
-        raise ValueError(f"The window must hold 2 to {_WIDEST_WINDOW} sells, not {window}")
+    if not 2 <= exhaustive_up_to <= _LONGEST_SEARCH:
+        raise ValueError(f"A search can cover 2 to {_LONGEST_SEARCH} sells, not {exhaustive_up_to}")
     sells = checkpoint(_numbered_sells(history))
     totals = sells.groupBy(*POSITION).agg(
         F.count("*").alias("sell_count"),
@@ -149,23 +177,22 @@ def match_sale_subsets(
         F.min("price").alias("lowest_price"),
         F.max("price").alias("highest_price"),
     )
-    guessed = gains.where(is_guessed()).groupBy(*_GAIN[:-1]).agg(F.sum(copies_in(gains)).alias("gain_rows"))
-    judged = checkpoint(lookup(guessed, totals, POSITION).withColumn("status", _ruled_out(tolerance)))
-    windows = _with_windows(judged.where(F.isnull("status")), sells, window)
-    searched = checkpoint(_searched(windows, sells, tolerance))
-
-    is_found = F.col("status") == "found"
-    sets = lookup(_members(searched.where(is_found)), sells, [*POSITION, "sell_no"], "inner").select(
-        *_GAIN,
-        "status",
-        F.col("ways").alias("sets_found"),
-        "trade_id",
-        "trade_date",
-        history.policy.period_of(F.col("trade_date")).alias("date_group"),
-        "trade_quantity",
-        "trade_value",
-    )
-    others = judged.unionByName(searched, allowMissingColumns=True).where(~is_found)
-    return sets.unionByName(
-        others.select(*_GAIN, "status", F.lit(0).alias("sets_found")), allowMissingColumns=True
+    guessed = (
+        gains.where(is_guessed())
+        .groupBy(*_GAIN[:-1])
+        .agg(F.sum(copies_in(gains)).alias("gain_rows"))
+    )
+    judged = checkpoint(
+        lookup(guessed, totals, POSITION).withColumn("status", _ruled_out(tolerance))
+    )
+
+    still_open = judged.where(F.isnull("status")).select(
+        *_GAIN, "sell_count", "all_units", "all_proceeds"
+    )
+    ruled_out = judged.where(F.isnotnull("status")).select(
+        *_GAIN, "status", F.lit(0).alias("sets_found")
+    )
+    searched = _searched(
+        checkpoint(_with_windows(still_open, sells, exhaustive_up_to)), sells, tolerance
     )
+    return searched.unionByName(ruled_out, allowMissingColumns=True)

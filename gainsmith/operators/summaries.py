@@ -9,7 +9,9 @@ from gainsmith.functions.money import ratio, total
 from gainsmith.operators.bags import COPIES, copies_in, expand
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.running import lower_median
+from gainsmith.operators.statements import ENTRY
 from gainsmith.operators.tax import profit_and_loss, weighted
+from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.schemas import POSITION, STATEMENT_AMOUNTS
 from gainsmith.workspace import checkpoint
 
@@ -31,7 +33,9 @@ def preview(rows: DataFrame, order: Sequence[str] | None = None, size: int = 100
     """
     columns = [name for name in rows.columns if name != COPIES]
     order = list(order or columns)
-    head = rows.orderBy(*order).limit(size).withColumn(COPIES, F.least(copies_in(rows), F.lit(size)))
+    head = (
+        rows.orderBy(*order).limit(size).withColumn(COPIES, F.least(copies_in(rows), F.lit(size)))
+    )
     row = F.struct(*order, *(name for name in columns if name not in order))
     return (
         expand(head)
@@ -86,7 +90,12 @@ def top_gains_and_losses(statements: DataFrame, places: int = 3) -> DataFrame:
     leaders = nets.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     sides = nets.groupBy("account_id", "side").agg(F.sum(net).alias("side_net"))
     return leaders.join(sides, ["account_id", "side"]).select(
-        "account_id", "side", "place", "symbol", "net", ratio(net, F.col("side_net")).alias("side_share")
+        "account_id",
+        "side",
+        "place",
+        "symbol",
+        "net",
+        ratio(net, F.col("side_net")).alias("side_share")
     )
 
 
@@ -102,7 +111,35 @@ def review_sample(gains: DataFrame, per_stratum: int = 200) -> DataFrame:
     drawn = members.withColumn(
         "draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(digest))
     ).where(F.col("draw_no") <= per_stratum)
+    sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     size = F.col("stratum_size")
-    return drawn.join(members.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum).select(
-        *stratum, "draw_no", *POSITION, size, ratio(size, F.least(size, F.lit(per_stratum))).alias("weight")
+    weight = ratio(size, F.least(size, F.lit(per_stratum))).alias("weight")
+    return drawn.join(sizes, stratum).select(*stratum, "draw_no", *POSITION, size, weight)
+
+
+def dating_accuracy(gains: DataFrame, reviews: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
+    """How often reviews confirm the period that each method gave an entry.
+
+    The conservation check cannot see a wrong date; this can. An entry that was dated in several
+    ways counts under each of them, and every review with a verdict counts once.
+    """
+    verdicts = (
+        reviews.where(F.col("verdict").isin("before", "after"))
+        .groupBy(*POSITION, F.col("term").alias("type"))
+        .agg(
+            F.count("*").alias("reviews"), F.count_if(F.col("verdict") == "before").alias("before")
+        )
+    )
+    reviewed, before = F.col("reviews"), F.col("before")
+    confirming = F.when(F.col("date_group") == policy.before, before).otherwise(reviewed - before)
+    return (
+        gains.select(*ENTRY, "match_method", "date_group")
+        .distinct()
+        .join(verdicts, list(ENTRY))
+        .groupBy("type", "match_method", "date_group")
+        .agg(
+            F.sum(reviewed).alias("review_count"),
+            F.sum(confirming).alias("confirmed_count"),
+            ratio(F.sum(confirming), F.sum(reviewed)).alias("confirmed_share"),
+        )
     )

@@ -67,11 +67,6 @@ def tax_whole_year(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     return _report(gains, ["account_id", "type"], F.lit(policy.before), policy)
 
 
-def tax_per_account(report: DataFrame, name: str) -> DataFrame:
-    """Each account's total tax in a report, under the given column name."""
-    return report.groupBy("account_id").agg(total("tax_calculated", TAX).alias(name))
-
-
 def _in_term(term: str) -> Column:
     return F.col("type") == (SHORT_TERM if term == "short" else LONG_TERM)
 
@@ -111,9 +106,8 @@ def _named_nets(gains: DataFrame, policy: TaxPolicy) -> list[Column]:
 
 def tax_with_exemption(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """Long-term tax after each period's own tax-free allowance, and what the allowance saves."""
-    allowance = F.when(F.col("date_group") == policy.before, F.lit(policy.allowance_before)).otherwise(
-        F.lit(policy.allowance_after)
-    )
+    is_before = F.col("date_group") == policy.before
+    allowance = F.when(is_before, policy.allowance_before).otherwise(policy.allowance_after)
     net = or_zero(NET).cast(TOTAL)
     taxable = F.greatest(net - allowance.cast(TOTAL), F.lit(0)).cast(TOTAL)
     tax_due = policy.tax_on(taxable)
@@ -151,7 +145,11 @@ def tax_with_loss_setoff(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataF
         )
     tax_due = _tax_on_slots({slot: F.col(name) for slot, name in taxable.items()}, policy)
     return accounts.select(
-        "account_id", *taxable.values(), tax_due.alias("tax_due"), "short_loss_left", "long_loss_left"
+        "account_id",
+        *taxable.values(),
+        tax_due.alias("tax_due"),
+        "short_loss_left",
+        "long_loss_left"
     )
 
 
@@ -198,11 +196,16 @@ def monthly_tax_accrual(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFr
 def filing_summary(gains: DataFrame, check: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """One filing line per account: its nets, its tax by both reports and its check's verdict."""
     nets = {slot: F.col(_net_name(slot)) for slot in _SLOTS}
-    year_nets = {(term, "before"): nets[term, "before"] + nets[term, "after"] for term in ("short", "long")}
+    year_nets = {
+        (term, "before"): nets[term, "before"] + nets[term, "after"] for term in ("short", "long")
+    }
     period_tax, whole_year_tax = _tax_on_slots(nets, policy), _tax_on_slots(year_nets, policy)
     return (
         gains.groupBy("account_id")
-        .agg(*_named_nets(gains, policy), total(weighted(gains, "sell_value")).alias("total_sell_value"))
+        .agg(
+            *_named_nets(gains, policy),
+            total(weighted(gains, "sell_value")).alias("total_sell_value"),
+        )
         .withColumns(
             {
                 "period_tax": period_tax,
@@ -224,7 +227,9 @@ def tax_side_by_side(**reports: DataFrame) -> DataFrame:
     return stacked.groupBy("account_id").agg(*(total(name, TAX).alias(name) for name in reports))
 
 
-def tax_by_taxpayer(report: DataFrame, taxpayers: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
+def tax_by_taxpayer(
+    report: DataFrame, taxpayers: DataFrame, policy: TaxPolicy = ENACTED
+) -> DataFrame:
     """A period report netted across each taxpayer's accounts, beside the tax without netting."""
     taxpayer = F.coalesce("taxpayer_id", "account_id").alias("taxpayer_id")
     return (
@@ -244,7 +249,9 @@ def tax_rollup(report: DataFrame, accounts: DataFrame) -> DataFrame:
     per_account = report.groupBy("account_id").agg(
         total(NET).alias("net"), total("tax_calculated", TAX).alias("tax")
     )
-    grain = F.get(F.lit(["segment", "branch", "total"]), F.grouping("branch") + F.grouping("segment"))
+    grain = F.get(
+        F.lit(["segment", "branch", "total"]), F.grouping("branch") + F.grouping("segment")
+    )
     measures = {
         "account_count": F.count("*"),
         "taxed_accounts": F.count_if(F.col("tax") > 0),

@@ -57,11 +57,17 @@ def link_taxpayers(accounts: DataFrame) -> DataFrame:
     owners = accounts.groupBy("tax_ref").agg(F.min("account_id").alias("first_account"))
     nodes = checkpoint(
         lookup(accounts, owners, ["tax_ref"]).select(
-            "account_id", "previous_account_id", F.coalesce("first_account", "account_id").alias("node")
+            "account_id",
+            "previous_account_id",
+            F.coalesce("first_account", "account_id").alias("node")
         )
     )
-    replaced = nodes.select(F.col("account_id").alias("previous_account_id"), F.col("node").alias("previous_node"))
-    links = lookup(nodes, replaced, ["previous_account_id"], "inner").select("node", "previous_node")
+    replaced = nodes.select(
+        F.col("account_id").alias("previous_account_id"), F.col("node").alias("previous_node")
+    )
+    links = lookup(nodes, replaced, ["previous_account_id"], "inner").select(
+        "node", "previous_node"
+    )
     members = lookup(nodes, connected_components(links), ["node"]).select(
         "account_id", F.coalesce("root", "node").alias("taxpayer_id")
     )

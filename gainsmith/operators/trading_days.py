@@ -23,7 +23,9 @@ def intraday_round_trips(trades: DataFrame) -> DataFrame:
             F.sum(F.when(inside, quantity)).alias(f"{side}_units"),
             F.sum(F.when(inside, quantity * F.col("price"))).alias(f"{side}_amount"),
         ]
-        share = prorate(F.col(f"{side}_amount"), quantity, F.col(f"{side}_units"), scale=8, places=2)
+        share = prorate(
+            F.col(f"{side}_amount"), quantity, F.col(f"{side}_units"), scale=8, places=2
+        )
         values[f"{side}_value"] = share.cast(VALUE)
     pnl = (F.col("sell_value") - F.col("buy_value")).cast(VALUE)
     return (
@@ -36,7 +38,9 @@ def intraday_round_trips(trades: DataFrame) -> DataFrame:
     )
 
 
-def off_market_trades(history: History, band: Decimal = Decimal("0.2"), min_trades: int = 3) -> DataFrame:
+def off_market_trades(
+    history: History, band: Decimal = Decimal("0.2"), min_trades: int = 3
+) -> DataFrame:
     """The trades priced further than ``band`` from the median of their symbol and day."""
     day, price, median = ["symbol", "trade_date"], F.col("price"), F.col("median")
     medians = lower_median(history.trades, day, "price", F.lit(1), sized_by=history.raw)

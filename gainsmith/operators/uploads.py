@@ -73,13 +73,18 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _names_each_once(headers: dict[str, str]) -> Column:
-    counts = (f"size(header) - size(array_remove(header, '{header}'))" for header in headers.values())
+    counts = (
+        f"size(header) - size(array_remove(header, '{header}'))" for header in headers.values()
+    )
     return F.expr(" AND ".join(f"{count} = 1" for count in counts))
 
 
 def _places(headers: dict[str, str]) -> Column:
     """Where each of the typed values stands in a line; -1 for those of the other kind of file."""
-    places = (f"array_position(header, '{headers[name]}') - 1" if name in headers else "-1" for name in _VALUES)
+    places = (
+        f"array_position(header, '{headers[name]}') - 1" if name in headers else "-1"
+        for name in _VALUES
+    )
     return F.expr(f"cast(array({', '.join(places)}) AS array<int>)")
 
 
@@ -112,15 +117,22 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(~good_header.eqNullSafe(True), "bad_header")
     )
     judged = _with_header(files).withColumns(
-        {"file_defect": file_defect, "places": _by_kind(_places(_TRADE_HEADERS), _places(_STATEMENT_HEADERS))}
+        {
+            "file_defect": file_defect,
+            "places": _by_kind(_places(_TRADE_HEADERS), _places(_STATEMENT_HEADERS)),
+        }
     )
     lines = F.when(F.isnull("file_defect"), lines_of(text)).when(
         F.col("file_defect") == "bad_header", F.array(first_line(text))
     )
 
-    written = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(_VALUES))
+    written = (
+        f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(_VALUES)
+    )
     readers = {"trade_date": day_in, **dict.fromkeys(_AMOUNTS, amount_in)}
-    typed = (readers[name](F.col(name)).alias(name) if name in readers else name for name in _VALUES)
+    typed = (
+        readers[name](F.col(name)).alias(name) if name in readers else name for name in _VALUES
+    )
     unreadable = {name: f"{name} IS NOT NULL AND typed.{name} IS NULL" for name in readers}
     reason = f"""
         CASE
@@ -140,7 +152,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 
 def _good_lines(lines: DataFrame, *kinds: str) -> DataFrame:
-    return lines.where(F.col("file_kind").isin(*kinds) & (F.col("line_no") > 1) & F.isnull("reason"))
+    return lines.where(
+        F.col("file_kind").isin(*kinds) & (F.col("line_no") > 1) & F.isnull("reason")
+    )
 
 
 def trade_lines(lines: DataFrame) -> DataFrame:

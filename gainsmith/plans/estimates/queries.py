@@ -34,7 +34,9 @@ def learn_sale_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_buy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement row's estimated cost; the held-out error is stored beside it."""
-    stored = learning.learn_buy_values(load_statements(spark, data_dir), fresh_folder(spark, "costs"))
+    stored = learning.learn_buy_values(
+        load_statements(spark, data_dir), fresh_folder(spark, "costs")
+    )
     return stored.table(learning.PREDICTIONS)
 
 

@@ -1,7 +1,8 @@
 WITH RECURSIVE known AS (
     SELECT account_id, previous_account_id,
            nullif(translate(trim(tax_ref, ' '),
-                            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS owner
+                            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                  '') AS owner
     FROM accounts
 ), replacements AS (
     SELECT a.account_id AS one, b.account_id AS other

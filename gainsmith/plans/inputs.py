@@ -23,7 +23,9 @@ def load_history(spark: SparkSession, data_dir: str) -> History:
 
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both statements, tagged with their term."""
-    return tagged(load(spark, data_dir, "short_term_statement"), load(spark, data_dir, "long_term_statement"))
+    return tagged(
+        load(spark, data_dir, "short_term_statement"), load(spark, data_dir, "long_term_statement")
+    )
 
 
 def load_matching(spark: SparkSession, data_dir: str) -> Matching:

@@ -21,17 +21,23 @@ def fifo_tax_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement entries whose term, quantity or cost the purchase history contradicts."""
-    return lots.audit_against_lots(load_statements(spark, data_dir), fifo_lot_gains(spark, data_dir))
+    return lots.audit_against_lots(
+        load_statements(spark, data_dir), fifo_lot_gains(spark, data_dir)
+    )
 
 
 def open_lots_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lots still held at year end, valued at the last close."""
-    return holdings.value_open_lots(load_history(spark, data_dir), load(spark, data_dir, "closing_prices"))
+    return holdings.value_open_lots(
+        load_history(spark, data_dir), load(spark, data_dir, "closing_prices")
+    )
 
 
 def loss_harvest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losing holdings that each account could sell to cancel its realised gains."""
-    return holdings.loss_harvest_candidates(open_lots_valuation(spark, data_dir), load_statements(spark, data_dir))
+    return holdings.loss_harvest_candidates(
+        open_lots_valuation(spark, data_dir), load_statements(spark, data_dir)
+    )
 
 
 def oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,9 @@ def oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of every account's holdings at each month end of the year."""
-    return holdings.month_end_holdings(load_history(spark, data_dir).trades, load(spark, data_dir, "closing_prices"))
+    return holdings.month_end_holdings(
+        load_history(spark, data_dir).trades, load(spark, data_dir, "closing_prices")
+    )
 
 
 def loss_sales_rebought(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,4 +70,6 @@ def merge_statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_account_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passing account's dated gains as one downloadable CSV text."""
-    return publishing.publish_documents(Books.load(spark, data_dir), fresh_folder(spark, "documents"))
+    return publishing.publish_documents(
+        Books.load(spark, data_dir), fresh_folder(spark, "documents")
+    )

@@ -17,7 +17,9 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement entries that are incomplete, inconsistent, repeated or of unknown symbols."""
-    return audits.audit_statements(load_statements(spark, data_dir), load(spark, data_dir, "instruments"))
+    return audits.audit_statements(
+        load_statements(spark, data_dir), load(spark, data_dir, "instruments")
+    )
 
 
 def tradebook_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,9 @@ def reconcile_statements_to_trades(spark: SparkSession, data_dir: str) -> DataFr
 
 def audit_symbol_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deleting the series marker does to each traded symbol."""
-    return audits.audit_symbol_cleanup(load(spark, data_dir, "tradebook"), load(spark, data_dir, "instruments"))
+    return audits.audit_symbol_cleanup(
+        load(spark, data_dir, "tradebook"), load(spark, data_dir, "instruments")
+    )
 
 
 def statement_revision_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,9 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_gains_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of 200 positions from each term and match method."""
     return summaries.review_sample(load_gains(spark, data_dir))
+
+
+def dating_accuracy_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reviews confirm the period that each match method gave."""
+    reviews = load(spark, data_dir, "period_reviews")
+    return summaries.dating_accuracy(load_gains(spark, data_dir), reviews)

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gainsmith.operators import lots, rematching, spelling, subsets
-from gainsmith.plans.inputs import load_gains, load_history, load_matching, load_sells, load_statements
+from gainsmith.plans.inputs import (
+    load_gains,
+    load_history,
+    load_matching,
+    load_sells,
+    load_statements,
+)
 from gainsmith.sources.tables import load
 
 
@@ -34,7 +40,9 @@ def split_gains_pro_rata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sales_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated sales assigned to terms, taking the stated long-term units as sold first."""
-    return lots.split_sales_by_term(load_history(spark, data_dir), load(spark, data_dir, "long_term_statement"))
+    return lots.split_sales_by_term(
+        load_history(spark, data_dir), load(spark, data_dir, "long_term_statement")
+    )
 
 
 def suggest_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH sells AS (
     GROUP BY ALL
 ), divided AS (
     SELECT *,
-           least(sold, coalesce(units, 0)) - least(sold - quantity, coalesce(units, 0)) AS long_units
+           least(sold, coalesce(units, 0)) - least(sold - quantity, coalesce(units, 0))
+               AS long_units
     FROM sells LEFT JOIN stated USING (account_id, symbol)
 ), pieces AS (
     SELECT *, 'long_term' AS type, long_units AS piece FROM divided

@@ -14,7 +14,9 @@ from gainsmith.streaming.trades import CleanTrades, FifoTax
 
 def stream_period_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell totals per position and period, kept current as trades arrive."""
-    return backfill(PeriodBuckets(fresh_store(spark, "buckets")), load(spark, data_dir, "tradebook"))
+    return backfill(
+        PeriodBuckets(fresh_store(spark, "buckets")), load(spark, data_dir, "tradebook")
+    )
 
 
 def stream_dated_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def stream_clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sell totals per symbol, counting resent trades once and setting late rows aside."""
-    return backfill(DailySells(fresh_store(spark, "daily-sells")), load(spark, data_dir, "tradebook"))
+    return backfill(
+        DailySells(fresh_store(spark, "daily-sells")), load(spark, data_dir, "tradebook")
+    )
 
 
 def stream_revised_year_tax(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def tax_whole_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts' gains and tax under each alternative cutoff and set of rates."""
-    return scenarios.tax_by_scenario(Books.load(spark, data_dir), load(spark, data_dir, "tax_scenarios"))
+    return scenarios.tax_by_scenario(
+        Books.load(spark, data_dir), load(spark, data_dir, "tax_scenarios")
+    )
 
 
 def cutoff_day_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def filing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrections_tax_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose tax changes once trades are cleaned and statements revised."""
-    return scenarios.corrections_tax_impact(Books.load(spark, data_dir), load(spark, data_dir, "statement_revisions"))
+    return scenarios.corrections_tax_impact(
+        Books.load(spark, data_dir), load(spark, data_dir, "statement_revisions")
+    )
 
 
 def tax_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +77,6 @@ def top_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gains_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dated gains by asset class and sector, before and after the rate change."""
-    return summaries.gains_by_sector(load_gains(spark, data_dir), load(spark, data_dir, "instruments"))
+    return summaries.gains_by_sector(
+        load_gains(spark, data_dir), load(spark, data_dir, "instruments")
+    )

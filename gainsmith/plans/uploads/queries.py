@@ -20,7 +20,9 @@ def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of uploaded files and lines that cannot be read, with place and reason."""
-    return quarantine_uploads(load(spark, data_dir, "broker_files"), fresh_folder(spark, "quarantine"))
+    return quarantine_uploads(
+        load(spark, data_dir, "broker_files"), fresh_folder(spark, "quarantine")
+    )
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,4 +21,8 @@ _SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName("gainsmith").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return (
+        SparkSession.builder.appName("gainsmith")
+        .config(map={**_SETTINGS, **(settings or {})})
+        .getOrCreate()
+    )

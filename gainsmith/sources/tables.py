@@ -37,7 +37,9 @@ def verify_folder(spark: SparkSession, data_dir: str) -> None:
         path = table_path(data_dir, table)
         if Folder(spark, path).exists():
             found = dict(spark.read.parquet(path).dtypes)
-            if wrong := {name: wanted for name, wanted in columns.items() if found.get(name) != wanted}:
+            if wrong := {
+                name: wanted for name, wanted in columns.items() if found.get(name) != wanted
+            }:
                 raise SchemaError(f"{table} lacks {ddl(wrong)}")
 
 
@@ -107,7 +109,9 @@ class Books:
         inputs = [trades, short_term, long_term]
         if not any(name.lower() == "account_id" for rows in inputs for name in rows.columns):
             account = F.lit(SOLE_ACCOUNT).cast("bigint")
-            trades, short_term, long_term = (rows.withColumn("account_id", account) for rows in inputs)
+            trades, short_term, long_term = (
+                rows.withColumn("account_id", account) for rows in inputs
+            )
         return cls(
             conform(trades, TRADES, "tradebook"),
             conform(short_term, STATEMENT, "short-term statement"),

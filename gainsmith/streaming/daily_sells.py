@@ -31,7 +31,9 @@ class DailySells(StreamJob):
     """
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, KeyedTable(folder / "sells", TABLES["tradebook"], _DELIVERY), policy)
+        super().__init__(
+            folder, KeyedTable(folder / "sells", TABLES["tradebook"], _DELIVERY), policy
+        )
         self._counted = KeyedTable(folder / "counted", _COUNTED, ["trade_id"])
         self._totals = KeyedTable(folder / "daily_totals", {**_DAY, **_MEASURES}, list(_DAY))
         self._set_aside = KeyedTable(folder / "set_aside", TABLES["tradebook"], _DELIVERY)
@@ -60,10 +62,14 @@ class DailySells(StreamJob):
             trade_value(self.policy).alias("total_trade_value"),
         )
         known = checkpoint(self._counted.read(among=arrived.select("trade_id"), before=change))
-        self._counted.replace(change, earliest(known.unionByName(arrived), ["trade_id"], ["received_at"]))
+        self._counted.replace(
+            change, earliest(known.unionByName(arrived), ["trade_id"], ["received_at"])
+        )
 
         withdrawn = known.select(*_DAY, *((-F.col(name)).alias(name) for name in _MEASURES))
-        movements = self._counted.written_by(change).select(*_DAY, *_MEASURES).unionByName(withdrawn)
+        movements = (
+            self._counted.written_by(change).select(*_DAY, *_MEASURES).unionByName(withdrawn)
+        )
         totals = (
             self._totals.read(among=movements.select(*_DAY), before=change)
             .unionByName(movements)

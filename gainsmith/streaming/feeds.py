@@ -24,7 +24,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream of an input table."""
     reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -121,7 +123,9 @@ def backfill(job: StreamJob, history: DataFrame, batches: int = 3) -> DataFrame:
     scratch = Folder(spark, fresh_folder(spark, "backfill"))
     inbox = scratch / "inbox"
     job.prepare()
-    for number, delivery in enumerate(_deliveries(history, job.arrival, batches, scratch / "staged")):
+    for number, delivery in enumerate(
+        _deliveries(history, job.arrival, batches, scratch / "staged")
+    ):
         delivery.move_to(inbox / str(number))
         job.start(read_feed(spark, inbox.path, job.table), availableNow=True).awaitTermination()
     return job.result()

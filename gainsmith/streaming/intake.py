@@ -34,7 +34,9 @@ class FileIntake(StreamJob):
     arrival = "uploaded_at"
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(folder, KeyedTable(folder / "uploads", TABLES[self.table], ["file_id"]), policy)
+        super().__init__(
+            folder, KeyedTable(folder / "uploads", TABLES[self.table], ["file_id"]), policy
+        )
         self._files = KeyedTable(folder / "current_files", TABLES[self.table], _ACCOUNT)
         self._gains = KeyedTable(folder / "gains", {**DATED_GAINS, COPIES: "bigint"}, _ACCOUNT)
         self._statuses = KeyedTable(folder / "statuses", _STATUSES, _ACCOUNT)
@@ -50,7 +52,9 @@ class FileIntake(StreamJob):
         )
 
     def _new_statuses(self, change: str, landed: DataFrame, intake: uploads.Intake) -> DataFrame:
-        arrived = landed.select("account_id", F.lit(1).alias("file_count"), F.col("uploaded_at").alias("last_upload"))
+        arrived = landed.select(
+            "account_id", F.lit(1).alias("file_count"), F.col("uploaded_at").alias("last_upload")
+        )
         activity = (
             self._statuses.read(among=landed.select("account_id"), before=change)
             .select(*arrived.columns)
@@ -61,13 +65,18 @@ class FileIntake(StreamJob):
         figures = (
             tax_by_period(intake.gains, self.policy)
             .groupBy("account_id")
-            .agg(F.sum("trade_count").alias("gain_rows"), total("tax_calculated", TAX).alias("total_tax"))
+            .agg(
+                F.sum("trade_count").alias("gain_rows"),
+                total("tax_calculated", TAX).alias("total_tax"),
+            )
         )
         published = F.col("status") == uploads.PUBLISHED
         return (
             activity.join(intake.statuses, "account_id")
             .join(figures, "account_id", "left")
-            .withColumns({name: F.when(published, or_zero(name)) for name in ("gain_rows", "total_tax")})
+            .withColumns(
+                {name: F.when(published, or_zero(name)) for name in ("gain_rows", "total_tax")}
+            )
         )
 
     def result(self) -> DataFrame:

@@ -17,7 +17,9 @@ def _sort_key(row: Sequence) -> list:
 
 def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in a canonical order."""
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+    return sorted(
+        map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key
+    )
 
 
 def _alike(one, other) -> bool:

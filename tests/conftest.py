@@ -6,7 +6,13 @@ from contextlib import contextmanager
 import pytest
 
 from gainsmith.session import build_session
-from tests.made_up import awkward_tables, write_folder
+from gainsmith.sources.folders import Folder
+from gainsmith.sources.schemas import TABLES, ddl
+from gainsmith.sources.tables import Books
+from tests.made_up import arrow_table, awkward_tables, write_folder
+
+# The tables are tiny, so quick compilation matters more than fast code.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            # The tables are tiny, so quick compilation matters more than fast code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -49,6 +54,27 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def table(spark):
+    """Make a DataFrame of an input table from rows."""
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
+
+
+@pytest.fixture
+def books(table):
+    """Make the three inputs of the dating job from rows."""
+    return lambda trades, short_term=(), long_term=(): Books(
+        table("tradebook", list(trades)),
+        table("short_term_statement", list(short_term)),
+        table("long_term_statement", list(long_term)),
+    )
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Folder(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

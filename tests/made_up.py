@@ -106,7 +106,9 @@ def _tradebook(random: Random) -> list[dict]:
     """Trades of which a third are in one position, with repeats and all kinds of corrections."""
     rows = []
     for trade_id in range(1, 900):
-        account, symbol = (1, "ALPHA") if trade_id % 3 == 0 else (random.randint(-2, 45), _symbol(random))
+        account, symbol = (
+            (1, "ALPHA") if trade_id % 3 == 0 else (random.randint(-2, 45), _symbol(random))
+        )
         day = random.choice(_DAYS)
         executed = datetime.combine(day, time(random.choice([0, 10, 10, 23])))
         received = executed + timedelta(seconds=random.choice([-1, 0, 5, 5, 5, 86_400, 86_401]))
@@ -126,7 +128,9 @@ def _tradebook(random: Random) -> list[dict]:
             later = row["received_at"] + timedelta(hours=random.choice([1, 30, 9000]))
             corrections = [{"price": Decimal(11)}, {"quantity": None}, {"symbol": "ECHO"}]
             corrections += [{"account_id": 2}, {"executed_at": later}, {}]
-            row = _sometimes(random, row | random.choice(corrections) | {"received_at": later}, [row], 0.3)
+            row = _sometimes(
+                random, row | random.choice(corrections) | {"received_at": later}, [row], 0.3
+            )
             rows.append(row)
     twins = [trade("TWIN", "sell", day, 1, 100, 50, trade_id=day.toordinal()) for day in _DAYS[6:8]]
     return rows + twins
@@ -138,7 +142,8 @@ def _statements(random: Random, tradebook: list[dict]) -> tuple[list[dict], list
     for row in tradebook:
         if row["trade_type"] == "sell":
             symbol = row["symbol"] and row["symbol"].replace("-BE", "")
-            bucket = sold[row["account_id"], symbol][(row["trade_date"] or date.max) >= ENACTED.cutoff]
+            is_after = (row["trade_date"] or date.max) >= ENACTED.cutoff
+            bucket = sold[row["account_id"], symbol][is_after]
             bucket[0] += row["quantity"] or 0
             bucket[1] += cents((row["quantity"] or 0) * (row["price"] or Decimal(0)))
 
@@ -147,7 +152,9 @@ def _statements(random: Random, tradebook: list[dict]) -> tuple[list[dict], list
         row = stated(
             _sometimes(random, symbol, _ODD_SYMBOLS, 0.12),
             _sometimes(random, units, [None, 0, 1], 0.3),
-            _sometimes(random, cents(value * Decimal(random.choice(["0.5", "0.9", "1.3"]))), [None, 0]),
+            _sometimes(
+                random, cents(value * Decimal(random.choice(["0.5", "0.9", "1.3"]))), [None, 0]
+            ),
             _sometimes(random, value, [None, *slips], 0.3),
             account,
         )
@@ -192,19 +199,50 @@ def _file_text(random: Random, kind: str) -> str | None:
     else:
         separator = "\t"
         cells = {"Symbol": [*symbols, '"T\tT"'], "Quantity": ["1", "007", "2147483648"]}
-        cells |= {"Buy Value": ["8", ""], "sell value": ["10", "20"], "Realized P&L": ["2", "-1.0005"]}
+        cells |= {
+            "Buy Value": ["8", ""],
+            "sell value": ["10", "20"],
+            "Realized P&L": ["2", "-1.0005"],
+        }
     wide = ["9223372036854775807", "9223372036854775808", "-2147483648", "2024-01-01"]
     cells |= _sometimes(random, {}, [{"Folio": wide}, {'"Ü,x"': ["", "1"]}, {"": [""]}], 0.3)
     names = random.sample(list(cells), len(cells))
-    bad_cells = ['a"b', '"a"b', '"open', "1e3", "1.", ".5", "1.00001", "+1", " 1", "\u0661", "1" * 15]
-    bad_cells += ["2023-02-29", "2024-7-1", "0000-01-01", "2024-07-01 ", f"1{separator}1", "1\u2028"]
+    bad_cells = [
+        'a"b',
+        '"a"b',
+        '"open',
+        "1e3",
+        "1.",
+        ".5",
+        "1.00001",
+        "+1",
+        " 1",
+        "\u0661",
+        "1" * 15,
+    ]
+    bad_cells += [
+        "2023-02-29",
+        "2024-7-1",
+        "0000-01-01",
+        "2024-07-01 ",
+        f"1{separator}1",
+        "1\u2028",
+    ]
     damage = random.choice([0] * 6 + [0.2])
     lines = [
-        separator.join(_sometimes(random, random.choice(cells[name]), bad_cells, damage) for name in names)
+        separator.join(
+            _sometimes(random, random.choice(cells[name]), bad_cells, damage) for name in names
+        )
         for _ in range(random.randint(0, 6))
     ]
     header = separator.join(names)
-    bad_headers = ["", ";".join(names), f"{header}{separator}SYMBOL", f'"{header}', f"\ufeff{header}"]
+    bad_headers = [
+        "",
+        ";".join(names),
+        f"{header}{separator}SYMBOL",
+        f'"{header}',
+        f"\ufeff{header}",
+    ]
     lines = [_sometimes(random, header, bad_headers), *lines, *random.choice([[], [""], ["", ""]])]
     text = random.choice(["", "\ufeff"]) + random.choice(["\n", "\r\n", "\n\n"]).join(lines)
     return _sometimes(random, text, [None, "", "\ufeff", f"{text}\r", text[:-3]])
@@ -216,9 +254,18 @@ def _broker_files(random: Random) -> list[dict]:
         for kind in ("tradebook", *TERMS, *_sometimes(random, [], [["ledger"]], 0.2)):
             text = _file_text(random, kind)
             for _ in range(_sometimes(random, random.choice([1, 1, 2, 3]), [0], 0.04)):
-                text = random.choice([text, _file_text(random, kind), text and text.replace("ALPHA", "ECHO")])
+                text = random.choice(
+                    [text, _file_text(random, kind), text and text.replace("ALPHA", "ECHO")]
+                )
                 uploaded = datetime(2025, 5, random.randint(1, 4))
-                rows.append({"account_id": account, "file_kind": kind, "uploaded_at": uploaded, "file_text": text})
+                rows.append(
+                    {
+                        "account_id": account,
+                        "file_kind": kind,
+                        "uploaded_at": uploaded,
+                        "file_text": text,
+                    }
+                )
     random.shuffle(rows)
     return [row | {"file_id": file_id} for file_id, row in enumerate(rows)]
 
@@ -228,8 +275,12 @@ def _accounts(random: Random) -> list[dict]:
     return [
         {
             "account_id": account,
-            "tax_ref": random.choice([None, None, "", " ", "t1", " T1 ", "T1\xa0", "é", "É", f"U{account}"]),
-            "previous_account_id": _sometimes(random, None, [account - 1, account + 1, account, 999], 0.5),
+            "tax_ref": random.choice(
+                [None, None, "", " ", "t1", " T1 ", "T1\xa0", "é", "É", f"U{account}"]
+            ),
+            "previous_account_id": _sometimes(
+                random, None, [account - 1, account + 1, account, 999], 0.5
+            ),
             "segment": random.choice([None, "individual", "company"]),
             "branch": random.choice(branches),
         }
