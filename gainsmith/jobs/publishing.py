@@ -145,7 +145,7 @@ def publish_uploads(
         output,
         policy,
         single_file,
-        withheld=withheld.withColumnRenamed("status", "reason")
+        withheld=withheld.withColumnRenamed("status", "reason"),
     )
 
 

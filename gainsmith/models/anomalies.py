@@ -9,7 +9,6 @@ al., "ECOD", 2022). Training is a few sums, so it covers all rows, and every sco
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gainsmith.functions.money import or_zero
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.positions import is_sell
 from gainsmith.operators.running import Groups, sum_of, within_groups
@@ -25,7 +24,7 @@ _SIGNALS = (
     "return_vs_peers",
     "arithmetic",
 )
-# Relative deviations below this are rounding; above it, bins double in width every two steps.
+# Relative deviations below this are rounding. Each further bin is twice as wide as the last.
 _NOISE = 1e-4
 _UNMEASURABLE = -1
 
@@ -43,7 +42,7 @@ def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame
     sold = trades.where(is_sell()).select(
         *POSITION,
         F.col("quantity").alias("sold"),
-        (F.col("price") * F.col("quantity")).alias("proceeds")
+        (F.col("price") * F.col("quantity")).alias("proceeds"),
     )
     positions = (
         statements.select(*POSITION, F.col("quantity").alias("stated"))
@@ -62,7 +61,7 @@ def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame
         log_return - F.col("usual_return"),
         slip.cast("double") / F.greatest(F.abs("sell_value"), F.lit(1)),
     )
-    bins = (F.floor(2 * F.log2(1 + F.abs(deviation) / _NOISE / 2.5)) for deviation in deviations)
+    bins = (F.floor(F.log2(1 + F.abs(deviation) / _NOISE)) for deviation in deviations)
     rows = lookup(lookup(rows, positions, POSITION), usual, ["symbol", "type"])
     return lookup(rows, instruments, ["symbol"]).select(
         *_ROW,
@@ -103,18 +102,21 @@ def score_anomalies(statements: DataFrame, trades: DataFrame, instruments: DataF
     ``trades`` are clean trades. Rank 1 is the most unusual row of its term's statement.
     """
     rows = checkpoint(_deviations(statements, trades, instruments))
-    surprises = [
-        or_zero(F.try_element_at("surprises", F.array(F.lit(signal), F.col("bins")[signal])))
-        for signal in range(len(_SIGNALS))
-    ]
+    surprises, gaps = {}, []
+    for signal, name in enumerate(_SIGNALS):
+        surprise = f"coalesce(try_element_at(surprises, array({signal}L, bins[{signal}])), 0)"
+        surprises[name] = F.expr(f"if(bins[{signal}] = {_UNMEASURABLE}, 0, {surprise})")
+        gaps.append(F.expr(f"if(bins[{signal}] = {_UNMEASURABLE}, {surprise}, 0)"))
+    # One missing value hides several deviations at once, but is only one finding.
+    surprises["missing_evidence"] = F.greatest(*gaps)
     causes = (
         F.struct(surprise.alias("surprise"), F.lit(name).alias("name"))
-        for surprise, name in zip(surprises, _SIGNALS)
+        for name, surprise in surprises.items()
     )
     scored = lookup(rows, _surprises(rows), _PEERS).select(
         *_ROW,
         "row_count",
-        F.round(sum(surprises), 6).alias("anomaly_score"),
+        F.round(sum(surprises.values()), 6).alias("anomaly_score"),
         F.greatest(*causes)["name"].alias("main_signal"),
     )
 

@@ -33,7 +33,7 @@ def _standardised(profiles: DataFrame) -> list[Column] | None:
     return [(F.col(name) - mean) / spread for name, (mean, spread) in varying.items()] or None
 
 
-def cluster_investors(profiles: DataFrame, clusters: int = 5, starts: int = 4) -> DataFrame:
+def cluster_investors(profiles: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Profiles with a ``cluster_no`` from k-means on their standardised features.
 
     The tightest of several starts is kept. Clusters are numbered from the least active up.

@@ -19,15 +19,15 @@ from gainsmith.workspace import checkpoint
 HELD_OUT_FROM = date(2025, 6, 1)
 
 
+def _number(name: str) -> Column:
+    return or_zero(name).cast("double")
+
+
 def _features() -> dict[str, Column]:
     """Several estimates of the share sold before the cutoff, each from -1 (none) to 1 (all)."""
-    units, value, long_units, before_units, before_value, after_units, after_value = (
-        or_zero(name).cast("double")
-        for name in (
-            *("units", "value", "long_units"),
-            *("before_quantity", "before_value", "after_quantity", "after_value"),
-        )
-    )
+    units, value, long_units = map(_number, ("units", "value", "long_units"))
+    before_units, before_value = map(_number, ("before_quantity", "before_value"))
+    after_units, after_value = map(_number, ("after_quantity", "after_value"))
     is_long = F.col("type") == LONG_TERM
     sold_before, sold_after = F.isnotnull("before_date"), F.isnotnull("after_date")
     before_price, after_price = F.try_divide(before_value, before_units), F.try_divide(
@@ -137,5 +137,5 @@ def held_out_accuracy(
     correct = F.when(F.col("predicted_period") == "before", before).otherwise(count - before)
     return predictions.join(verdicts, list(ENTRY)).agg(
         or_zero(F.sum(count)).alias("test_labels"),
-        (F.sum(correct) / F.sum(count)).alias("accuracy")
+        (F.sum(correct) / F.sum(count)).alias("accuracy"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainsmith.workspace import checkpoint
+from gainsmith.workspace import checkpoint, task_count
 
 _ROUTE = "_route"
 _MAX_BROADCAST_KEYS = 1_000_000
@@ -39,7 +39,7 @@ def lookup(
     renamed = {key: f"_their_{key}" for key in (_ROUTE, *keys)}
     facts = facts.selectExpr(
         f"{route} AS {renamed[_ROUTE]}",
-        *(f"`{name}` AS `{renamed.get(name, name)}`" for name in theirs)
+        *(f"`{name}` AS `{renamed.get(name, name)}`" for name in theirs),
     )
     same_keys = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
     return (
@@ -57,9 +57,7 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     """Deal rows out to all cores ahead of work that costs far more than their size suggests."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

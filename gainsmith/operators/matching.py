@@ -22,7 +22,10 @@ from gainsmith.functions.money import AMOUNT, EXACT_VALUE, REMAINDER, TOTAL
 from gainsmith.operators.bags import COPIES, expand
 from gainsmith.operators.joins import lacking_keys, lookup
 from gainsmith.operators.positions import (
-    YEAR_TOTALS,
+    LAST_DATE,
+    PAST_DATE,
+    YEAR_QUANTITY,
+    YEAR_VALUE,
     period_buckets,
     sells_in,
     sold_positions,
@@ -57,7 +60,9 @@ def compare(rows: DataFrame) -> DataFrame:
     """Add the year totals, and how each row compares, to statement rows beside their buckets."""
     return rows.selectExpr(
         "*",
-        *(f"{total} AS {name}" for name, total in YEAR_TOTALS.items() if name != "total_quantity"),
+        f"{LAST_DATE} AS last_trade_date",
+        f"{PAST_DATE} AS past_trade_date",
+        f"{YEAR_VALUE} AS total_trade_value",
         "(sell_value = before_value) IS TRUE AS equals_before",
         "(sell_value = after_value) IS TRUE AS equals_after",
     ).selectExpr("*", f"{_IS_SHORT} AND NOT (equals_before OR equals_after) AS is_leftover")
@@ -141,9 +146,8 @@ class Matching:
     @cached_property
     def compared(self) -> DataFrame:
         """Statement rows beside their position's buckets and totals, null if it has no sells."""
-        rows = lookup(
-            self.statements, self.positions.selectExpr("*", "true AS has_sells"), POSITION
-        )
+        positions = self.positions.selectExpr("*", "true AS has_sells")
+        rows = lookup(self.statements, positions, POSITION)
         # Always true. It keeps the dates from being pruned in some stages only, so that all
         # stages ask for the same positions and Spark aggregates the tradebook just once.
         return compare(rows.where(f"{_IS_LONG} OR (before_date < after_date) IS NOT FALSE"))
@@ -179,7 +183,7 @@ class Matching:
         """What remains of each position's sells once one leftover is taken off."""
         value_type = REMAINDER if self.policy.round_each_trade else EXACT_VALUE
         leftovers = self.compared.where("is_leftover AND has_sells").withColumn(
-            "total_quantity", F.expr(YEAR_TOTALS["total_quantity"])
+            "total_quantity", F.expr(YEAR_QUANTITY)
         )
         without_leftovers = lacking_keys(symbol_totals(self.positions), leftovers, POSITION)
         return leftovers.unionByName(without_leftovers, allowMissingColumns=True).selectExpr(

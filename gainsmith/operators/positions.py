@@ -18,12 +18,10 @@ SIDES = ("before", "after")
 
 # A position's two buckets taken together. The past date is the last sale of the earlier bucket,
 # not the first sale of the year.
-YEAR_TOTALS = {
-    "last_trade_date": "greatest(before_date, after_date)",
-    "past_trade_date": "least(before_date, after_date)",
-    "total_quantity": "coalesce(before_quantity + after_quantity, before_quantity, after_quantity)",
-    "total_trade_value": "coalesce(before_value + after_value, before_value, after_value)",
-}
+LAST_DATE = "greatest(before_date, after_date)"
+PAST_DATE = "least(before_date, after_date)"
+YEAR_QUANTITY = "coalesce(before_quantity + after_quantity, before_quantity, after_quantity)"
+YEAR_VALUE = "coalesce(before_value + after_value, before_value, after_value)"
 
 
 def with_base_symbols(trades: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
@@ -113,11 +111,13 @@ def period_buckets(positions: DataFrame, policy: TaxPolicy = ENACTED) -> DataFra
 
 def symbol_totals(positions: DataFrame) -> DataFrame:
     """One row per position with its year totals and the two dates that matching can assign."""
-    types = ("date", "date", TOTAL, dict(positions.dtypes)["before_value"])
-    totals = zip(YEAR_TOTALS.items(), types)
+    value_type = dict(positions.dtypes)["before_value"]
     return positions.selectExpr(
         *POSITION,
-        *(f"cast({total} AS {data_type}) AS {name}" for (name, total), data_type in totals)
+        f"{LAST_DATE} AS last_trade_date",
+        f"{PAST_DATE} AS past_trade_date",
+        f"cast({YEAR_QUANTITY} AS {TOTAL}) AS total_quantity",
+        f"cast({YEAR_VALUE} AS {value_type}) AS total_trade_value",
     )
 
 

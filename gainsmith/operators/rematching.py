@@ -19,7 +19,8 @@ def _position_findings(matching: Matching) -> DataFrame:
     """For each long-term sell value of a position, ``nearest_gap`` and ``has_exact``.
 
     Sell values and residuals are sorted together, which puts the nearest residual next to each
-    sell value without comparing every pair.
+    sell value without comparing every pair. A position without leftovers has no residual among
+    them and is measured against its whole total.
     """
     value, is_leftover, is_long = F.col("value"), F.col("is_leftover"), F.col("type") == LONG_TERM
     whole = F.col("total_trade_value")
@@ -38,10 +39,10 @@ def _position_findings(matching: Matching) -> DataFrame:
             *POSITION,
             value.cast(AMOUNT).alias("sell_value"),
             gap.cast(REMAINDER).alias("nearest_gap"),
-            "has_exact"
+            "has_exact",
         )
 
-    is_exact = ~is_long & F.expr("equals_before OR equals_after AND after_date IS NOT NULL")
+    is_exact = ~is_long & F.expr("equals_before OR (equals_after AND after_date IS NOT NULL)")
     point = F.when(is_long, F.col("sell_value")).when(is_leftover, whole - or_zero("sell_value"))
     points = (
         matching.compared.where(whole.isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gainsmith.operators.joins import lookup
-from gainsmith.workspace import checkpoint
+from gainsmith.workspace import materialize, task_count
 
 GROUP_ROWS_SETTING = "spark.gainsmith.maxRowsPerWindowGroup"
 
@@ -87,7 +87,7 @@ class Groups:
         if self.blocks:
             ranged = rows.repartitionByRange(self.blocks, *self.keys, *order)
             # Range bounds are sampled, so block numbers must be fixed before they are reused.
-            rows = checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+            rows = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
         return Ordered(rows, self, order)
 
 
@@ -115,7 +115,7 @@ class Ordered:
         """Keep the keys and the given columns, and sort the same groups another way."""
         rows = self.table.select(*self.groups.keys, *columns)
         # Sampling the new range bounds would otherwise compute all totals once more.
-        return self.groups.ordered(checkpoint(rows) if self.groups.blocks else rows, *order)
+        return self.groups.ordered(materialize(rows) if self.groups.blocks else rows, *order)
 
     def _over(self, keys: Sequence[str], totals: dict[str, Total]) -> dict[str, Column]:
         return {
@@ -183,10 +183,9 @@ def within_groups(
 
     needed = ceil(sum(group.rows for group in oversized) / limit)
     parallelism = spark.sparkContext.defaultParallelism
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism)
-    blocks = min(ceil(needed / parallelism) * parallelism, 4 * partitions, _MAX_BLOCKS)
+    blocks = min(ceil(needed / parallelism) * parallelism, 4 * task_count(spark), _MAX_BLOCKS)
     is_oversized = F.xxhash64(*keys).isin([group.group for group in oversized])
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     return work(rows.where(~is_oversized), Groups(keys)).unionByName(
         work(rows.where(is_oversized), Groups(keys, blocks))
     )

@@ -82,9 +82,8 @@ def tax_by_scenario(books: Books, scenarios: DataFrame, policy: TaxPolicy = ENAC
     scenarios = scenarios.withColumn(
         _CUTOFF, F.date_add("cutoff_date", F.col("cutoff_inclusive").cast("int"))
     )
-    days = (
-        sorted(day for (day,) in scenarios.select(_CUTOFF).distinct().collect()) or [policy.cutoff]
-    )
+    cutoffs = scenarios.select(_CUTOFF).distinct().collect()
+    days = sorted(day for (day,) in cutoffs) or [policy.cutoff]
     scans = (
         _nets_by_cutoff(books, days[start : start + _CUTOFFS_PER_SCAN], policy)
         for start in range(0, len(days), _CUTOFFS_PER_SCAN)

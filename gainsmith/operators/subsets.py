@@ -21,7 +21,7 @@ from gainsmith.operators.matching import is_guessed
 from gainsmith.operators.running import Groups, Ordered, max_of, sum_of, within_groups
 from gainsmith.policy import LONG_TERM
 from gainsmith.sources.schemas import POSITION
-from gainsmith.workspace import checkpoint
+from gainsmith.workspace import checkpoint, materialize
 
 _GAIN = (*POSITION, "type", "quantity", "sell_value", "gain_rows")
 _LONGEST_SEARCH = 44
@@ -40,11 +40,13 @@ def _numbered_sells(history: History) -> DataFrame:
         numbered = sells.with_totals(
             sell_no=sum_of(F.lit(1)),
             units=sum_of(F.col("quantity")),
-            proceeds=sum_of(value.cast("decimal(27,8)"))
+            proceeds=sum_of(value.cast("decimal(27,8)")),
         )
         return numbered.rows.select(
             *POSITION,
-            *("sell_no", "trade_id", "price"),
+            "sell_no",
+            "trade_id",
+            "price",
             F.col("quantity").alias("trade_quantity"),
             value.cast(EXACT_VALUE).alias("trade_value"),
             F.col("units").cast(TOTAL),
@@ -125,29 +127,21 @@ def _searched(gains: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataFra
         F.col("sell_value") - in_run("trade_value", "proceeds"),
         tolerance,
     )
-    is_found = F.col("found.ways") > 0
-    exhaustive = (
-        (F.size("window") == F.col("sell_count")) | (F.col("quantity") == F.col("all_units"))
-    )
-    members = F.sort_array(
-        F.filter(from_the_run, lambda _, place: F.bit_get("found.members", place) == 1)
-    )
-    run_length = F.when(_is_long(), F.col("first") - 1).otherwise(
-        F.col("sell_count") - F.col("last")
-    )
+    is_found, count = F.col("found.ways") > 0, F.col("sell_count")
+    # Only the set of all sells can have all the units, and any window has tried that one.
+    exhaustive = (F.size("window") == count) | (F.col("quantity") == F.col("all_units"))
+    status = F.when(is_found, "found").when(exhaustive, "impossible").otherwise("undecided")
+    members = F.filter(from_the_run, lambda _, place: F.bit_get("found.members", place) == 1)
+    trade_ids = F.array_join(F.sort_array(members)["trade_id"].cast("array<string>"), ",")
+    run_length = F.when(_is_long(), F.col("first") - 1).otherwise(count - F.col("last"))
     return (
         spread(lookup(gains, windows, [*POSITION, "first"]), *_GAIN)
         .withColumn("found", found)
         .select(
             *_GAIN,
-            F.when(is_found, "found")
-            .when(exhaustive, "impossible")
-            .otherwise("undecided")
-            .alias("status"),
+            status.alias("status"),
             F.col("found.ways").alias("sets_found"),
-            F.when(
-                is_found, F.array_join(members["trade_id"].cast("array<string>"), ",")
-            ).alias("trade_ids"),
+            F.when(is_found, trade_ids).alias("trade_ids"),
             F.when(is_found, run_length).alias("run_length"),
         )
     )
@@ -157,7 +151,7 @@ def match_sale_subsets(
     gains: DataFrame,
     history: History,
     tolerance: Decimal = Decimal("0.01"),
-    exhaustive_up_to: int = 32
+    exhaustive_up_to: int = 32,
 ) -> DataFrame:
     """The sells whose units add up to each guessed gain exactly, and whose value nearly does.
 
@@ -169,7 +163,7 @@ def match_sale_subsets(
     """
     if not 2 <= exhaustive_up_to <= _LONGEST_SEARCH:
         raise ValueError(f"A search can cover 2 to {_LONGEST_SEARCH} sells, not {exhaustive_up_to}")
-    sells = checkpoint(_numbered_sells(history))
+    sells = materialize(_numbered_sells(history))
     totals = sells.groupBy(*POSITION).agg(
         F.count("*").alias("sell_count"),
         F.max("units").alias("all_units"),

@@ -95,7 +95,7 @@ def top_gains_and_losses(statements: DataFrame, places: int = 3) -> DataFrame:
         "place",
         "symbol",
         "net",
-        ratio(net, F.col("side_net")).alias("side_share")
+        ratio(net, F.col("side_net")).alias("side_share"),
     )
 
 

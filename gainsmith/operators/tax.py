@@ -149,7 +149,7 @@ def tax_with_loss_setoff(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataF
         *taxable.values(),
         tax_due.alias("tax_due"),
         "short_loss_left",
-        "long_loss_left"
+        "long_loss_left",
     )
 
 

@@ -59,7 +59,7 @@ def link_taxpayers(accounts: DataFrame) -> DataFrame:
         lookup(accounts, owners, ["tax_ref"]).select(
             "account_id",
             "previous_account_id",
-            F.coalesce("first_account", "account_id").alias("node")
+            F.coalesce("first_account", "account_id").alias("node"),
         )
     )
     replaced = nodes.select(

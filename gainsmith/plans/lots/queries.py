@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainsmith.operators import holdings, lots
+from gainsmith.operators import holdings, lot_reports, lots
 from gainsmith.operators.tax import tax_by_period
 from gainsmith.plans.inputs import load_gains, load_history, load_statements
 from gainsmith.sources.tables import load
@@ -15,13 +15,13 @@ def fifo_lot_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_tax_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax on matched statement rows beside the tax on lots, per account, period and term."""
-    lot_report = lots.lot_tax(lots.lot_totals(fifo_lot_gains(spark, data_dir)))
-    return lots.compare_tax(tax_by_period(load_gains(spark, data_dir)), lot_report)
+    by_lot = lot_reports.lot_tax(lot_reports.lot_totals(fifo_lot_gains(spark, data_dir)))
+    return lot_reports.compare_tax(tax_by_period(load_gains(spark, data_dir)), by_lot)
 
 
 def fifo_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement entries whose term, quantity or cost the purchase history contradicts."""
-    return lots.audit_against_lots(
+    return lot_reports.audit_against_lots(
         load_statements(spark, data_dir), fifo_lot_gains(spark, data_dir)
     )
 
@@ -54,7 +54,7 @@ def month_end_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_sales_rebought(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales at a loss that were followed by a purchase of the symbol within 30 days."""
-    return lots.loss_sales_rebought(load_history(spark, data_dir))
+    return lot_reports.loss_sales_rebought(load_history(spark, data_dir))
 
 
 def average_cost_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
     """Verify a table's columns and return just those, under their own names and types.
 
     Names may come in any order and letter case, or as statement headers. Text columns are
-    converted, and a value that does not convert fails the job: read as null it would silently
-    move a gain to the higher rate.
+    converted, with empty text as null. Any other value that does not convert fails the job: read
+    as null it would silently move a gain to the higher rate.
     """
     fields = defaultdict(list)
     for field in rows.schema:
@@ -75,7 +75,7 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
             problems.append(f"{name} is {field.dataType.simpleString()}, not {wanted}")
         elif field.dataType.simpleString() != wanted:
             complaint = F.concat(F.lit(f"{table}.{name} is not {wanted}: "), value.cast("string"))
-            unreadable = F.when(value.isNotNull(), F.raise_error(complaint))
+            unreadable = F.when(value.cast("string") != "", F.raise_error(complaint))
             value = F.coalesce(value.try_cast(wanted), unreadable)
         selected.append(value.alias(name))
     if problems:

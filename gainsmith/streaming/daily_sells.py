@@ -31,9 +31,8 @@ class DailySells(StreamJob):
     """
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(
-            folder, KeyedTable(folder / "sells", TABLES["tradebook"], _DELIVERY), policy
-        )
+        sells = KeyedTable(folder / "sells", TABLES["tradebook"], _DELIVERY)
+        super().__init__(folder, sells, policy)
         self._counted = KeyedTable(folder / "counted", _COUNTED, ["trade_id"])
         self._totals = KeyedTable(folder / "daily_totals", {**_DAY, **_MEASURES}, list(_DAY))
         self._set_aside = KeyedTable(folder / "set_aside", TABLES["tradebook"], _DELIVERY)

@@ -12,7 +12,7 @@ from gainsmith.policy import TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
 from gainsmith.sources.schemas import TABLES, ddl
-from gainsmith.workspace import fresh_folder
+from gainsmith.workspace import PARTITIONS_SETTING, fresh_folder, task_count
 
 # State holds a row per trade or position, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -77,7 +77,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._take)
         )
-        with _defaults(feed.sparkSession, _STATE_SETTINGS):
+        spark = feed.sparkSession
+        with _defaults(spark, {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _take(self, batch: DataFrame, number: int) -> None:

@@ -1,4 +1,4 @@
-"""Working storage that outlives any one executor."""
+"""Working storage that outlives any one executor, and the use of the cluster's cores."""
 
 import atexit
 import shutil
@@ -12,10 +12,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 Result = TypeVar("Result")
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which every executor can reach.
 
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gainsmith-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -45,6 +50,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to start, and far smaller for many rows."""
+    path = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a shuffle that adaptive execution will not size."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side; raise only once all of them have ended."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -26,17 +26,16 @@ _ARROW_TYPES = {
 }
 
 _PLAIN_SYMBOLS = ["ALPHA", "BRAVO", "C&D", "ECHO"]
-_ODD_SYMBOLS = [
-    *(None, "", " ", "alpha", " ALPHA", "ALPHA\xa0", "ALPAH", "BRAV", "X-BETA", "--BEBE", "-BE"),
-    *("A,B", 'Q"Q', "L\nF", "C\r\nR", "É", "é", "\U0001f4c8Z", "\uff5eZ", "null", "A B"),
-]
+_MISSPELT_SYMBOLS = ["alpha", " ALPHA", "ALPHA\xa0", "ALPAH", "BRAV", "X-BETA", "--BEBE", "-BE"]
+_HARD_TO_WRITE = ["A,B", 'Q"Q', "L\nF", "C\r\nR", "É", "é", "\U0001f4c8Z", "\uff5eZ", "null", "A B"]
+_ODD_SYMBOLS = [None, "", " ", *_MISSPELT_SYMBOLS, *_HARD_TO_WRITE]
+# Days on and around the cutoff, the ends of the year, and gaps of 30 and 365 days.
 _DAYS = [
     date.fromisoformat(day)
-    for day in (
-        *("2023-04-01", "2023-07-23", "2023-07-24", "2024-03-31", "2024-04-01", "2024-06-23"),
-        *("2024-07-22", "2024-07-23", "2024-07-24", "2024-08-22", "2024-08-23", "2024-11-02"),
-        *("2025-02-28", "2025-03-08", "2025-03-31", "2025-04-01"),
-    )
+    for day in """
+        2023-04-01 2023-07-23 2023-07-24 2024-03-31 2024-04-01 2024-06-23 2024-07-22 2024-07-23
+        2024-07-24 2024-08-22 2024-08-23 2024-11-02 2025-02-28 2025-03-08 2025-03-31 2025-04-01
+    """.split()
 ]
 _QUANTITIES = ["1", "1", "2", "3", "5", "10", "0.5", "2.125", "0.0001", "99999.9999"]
 _PRICES = ["10", "10", "10", "12.5", "8", "10.005", "10.015", "0.0033", "100", "1234567.8915"]

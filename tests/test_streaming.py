@@ -64,15 +64,17 @@ def test_dated_gains(spark, run_with_failure, store, awkward_dir):
     assert_matches_sql(job.result(), sql_definition("attribute_gains"), awkward_dir)
 
 
-def test_clean_trades_and_their_lot_tax(run_with_failure, store, awkward, awkward_dir):
+def test_clean_trades(run_with_failure, store, awkward, awkward_dir):
+    job = run_with_failure(CleanTrades(store), "trades")
+    assert_matches_sql(job.result(), sql_definition("clean_trades"), awkward_dir)
+    quarantined = job.quarantine().dropna(subset="reason").select("trade_id")
+    accounted_for = job.result().select("trade_id").union(quarantined).distinct()
+    assert_same_rows(accounted_for, {(row["trade_id"],) for row in awkward["tradebook"]})
+
+
+def test_lot_tax(run_with_failure, store, awkward_dir):
     job = run_with_failure(FifoTax(store), "lot_totals")
     assert_matches_sql(job.result(), sql_definition("lot_tax"), awkward_dir)
-    valid = assert_matches_sql(
-        CleanTrades(store).result(), sql_definition("clean_trades"), awkward_dir
-    )
-    assert (
-        valid + job.quarantine().count() == len({row["trade_id"] for row in awkward["tradebook"]})
-    )
 
 
 def test_daily_sells(run_with_failure, store, awkward_dir):
