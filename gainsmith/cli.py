@@ -47,9 +47,8 @@ def _policy(options: argparse.Namespace) -> TaxPolicy:
 
 
 def _locations(options: argparse.Namespace) -> BookLocations:
-    return BookLocations(
-        options.tradebook, options.short_term, options.long_term, options.format == "text"
-    )
+    paths = (options.tradebook, options.short_term, options.long_term)
+    return BookLocations(*paths, delimited=options.format == "text", multi_line=options.multi_line)
 
 
 def _show(title: str, rows: DataFrame) -> None:
@@ -143,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("--tradebook", "--short-term", "--long-term"):
         books.add_argument(table, required=True, metavar="PATH")
     books.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    books.add_argument("--multi-line", action="store_true", help="allow line ends in quoted text")
 
     parser = argparse.ArgumentParser(prog="gainsmith", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

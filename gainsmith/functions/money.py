@@ -36,19 +36,28 @@ def value_of(quantity: Column, price: Column) -> Column:
     return F.round(quantity * price, 2).cast(VALUE)
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return ((dividend - dividend % divisor) / divisor).cast(_INTEGER)
-
-
-def _prorate_in_integers(
+def _prorate_exactly(
     amount: Column, part: Column, whole: Column, scale: int, places: int
 ) -> Column:
-    """A quotient cut off beyond the digit that decides the rounding still rounds correctly."""
-    fraction = amount % 1
-    units = (amount - fraction).cast(_INTEGER) * 10**scale + (fraction * 10**scale).cast(_INTEGER)
+    """Long division over the amount's digits, so that no product outgrows a decimal.
+
+    A quotient cut off beyond the digit that decides the rounding still rounds correctly.
+    """
+    written = F.abs(amount).cast(f"decimal(38,{scale})").cast("string")
+    digits = F.regexp_extract_all(written, F.lit("([0-9])")).cast("array<int>")
     part, whole = (part * 10_000).cast(_INTEGER), (whole * 10_000).cast(_INTEGER)
-    share = _quotient(units, whole) * part + _quotient(units % whole * part, whole)
-    return F.round(share, places - scale) / 10**scale
+
+    def state(quotient: Column, rest: Column) -> Column:
+        return F.struct(
+            quotient.cast(_INTEGER).alias("quotient"), rest.cast(_INTEGER).alias("rest")
+        )
+
+    def bring_down(so_far: Column, digit: Column) -> Column:
+        rest = so_far["rest"] * 10 + digit * part
+        return state(so_far["quotient"] * 10 + F.call_function("div", rest, whole), rest % whole)
+
+    quotient = F.aggregate(digits, state(F.lit(0), F.lit(0)), bring_down)["quotient"]
+    return F.round(quotient * F.sign(amount).cast("int"), places - scale) / 10**scale
 
 
 def prorate(amount: Column, part: Column, whole: Column, *, scale: int, places: int) -> Column:
@@ -63,7 +72,7 @@ def prorate(amount: Column, part: Column, whole: Column, *, scale: int, places:
     is_settled = F.abs(estimate - nearest) + F.abs(estimate) * _FLOAT_ERROR < 0.5
     result_type = f"decimal(34,{places})"
     settled = (nearest.cast("bigint") * Decimal(1).scaleb(-places)).cast(result_type)
-    exact = _prorate_in_integers(amount, part, whole, scale, places).cast(result_type)
+    exact = _prorate_exactly(amount, part, whole, scale, places).cast(result_type)
     return F.when(is_settled, settled).otherwise(exact)
 
 

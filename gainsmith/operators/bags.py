@@ -4,7 +4,7 @@ A table may carry a ``copies`` column that says how often each row occurs. Aggre
 by it, so rows that a match multiplies are written out only where they are wanted as rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,21 +83,34 @@ def compare(expected: DataFrame, actual: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
     """The last row of each key in the given order, of a table or of a stream.
 
     This is an aggregate, not a window, so each task sends one row per key into the shuffle.
+    The ``summed`` columns are added up over all rows of the key instead.
     """
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(F.max_by, rows, keys, order, summed)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in the given order; see :func:`latest`."""
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(F.min_by, rows, keys, order, ())
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
+def _pick(
+    extreme: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    summed: Sequence[str],
+) -> DataFrame:
+    picked = [name for name in rows.columns if name not in (*keys, *summed)]
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = rows.groupBy(*keys).agg(extreme(rest, rank).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    sums = (F.sum(name).alias(name) for name in summed)
+    return (
+        rows.groupBy(*keys)
+        .agg(extreme(F.struct(*picked), rank).alias("_row"), *sums)
+        .selectExpr(*(f"_row.{name}" if name in picked else name for name in rows.columns))
+    )

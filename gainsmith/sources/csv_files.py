@@ -20,18 +20,24 @@ _DIALECT = {
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read exported files by their header; every column is text unless types are inferred.
 
     Inference costs a second pass and reads amounts as floating point, so jobs read text and
     convert it by name. Files whose headers disagree are refused rather than misread.
+    ``multi_line`` allows line ends in quoted fields, at the price of one task per file.
     """
     return spark.read.csv(
         path,
         sep=separator,
         header=True,
         inferSchema=infer_types,
+        multiLine=multi_line,
         enforceSchema=False,
         escape='"',
         mode="FAILFAST",

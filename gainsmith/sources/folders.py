@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -19,23 +20,24 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _located(self):
+    def located(self) -> tuple[JavaObject, JavaObject]:
+        """The folder's Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        file_system, path = self._located()
+        file_system, path = self.located()
         return file_system.exists(path)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        file_system, path = self._located()
+        file_system, path = self.located()
         file_system.mkdirs(path)
 
     def mark_complete(self) -> None:
         """Record that everything in the folder has been written."""
-        file_system, marker = (self / _COMPLETE)._located()
+        file_system, marker = (self / _COMPLETE).located()
         file_system.createNewFile(marker)
 
     def is_complete(self) -> bool:
@@ -45,14 +47,14 @@ class Folder:
     def complete_children(self) -> list[str]:
         """The sorted names of the subfolders that have been marked complete."""
         literal = Folder(self.spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path))
-        file_system, pattern = (literal / "*" / _COMPLETE)._located()
+        file_system, pattern = (literal / "*" / _COMPLETE).located()
         markers = file_system.globStatus(pattern) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
     def move_to(self, target: Self) -> None:
         """Rename the folder to a path that is still free."""
-        file_system, source = self._located()
-        _, destination = target._located()
+        file_system, source = self.located()
+        _, destination = target.located()
         if file_system.exists(destination):
             raise FileExistsError(target.path)
         file_system.mkdirs(destination.getParent())

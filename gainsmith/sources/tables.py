@@ -127,6 +127,7 @@ class BookLocations:
     short_term: str
     long_term: str
     delimited: bool = False
+    multi_line: bool = False
 
     @classmethod
     def in_folder(cls, data_dir: str) -> Self:
@@ -141,7 +142,10 @@ class BookLocations:
         """Read and verify the inputs. Exported tradebooks use commas and statements tabs."""
         paths = (self.tradebook, self.short_term, self.long_term)
         if self.delimited:
-            return Books.verified(
-                *(read_delimited(spark, path, sep) for path, sep in zip(paths, ",\t\t"))
+            tables = (
+                read_delimited(spark, path, separator, multi_line=self.multi_line)
+                for path, separator in zip(paths, (",", "\t", "\t"))
             )
-        return Books.verified(*(spark.read.parquet(path) for path in paths))
+        else:
+            tables = (spark.read.parquet(path) for path in paths)
+        return Books.verified(*tables)

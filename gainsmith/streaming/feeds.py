@@ -12,7 +12,7 @@ from gainsmith.policy import TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
 from gainsmith.sources.schemas import TABLES, ddl
-from gainsmith.workspace import PARTITIONS_SETTING, fresh_folder, task_count
+from gainsmith.workspace import PARTITIONS_SETTING, scratch_folder, task_count
 
 # State holds a row per trade or position, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -89,7 +89,8 @@ class StreamJob(ABC):
         self.landing.replace(change, batch)
         # Reading the batch back moves the work to the job's session, which unlike the stream's
         # has adaptive execution, and tells the planner how large the batch is.
-        self.derive(change, self.landing.written_by(change))
+        with scratch_folder(self.folder.spark):
+            self.derive(change, self.landing.written_by(change))
 
 
 @contextmanager
@@ -121,12 +122,11 @@ def backfill(job: StreamJob, history: DataFrame, batches: int = 3) -> DataFrame:
     Each batch is a run of its own that resumes from the checkpoint, as a scheduled job would.
     """
     spark = history.sparkSession
-    scratch = Folder(spark, fresh_folder(spark, "backfill"))
-    inbox = scratch / "inbox"
     job.prepare()
-    for number, delivery in enumerate(
-        _deliveries(history, job.arrival, batches, scratch / "staged")
-    ):
-        delivery.move_to(inbox / str(number))
-        job.start(read_feed(spark, inbox.path, job.table), availableNow=True).awaitTermination()
+    with scratch_folder(spark) as scratch:
+        inbox = scratch / "inbox"
+        deliveries = _deliveries(history, job.arrival, batches, scratch / "staged")
+        for number, delivery in enumerate(deliveries):
+            delivery.move_to(inbox / str(number))
+            job.start(read_feed(spark, inbox.path, job.table), availableNow=True).awaitTermination()
     return job.result()

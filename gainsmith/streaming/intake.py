@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.functions.money import TAX, or_zero, total
-from gainsmith.operators import uploads
-from gainsmith.operators.bags import COPIES, expand
+from gainsmith.operators.bags import COPIES, expand, latest
 from gainsmith.operators.tax import tax_by_period
+from gainsmith.operators.uploads import FILE_SLOT, PUBLISHED, UPLOAD_ORDER, Intake, take_in
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
@@ -34,33 +34,29 @@ class FileIntake(StreamJob):
     arrival = "uploaded_at"
 
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
-        super().__init__(
-            folder, KeyedTable(folder / "uploads", TABLES[self.table], ["file_id"]), policy
-        )
-        self._files = KeyedTable(folder / "current_files", TABLES[self.table], _ACCOUNT)
+        columns = TABLES[self.table]
+        super().__init__(folder, KeyedTable(folder / "uploads", columns, ["file_id"]), policy)
+        counted_columns = {**columns, "file_count": "bigint"}
+        self._files = KeyedTable(folder / "current_files", counted_columns, _ACCOUNT)
         self._gains = KeyedTable(folder / "gains", {**DATED_GAINS, COPIES: "bigint"}, _ACCOUNT)
         self._statuses = KeyedTable(folder / "statuses", _STATUSES, _ACCOUNT)
 
     def derive(self, change: str, landed: DataFrame) -> None:
         on_file = self._files.read(among=landed.select("account_id"), before=change)
-        self._files.replace(change, uploads.current_files(on_file.unionByName(landed)))
-        intake = uploads.take_in(self._files.written_by(change), self.policy)
+        counted = on_file.unionByName(landed.withColumn("file_count", F.lit(1)))
+        self._files.replace(change, latest(counted, FILE_SLOT, UPLOAD_ORDER, summed=["file_count"]))
+
+        files = self._files.written_by(change)
+        intake = take_in(files, self.policy)
         concurrently(
             self.folder.spark,
             partial(self._gains.replace, change, intake.gains, intake.statuses),
-            partial(self._statuses.replace, change, self._new_statuses(change, landed, intake)),
+            partial(self._statuses.replace, change, self._status_rows(files, intake)),
         )
 
-    def _new_statuses(self, change: str, landed: DataFrame, intake: uploads.Intake) -> DataFrame:
-        arrived = landed.select(
-            "account_id", F.lit(1).alias("file_count"), F.col("uploaded_at").alias("last_upload")
-        )
-        activity = (
-            self._statuses.read(among=landed.select("account_id"), before=change)
-            .select(*arrived.columns)
-            .unionByName(arrived)
-            .groupBy("account_id")
-            .agg(F.sum("file_count").alias("file_count"), F.max("last_upload").alias("last_upload"))
+    def _status_rows(self, files: DataFrame, intake: Intake) -> DataFrame:
+        activity = files.groupBy("account_id").agg(
+            F.sum("file_count").alias("file_count"), F.max("uploaded_at").alias("last_upload")
         )
         figures = (
             tax_by_period(intake.gains, self.policy)
@@ -70,7 +66,7 @@ class FileIntake(StreamJob):
                 total("tax_calculated", TAX).alias("total_tax"),
             )
         )
-        published = F.col("status") == uploads.PUBLISHED
+        published = F.col("status") == PUBLISHED
         return (
             activity.join(intake.statuses, "account_id")
             .join(figures, "account_id", "left")

@@ -4,18 +4,24 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gainsmith.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 Result = TypeVar("Result")
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -41,7 +47,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a new folder for the working tables of a block, and remove it when the block ends.
+
+    For work that repeats, such as the batches of a stream. Nothing lazy may outlive the block.
+    """
+    own = Folder(spark, fresh_folder(spark, "scratch"))
+    own.create()
+    token = _scratch.set(own.path)
+    try:
+        yield own
+    finally:
+        _scratch.reset(token)
+        file_system, path = own.located()
+        file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from tests.made_up import arrow_table, awkward_tables, write_folder
 
 # The tables are tiny, so quick compilation matters more than fast code.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without Hadoop's native library, the default manager starts processes for every local rename.
+LOCAL_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }

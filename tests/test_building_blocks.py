@@ -28,7 +28,9 @@ def test_prorating_is_exact_at_halves_and_at_any_size(spark):
         (10**18 - 1, 10**19, 10**19 + 7),
     ]
     for _ in range(500):
-        amount, part, rest = (random.randint(1, 10 ** random.randint(0, 17)) for _ in range(3))
+        amount, part, rest = (
+            random.randint(1, 10 ** random.randint(0, top)) for top in (17, 27, 27)
+        )
         cases.append((amount * random.choice([1, -1]), part, part + rest))
     rows = spark.createDataFrame(
         [

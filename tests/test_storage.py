@@ -11,7 +11,7 @@ from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
 from gainsmith.sources.release import new_release
 from gainsmith.sources.tables import SchemaError, conform, verify_folder
-from gainsmith.workspace import fresh_folder, shared_folder
+from gainsmith.workspace import fresh_folder, materialize, scratch_folder, shared_folder
 from tests.comparing import assert_same_rows
 from tests.one_investor import write_exports
 
@@ -143,10 +143,27 @@ def test_folding_keeps_the_rows_and_frees_old_folders(spark, store):
     assert table.has("change-1")
 
 
+def test_a_change_that_triggers_a_fold_can_still_be_retried(spark, store):
+    table = KeyedTable(store, PAIRS, ["name"], fold_after=2)
+    for number in range(3):
+        table.replace(f"change-{number}", pairs(spark, ("a", number)))
+    assert table.superseded_folders() == []
+    assert_same_rows(table.read(before="change-2"), [("a", 1)])
+    assert_same_rows(table.written_by("change-2"), [("a", 2)])
+    assert {("a", 1), ("a", 2)} <= set(table.every_version().collect())
+
+
 def test_working_folders_lie_under_the_configured_one(spark):
     assert fresh_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_working_tables_of_a_block_are_removed(spark):
+    kept = materialize(spark.range(3))
+    with scratch_folder(spark) as scratch:
+        assert all(scratch.path in path for path in materialize(kept).inputFiles())
+    assert not scratch.exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
