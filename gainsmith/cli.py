@@ -2,22 +2,28 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gainsmith.jobs import publishing
 from gainsmith.jobs.branch_exports import BranchExport
+from gainsmith.jobs.gains_store import GainsStore
+from gainsmith.jobs.statement_store import StatementStore
 from gainsmith.operators.summaries import preview
 from gainsmith.plans.catalog import all_queries
 from gainsmith.plans.inputs import load_statements
 from gainsmith.policy import CUTOFF_DAY_BEFORE, ENACTED, HALF_EVEN, RATE_NAMES, TaxPolicy
 from gainsmith.session import build_session
 from gainsmith.sources.folders import Folder
-from gainsmith.sources.tables import BookLocations, Books, load, verify_folder
+from gainsmith.sources.schemas import TABLES, TRADES, Columns
+from gainsmith.sources.tables import BookLocations, Books, SchemaError, conform, load, verify_folder
 from gainsmith.streaming.daily_sells import DailySells
 from gainsmith.streaming.feeds import read_feed
 from gainsmith.streaming.gains import DatedGains, PeriodBuckets
@@ -25,6 +31,7 @@ from gainsmith.streaming.intake import FileIntake
 from gainsmith.streaming.revisions import RevisedYearTax
 from gainsmith.streaming.trades import CleanTrades, FifoTax
 
+FAILED = 1
 SOME_WITHHELD = 3
 
 _POLICIES = {"enacted": ENACTED, "cutoff-day-before": CUTOFF_DAY_BEFORE, "half-even": HALF_EVEN}
@@ -102,6 +109,29 @@ def _export_branches(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _delivered(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    return conform(spark.read.parquet(path), columns, "delivery")
+
+
+def _merge_trades(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge a delivery of late trades into the stored gains of a data folder."""
+    statements = load_statements(spark, options.data)
+    store = GainsStore(Folder(spark, options.output), statements, _policy(options))
+    store.open(load(spark, options.data, "tradebook"))
+    store.add_trades(options.name, _delivered(spark, options.delivery, TRADES))
+    _show("Redated", store.gains().where("refreshed"))
+    return 0
+
+
+def _merge_revisions(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge a delivery of revisions into the stored statements of a data folder."""
+    store = StatementStore(Folder(spark, options.output))
+    store.open(load_statements(spark, options.data))
+    revisions = _delivered(spark, options.delivery, TABLES["statement_revisions"])
+    _show("Revised", store.statements(among=store.merge(options.name, revisions)))
+    return 0
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
     store = Folder(spark, options.output)
@@ -167,6 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--data", required=True, metavar="FOLDER")
     export.add_argument("--max-branches", type=int, help="stop after this many branches")
 
+    for name, merge in (("merge-trades", _merge_trades), ("merge-revisions", _merge_revisions)):
+        merging = command(name, merge, job)
+        merging.add_argument("--data", required=True, help="the folder that the store starts from")
+        merging.add_argument("--delivery", required=True, metavar="PATH")
+        merging.add_argument("--name", required=True, help="under one name a delivery counts once")
+
     stream = command("stream", _stream, job)
     stream.add_argument("job", choices=[*_FEED_JOBS, *_STATEMENT_JOBS])
     stream.add_argument("--inbox", required=True, metavar="FOLDER")
@@ -189,6 +225,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
     spark = SparkSession.getActiveSession() or build_session()
-    if options.data:
-        verify_folder(spark, options.data)
-    return options.run(spark, options)
+    try:
+        if options.data:
+            verify_folder(spark, options.data)
+        return options.run(spark, options)
+    except (SchemaError, PySparkException) as problem:
+        cause = str(problem)
+    except Py4JJavaError as problem:
+        cause = problem.java_exception.getMessage()
+    print(f"gainsmith {options.command} failed: {cause}", file=sys.stderr)
+    return FAILED

@@ -49,7 +49,7 @@ class GainsStore:
 
     def redate(self, change: str) -> None:
         """Replace the gains of the positions whose totals the named change has set."""
-        touched = self.positions.written_by(change).dropna(subset=list(POSITION))
+        touched = self.positions.touched_by(change).dropna(subset=list(POSITION))
         statements = lookup(self.statements, touched, POSITION, "left_semi")
         gains = Matching(touched, statements, self.policy).counted_gains
         self._gains.replace(change, gains.withColumn("refreshed", F.lit(True)), touched)

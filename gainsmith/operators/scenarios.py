@@ -21,7 +21,7 @@ from gainsmith.operators.positions import (
 from gainsmith.operators.statements import revised, tagged
 from gainsmith.operators.tax import tax_by_period, tax_side_by_side, weighted
 from gainsmith.operators.trades import clean_trades
-from gainsmith.policy import ENACTED, SHORT_TERM, TaxPolicy
+from gainsmith.policy import ENACTED, RATE_NAMES, TaxPolicy, pick_rate
 from gainsmith.sources.schemas import POSITION
 from gainsmith.sources.tables import Books
 from gainsmith.workspace import checkpoint
@@ -88,13 +88,7 @@ def tax_by_scenario(books: Books, scenarios: DataFrame, policy: TaxPolicy = ENAC
         _nets_by_cutoff(books, days[start : start + _CUTOFFS_PER_SCAN], policy)
         for start in range(0, len(days), _CUTOFFS_PER_SCAN)
     )
-    is_short, is_before = F.col("type") == SHORT_TERM, F.col("tax_period") == "before"
-    rate = (
-        F.when(is_short & is_before, F.col("short_rate_before"))
-        .when(is_short, F.col("short_rate_after"))
-        .when(is_before, F.col("long_rate_before"))
-        .otherwise(F.col("long_rate_after"))
-    )
+    rate = pick_rate(F.col("tax_period") == "before", *map(F.col, RATE_NAMES))
     return (
         lookup(reduce(DataFrame.unionByName, scans), scenarios, [_CUTOFF], "inner")
         .groupBy("scenario_id", "tax_period", "type")
@@ -121,8 +115,7 @@ def cutoff_day_impact(books: Books, policy: TaxPolicy = ENACTED) -> DataFrame:
         name: replace(policy, cutoff_inclusive=inclusive).new_rates_from
         for name, inclusive in (("tax_strict", False), ("tax_inclusive", True))
     }
-    period = F.when(F.col("tax_period") == "before", policy.before).otherwise(policy.after)
-    tax = policy.tax_at(F.col("net"), policy.rate(period, F.col("type")))
+    tax = policy.tax_at(F.col("net"), policy.rate(F.col("tax_period") == "before"))
     taxes = (
         _nets_by_cutoff(affected, list(first_days.values()), policy)
         .groupBy("account_id")

@@ -37,9 +37,9 @@ def profit_and_loss(gains: DataFrame) -> list[Column]:
     ]
 
 
-def _report(gains: DataFrame, by: Sequence[str], period: Column, policy: TaxPolicy) -> DataFrame:
+def _report(gains: DataFrame, by: Sequence[str], is_before: Column, policy: TaxPolicy) -> DataFrame:
     counted = F.lit(policy.count_null_symbols) | F.col("symbol").isNotNull()
-    rate = policy.rate(period, F.col("type"))
+    rate = policy.rate(is_before)
     return (
         gains.groupBy(*by)
         .agg(
@@ -56,7 +56,7 @@ def _report(gains: DataFrame, by: Sequence[str], period: Column, policy: TaxPoli
 
 def tax_by_period(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """Profit, loss and tax per account, period and term. Losses cross none of the three."""
-    return _report(gains, REPORT_LINE, F.col("date_group"), policy)
+    return _report(gains, REPORT_LINE, F.col("date_group") == policy.before, policy)
 
 
 def tax_whole_year(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
@@ -64,7 +64,7 @@ def tax_whole_year(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
 
     No dates are needed, so tagged statement rows will do as well as dated gains.
     """
-    return _report(gains, ["account_id", "type"], F.lit(policy.before), policy)
+    return _report(gains, ["account_id", "type"], F.lit(True), policy)
 
 
 def _in_term(term: str) -> Column:

@@ -12,7 +12,7 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step, which shorten paths and keep components."""
     edges = lookup(edges, _least_neighbours(edges, "low"), ["low"]).select(
         "high", F.coalesce("least", "low").alias("low")
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = checkpoint(edges.where(F.col("high") != F.col("low")))
     while not _are_stars(edges):
-        edges = checkpoint(_contract(edges))
+        edges = checkpoint(_shorten(edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -91,7 +91,8 @@ def _places(headers: dict[str, str]) -> Column:
 def _split_lines(files: DataFrame, lines: Column) -> DataFrame:
     """The first and all other non-empty lines, with ``fields`` if they fit the header."""
     numbered = (
-        files.select("*", F.posexplode_outer(lines).alias("index", "raw_line"))
+        files.withColumn("width", F.size("header"))
+        .select("*", F.posexplode_outer(lines).alias("index", "raw_line"))
         .withColumn("line_no", F.expr("coalesce(index + 1, 0)"))
         .where("line_no < 2 OR raw_line <> ''")
         .drop("file_text", "index")
@@ -99,7 +100,7 @@ def _split_lines(files: DataFrame, lines: Column) -> DataFrame:
     return (
         spread(numbered, "file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
         .withColumn("fields", _once(_fields(F.col("raw_line"))))
-        .withColumn("fields", F.expr("if(size(fields) = size(header), fields, NULL)"))
+        .withColumn("fields", F.expr("if(size(fields) = width, fields, NULL)"))
     )
 
 

@@ -13,6 +13,20 @@ TERMS = (SHORT_TERM, LONG_TERM)
 RATE_NAMES = ("short_rate_before", "short_rate_after", "long_rate_before", "long_rate_after")
 
 
+def pick_rate(
+    is_before: Column,
+    short_before: Column,
+    short_after: Column,
+    long_before: Column,
+    long_after: Column,
+) -> Column:
+    """The one of four rates that applies to the row's ``type`` on one side of the cutoff."""
+    short_rate = F.when(is_before, short_before).otherwise(short_after)
+    long_rate = F.when(is_before, long_before).otherwise(long_after)
+    rate = F.when(F.col("type") == SHORT_TERM, short_rate).otherwise(long_rate)
+    return rate.cast("decimal(5,4)")
+
+
 @dataclass(frozen=True)
 class TaxPolicy:
     """One financial year, divided into two periods by a change of rates.
@@ -89,16 +103,9 @@ class TaxPolicy:
         """Round an amount to two places by this policy's rule for halves."""
         return F.bround(amount, 2) if self.half_even else F.round(amount, 2)
 
-    def rate(self, period: Column, term: Column) -> Column:
-        """The tax rate for a period label and a term."""
-        is_before, is_short = period == self.before, term == SHORT_TERM
-        return (
-            F.when(is_short & is_before, F.lit(self.short_rate_before))
-            .when(is_short, F.lit(self.short_rate_after))
-            .when(is_before, F.lit(self.long_rate_before))
-            .otherwise(F.lit(self.long_rate_after))
-            .cast("decimal(5,4)")
-        )
+    def rate(self, is_before: Column) -> Column:
+        """The tax rate for the row's ``type`` on one side of the cutoff."""
+        return pick_rate(is_before, *(F.lit(getattr(self, name)) for name in RATE_NAMES))
 
     def tax_at(self, net: Column, rate: Column) -> Column:
         """Tax on a net gain at a given rate: nothing on a loss or an unknown net."""
@@ -106,7 +113,7 @@ class TaxPolicy:
 
     def tax_on(self, net: Column) -> Column:
         """Tax on a net gain at the rate for the row's ``date_group`` and ``type``."""
-        return self.tax_at(net, self.rate(F.col("date_group"), F.col("type")))
+        return self.tax_at(net, self.rate(F.col("date_group") == self.before))
 
 
 ENACTED = TaxPolicy()

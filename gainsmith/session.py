@@ -8,6 +8,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows are narrow, so a hot key makes a slow task well before Spark's default thresholds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # An amount too large for its type must fail the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
     # A stream checkpoints tables in every batch; Spark removes those it no longer refers to.

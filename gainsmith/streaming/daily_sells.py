@@ -26,7 +26,7 @@ _COUNTED = {"trade_id": "bigint", "received_at": "timestamp_ntz", **_DAY, **_MEA
 class DailySells(StreamJob):
     """Totals of each trade's first delivery that came within a day of its execution.
 
-    Lateness is judged from a row's own two timestamps. A watermark would judge it by whatever
+    Lateness follows from a row's own two timestamps. A watermark would make it depend on whatever
     else happened to be in the batch, and would discard late rows instead of setting them aside.
     """
 

@@ -11,11 +11,13 @@ from gainsmith.jobs.cleaning import store_clean_trades
 from gainsmith.jobs.gains_store import GainsStore
 from gainsmith.jobs.statement_store import StatementStore
 from gainsmith.operators.documents import document_parts, whole_documents
+from gainsmith.operators.statements import tagged
 from gainsmith.plans.definitions import sql_definition
 from gainsmith.plans.inputs import load_statements
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.tables import BookLocations, Books, load, table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.made_up import stated, trade, write_folder
 from tests.one_investor import write_exports
 
 
@@ -160,6 +162,29 @@ def test_late_deliveries_apply_once_each(spark, awkward_dir, store):
     assert_matches_sql(gains.gains(), sql_definition("refresh_gains_late_trades"), awkward_dir)
 
 
+def test_a_delivery_retried_after_a_later_one_brings_back_no_old_totals(
+    books, table, store, monkeypatch
+):
+    inputs = books([], [stated("A", 2, 150, 200)])
+    gains = GainsStore(store, tagged(inputs.short_term, inputs.long_term))
+    gains.open()
+    first, second = (
+        table("tradebook", [trade("A", "sell", day, 1, 100)])
+        for day in ("2024-05-01", "2024-06-03")
+    )
+
+    def fail(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        patched.setattr(GainsStore, "redate", fail)
+        gains.add_trades("first", first)
+    gains.add_trades("second", second)
+    gains.add_trades("first", first)
+    stored = gains.gains().selectExpr("string(trade_date)", "match_method")
+    assert_same_rows(stored, [("2024-06-03", "exact")])
+
+
 def test_revisions_may_overlap_and_come_in_any_order(spark, awkward, awkward_dir, store):
     revisions, statements = load(spark, awkward_dir, "statement_revisions"), StatementStore(store)
     statements.open(load_statements(spark, awkward_dir))
@@ -191,3 +216,26 @@ def test_queries_are_listed_and_run_from_the_command_line(spark, awkward_dir, st
     )
     stored = spark.read.parquet(f"{store.path}/current/symbol_totals")
     assert_matches_sql(stored, sql_definition("symbol_totals"), awkward_dir)
+
+
+def test_an_unreadable_value_stops_the_job_and_is_named(spark, tmp_path, capsys):
+    paths = write_exports(tmp_path)
+    # One date is corrupted on purpose.
+    Path(paths[0]).write_text(Path(paths[0]).read_text().replace("2024-05-10", "10.05.2024"))
+    command = ["publish", *book_options(paths), "--format=text", f"--output={tmp_path}/out"]
+    assert cli.main(command) == cli.FAILED
+    assert "trade_date is not date: 10.05.2024" in capsys.readouterr().err
+    assert not (tmp_path / "out" / "current").exists()
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "shown"),
+    [("merge-trades", "tradebook", "|exact "), ("merge-revisions", "statement_revisions", "75.5")],
+)
+def test_deliveries_are_merged_from_the_command_line(
+    spark, awkward, awkward_dir, tmp_path, store, capsys, command, table, shown
+):
+    data_dir = write_folder(tmp_path / "data", short_term_statement=awkward["short_term_statement"])
+    locations = [f"--data={data_dir}", f"--delivery={table_path(awkward_dir, table)}"]
+    assert cli.main([command, *locations, "--name=april", f"--output={store.path}"]) == 0
+    assert shown in capsys.readouterr().out
