@@ -13,7 +13,7 @@ from enum import Enum, auto
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gainsmith.operators.joins import lookup
@@ -21,8 +21,8 @@ from gainsmith.workspace import materialize, task_count
 
 GROUP_ROWS_SETTING = "spark.gainsmith.maxRowsPerWindowGroup"
 
-_DEFAULT_GROUP_ROWS = 250_000
-_SAMPLED_ROWS_AT_LIMIT = 200
+_DEFAULT_BLOCK_ROWS = 250_000
+_SAMPLED_ROWS_PER_BLOCK = 200
 _MAX_BLOCKS = 100_000
 # Bounds the list of group hashes that is collected. A group left off it holds less than
 # 1/10,000 of the rows, and is still computed in full, by a plain window.
@@ -145,23 +145,31 @@ class Ordered:
         return lookup(rows, carries, block, match_nulls=True).withColumns(combined).drop(*outside)
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is not left to a single task."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+def _oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the groups to split, going by a sample, and how many blocks they need.
 
-
-def _oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    return (
+    Unless the session sets a limit, a group is left whole while it is small or no larger than
+    an average task's share of the rows, since it then holds nothing up.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get(GROUP_ROWS_SETTING, None)
+    block_rows = int(configured or _DEFAULT_BLOCK_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_BLOCK / block_rows)
+    largest = dict(
         rows.select(F.xxhash64(*keys).alias("group"))
         .sample(fraction, seed=0)
-        .groupBy("group")
+        .rollup("group")
         .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > limit)
+        .where(F.col("rows") > block_rows)
         .orderBy(F.desc("rows"))
         .limit(_MAX_SPLIT_GROUPS)
         .collect()
     )
+    tasks, cores = task_count(spark), spark.sparkContext.defaultParallelism
+    fair_share = largest.pop(None, 0) / tasks
+    sizes = {group: size for group, size in largest.items() if configured or size > fair_share}
+    full_waves = ceil(sum(sizes.values()) / block_rows / cores) * cores
+    return list(sizes), min(full_waves, 4 * tasks, _MAX_BLOCKS)
 
 
 def within_groups(
@@ -175,16 +183,11 @@ def within_groups(
     ``sized_by`` may name a table that is cheaper to scan than ``rows`` and whose groups are at
     least as large, such as the raw input. It decides only which groups are split.
     """
-    spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    oversized = _oversized(rows if sized_by is None else sized_by, keys, limit)
+    oversized, blocks = _oversized(rows if sized_by is None else sized_by, keys)
     if not oversized:
         return work(rows, Groups(keys))
 
-    needed = ceil(sum(group.rows for group in oversized) / limit)
-    parallelism = spark.sparkContext.defaultParallelism
-    blocks = min(ceil(needed / parallelism) * parallelism, 4 * task_count(spark), _MAX_BLOCKS)
-    is_oversized = F.xxhash64(*keys).isin([group.group for group in oversized])
+    is_oversized = F.xxhash64(*keys).isin(oversized)
     rows = materialize(rows)
     return work(rows.where(~is_oversized), Groups(keys)).unionByName(
         work(rows.where(is_oversized), Groups(keys, blocks))

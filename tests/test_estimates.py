@@ -25,7 +25,13 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import stated, trade
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture
+def large_dir(data_root):
+    """More positions and values than the sketches have room for."""
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir", "large_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -80,6 +80,18 @@ def test_a_lookup_between_aggregates_splits_its_hot_key(spark, settings, final_p
     assert "skew=true" in plan
 
 
+def test_by_default_only_groups_that_would_hold_up_the_job_are_split(spark):
+    rows = spark.range(3).selectExpr("id AS key")
+    sizes = spark.range(4_000_000).selectExpr("if(id < 2000000, 0, if(id < 2500000, 1, id)) AS key")
+
+    def note(rows, groups):
+        return rows.withColumn("is_split", F.lit(groups.blocks > 0))
+
+    assert (
+        dict(within_groups(rows, ["key"], note, sizes).collect()) == {0: True, 1: False, 2: False}
+    )
+
+
 def test_no_task_gets_a_whole_oversized_group(spark, settings):
     rows = spark.range(60_000).selectExpr("if(id < 20000, NULL, id) AS key", "id")
 
