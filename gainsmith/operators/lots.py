@@ -95,8 +95,11 @@ def _in_units(length: str) -> Column:
     return F.expr(f"cast(({length}) * 0.0001 AS {AMOUNT})")
 
 
-def fifo_lots(history: History) -> DataFrame:
-    """One row per sell and buy that share units, and one for what a sell leaves uncovered."""
+def fifo_lots(history: History, value: Callable[[Column, Column], Column] = value_of) -> DataFrame:
+    """One row per sell and buy that share units, and one for what a sell leaves uncovered.
+
+    ``value`` gives the worth of a number of units at a trade's ``price``.
+    """
     policy = history.policy
 
     def overlaps(trades: Ordered) -> DataFrame:
@@ -124,9 +127,7 @@ def fifo_lots(history: History) -> DataFrame:
 
     lots = history.walk(overlaps).withColumn("quantity", _in_units("length"))
     bought_on, sold_on = F.col("buy.trade_date"), F.col("sell.trade_date")
-    cost, proceeds = (
-        value_of(F.col("quantity"), F.col(f"{side}.price")) for side in ("buy", "sell")
-    )
+    cost, proceeds = (value(F.col("quantity"), F.col(f"{side}.price")) for side in ("buy", "sell"))
     return lots.select(
         F.col("sell.trade_id").alias("sell_trade_id"),
         F.col("buy.trade_id").alias("buy_trade_id"),

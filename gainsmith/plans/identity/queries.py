@@ -29,6 +29,12 @@ def adjust_trades_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_actions.adjust_for_splits(trades, load(spark, data_dir, "corporate_actions"))
 
 
+def fifo_lot_gains_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lot-by-lot gains that follow holdings through renames and share splits."""
+    actions = load(spark, data_dir, "corporate_actions")
+    return corporate_actions.adjusted_fifo_lots(load_history(spark, data_dir), actions)
+
+
 def link_taxpayer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's taxpayer, through shared tax references and replaced accounts."""
     return taxpayers.link_taxpayers(load(spark, data_dir, "accounts"))
