@@ -35,9 +35,9 @@ def _search(
         (_whole(units), _whole(worth), 1 << place)
         for place, (units, worth) in enumerate(zip(quantities, values))
     ]
-    wanted, lowest, highest = (
-        _whole(quantity), _whole(value) - _whole(slack), _whole(value) + _whole(slack)
-    )
+    wanted = _whole(quantity)
+    lowest = _whole(value) - _whole(slack)
+    highest = _whole(value) + _whole(slack)
     front = sorted(_subset_sums(items[: len(items) // 2]))
     ways = earliest = 0
     for units, worth, members in _subset_sums(items[len(items) // 2 :]):

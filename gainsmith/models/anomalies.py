@@ -36,9 +36,8 @@ def _log_ratio(part: str, whole: str) -> Column:
 def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Distinct statement rows with the histogram bin of each of their deviations."""
     rows = statements.groupBy(*_ROW).agg(F.count("*").alias("row_count"))
-    unit_price, log_return = _log_ratio("sell_value", "quantity"), _log_ratio(
-        "sell_value", "buy_value"
-    )
+    unit_price = _log_ratio("sell_value", "quantity")
+    log_return = _log_ratio("sell_value", "buy_value")
     sold = trades.where(is_sell()).select(
         *POSITION,
         F.col("quantity").alias("sold"),
@@ -82,17 +81,14 @@ def _surprises(rows: DataFrame) -> DataFrame:
     share = F.when(
         bin_no == _UNMEASURABLE, count.over(term.orderBy("bin")) / count.over(term)
     ).otherwise(count.over(peers.orderBy(bin_no.desc())) / count.over(peers))
+    entry = F.struct(F.array(signal, bin_no), "surprise")
     return (
         rows.select(*_PEERS, "row_count", F.posexplode("bins").alias("signal", "bin"))
         .groupBy(*_PEERS, "signal", "bin")
         .agg(F.sum("row_count").alias("rows"))
         .withColumn("surprise", -F.log(share))
         .groupBy(*_PEERS)
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.array(signal, bin_no), "surprise"))
-            ).alias("surprises")
-        )
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("surprises"))
     )
 
 

@@ -30,9 +30,8 @@ def _features() -> dict[str, Column]:
     after_units, after_value = map(_number, ("after_quantity", "after_value"))
     is_long = F.col("type") == LONG_TERM
     sold_before, sold_after = F.isnotnull("before_date"), F.isnotnull("after_date")
-    before_price, after_price = F.try_divide(before_value, before_units), F.try_divide(
-        after_value, after_units
-    )
+    before_price = F.try_divide(before_value, before_units)
+    after_price = F.try_divide(after_value, after_units)
     shares = {
         "by_value": F.try_divide(before_value, before_value + after_value),
         # The oldest units go first, so the long-term ones take the earlier sales.

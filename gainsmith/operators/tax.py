@@ -5,8 +5,10 @@ handful of rows per account, so a hot account costs nothing beyond its partial s
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +16,30 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import TAX, TOTAL, or_zero, percent_label, total
 from gainsmith.operators.bags import copies_in
 from gainsmith.operators.matching import is_guessed
-from gainsmith.policy import ENACTED, LONG_TERM, SHORT_TERM, TaxPolicy
+from gainsmith.operators.positions import SIDES
+from gainsmith.policy import ENACTED, LONG_TERM, TaxPolicy
 
 NET = "total_realized_profit_and_loss"
 REPORT_LINE = ("account_id", "date_group", "type")
 
-# An account is taxed on four nets, one for each term and side of the cutoff.
-_SLOTS = (("short", "before"), ("short", "after"), ("long", "before"), ("long", "after"))
+
+class _Slot(NamedTuple):
+    """One of the four nets that an account is taxed on: a term and a side of the cutoff."""
+
+    term: str
+    side: str
+
+    def named(self, measure: str) -> str:
+        return f"{self.term}_{measure}_{self.side}"
+
+    def rate(self, policy: TaxPolicy) -> Decimal:
+        return getattr(policy, self.named("rate"))
+
+    def holds(self, period: Column, policy: TaxPolicy) -> Column:
+        return (F.col("type") == f"{self.term}_term") & (period == getattr(policy, self.side))
+
+
+_SLOTS = tuple(_Slot(term, side) for term in ("short", "long") for side in SIDES)
 
 
 def weighted(gains: DataFrame, amount: str) -> Column:
@@ -67,43 +86,24 @@ def tax_whole_year(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     return _report(gains, ["account_id", "type"], F.lit(True), policy)
 
 
-def _in_term(term: str) -> Column:
-    return F.col("type") == (SHORT_TERM if term == "short" else LONG_TERM)
-
-
-def _in_slot(slot: tuple[str, str], period: Column, policy: TaxPolicy) -> Column:
-    term, side = slot
-    return _in_term(term) & (period == getattr(policy, side))
-
-
-def _slot_rate(slot: tuple[str, str], policy: TaxPolicy):
-    term, side = slot
-    return getattr(policy, f"{term}_rate_{side}")
+def _slot_nets(pnl: Column, period: Column, policy: TaxPolicy) -> dict[_Slot, Column]:
+    """Aggregates of an account's gains into its four nets."""
+    return {slot: total(F.when(slot.holds(period, policy), pnl)) for slot in _SLOTS}
 
 
-def _slot_nets(pnl: Column, period: Column, policy: TaxPolicy) -> dict[tuple[str, str], Column]:
-    """Aggregates of an account's gains into its four nets."""
-    return {slot: total(F.when(_in_slot(slot, period, policy), pnl)) for slot in _SLOTS}
+def _named_nets(gains: DataFrame, policy: TaxPolicy) -> list[Column]:
+    nets = _slot_nets(weighted(gains, "realized_pnl"), F.col("date_group"), policy)
+    return [net.alias(slot.named("net")) for slot, net in nets.items()]
 
 
-def _tax_on_slots(nets: dict[tuple[str, str], Column], policy: TaxPolicy) -> Column:
+def _tax_on_slots(nets: dict[_Slot, Column], policy: TaxPolicy) -> Column:
     taxes = (
-        policy.tax_at(net.cast(TOTAL), F.lit(_slot_rate(slot, policy)).cast("decimal(5,4)"))
+        policy.tax_at(net.cast(TOTAL), F.lit(slot.rate(policy)).cast("decimal(5,4)"))
         for slot, net in nets.items()
     )
     return reduce(add, taxes).cast(TAX)
 
 
-def _net_name(slot: tuple[str, str]) -> str:
-    term, side = slot
-    return f"{term}_net_{side}"
-
-
-def _named_nets(gains: DataFrame, policy: TaxPolicy) -> list[Column]:
-    nets = _slot_nets(weighted(gains, "realized_pnl"), F.col("date_group"), policy)
-    return [net.alias(_net_name(slot)) for slot, net in nets.items()]
-
-
 def tax_with_exemption(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """Long-term tax after each period's own tax-free allowance, and what the allowance saves."""
     is_before = F.col("date_group") == policy.before
@@ -111,7 +111,7 @@ def tax_with_exemption(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFra
     net = or_zero(NET).cast(TOTAL)
     taxable = F.greatest(net - allowance.cast(TOTAL), F.lit(0)).cast(TOTAL)
     tax_due = policy.tax_on(taxable)
-    return tax_by_period(gains.where(_in_term("long")), policy).select(
+    return tax_by_period(gains.where(F.col("type") == LONG_TERM), policy).select(
         "account_id",
         "date_group",
         net.alias("net"),
@@ -128,15 +128,15 @@ def tax_with_loss_setoff(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataF
     remains. Each goes to the most heavily taxed gain first.
     """
     zero = F.lit(0)
-    taxable = {slot: f"taxable_{slot[0]}_{slot[1]}" for slot in _SLOTS}
-    opening = {name: F.greatest(_net_name(slot), zero) for slot, name in taxable.items()}
+    taxable = {slot: f"taxable_{slot.term}_{slot.side}" for slot in _SLOTS}
+    opening = {name: F.greatest(slot.named("net"), zero) for slot, name in taxable.items()}
     for term in ("short", "long"):
-        before, after = (F.least(f"{term}_net_{side}", zero) for side in ("before", "after"))
+        before, after = (F.least(f"{term}_net_{side}", zero) for side in SIDES)
         opening[f"{term}_loss_left"] = -(before + after)
     accounts = gains.groupBy("account_id").agg(*_named_nets(gains, policy)).withColumns(opening)
 
-    dearest_first = sorted(_SLOTS, key=lambda slot: _slot_rate(slot, policy), reverse=True)
-    steps = [("long_loss_left", slot) for slot in dearest_first if slot[0] == "long"]
+    dearest_first = sorted(_SLOTS, key=lambda slot: slot.rate(policy), reverse=True)
+    steps = [("long_loss_left", slot) for slot in dearest_first if slot.term == "long"]
     steps += [("short_loss_left", slot) for slot in dearest_first]
     for loss, slot in steps:
         used = F.least(loss, taxable[slot])
@@ -183,7 +183,7 @@ def monthly_tax_accrual(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFr
     )
     # The calendar bounds these windows: an account has one row per month.
     in_order = Window.partitionBy("account_id").orderBy("month_start")
-    nets_to_date = {slot: F.sum(_net_name(slot)).over(in_order) for slot in _SLOTS}
+    nets_to_date = {slot: F.sum(slot.named("net")).over(in_order) for slot in _SLOTS}
     change = F.col("tax_to_date") - or_zero(F.lag("tax_to_date").over(in_order))
     return months.select(
         "account_id",
@@ -195,9 +195,10 @@ def monthly_tax_accrual(gains: DataFrame, policy: TaxPolicy = ENACTED) -> DataFr
 
 def filing_summary(gains: DataFrame, check: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """One filing line per account: its nets, its tax by both reports and its check's verdict."""
-    nets = {slot: F.col(_net_name(slot)) for slot in _SLOTS}
+    nets = {slot: F.col(slot.named("net")) for slot in _SLOTS}
     year_nets = {
-        (term, "before"): nets[term, "before"] + nets[term, "after"] for term in ("short", "long")
+        _Slot(term, "before"): F.col(f"{term}_net_before") + F.col(f"{term}_net_after")
+        for term in ("short", "long")
     }
     period_tax, whole_year_tax = _tax_on_slots(nets, policy), _tax_on_slots(year_nets, policy)
     return (

@@ -87,8 +87,8 @@ class StreamJob(ABC):
             # A replayed batch must still run in full, or the stream's state is not committed.
             batch.write.format("noop").mode("append").save()
         self.landing.replace(change, batch)
-        # Reading the batch back moves the work to the job's session, which unlike the stream's
-        # has adaptive execution, and tells the planner how large the batch is.
+        # Reading the batch back tells the planner its size, and moves the work out of the
+        # stream's session, where stateful queries turn adaptive execution off.
         with scratch_folder(self.folder.spark):
             self.derive(change, self.landing.written_by(change))
 

@@ -113,9 +113,8 @@ def test_sale_periods_are_accurate_on_later_reviews(
 
 
 def test_later_reviews_do_not_influence_predictions(spark, awkward_dir):
-    matching, reviews = load_matching(spark, awkward_dir), load(
-        spark, awkward_dir, "period_reviews"
-    )
+    matching = load_matching(spark, awkward_dir)
+    reviews = load(spark, awkward_dir, "period_reviews")
     predictions = predict_sale_periods(matching, reviews).collect()
     assert_same_rows(
         predictions, predict_sale_periods(matching, reviews.where("reviewed_on < '2025-06-01'"))

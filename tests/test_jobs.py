@@ -126,9 +126,8 @@ def test_every_trade_is_clean_or_quarantined(spark, awkward, awkward_dir, store)
 def test_an_export_that_dies_midway_is_finished_by_the_next_run(
     spark, awkward_dir, empty_dir, store, monkeypatch
 ):
-    accounts, export = load(spark, awkward_dir, "accounts"), BranchExport(
-        store, branches_per_write=2
-    )
+    accounts = load(spark, awkward_dir, "accounts")
+    export = BranchExport(store, branches_per_write=2)
     mark_complete = Folder.mark_complete
 
     def die_at_the_fourth(folder):

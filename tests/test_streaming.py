@@ -105,10 +105,8 @@ def test_file_intake(run_with_failure, store, awkward_dir):
 
 
 def test_the_stored_gains_are_current_after_every_run(spark, tmp_path, store):
-    data_dir, inbox = (
-        write_folder(tmp_path / "data", short_term_statement=[stated("A", 1, 90, 100)]),
-        tmp_path / "inbox",
-    )
+    data_dir = write_folder(tmp_path / "data", short_term_statement=[stated("A", 1, 90, 100)])
+    inbox = tmp_path / "inbox"
     command = [
         "stream",
         "dated-gains",
