@@ -49,10 +49,15 @@ def lookup(
     )
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed once, and marked for broadcast only if a count shows them few."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_KEYS else rows
+
+
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of some rows, computed once, and broadcast if a count shows them few."""
-    distinct = checkpoint(rows.select(*keys).distinct())
-    return F.broadcast(distinct) if distinct.count() <= _MAX_BROADCAST_KEYS else distinct
+    """The distinct keys of some rows, ready to be joined; see :func:`broadcast_if_few`."""
+    return broadcast_if_few(rows.select(*keys).distinct())
 
 
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
