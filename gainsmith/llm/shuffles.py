@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gainsmith.llm.arrays import mix
@@ -16,6 +16,7 @@ from gainsmith.workspace import materialize, task_count
 PACKETS = "route long, payload binary"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_BYTES = 32 << 20
 _RECORDS_PER_BUCKET = 600_000
 _BUCKETS_PER_TASK = 16
 
@@ -35,6 +36,16 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def beside_texts(facts: DataFrame, row_bytes: Column) -> DataFrame:
+    """Prepare stored facts for a join with texts that are far larger than they are.
+
+    Facts whose measured size allows it are broadcast, so that the texts stay where they are.
+    Otherwise both are shuffled, and the facts are hashed so that the texts need not be sorted.
+    """
+    size = facts.select(F.sum(row_bytes)).first()[0] or 0
+    return facts.hint("broadcast" if size <= _MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def bucket_count(spark: SparkSession, records: int) -> int:
     """How many hash buckets keep every core busy and every bucket small enough for memory."""
     return max(2 * task_count(spark), math.ceil(records / _RECORDS_PER_BUCKET))
@@ -118,11 +129,16 @@ def _relayed(rows: DataFrame, packets: Packets, hop: int, lanes: int) -> DataFra
     return in_lanes.groupBy("route", "lane").applyInArrow(repack, PACKETS)
 
 
-def by_target(rows: DataFrame, packets: Packets) -> GroupedData:
-    """Group packed rows so that each group holds all the records of one target, and no others."""
+def delivered(rows: DataFrame, packets: Packets) -> DataFrame:
+    """Relay packed rows until the ``route`` of each is the target of all its records."""
     hop = 0
     while routes := packets.relay_routes(hop):
         rows = _relayed(rows, packets, hop, math.ceil(packets.targets / routes))
         hop += 1
+    return rows
+
+
+def by_target(rows: DataFrame, packets: Packets) -> GroupedData:
+    """Group packed rows so that each group holds all the records of one target, and no others."""
     tasks = max(task_count(rows.sparkSession), packets.targets // _BUCKETS_PER_TASK)
-    return rows.repartition(tasks, "route").groupBy("route")
+    return delivered(rows, packets).repartition(tasks, "route").groupBy("route")

@@ -25,7 +25,7 @@ from gainsmith.llm.arrays import (
     text_slices,
     text_spans,
 )
-from gainsmith.llm.shuffles import PACKETS, Packets, bucket_count, by_target, stored
+from gainsmith.llm.shuffles import PACKETS, Packets, beside_texts, bucket_count, by_target, stored
 from gainsmith.llm.words import SECOND_BASE, Words, window_hashes
 
 _PLACE = (("doc_id", "i8"), ("start", "i4"))
@@ -161,7 +161,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _with_spans(docs: DataFrame, window_words: int) -> tuple[DataFrame, Column, Column]:
     """The documents joined to their spans, the column of spans, and the column that cuts them."""
-    spans = repeated_spans(docs, window_words)
+    spans = beside_texts(repeated_spans(docs, window_words), 32 * (F.size("spans") + 1))
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
     joined = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left").drop(spans["doc_id"])
     return joined, spans["spans"], cut(docs["text"], spans["spans"])
