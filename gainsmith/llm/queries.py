@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainsmith.llm.labels import in_fold
+from gainsmith.llm.language_model import interpolated_scores
+from gainsmith.llm.main_text import extract_main_text
 from gainsmith.llm.minhash import MinHash, near_duplicate_groups
+from gainsmith.llm.neighbours import build_index, calibrate, search
 from gainsmith.llm.packing import pack_by_powers_of_two
+from gainsmith.llm.piece_lattice import PieceModel
 from gainsmith.llm.quality import fit_quality_model, quality_score
+from gainsmith.llm.sentence_pieces import decoded, encode_documents
+from gainsmith.llm.similar_vectors import similar_vector_groups
 from gainsmith.llm.substrings import cut_repeated_passages
 from gainsmith.llm.toxicity import fit_lexicon, toxicity_score
 from gainsmith.sources.tables import table_path
@@ -20,6 +26,9 @@ GOOD_FROM = 0.7
 # How many folds each model has, and the one that it never learns from.
 TOXICITY_HOLD_OUT = (5, 0)
 QUALITY_HOLD_OUT = (4, 2)
+LANGUAGE_MODEL_HOLD_OUT = (7, 2)
+
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -77,7 +86,46 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    return encode_documents(corpus_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").alias("n_pieces"),
+        decoded(model).eqNullSafe(F.col("text")).alias("round_trips"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    articles = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for every fiftieth, with the recall on a sample."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    index = build_index(vectors)
+    effort = calibrate(index, k=5)
+    found = search(index, vectors.where(F.col("vec_id") % 50 == 0), k=5, effort=effort)
+    return found.withColumn("sample_recall", F.lit(effort.recall).cast("double"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their three-word shingles."""
     docs = corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, MinHash(shingle_words=3, similarity=0.85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scores = interpolated_scores(docs, trains=~in_fold(*LANGUAGE_MODEL_HOLD_OUT))
+    measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", (~F.col("trains")).alias("held_out"), *measures)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by a cosine of at least 0.95."""
+    return similar_vector_groups(corpus_table(spark, data_dir, "embeddings"), cosine=0.95)
