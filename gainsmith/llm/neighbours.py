@@ -246,8 +246,9 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
     """
     pivots = index.pivots
     # Of equal vectors, only those with the smallest ids can be among anyone's nearest.
-    copy = F.row_number().over(Window.partitionBy(*DIGEST).orderBy("vec_id"))
-    eligible = stored(index.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+    copy = F.dense_rank().over(Window.partitionBy(*DIGEST).orderBy("vec_id"))
+    first_copies = index.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    eligible = stored(first_copies.dropDuplicates([*DIGEST, "vec_id"]))
     pivot = F.explode(F.slice("prefix", 1, index.postings)).alias("pivot")
     postings = eligible.select(pivot, "vec_id", "embedding", "prefix")
 
