@@ -149,7 +149,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_training_rows: int = 100_000,
     pooling: float = 0.05,
-    shrinkage: float = 0.05,
+    shrinkage: float = 0.15,
 ) -> QualityModel:
     """Learn ``labels.quality`` from the texts of at most ``max_training_rows`` documents.
 
@@ -168,9 +168,9 @@ def fit_quality_model(
         yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
 
     sample = labelled_sample(docs, labels, "quality", max_training_rows)
-    sums = sample.mapInArrow(partial_moments, "cell long, value double").groupBy("cell").sum("value")
+    partials = sample.mapInArrow(partial_moments, "cell long, value double")
     moments = np.zeros((2, size, size))
-    for cell, value in sums.collect():
+    for cell, value in partials.groupBy("cell").sum("value").collect():
         moments.flat[cell] = value
     return QualityModel.from_moments(moments, pooling, shrinkage)
 

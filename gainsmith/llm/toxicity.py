@@ -161,8 +161,8 @@ def fit_lexicon(
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     max_training_rows: int = 50_000,
     max_terms: int = 2_000,
-    min_lift: float = 8.0,
-    penalty: float = 0.3,
+    min_lift: float = 4.0,
+    penalty: float = 0.2,
 ) -> Lexicon:
     """Learn a lexicon for ``labels.toxic`` from at most ``max_training_rows`` documents.
 
@@ -188,4 +188,5 @@ def fit_lexicon(
     bias, *weights = _sparse_logistic_fit(
         rows, rates.keys.to_numpy(), rates.items.to_numpy(), label.to_numpy(), penalty
     ).tolist()
-    return Lexicon({term: weight for term, weight in zip(terms, weights) if weight}, exceptions, bias)
+    weighted = {term: weight for term, weight in zip(terms, weights) if weight}
+    return Lexicon(weighted, exceptions, bias)
