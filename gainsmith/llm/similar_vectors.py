@@ -6,6 +6,9 @@ confidence bound. A pair is computed exactly only if that bound reaches the thre
 
 Pairs are looked for within cells. Each cell is a random direction, and a vector joins the few that
 lie nearest to it. The number of cells grows with the table, so their size does not.
+
+A large group of near copies crowds its cells all the same. Vectors within half the threshold's
+angle of such a group's centre are certain to link, so they are counted as a clique, not compared.
 """
 
 import math
@@ -16,7 +19,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.llm.arrays import matrix_rows
@@ -35,6 +38,7 @@ from gainsmith.operators.joins import lookup
 
 _TRIAL_PAIRS = 20_000
 _ROWS_AT_ONCE = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -100,10 +104,11 @@ class Cells:
         aside = directions(aside - one * (aside * one).sum(axis=1, keepdims=True))
         other = cosine * one + math.sqrt(1 - cosine**2) * aside
         while True:
-            apart = (cells.nearest(one)[:, :, None] != cells.nearest(other)[:, None]).all(axis=(1, 2))
+            apart = (cells.nearest(one)[:, :, None] != cells.nearest(other)[:, None]).all((1, 2))
             if apart.sum() <= miss_rate * _TRIAL_PAIRS:
                 return cells
-            cells, one, other = replace(cells, per_vector=cells.per_vector + 1), one[apart], other[apart]
+            cells = replace(cells, per_vector=cells.per_vector + 1)
+            one, other = one[apart], other[apart]
 
     def nearest(self, rotated: np.ndarray) -> np.ndarray:
         """The cells of each rotated vector."""
@@ -138,29 +143,79 @@ def _coded(originals: DataFrame, quantizer: Quantizer, cells: Cells) -> DataFram
     return originals.mapInArrow(encode, f"{originals.schema.toDDL()}, {added}")
 
 
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _with_cliques(coded: DataFrame, cosine: float, block_rows: int) -> DataFrame:
+    """Add ``clique``: the most crowded cell whose mean is within half the angle, if any is."""
+    vector, centre = F.col("embedding").cast("array<double>"), F.col("centre")
+    members = coded.withColumns({"norm": F.sqrt(_dot(vector, vector)), "cell": F.explode("cells")})
+    crowded = members.groupBy("cell").count().where(F.col("count") > block_rows)
+    if crowded.isEmpty():
+        return coded.withColumn("clique", F.lit(None).cast("long"))
+
+    crowds = lookup(members, crowded, ["cell"], "inner")
+    centres = (
+        crowds.select("cell", "norm", F.posexplode(vector))
+        .groupBy("cell", "pos")
+        .agg(F.sum(F.try_divide("col", "norm")).alias("sum"))
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    )
+    nearness = F.try_divide(_dot(vector, centre), F.col("norm") * F.sqrt(_dot(centre, centre)))
+    cliques = (
+        lookup(crowds, centres, ["cell"], "inner")
+        .where(~F.isnan(nearness) & (nearness > math.sqrt((1 + cosine) / 2) + _ROUNDING))
+        .groupBy(*DIGEST)
+        .agg(F.max_by("cell", F.struct("count", "cell")).alias("clique"))
+    )
+    return stored(lookup(coded, cliques, DIGEST))
+
+
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """The members of each cell in blocks, once for each pair of blocks that they are part of."""
+    """The members of each cell in blocks, once for each pair of blocks that they are part of.
+
+    A cell's largest clique, its core, has the last blocks to itself. These are not paired up.
+    """
     members = coded.drop(*DIGEST).withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    block = F.pmod(F.xxhash64("vec_id"), "blocks")
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    clique_size = F.when(F.isnotnull("clique"), F.col("count"))
+    core_size = F.coalesce(F.max(clique_size), F.lit(0))
+    layout = (
+        members.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by("clique", F.struct(clique_size, "clique")).alias("core"),
+            F.ceil(core_size / block_rows).alias("core_blocks"),
+            F.ceil((F.sum("count") - core_size) / block_rows).alias("other_blocks"),
+        )
+    )
+    in_core, core, others = F.expr("clique = core"), F.col("core_blocks"), F.col("other_blocks")
+    one_of = lambda blocks: F.pmod(F.xxhash64("vec_id"), blocks)
+    block = F.when(in_core, others + one_of(core)).otherwise(one_of(others))
+    partners = F.when(in_core, others).otherwise(others + core)
     return (
-        lookup(members, sizes, ["cell"], "inner")
-        .withColumns({"block": block, "partner": partner})
+        lookup(members, layout, ["cell"], "inner")
+        .where(partners > 0)
+        .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .select(*members.columns, "block", "low", "high")
     )
 
 
-def _links_in_tile(tile: pa.Table, quantizer: Quantizer, cosine: float, confidence: float) -> pa.Table:
+def _links_in_tile(
+    tile: pa.Table, quantizer: Quantizer, cosine: float, confidence: float
+) -> pa.Table:
     """Per linked vector of a tile: how many vectors it links with, and the smallest it reaches.
 
-    Two vectors may share several cells; their link belongs to the first of them.
+    A link belongs to the clique that both vectors are in, or else to the first cell they share.
     """
     ids, copies, factors = (tile[name].to_numpy() for name in ("vec_id", "copies", "factor"))
     codes, cells = (
         pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("code", "cells")
     )
+    cliques = pc.coalesce(tile["clique"], ~np.arange(len(tile))).to_numpy()
     vectors = as_matrix(tile["embedding"], len(quantizer.rotation))
     rotated, norms = quantizer.rotated(vectors), lengths(vectors)
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
@@ -171,13 +226,15 @@ def _links_in_tile(tile: pa.Table, quantizer: Quantizer, cosine: float, confiden
     for start in range(0, len(left), _ROWS_AT_ONCE):
         rows, columns = left[start : start + _ROWS_AT_ONCE], right[start if low == high else 0 :]
         estimates = quantizer.estimates(codes[rows], factors[rows], rotated[columns])
-        undecided = estimates >= floors[rows, None]
+        undecided = (estimates >= floors[rows, None]) & (cliques[rows, None] != cliques[columns])
         if low == high:
             undecided &= rows[:, None] < columns
         in_rows, in_columns = undecided.any(axis=1), undecided.any(axis=0)
-        undecided, rows, columns = undecided[in_rows][:, in_columns], rows[in_rows], columns[in_columns]
+        rows, columns = rows[in_rows], columns[in_columns]
+        undecided = undecided[in_rows][:, in_columns]
         for earlier in np.intersect1d(cells[rows][cells[rows] < cell], cells[columns]):
-            undecided &= ~np.outer(*((cells[side] == earlier).any(axis=1) for side in (rows, columns)))
+            is_there = ((cells[side] == earlier).any(axis=1) for side in (rows, columns))
+            undecided &= ~np.outer(*is_there)
 
         exact = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
         linked = undecided & (exact >= cosine)
@@ -192,6 +249,12 @@ def _links_in_tile(tile: pa.Table, quantizer: Quantizer, cosine: float, confiden
     return pa.table({"vec_id": found, "n_links": n_links[n_links > 0], "root": root_ids})
 
 
+def _links_in_cliques(coded: DataFrame) -> DataFrame:
+    """What :func:`_links_in_tile` gives, for the links within each clique."""
+    cliques = coded.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
+    return lookup(coded, cliques, ["clique"], "inner").selectExpr("vec_id", "n - copies", "root")
+
+
 def similar_vector_groups(
     vectors: DataFrame,
     cosine: float = 0.95,
@@ -204,34 +267,36 @@ def similar_vector_groups(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Vectors are linked only if their exact cosine is at least ``cosine``. Of the pairs right at it,
-    ``miss_rate`` may share no cell, and far fewer of the nearer ones. The codes dismiss a pair whose
-    estimate is ``confidence`` standard deviations short. There is one cell per ``rows_per_cell``
-    different vectors, and a task compares two blocks of about ``block_rows`` at most.
+    ``miss_rate`` may share no cell, and far fewer of the nearer ones. The codes dismiss a pair
+    whose estimate is ``confidence`` standard deviations short. There is one cell per
+    ``rows_per_cell`` vectors, and a task compares two blocks of about ``block_rows`` at most.
     ``component_id`` is the smallest id that links lead to, and that vector is the one kept.
 
     Equal vectors are compared once and always link with each other. Rows that
-    :func:`usable_vectors` leaves out link with nothing and are kept; a null id has a null component.
-    Rows that share an id are each returned, and link with each other if their vectors do. Other
-    columns are ignored. An empty table gives an empty result.
+    :func:`usable_vectors` leaves out link with nothing and are kept; a null id has a null
+    component. Rows that share an id are each returned, and link with each other if their vectors
+    do. Other columns are ignored. An empty table gives an empty result.
     """
     if not 0 < cosine <= 1:
         raise ValueError("The cosine must lie in (0, 1]")
     rows, dimensions = usable_vectors(vectors)
     generator = np.random.default_rng(seed)
     quantizer = Quantizer.random(dimensions, generator)
-    cells = Cells.random(rows.count() // rows_per_cell, quantizer.bits, cosine, miss_rate, generator)
+    cell_count = rows.count() // rows_per_cell
+    cells = Cells.random(cell_count, quantizer.bits, cosine, miss_rate, generator)
     originals = rows.groupBy(*DIGEST).agg(
         F.min("vec_id").alias("vec_id"),
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    coded = stored(_coded(originals, quantizer, cells))
+    coded = _with_cliques(stored(_coded(originals, quantizer, cells)), cosine, block_rows)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, quantizer, cosine, confidence)
 
     tiles = _tiles(coded, block_rows).groupBy("cell", "low", "high")
-    found = stored(tiles.applyInArrow(compare, "vec_id long, n_links long, root long"))
+    compared = tiles.applyInArrow(compare, "vec_id long, n_links long, root long")
+    found = stored(compared.union(_links_in_cliques(coded)))
     components = connected_components(found.select("vec_id", "root"))
     degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1

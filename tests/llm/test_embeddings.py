@@ -50,7 +50,8 @@ def test_clustered_vectors_are_searched_with_little_effort(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 40)
     generator = np.random.default_rng(1)
     centres = generator.standard_normal((40, 32))[[0] * 1000 + list(range(40)) * 50]
-    vectors = (centres + 0.2 * generator.standard_normal(centres.shape)) * generator.random((3000, 1))
+    vectors = centres + 0.2 * generator.standard_normal(centres.shape)
+    vectors *= generator.random((3000, 1))
     table = as_table(spark, vectors)
     found, share_of_files = nearest(table, table.where("vec_id % 10 = 0"), k=5)
     found = found.collect()
@@ -68,13 +69,12 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
 
 def test_neighbour_ties_and_odd_rows(spark):
     copies = [(vec_id, [1.0, 0.0]) for vec_id in (9, 3, 7, 5, 8, 3, 3, 3)]
-    rows = [*copies, (1, [0.0, 2.0]), (2, [-3.0, 4.0]), (None, [1.0, 0.0]), *enumerate(UNUSABLE, 20)]
+    rows = [*copies, (1, [0.0, 2.0]), (2, [-3.0, 4.0]), (None, [1.0, 0.0])]
+    rows += enumerate(UNUSABLE, 20)
     table = embeddings(spark, rows)
     found, _ = nearest(table, table.where("vec_id IN (1, 3, 9) OR vec_id >= 20"), k=2)
-    assert_same_rows(
-        found,
-        [(1, 1, 2, 0.8), (1, 2, 3, 0.0), (3, 1, 5, 1.0), (3, 2, 7, 1.0), (9, 1, 3, 1.0), (9, 2, 5, 1.0)],
-    )
+    among_copies = [(3, 1, 5, 1.0), (3, 2, 7, 1.0), (9, 1, 3, 1.0), (9, 2, 5, 1.0)]
+    assert_same_rows(found, [(1, 1, 2, 0.8), (1, 2, 3, 0.0), *among_copies])
 
 
 @pytest.mark.parametrize("size", [0, 1, 4])
@@ -99,7 +99,7 @@ def test_links_around_the_threshold_and_in_a_large_group(spark):
     generator = np.random.default_rng(4)
     units = directions(generator.standard_normal((400, 48)))
     partners = at_cosines(generator, units[:300], generator.uniform(0.93, 0.99, 300))
-    crowd = at_cosines(generator, units[[0] * 400], generator.uniform(0.96, 1, 400))
+    crowd = at_cosines(generator, units[[0] * 400], generator.triangular(0.96, 1, 1, 400))
     vectors = np.vstack([units, 7 * partners, crowd, units[[1] * 50]])
     vectors = generator.permutation(vectors)
     linked = all_cosines(vectors) >= 0.95
@@ -111,7 +111,7 @@ def test_links_around_the_threshold_and_in_a_large_group(spark):
 
 
 def test_near_duplicates_among_odd_rows(spark):
-    rows = [(1, [1.0, 0.0]), (2, [3e38, 1e37]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (None, [1.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (2, [3e38, 1e37]), *[(3, [0.0, 1.0])] * 2, (None, [1.0, 0.0])]
     unusable = list(enumerate(UNUSABLE * 2, 20))
     assert_same_rows(
         similar_vector_groups(embeddings(spark, rows + unusable)),
@@ -124,8 +124,7 @@ def test_near_duplicates_among_odd_rows(spark):
 def test_near_duplicates_against_sql(spark, tmp_path):
     vectors = np.random.default_rng(5).standard_normal((300, 5)).tolist() + [None, [0.0] * 5]
     column = pa.array(vectors, pa.list_(pa.float32()))
-    pq.write_table(
-        pa.table({"vec_id": range(len(vectors)), "embedding": column}), tmp_path / "embeddings.parquet"
-    )
+    rows = pa.table({"vec_id": range(len(vectors)), "embedding": column})
+    pq.write_table(rows, tmp_path / "embeddings.parquet")
     groups = queries.near_duplicate_embeddings(spark, str(tmp_path))
     assert_matches_sql(groups, NEAR_DUPLICATE_EMBEDDINGS_SQL, str(tmp_path), "embeddings")
