@@ -159,7 +159,9 @@ def _answers(blocks: DataFrame, order: int, questions: Packets, answers: Packets
     return asked.applyInArrow(answer, f"{PACKETS}, distinct long")
 
 
-def _token_counts(block: pa.Table, answered: np.ndarray, field: str, order: int) -> list[np.ndarray]:
+def _token_counts(
+    block: pa.Table, answered: np.ndarray, field: str, order: int
+) -> list[np.ndarray]:
     """For every order, the count of the n-gram that ends at each token of a block."""
     counts = []
     for length, grams in enumerate(_grams(block, order), start=1):
@@ -179,7 +181,8 @@ def _estimates(
     one token earlier. A bucket has the level of each context as one of its digits.
     """
     buckets = np.zeros(len(counts[0]), np.int64)
-    estimates = [np.full(len(buckets), 1 / (totals.vocabulary + 1)), counts[0] / max(totals.tokens, 1)]
+    uniform = np.full(len(buckets), 1 / (totals.vocabulary + 1))
+    estimates = [uniform, counts[0] / max(totals.tokens, 1)]
     for shorter, longer in zip(counts, counts[1:]):
         contexts = _previous(shorter, lengths, totals.texts)
         estimates.append(longer / np.maximum(contexts, 1))

@@ -1,7 +1,7 @@
 """Extracting the article from web pages, by the template that their host fills.
 
 Text that belongs to the template goes. Menus and adverts vary from page to page too, so of the
-remaining slots only those of one region are kept: the one in which the host has most distinct prose.
+remaining slots only those of one region are kept: that in which the host has most distinct prose.
 """
 
 import functools
@@ -99,7 +99,7 @@ class _Layout:
         return max(weights, key=lambda frame: (frame in self.in_article, weights[frame]))
 
     def intruders(self, core: Element) -> set[Element]:
-        """Frames that list links, draw on a small stock of texts, or list records after the core."""
+        """Frames of links, of texts from a small stock, or of records that follow the core."""
         texts, distinct, prose, size, records = (Counter() for _ in range(5))
         for element in self.elements:
             frame, slot = self.frames[element], self.slots[element]
@@ -147,12 +147,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null and empty html give an empty text, as does a page without an article. Pages of any length
     are read whole. A page whose url is null or has no host, or whose host has fewer than three
-    different pages, is judged by its own markup alone. Of equally rich regions the first wins. Every
-    row is returned, also if its id is null or repeated. Other columns are ignored. An empty table
-    gives an empty result.
+    different pages, is judged by its own markup alone. Of equally rich regions the first wins.
+    Every row is returned, also if its id is null or repeated. Other columns are ignored. An empty
+    table gives an empty result.
     """
     name = F.regexp_extract(F.lower(F.trim("url")), _HOST, 1)
-    pages = pages.select("page_id", "url", "html", F.when(name != "", F.xxhash64(name)).alias("host"))
+    host = F.when(name != "", F.xxhash64(name)).alias("host")
+    pages = pages.select("page_id", "url", "html", host)
     templates = beside_texts(stored(host_templates(pages)), F.octet_length("template"))
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

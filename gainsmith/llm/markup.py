@@ -159,7 +159,8 @@ def read_page(source: str | None) -> Page:
             reader.text(text)
         if tag:
             tag = tag.lower()
-            (reader.block_tag if tag in _BLOCKS else reader.inline_tag)(tag, bool(slash), attributes)
+            take = reader.block_tag if tag in _BLOCKS else reader.inline_tag
+            take(tag, bool(slash), attributes)
     reader.text(rest)
     reader.end_block()
     while reader.current:

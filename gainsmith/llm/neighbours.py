@@ -127,7 +127,7 @@ def _top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def exact_neighbours(index: PermutationIndex, queries: pa.Table, k: int) -> DataFrame:
-    """By brute force, the ``k`` nearest entries, with their prefixes, of a few queries in memory."""
+    """By brute force, the ``k`` nearest entries of a few queries, with their prefixes."""
     dimensions = index.pivots.shape[1]
     query_ids = queries["vec_id"].to_numpy()
     targets = directions(as_matrix(queries["embedding"], dimensions))
@@ -168,7 +168,12 @@ def calibrate(
 
 
 def _visits(
-    queries: DataFrame, pivots: np.ndarray, edges: np.ndarray, shard_size: int, files: int, rows: int
+    queries: DataFrame,
+    pivots: np.ndarray,
+    edges: np.ndarray,
+    shard_size: int,
+    files: int,
+    rows: int,
 ) -> DataFrame:
     """Each query once for every shard that holds part of a file it reads.
 
@@ -229,7 +234,8 @@ def _search_shard(
 
     table = pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
     table = table.group_by(table.column_names, use_threads=False).aggregate([])
-    table = table.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    table = table.sort_by(order)
     return table.filter(ranges(np.diff(run_offsets(table["query_id"].to_numpy()))) < k)
 
 

@@ -146,7 +146,8 @@ def pack_by_powers_of_two(
     pieces = stored(_pieces(docs, Tokenizer.from_file(str(tokenizer_file)), end_id, buckets - 1))
 
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("task")) - F.col("count")
-    firsts = pieces.groupBy("bucket", "task").count().select("bucket", "task", before.alias("first"))
+    made = pieces.groupBy("bucket", "task").count()
+    firsts = made.select("bucket", "task", before.alias("first"))
     index = F.col("first") + F.col("place")
     return (
         lookup(pieces, broadcast_if_few(firsts), ["bucket", "task"], "inner")

@@ -83,7 +83,8 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 50-word passages of earlier ones."""
     cut = cut_repeated_passages(corpus_table(spark, data_dir, "documents")).fillna({"text": ""})
     kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ def _merged_spans(repeated: DataFrame, width: int, places: Packets) -> DataFrame
         doc_ids, starts = found["doc_id"][order], found["start"][order]
         apart = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] > starts[:-1] + width)
         opens, closes = np.append(True, apart), np.append(apart, True)
-        spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + width], ["start", "end"])
+        bounds = [starts[opens], starts[closes] + width]
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
         owners = doc_ids[opens]
         runs = run_offsets(owners)
         return pa.table({"doc_id": owners[runs[:-1]], "spans": lists(spans, runs)})

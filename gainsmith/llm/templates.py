@@ -44,8 +44,8 @@ def page_tokens(page: Page) -> dict[Element | Block, int]:
             if not names and element.tag in ("div", "td") and element in holders:
                 seen[element.parent] += 1
                 names = seen[element.parent]
-            tokens[element] = roles[element] = _token(f"{element.tag} {names}", roles[element.parent])
-            next_block = element.start
+            roles[element] = _token(f"{element.tag} {names}", roles[element.parent])
+            tokens[element], next_block = roles[element], element.start
     return tokens
 
 
@@ -89,7 +89,7 @@ class Template:
         valid = dict(enumerate(self.classes))
         while (clash := _first_clash(tokens, valid)) is not None:
             del valid[clash]
-        return {token: self.evidence[number] for number, members in valid.items() for token in members}
+        return {token: self.evidence[n] for n, members in valid.items() for token in members}
 
 
 def _first_clash(tokens: list[int], classes: dict[int, list[int]]) -> int | None:

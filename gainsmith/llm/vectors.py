@@ -23,8 +23,9 @@ def _has_direction(vector: Column) -> Column:
 
 def with_digest(vectors: DataFrame) -> DataFrame:
     """The ``vec_id``, ``embedding`` and digest of every row."""
-    digest = (F.xxhash64(F.lit(name), F.size("embedding"), "embedding").alias(name) for name in DIGEST)
-    return vectors.select(F.col("vec_id").cast("long"), "embedding", *digest)
+    vector = F.col("embedding")
+    digest = (F.xxhash64(F.lit(name), F.size(vector), vector).alias(name) for name in DIGEST)
+    return vectors.select(F.col("vec_id").cast("long"), vector, *digest)
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int | None = None) -> tuple[DataFrame, int]:

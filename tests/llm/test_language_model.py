@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gainsmith.llm import language_model, queries
+from gainsmith.llm import queries
 from gainsmith.llm.language_model import interpolated_scores, mixture_weights
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, words_of
@@ -45,7 +45,8 @@ def chain_text(random, length):
     """Words of which each mostly follows from the two before it."""
     words = [random.randrange(9), random.randrange(9)]
     while len(words) < length:
-        words.append((words[-1] + 2 * words[-2]) % 9 if random.random() < 0.8 else random.randrange(9))
+        usual = (words[-1] + 2 * words[-2]) % 9
+        words.append(usual if random.random() < 0.8 else random.randrange(9))
     return " ".join(f"w{word}" for word in words)
 
 

@@ -14,6 +14,7 @@ from gainsmith.llm.templates import Template
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose, table
 
+SOUP = "< > <p> </p> <div> </div> <nav> <article> <h1> <!-- & x ' =".split()
 ADVERTS = [prose(Random(seed), 25) for seed in range(3)]
 
 
@@ -23,7 +24,10 @@ def pages(spark, rows):
 
 def opaque_page(random, paragraphs, named):
     """A page whose markup does not say which part is the article."""
-    div = lambda name, inner: f'<div class="{name}">{inner}</div>' if named else f"<div>{inner}</div>"
+
+    def div(name, inner):
+        return f'<div class="{name}">{inner}</div>' if named else f"<div>{inner}</div>"
+
     links = "".join(f'<li><a href="/x">{prose(random, 6)}</a>' for _ in range(random.randint(3, 9)))
     comments = "".join(
         div("qq", f"<h4>{prose(random, 2)}</h4><p>{prose(random, 30)}</p>")
@@ -35,7 +39,7 @@ def opaque_page(random, paragraphs, named):
         [
             div("aa", f"<p>The Daily Example</p><ul>{links}</ul>"),
             div("bb", f"<p>{random.choice(ADVERTS)}</p>"),
-            div("cc", f"<h1>{title}</h1>{div('dd', story)}{div('ee', f'<h3>Yours</h3>{comments}')}"),
+            div("cc", f"<h1>{title}</h1>" + div("dd", story) + div("ee", "<h3>Yours" + comments)),
             div("ff", f"<p>{prose(random, 12)}</p>"),
         ]
     )
@@ -66,7 +70,7 @@ def test_single_pages(source, text):
     assert main_text(source, Template()) == text
 
 
-@given(st.lists(st.sampled_from("< > <p> </p> <div> </div> <nav> <article> <h1> <!-- & x ' =".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts), Template())
@@ -87,7 +91,7 @@ def test_the_template_finds_the_article_where_markup_does_not(spark, monkeypatch
     random, rows, expected = Random(1), [], []
     for page_id in range(60):
         body = [prose(random, random.randint(1, 60)) for _ in range(random.randint(1, 6))]
-        paragraphs = [prose(random, 5), *body, *["A line that many articles quote."] * (page_id % 2)]
+        paragraphs = [prose(random, 5), *body, *["A much-quoted line."] * (page_id % 2)]
         if page_id >= 40:
             paragraphs = ["One story", "copied to a third of the site & kept <whole>."]
         url = f"https://{random.choice(['Example.org', 'example.org:443'])}/{page_id}"
@@ -104,7 +108,7 @@ def test_odd_rows(spark):
         (2, "http://a.example/2", "", ""),
         (3, None, "<p>no url", "no url"),
         (None, "not a url", "<p>no id", "no id"),
-        *[(4, "http://copies.example/", "<h1>Same</h1><p>on every page", "Same\n\non every page")] * 5,
+        *[(4, "http://c.example/", "<h1>Same</h1><p>on every page", "Same\n\non every page")] * 5,
         (5, "http://b.example/", "<p>".join(["", *long]), "\n\n".join(long)),
         (6, "http://b.example/", "<div>" * 5000 + "deep", "deep"),
     ]

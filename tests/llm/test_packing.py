@@ -5,11 +5,13 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gainsmith.llm import packing, queries
 from gainsmith.llm.packing import pack_by_powers_of_two
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -59,14 +61,14 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     assert encoder.ignores_spacing
     for seed in range(5):
         text = prose(Random(seed), 200)
-        ids, _ = encoder.encode(packing.pa.array([text]))
+        ids, _ = encoder.encode(pa.array([text]))
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_null_and_repeated_ids_and_empty_tables(spark):
     path = queries.tokenizer_file(WORD_TOKENIZER)
     pieces = pack_by_powers_of_two(documents(spark, [(None, "a"), (1, "a"), (1, "a")]), path, 2)
-    assert sorted((row.doc_id or 0, row.length) for row in pieces.collect()) == [(0, 2), (1, 2), (1, 2)]
+    assert_same_rows(pieces.select("doc_id", "length"), [(None, 2), (1, 2), (1, 2)])
     assert pieces.select("sequence_id").distinct().count() == 3
     assert pack_by_powers_of_two(documents(spark, []), path, 2).count() == 0
     with pytest.raises(ValueError, match="power of two"):

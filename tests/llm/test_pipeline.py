@@ -12,6 +12,7 @@ from gainsmith.llm import queries
 from gainsmith.llm.shuffles import stored
 from tests.llm.corpora import documents, junk, prose, with_insults
 
+INSULTS = ["grobnik", "snarf"]
 CLEAN, JUNK, TOXIC = range(200), range(200, 260), range(260, 300)
 COPY, NEAR_COPY, QUOTING, LONG, EMPTY, NULL = range(300, 306)
 
@@ -30,14 +31,15 @@ def texts():
     length = lambda: int(2 ** random.uniform(0, 11))
     texts = [prose(random, 300), prose(random, 60), *(prose(random, length()) for _ in CLEAN[2:])]
     texts += [junk(random, 40 + length()) for _ in JUNK]
-    texts += [with_insults(random, prose(random, 20 + length()), ["grobnik", "snarf"]) for _ in TOXIC]
+    texts += [with_insults(random, prose(random, 20 + length()), INSULTS) for _ in TOXIC]
     texts += [texts[0], texts[0] + " One more.", f"{prose(random, 80)}\n{texts[1]}"]
     return [*texts, prose(random, 20_000), "", None]
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, texts):
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[0])]
-    marks = [(at, int(at not in JUNK), int(at in TOXIC)) for at in range(300)] + [(None, None, None)]
+    marks = [(at, int(at not in JUNK), int(at in TOXIC)) for at in range(300)]
+    marks.append((None, None, None))
     data_dir = write_corpus(spark, tmp_path, rows, marks)
     docs = original = queries.corpus_table(spark, data_dir, "documents")
     *filters, (_, pack) = corpus_pipeline.STAGES

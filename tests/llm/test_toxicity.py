@@ -1,4 +1,4 @@
-"""Folding, lexicon matching and learning. Every insult and disguise here is made up for the test."""
+"""Folding, lexicon matching and learning. The insults and disguises are made up for the test."""
 
 import math
 from random import Random
@@ -29,7 +29,7 @@ def labels(spark, rows):
         ("1d!ot", "idiot"),
         ("іdіоt", "idiot"),
         ("ｉｄｉｏｔ", "idiot"),
-        ("id​i̶ot", "idiot"),
+        ("id\u200bi\u0336ot", "idiot"),
         ("10$3r", "loser"),
         ("tr@5h$$$", "trash"),
         ("“trash!!”", "trash"),
@@ -73,7 +73,7 @@ def test_null_empty_repeated_and_very_long_texts(spark):
 def test_a_lexicon_is_learned_in_any_language_despite_a_group_of_copies(spark):
     random, insults = Random(3), ["grobnik", "zwörp", "snarf"]
     clean = [prose(random, random.randint(5, 200)) for _ in range(400)]
-    toxic = [with_insults(random, prose(random, random.randint(5, 200)), insults) for _ in range(80)]
+    toxic = [with_insults(random, prose(random, len(text) // 6), insults) for text in clean[:80]]
     texts = [*clean[:300], *toxic[:40], *toxic[:1] * 150, None]
     marks = [(at, int(300 <= at < 490)) for at in range(len(texts))]
     odd_marks = [(None, 1), (0, None), (1, 7), (9999, 1), marks[5]]
