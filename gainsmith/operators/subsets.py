@@ -1,192 +1,117 @@
 """Searching for the individual sells that make up a guessed or undated gain.
 
-Subset sum takes exponential time. All but the busiest positions are searched exhaustively, and
-the answer is exact. In a longer one, the search covers a window of sells around the place where
-first-in-first-out puts the edge between the terms: the run of sells before the window counts as
-long-term and the run after it as short-term. If that finds nothing and no bound rules the gain
-out, it is reported as undecided rather than as impossible.
+A broker sets sales against the oldest purchases first, so the sells of one term follow each other.
+The sets that are tried are therefore the *runs* of consecutive sells: all of them, in a position
+of any length. A run's units and proceeds are differences of running totals, so the runs with the
+units of a gain are found by an equi-join, one lookup per sell.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.functions.money import EXACT_VALUE, TOTAL, or_zero
-from gainsmith.functions.subset_sum import matching_subset
-from gainsmith.operators.bags import copies_in, with_range
-from gainsmith.operators.joins import lookup, spread
+from gainsmith.operators.bags import copies_in
+from gainsmith.operators.joins import lookup
 from gainsmith.operators.lots import History
 from gainsmith.operators.matching import is_guessed
-from gainsmith.operators.running import Groups, Ordered, max_of, sum_of, within_groups
-from gainsmith.policy import LONG_TERM
+from gainsmith.operators.running import Ordered, sum_of
 from gainsmith.sources.schemas import POSITION
 from gainsmith.workspace import checkpoint, materialize
 
-_GAIN = (*POSITION, "type", "quantity", "sell_value", "gain_rows")
-_LONGEST_SEARCH = 44
-_EDGE_WINDOW = 16
-
-
-def _is_long() -> Column:
-    return F.col("type") == LONG_TERM
+_AMOUNTS = (*POSITION, "quantity", "sell_value")
+_SELLS_PER_BLOCK = 1024
 
 
 def _numbered_sells(history: History) -> DataFrame:
-    """Each position's sells in order, with the units and proceeds up to and including each."""
+    """Each position's sells in order, with the units and proceeds before and after each."""
 
     def number(sells: Ordered) -> DataFrame:
-        value = F.col("price") * F.col("quantity")
+        quantity, value = F.col("quantity"), (F.col("price") * F.col("quantity")).cast(EXACT_VALUE)
         numbered = sells.with_totals(
-            sell_no=sum_of(F.lit(1)),
-            units=sum_of(F.col("quantity")),
-            proceeds=sum_of(value.cast("decimal(27,8)")),
+            sell_no=sum_of(F.lit(1)), units=sum_of(quantity), proceeds=sum_of(value)
         )
+        units, proceeds = F.col("units").cast(TOTAL), F.col("proceeds").cast(EXACT_VALUE)
         return numbered.rows.select(
             *POSITION,
             "sell_no",
             "trade_id",
-            "price",
-            F.col("quantity").alias("trade_quantity"),
-            value.cast(EXACT_VALUE).alias("trade_value"),
-            F.col("units").cast(TOTAL),
-            F.col("proceeds").cast(EXACT_VALUE),
+            "trade_date",
+            units.alias("units"),
+            proceeds.alias("proceeds"),
+            (units - quantity).cast(TOTAL).alias("units_before"),
+            (proceeds - value).cast(EXACT_VALUE).alias("proceeds_before"),
         )
 
     return history.sells().walk(number)
 
 
-def _ruled_out(tolerance: Decimal) -> Column:
-    """Why no set of a position's sells can make up a gain, if its totals already show that."""
-    quantity, value, slack = F.col("quantity"), F.col("sell_value"), F.lit(tolerance)
-    reachable = (
-        (quantity > 0)
-        & (quantity <= F.col("all_units"))
-        & (value + slack >= quantity * F.col("lowest_price"))
-        & (value - slack <= F.least(quantity * F.col("highest_price"), "all_proceeds"))
-    )
-    return (
-        F.when(quantity.isNull() | value.isNull(), "no_amounts")
-        .when(F.isnull("sell_count"), "no_sells")
-        .when(~reachable, "impossible")
-    )
-
-
-def _with_windows(gains: DataFrame, sells: DataFrame, exhaustive_up_to: int) -> DataFrame:
-    """Add the ``first`` and ``last`` sell of the window to search for each gain."""
-    count, width = F.col("sell_count"), min(_EDGE_WINDOW, exhaustive_up_to)
-    edge_units = F.when(_is_long(), F.col("quantity")).otherwise(
-        F.col("all_units") - F.col("quantity")
-    )
-    gains = gains.withColumn("units", F.when(count > exhaustive_up_to, edge_units.cast(TOTAL)))
-    points = (
-        sells.where(F.col("sell_no") > width // 2)
-        .select(*POSITION, "units", "sell_no")
-        .unionByName(gains.select(*POSITION, "units").dropna().distinct(), allowMissingColumns=True)
-    )
-
-    def locate(points: DataFrame, groups: Groups) -> DataFrame:
-        passed = groups.ordered(points, "units", "sell_no").with_totals(
-            edge=max_of(F.col("sell_no"))
-        )
-        return passed.rows.where(F.isnull("sell_no")).select(*POSITION, "units", "edge")
-
-    length = F.when(count > exhaustive_up_to, width).otherwise(count)
-    first = F.greatest(F.least(or_zero("edge") - width // 2, count - length), F.lit(0)) + 1
-    return (
-        lookup(gains, within_groups(points, POSITION, locate), [*POSITION, "units"])
-        .withColumns({"first": first, "last": first + length - 1})
-        .drop("units", "edge")
-    )
-
+def _fitting_runs(amounts: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataFrame:
+    """For each stated quantity and value that some run makes up: how many do, and the first.
 
-def _searched(gains: DataFrame, sells: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Search each gain's window for what the run on its side of the window leaves open."""
-    sell = F.struct("sell_no", "trade_id", "trade_quantity", "trade_value", "units", "proceeds")
-    wanted = with_range(
-        gains.select(*POSITION, "first", "last").distinct(), "sell_no", "first", "last"
+    Amounts meet the sells of their position block by block, so a dealer's spread over many tasks.
+    """
+    sells = sells.withColumn("block", F.expr(f"sell_no DIV {_SELLS_PER_BLOCK}"))
+    starts = sells.selectExpr(
+        *POSITION,
+        "block",
+        "units_before",
+        "proceeds_before",
+        "sell_no AS first_no",
+        "trade_id AS first_trade_id",
+        "trade_date AS first_trade_date",
     )
-    windows = (
-        lookup(wanted, sells, [*POSITION, "sell_no"])
-        .groupBy(*POSITION, "first")
-        .agg(F.sort_array(F.collect_list(sell)).alias("window"))
+    in_blocks = lookup(amounts, sells.select(*POSITION, "block").distinct(), POSITION, "inner")
+    tried = lookup(starts, in_blocks, [*POSITION, "block"], "inner").withColumn(
+        "units", (F.col("units_before") + F.col("quantity")).cast(TOTAL)
     )
-
-    head, tail = F.element_at("window", 1), F.element_at("window", -1)
-    from_the_run = F.when(_is_long(), F.col("window")).otherwise(F.reverse("window"))
-
-    def in_run(own: str, running: str) -> Column:
-        return F.when(_is_long(), head[running] - head[own]).otherwise(
-            F.col(f"all_{running}") - tail[running]
-        )
-
-    found = matching_subset(
-        from_the_run["trade_quantity"],
-        from_the_run["trade_value"],
-        F.col("quantity") - in_run("trade_quantity", "units"),
-        F.col("sell_value") - in_run("trade_value", "proceeds"),
-        tolerance,
-    )
-    is_found, count = F.col("found.ways") > 0, F.col("sell_count")
-    # Only the set of all sells can have all the units, and any window has tried that one.
-    exhaustive = (F.size("window") == count) | (F.col("quantity") == F.col("all_units"))
-    status = F.when(is_found, "found").when(exhaustive, "impossible").otherwise("undecided")
-    members = F.filter(from_the_run, lambda _, place: F.bit_get("found.members", place) == 1)
-    trade_ids = F.array_join(F.sort_array(members)["trade_id"].cast("array<string>"), ",")
-    run_length = F.when(_is_long(), F.col("first") - 1).otherwise(count - F.col("last"))
+    miss = F.col("proceeds") - F.col("proceeds_before") - F.col("sell_value")
+    of_first_run = {
+        "sell_count": F.col("sell_no") - F.col("first_no") + 1,
+        "first_trade_id": "first_trade_id",
+        "last_trade_id": "trade_id",
+        "first_trade_date": "first_trade_date",
+        "last_trade_date": "trade_date",
+    }
     return (
-        spread(lookup(gains, windows, [*POSITION, "first"]), *_GAIN)
-        .withColumn("found", found)
-        .select(
-            *_GAIN,
-            status.alias("status"),
-            F.col("found.ways").alias("sets_found"),
-            F.when(is_found, trade_ids).alias("trade_ids"),
-            F.when(is_found, run_length).alias("run_length"),
+        lookup(tried, sells.drop("block", "units_before", "proceeds_before"), [*POSITION, "units"])
+        .where(F.abs(miss) <= F.lit(tolerance))
+        .groupBy(*_AMOUNTS)
+        .agg(
+            F.count("*").alias("sets_found"),
+            *(F.min_by(value, "first_no").alias(name) for name, value in of_first_run.items()),
         )
     )
 
 
 def match_sale_subsets(
-    gains: DataFrame,
-    history: History,
-    tolerance: Decimal = Decimal("0.01"),
-    exhaustive_up_to: int = 32,
+    gains: DataFrame, history: History, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
-    """The sells whose units add up to each guessed gain exactly, and whose value nearly does.
+    """The runs of sells whose units add up to each guessed gain exactly, and value nearly.
 
     Identical gains give one row and are counted in ``gain_rows``. The ``status`` is ``found``,
-    ``no_amounts``, ``no_sells``, ``impossible`` or ``undecided``. A found set consists of the
-    comma-separated ``trade_ids`` and, in a long position, of its first (long-term) or last
-    (short-term) ``run_length`` sells; listing those too would make the result quadratic.
-    ``sets_found`` above 1 warns that other sets fit as well.
+    ``no_amounts``, ``no_sells`` or ``no_run_fits``. The earliest fitting run is given in full: it
+    is the ``sell_count`` clean sells from ``first_trade_id`` to ``last_trade_id``, in the order
+    they were made. ``sets_found`` counts all fitting runs; more than 1 marks an ambiguous match.
     """
-    if not 2 <= exhaustive_up_to <= _LONGEST_SEARCH:
-        raise ValueError(f"A search can cover 2 to {_LONGEST_SEARCH} sells, not {exhaustive_up_to}")
     sells = materialize(_numbered_sells(history))
-    totals = sells.groupBy(*POSITION).agg(
-        F.count("*").alias("sell_count"),
-        F.max("units").alias("all_units"),
-        F.max("proceeds").alias("all_proceeds"),
-        F.min("price").alias("lowest_price"),
-        F.max("price").alias("highest_price"),
-    )
-    guessed = (
+    guessed = checkpoint(
         gains.where(is_guessed())
-        .groupBy(*_GAIN[:-1])
+        .groupBy(*POSITION, "type", "quantity", "sell_value")
         .agg(F.sum(copies_in(gains)).alias("gain_rows"))
     )
-    judged = checkpoint(
-        lookup(guessed, totals, POSITION).withColumn("status", _ruled_out(tolerance))
-    )
-
-    still_open = judged.where(F.isnull("status")).select(
-        *_GAIN, "sell_count", "all_units", "all_proceeds"
-    )
-    ruled_out = judged.where(F.isnotnull("status")).select(
-        *_GAIN, "status", F.lit(0).alias("sets_found")
+    amounts = guessed.where("quantity > 0").select(*_AMOUNTS).dropna().distinct()
+    sold = sells.where("sell_no = 1").select(*POSITION, F.lit(True).alias("has_sells"))
+    runs = _fitting_runs(amounts, sells, tolerance)
+    status = (
+        F.when(F.isnull("quantity") | F.isnull("sell_value"), "no_amounts")
+        .when(F.isnull("has_sells"), "no_sells")
+        .when(F.isnull("sets_found"), "no_run_fits")
+        .otherwise("found")
     )
-    searched = _searched(
-        checkpoint(_with_windows(still_open, sells, exhaustive_up_to)), sells, tolerance
+    return (
+        lookup(lookup(guessed, sold, POSITION), runs, _AMOUNTS)
+        .withColumns({"status": status, "sets_found": or_zero("sets_found")})
+        .drop("has_sells")
     )
-    return searched.unionByName(ruled_out, allowMissingColumns=True)

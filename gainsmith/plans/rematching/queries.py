@@ -51,5 +51,5 @@ def suggest_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_sale_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each guessed or undated gain, the clean sells that add up to it, or why none do."""
+    """For each guessed or undated gain, the run of sells that adds up to it, if any does."""
     return subsets.match_sale_subsets(load_gains(spark, data_dir), load_history(spark, data_dir))

@@ -1,9 +1,9 @@
-"""The search for the sells behind a gain, against trying every subset."""
+"""The search for the sells behind a gain, against trying every run."""
 
-from collections import Counter, defaultdict
-from datetime import date, timedelta
+from collections import defaultdict
+from datetime import date
 from decimal import Decimal
-from itertools import chain, combinations
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -12,8 +12,11 @@ from gainsmith.operators.lots import History
 from gainsmith.operators.matching import Matching, is_guessed
 from gainsmith.operators.running import GROUP_ROWS_SETTING
 from gainsmith.operators.subsets import match_sale_subsets
+from tests.comparing import assert_same_rows
 from tests.made_up import stated, trade
 
+DAY = date(2024, 6, 3)
+
 
 def fits(sells, gain):
     value = sum(sell["quantity"] * sell["price"] for sell in sells)
@@ -21,40 +24,22 @@ def fits(sells, gain):
     return units == gain.quantity and abs(value - gain.sell_value) <= Decimal("0.01")
 
 
-def listed_ids(gain):
-    return [int(trade_id) for trade_id in gain.trade_ids.split(",") if trade_id]
-
-
 def statement_of(sells, slip="0"):
     value = sum(sell["quantity"] * sell["price"] for sell in sells) + Decimal(slip)
     units = sum(sell["quantity"] for sell in sells)
     return stated("A", units, 1, round(value, 4), sells[0]["account_id"])
 
 
-def test_short_positions_are_searched_exhaustively(books):
+def test_every_run_is_tried(books):
     random, trades, short_term = Random(3), [], []
     for account in range(60):
-        sells = [
-            trade(
-                "A",
-                "sell",
-                "2024-06-03",
-                random.choice([1, 2, "2.5"]),
-                random.choice([10, 11, "10.0041"]),
-                account,
-            )
-            for _ in range(random.randint(1, 9))
-        ]
-        trades += [
-            *sells,
-            sells[0],
-            trade("A", "sell", None, 1, 10, account),
-            trade("A", "buy", "2024-06-03", 1, 10, account),
-        ]
+        amounts = lambda: (random.choice([1, 2, "2.5"]), random.choice([10, 11, "10.0041"]))
+        sells = [trade("A", "sell", DAY, *amounts(), account) for _ in range(random.randint(1, 40))]
+        ignored = [sells[0], trade("A", "sell", None, 1, 10, account)]
+        trades += [*sells, *ignored, trade("A", "buy", DAY, 1, 10, account)]
         for slip in ("0", "0.01", "-0.0101", "0.5"):
-            short_term.append(
-                statement_of(random.sample(sells, random.randint(1, len(sells))), slip)
-            )
+            start, end = sorted(random.sample(range(len(sells) + 1), 2))
+            short_term.append(statement_of(sells[start:end], slip))
     short_term += [
         stated("A", None, 1, 10),
         stated("A", 0, 0, 0),
@@ -64,50 +49,38 @@ def test_short_positions_are_searched_exhaustively(books):
     inputs = books(trades, short_term, short_term[::2])
     gains, history = Matching.of(inputs).gains(), History.of(inputs.trades)
     by_position = defaultdict(list)
-    for sell in history.sells().trades.collect():
+    for sell in history.sells().trades.orderBy("trade_id").collect():
         by_position[sell.account_id, sell.symbol].append(sell)
 
     results = match_sale_subsets(gains, history).collect()
     assert sum(gain.gain_rows for gain in results) == gains.where(is_guessed()).count()
-    assert {gain.status for gain in results} == {"found", "impossible", "no_amounts", "no_sells"}
+    assert {gain.status for gain in results} == {"found", "no_run_fits", "no_amounts", "no_sells"}
     for gain in results:
         sells = by_position[gain.account_id, gain.symbol]
-        subsets = chain.from_iterable(combinations(sells, size + 1) for size in range(len(sells)))
-        assert gain.sets_found == sum(fits(subset, gain) for subset in subsets)
-        assert (gain.status == "found") == (gain.sets_found > 0)
-        if gain.sets_found:
-            assert fits([sell for sell in sells if sell.trade_id in listed_ids(gain)], gain)
+        runs = (sells[start:end] for start, end in combinations(range(len(sells) + 1), 2))
+        fitting = [(len(run), run[0].trade_id, run[-1].trade_id) for run in runs if fits(run, gain)]
+        assert (gain.sets_found, gain.status == "found") == (len(fitting), bool(fitting))
+        if fitting:
+            assert (gain.sell_count, gain.first_trade_id, gain.last_trade_id) == fitting[0]
 
 
-@pytest.mark.parametrize("group_rows", ["20", "250000"])
-def test_a_long_position_is_searched_around_the_edge_between_terms(books, settings, group_rows):
-    random = Random(4)
-    sells = [
-        trade(
-            "A",
-            "sell",
-            date(2024, 4, 1) + timedelta(day),
-            random.randint(1, 900),
-            Decimal(random.randint(900, 1100)) / 10,
-        )
-        for day in range(200)
-    ]
-    long_term = [
-        statement_of(sells[:70] + sells[72:74]),
-        statement_of(sells[:3]),
-        statement_of(sells[::2]),
-    ]
-    short_term = [
-        statement_of(sells[70:72] + sells[74:]),
-        statement_of(sells[-2:]),
-        statement_of(sells, "5"),
-    ]
-    inputs = books(sells, short_term, long_term)
+@pytest.mark.parametrize("group_rows", ["1000", "250000"])
+def test_planted_gains_get_the_same_answer_among_any_number_of_sells(books, settings, group_rows):
+    trades, short_term, expected = [], [], []
+    for size in (32, 33, 5000):
+        planted = {1: (3, 11), 2: (4, 12), size - 2: (3, 11), size - 1: (4, 12)}
+        planted[size // 2] = (5, 13)
+        sells = [trade("A", "sell", DAY, *planted.get(at, (1, 10)), size) for at in range(size)]
+        trades += sells
+        for run, count in ((sells[1:3], 2), ([sells[size // 2]], 1), (sells[3:-2], 1)):
+            short_term.append(statement_of(run))
+            ends = run[0]["trade_id"], run[-1]["trade_id"]
+            expected.append((size, "found", count, len(run), *ends))
+        short_term.append(statement_of(sells[1:3], "0.5"))
+        expected.append((size, "no_run_fits", 0, None, None, None))
+    inputs = books(trades, short_term)
     gains = Matching.of(inputs).statements.selectExpr("*", "'fallback' AS match_method")
     with settings({GROUP_ROWS_SETTING: group_rows}):
-        results = match_sale_subsets(gains, History.of(inputs.trades)).collect()
-
-    assert Counter(gain.status for gain in results) == {"found": 4, "undecided": 1, "impossible": 1}
-    for gain in (gain for gain in results if gain.status == "found"):
-        run = (sells if gain.type == "long_term" else sells[::-1])[: gain.run_length]
-        assert fits(run + [sell for sell in sells if sell["trade_id"] in listed_ids(gain)], gain)
+        found = match_sale_subsets(gains, History.of(inputs.trades))
+    answer = ["status", "sets_found", "sell_count", "first_trade_id", "last_trade_id"]
+    assert_same_rows(found.select("account_id", *answer), expected)
