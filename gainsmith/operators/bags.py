@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.functions.money import or_zero
+from gainsmith.operators.joins import spread
 
 COPIES = "copies"
 
-_LONGEST_ARRAY = 10_000
+_COPIES_IN_PLACE = 4
+_COPIES_PER_CHUNK = 10_000
 
 
 def copies_in(rows: DataFrame) -> Column:
@@ -21,22 +23,25 @@ def copies_in(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
 
 
-def with_range(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
-    """Repeat each row for every number between two SQL bounds, in arrays of bounded size."""
-    return (
-        rows.selectExpr("*", f"explode(sequence({first}, {last}, {_LONGEST_ARRAY})) AS _from")
-        .selectExpr(
-            "*", f"explode(sequence(_from, least(_from + {_LONGEST_ARRAY - 1}, {last}))) AS {name}"
-        )
-        .drop("_from")
-    )
+def repeated(rows: DataFrame) -> DataFrame:
+    """Write each row out where it lies, as often as its few ``copies`` say."""
+    each = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return rows.withColumn(COPIES, each).drop(COPIES)
 
 
 def expand(rows: DataFrame) -> DataFrame:
-    """Write each row out as often as it occurs, which is at least once."""
+    """Write each row out as often as it occurs, which is at least once.
+
+    Adaptive execution sizes tasks by the rows before they are multiplied. So rows with many copies
+    are cut into chunks and dealt out over all tasks first. The others are not shuffled.
+    """
     if COPIES not in rows.columns:
         return rows
-    return with_range(rows, "_copy", "1", COPIES).drop(COPIES, "_copy")
+    is_common = F.col(COPIES) > _COPIES_IN_PLACE
+    remaining = F.explode(F.sequence(COPIES, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+    chunks = rows.where(is_common).withColumn(COPIES, remaining)
+    chunks = spread(chunks.withColumn(COPIES, F.least(COPIES, F.lit(_COPIES_PER_CHUNK))))
+    return repeated(rows.where(~is_common).union(chunks))
 
 
 def tally(expected: DataFrame, actual: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainsmith.functions.money import ratio, total
-from gainsmith.operators.bags import COPIES, copies_in, expand
+from gainsmith.operators.bags import COPIES, copies_in, repeated
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.running import lower_median
 from gainsmith.operators.statements import ENTRY
@@ -38,7 +38,7 @@ def preview(rows: DataFrame, order: Sequence[str] | None = None, size: int = 100
     )
     row = F.struct(*order, *(name for name in columns if name not in order))
     return (
-        expand(head)
+        repeated(head)
         .agg(F.slice(F.sort_array(F.collect_list(row)), 1, size).alias("head"))
         .select(F.posexplode("head").alias("place", "row"))
         .select((F.col("place") + 1).alias("row_no"), *(f"row.`{name}`" for name in columns))
