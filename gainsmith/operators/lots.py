@@ -3,9 +3,6 @@
 No queue of open lots is kept. Number a position's units in the order they were bought: each buy
 then owns an interval of that axis, and under first-in-first-out each sell takes the next one.
 Both follow from running totals, and a lot is the overlap of a buy's interval with a sell's.
-
-The axis is counted in ten-thousandths of a unit, in 64-bit integers, which windows handle much
-faster than wide decimals. That allows for 9 * 10**14 units traded in one position.
 """
 
 from collections.abc import Callable
@@ -35,6 +32,11 @@ _START = f"({_REACH} - length)"
 _STOP = f"least({_REACH}, bought)"
 
 
+def place_in_order() -> Column:
+    """A value that sorts the trades of a position as :meth:`History.walk` does."""
+    return F.expr("struct(trade_date, executed_at IS NULL AS is_untimed, executed_at, trade_id)")
+
+
 @dataclass(frozen=True)
 class History:
     """Clean trades, to be walked position by position in the order they were made.
@@ -78,7 +80,7 @@ class History:
             "price",
             "executed_at IS NULL AS is_untimed",
             "trade_type = 'sell' AS is_sell",
-            "cast(quantity * 10000 AS bigint) AS length",
+            "quantity AS length",
         )
         return within_groups(trades, POSITION, in_order, self.raw)
 
@@ -92,7 +94,7 @@ def _on_unit_axis(trades: Ordered, oversold_in: Span = Span.EARLIER) -> Ordered:
 
 
 def _in_units(length: str) -> Column:
-    return F.expr(f"cast(({length}) * 0.0001 AS {AMOUNT})")
+    return F.expr(length).cast(AMOUNT)
 
 
 def fifo_lots(history: History, value: Callable[[Column, Column], Column] = value_of) -> DataFrame:
@@ -120,12 +122,15 @@ def fifo_lots(history: History, value: Callable[[Column, Column], Column] = valu
         )
         shared = "least(coalesce(buy.stop, 0), coalesce(sell.stop, 0), own.stop) - start"
         beyond_holding = "start + length - own.stop"
+        covered, uncovered = (
+            f"cast(greatest({units}, 0) AS {AMOUNT})" for units in (shared, beyond_holding)
+        )
         return along_axis.rows.selectExpr(
             *POSITION,
-            f"stack(2, sell, buy, {shared}, own, NULL, {beyond_holding}) AS (sell, buy, length)",
-        ).where("length > 0")
+            f"stack(2, sell, buy, {covered}, own, NULL, {uncovered}) AS (sell, buy, quantity)",
+        ).where("quantity > 0")
 
-    lots = history.walk(overlaps).withColumn("quantity", _in_units("length"))
+    lots = history.walk(overlaps)
     bought_on, sold_on = F.col("buy.trade_date"), F.col("sell.trade_date")
     cost, proceeds = (value(F.col("quantity"), F.col(f"{side}.price")) for side in ("buy", "sell"))
     return lots.select(
@@ -156,6 +161,7 @@ def open_lots(history: History) -> DataFrame:
             F.col("trade_id").alias("buy_trade_id"),
             *POSITION,
             F.col("trade_date").alias("buy_date"),
+            "executed_at",
             _in_units(f"least(length, {left})").alias("quantity"),
             "price",
         )
@@ -183,7 +189,7 @@ def average_cost_gains(history: History) -> DataFrame:
         taken, left = f"if(is_sell, {_STOP} - {_START}, NULL)", f"(bought - {_STOP})"
         covered = _in_units(taken)
         emptied = f"if({taken} > 0, double('-inf'), NULL)"
-        log_left = F.expr(f"if({left} > 0, -log1p({taken} / {left}), {emptied})")
+        log_left = F.expr(f"if({left} > 0, -log1p(double({taken}) / double({left})), {emptied})")
         decayed = _on_unit_axis(trades).with_totals(
             **{
                 f"{side}_decay": sum_of(F.when(inside, log_left), Span.LATER)

@@ -1,4 +1,4 @@
-"""One-pass estimates over the sells, from sketches of fixed size that tasks merge."""
+"""Estimates over the sells, from sketches of fixed size that tasks merge."""
 
 from decimal import Decimal
 from math import ceil
@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gainsmith.operators.joins import broadcast_if_few, lookup
 from gainsmith.operators.positions import trade_value
 from gainsmith.policy import ENACTED, TaxPolicy
 
@@ -42,18 +43,23 @@ def distinct_sellers(
 def sale_value_quantiles(
     sells: DataFrame, policy: TaxPolicy = ENACTED, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Sale values near the 50th, 90th and 99th percentile of each symbol and period."""
-    estimates = F.percentile_approx("value", list(_QUANTILES.values()), ceil(1 / rank_error))
-    return (
-        _named(sells, policy)
-        .dropna(subset=["price", "quantity"])
-        .withColumn("value", trade_value(policy))
-        .groupBy("symbol", "date_group")
-        .agg(
-            F.count("*").alias("sell_rows"),
-            *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+    """Sale values near the 50th, 90th and 99th percentile of each symbol and period.
+
+    The sketch works in floating point, which loses the cents of very large values. A second pass
+    therefore replaces each estimate by the value of its group that lies nearest to it.
+    """
+    group, value = ["symbol", "date_group"], F.col("value")
+    priced = _named(sells, policy).dropna(subset=["price", "quantity"])
+    values = priced.select(*group, trade_value(policy).alias("value"))
+    accuracy = ceil(1 / rank_error)
+    sketch = F.percentile_approx(value.cast("double"), list(_QUANTILES.values()), accuracy)
+    nearest = (
+        F.min_by(value, F.abs(value.cast("double") - F.col("estimates")[place])).alias(name)
+        for place, name in enumerate(_QUANTILES)
     )
+    estimates = broadcast_if_few(values.groupBy(group).agg(sketch.alias("estimates")))
+    by_group = lookup(values, estimates, group).groupBy(group)
+    return by_group.agg(F.count("*").alias("sell_rows"), *nearest)
 
 
 def heavy_positions(sells: DataFrame, share: Decimal = Decimal("0.002")) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gainsmith.functions.money import AMOUNT
 from gainsmith.sources.csv_files import read_delimited
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.schemas import STATEMENT, STATEMENT_HEADERS, TABLES, TRADES, Columns, ddl
@@ -15,6 +16,11 @@ from gainsmith.sources.schemas import STATEMENT, STATEMENT_HEADERS, TABLES, TRAD
 SOLE_ACCOUNT = 0
 
 _COLUMN_FOR_HEADER = {header.lower(): name for name, header in STATEMENT_HEADERS.items()}
+# Spark's casts would complete a cut-off date, ignore what follows one, and round further decimals.
+_WHOLE_TEXT = {
+    "date": r"\A\s*[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9.]+)?)?\s*\z",
+    AMOUNT: r"\A\s*[-+]?[0-9]*(?:[.][0-9]{0,4}0*)?\s*\z",
+}
 
 
 class SchemaError(ValueError):
@@ -57,8 +63,8 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
     """Verify a table's columns and return just those, under their own names and types.
 
     Names may come in any order and letter case, or as statement headers. Text columns are
-    converted, with empty text as null. Any other value that does not convert fails the job: read
-    as null it would silently move a gain to the higher rate.
+    converted, with empty text as null. Any other value that does not convert whole and exactly
+    fails the job: read as null or in part, it would silently move a gain to another rate.
     """
     fields = defaultdict(list)
     for field in rows.schema:
@@ -76,6 +82,8 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
         elif field.dataType.simpleString() != wanted:
             complaint = F.concat(F.lit(f"{table}.{name} is not {wanted}: "), value.cast("string"))
             unreadable = F.when(value.cast("string") != "", F.raise_error(complaint))
+            if isinstance(field.dataType, T.StringType) and wanted in _WHOLE_TEXT:
+                value = F.when(value.rlike(_WHOLE_TEXT[wanted]), value)
             value = F.coalesce(value.try_cast(wanted), unreadable)
         selected.append(value.alias(name))
     if problems:
@@ -85,11 +93,15 @@ def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Books:
-    """The three inputs of the dating job: dated trades and two undated gains statements."""
+    """The three inputs of the dating job: dated trades and two undated gains statements.
+
+    ``added_columns`` were not in the inputs, and are left out of what is published.
+    """
 
     trades: DataFrame
     short_term: DataFrame
     long_term: DataFrame
+    added_columns: tuple[str, ...] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -106,9 +118,9 @@ class Books:
 
         If none of the three names an account, they are taken as one investor's.
         """
-        inputs = [trades, short_term, long_term]
+        inputs, added = [trades, short_term, long_term], ()
         if not any(name.lower() == "account_id" for rows in inputs for name in rows.columns):
-            account = F.lit(SOLE_ACCOUNT).cast("bigint")
+            account, added = F.lit(SOLE_ACCOUNT).cast("bigint"), ("account_id",)
             trades, short_term, long_term = (
                 rows.withColumn("account_id", account) for rows in inputs
             )
@@ -116,8 +128,18 @@ class Books:
             conform(trades, TRADES, "tradebook"),
             conform(short_term, STATEMENT, "short-term statement"),
             conform(long_term, STATEMENT, "long-term statement"),
+            added,
         )
 
+    def inputs(self) -> dict[str, DataFrame]:
+        """The three tables by name, as they were read."""
+        tables = {
+            "tradebook": self.trades,
+            "short_term_statement": self.short_term,
+            "long_term_statement": self.long_term,
+        }
+        return {name: rows.drop(*self.added_columns) for name, rows in tables.items()}
+
 
 @dataclass(frozen=True)
 class BookLocations:

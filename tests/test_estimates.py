@@ -15,6 +15,7 @@ from gainsmith.models.anomalies import score_anomalies
 from gainsmith.models.buy_values import estimate_buy_values
 from gainsmith.models.investor_types import FEATURES, cluster_investors, trading_profiles
 from gainsmith.models.sale_period import predict_sale_periods
+from gainsmith.operators.sketches import sale_value_quantiles
 from gainsmith.operators.statements import tagged
 from gainsmith.plans.definitions import sql_definition
 from gainsmith.plans.estimates import queries
@@ -22,7 +23,7 @@ from gainsmith.plans.inputs import load_matching, load_statements
 from gainsmith.policy import ENACTED
 from gainsmith.sources.tables import Books, load
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import stated, trade
+from tests.made_up import cents, stated, trade
 
 
 @pytest.fixture
@@ -77,6 +78,12 @@ def test_sale_value_quantiles(spark, data_dir):
             assert bisect_left(values, estimate) < ceil((share + 0.005) * len(values))
 
 
+def test_a_quantile_keeps_the_cents_of_a_huge_sale(table):
+    sale = trade("A", "sell", "2024-06-03", "123456789.1234", "98765432.1987")
+    (row,) = sale_value_quantiles(table("tradebook", [sale])).collect()
+    assert set(row[3:]) == {cents(sale["quantity"] * sale["price"])}
+
+
 def test_heavy_positions(spark, data_dir):
     counts = Counter(sell[:2] for sell in named_sells(data_dir))
     rows, total = queries.approx_heavy_positions(spark, data_dir).collect(), counts.total()

@@ -85,3 +85,9 @@ def test_a_holding_turns_long_term_after_365_days(table):
         "type", "quantity", "realized_pnl"
     )
     assert_same_rows(lots, [("short_term", 1, 2), ("long_term", 1, 2), ("uncovered", 2, None)])
+
+
+def test_positions_may_hold_more_units_than_fit_in_64_bits(table):
+    most = "99999999999999.9999"
+    rows = [trade("A", side, "2024-05-02", most, 1) for side in ["buy"] * 12 + ["sell"] * 11]
+    assert_agrees_with_queues(History.of(table("tradebook", rows)))
