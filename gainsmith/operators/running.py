@@ -28,6 +28,7 @@ _MAX_BLOCKS = 100_000
 # 1/10,000 of the rows, and is still computed in full, by a plain window.
 _MAX_SPLIT_GROUPS = 10_000
 _BLOCK = "_block"
+_SPLIT = "is_oversized"
 
 
 class Span(Enum):
@@ -187,11 +188,10 @@ def within_groups(
     if not oversized:
         return work(rows, Groups(keys))
 
-    is_oversized = F.xxhash64(*keys).isin(oversized)
-    rows = materialize(rows)
-    return work(rows.where(~is_oversized), Groups(keys)).unionByName(
-        work(rows.where(is_oversized), Groups(keys, blocks))
-    )
+    # Stored apart, so that each of the two branches reads only its own rows.
+    rows = materialize(rows.withColumn(_SPLIT, F.xxhash64(*keys).isin(oversized)), _SPLIT)
+    whole, split = (rows.where(F.col(_SPLIT) == side).drop(_SPLIT) for side in (False, True))
+    return work(whole, Groups(keys)).unionByName(work(split, Groups(keys, blocks)))
 
 
 def lower_median(

@@ -16,8 +16,15 @@ def run_stamp() -> str:
 
 
 def current_release(spark: SparkSession, output: str) -> Folder:
-    """The folder that holds the latest successful run's tables."""
-    return Folder(spark, output) / "current"
+    """The folder that holds the latest successful run's tables.
+
+    That is ``output/current``, unless a run was killed just after moving it aside. It is then the
+    newest release under ``output/history``, until the next run succeeds.
+    """
+    current, history = Folder(spark, output) / "current", Folder(spark, output) / "history"
+    if not current.exists() and (earlier := history.complete_children()):
+        return history / earlier[-1]
+    return current
 
 
 @contextmanager
@@ -33,7 +40,7 @@ def new_release(spark: SparkSession, output: str) -> Iterator[Folder]:
     yield draft
     draft.mark_complete()
 
-    current, earlier = current_release(spark, output), Folder(spark, output) / "history" / stamp
+    current, earlier = Folder(spark, output) / "current", Folder(spark, output) / "history" / stamp
     replaces = current.exists()
     if replaces:
         current.move_to(earlier)

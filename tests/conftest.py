@@ -1,5 +1,6 @@
 """One Spark session and a few data folders for all tests."""
 
+import json
 import os
 from contextlib import contextmanager
 
@@ -59,6 +60,34 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def records_read(spark, tmp_path_factory):
+    """Run an action, and sum the records that its tasks read according to an event log."""
+
+    def measure(action):
+        context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "measured",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            context.getConf().set("spark.eventLog.compress", "false"),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        lines = (line for path in folder.rglob("events_*") for line in path.read_text().split("\n"))
+        tasks = (json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line)
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def table(spark):
     """Make a DataFrame of an input table from rows."""
@@ -82,6 +111,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.running import GROUP_ROWS_SETTING, Span, max_of, sum_of, within_groups
 from gainsmith.plans.catalog import all_queries
+from gainsmith.workspace import task_count
+from tests.made_up import stated, trade, write_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,6 +65,25 @@ def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, final_plan, na
     )
 
 
+def test_rows_that_a_match_multiplies_are_made_by_all_tasks(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path,
+        tradebook=[trade("A", "sell", "2024-06-03", 1, 100)],
+        short_term_statement=[stated("A", 1, 1, 30)] * 3000,
+        long_term_statement=[stated("A", 1, 1, 70)] * 2000,
+    )
+    gains = all_queries()["attribute_gains"](spark, data_dir)
+    per_task = [count for _, count in gains.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6_003_000 and max(per_task) <= 1.01 * 6_000_000 / task_count(spark)
+
+
+def test_whole_and_split_groups_each_read_only_their_own_rows(spark, settings, records_read):
+    rows = spark.range(9000).selectExpr("if(id < 3000, 0, id) AS key")
+    with settings({GROUP_ROWS_SETTING: "100"}):
+        both = within_groups(rows, ["key"], lambda rows, _: rows)
+    assert records_read(both.collect) == 9000
+
+
 def test_a_lookup_between_aggregates_splits_its_hot_key(spark, settings, final_plan):
     rows = spark.range(0, 90_000, numPartitions=9).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
