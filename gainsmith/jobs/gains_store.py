@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.operators.bags import COPIES, expand
-from gainsmith.operators.joins import lookup
 from gainsmith.operators.matching import Matching
 from gainsmith.operators.positions import add_positions, position_columns, sells_in, sold_positions
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import OPENING, KeyedTable
-from gainsmith.sources.schemas import DATED_GAINS, POSITION
+from gainsmith.sources.schemas import DATED_GAINS, POSITION, STATEMENT
 
 _GAINS = {**DATED_GAINS, "match_method": "string", COPIES: "bigint", "refreshed": "boolean"}
 
@@ -22,7 +21,8 @@ class GainsStore:
     """The dated gains of tagged statement rows, stored beside the bucket totals they came from.
 
     Bucket totals add up, so new trades are merged without reading the earlier ones, and only
-    the positions that they touch are matched and written again.
+    the positions that they touch are matched and written again. The statements are stored once,
+    in order of position, so that those of a few positions can be read alone.
     """
 
     folder: Folder
@@ -35,6 +35,7 @@ class GainsStore:
             return
         if trades is not None:
             self.positions.replace(OPENING, self._sold(trades))
+        self._statements.replace(OPENING, self.statements)
         matching = Matching(self.positions.written_by(OPENING), self.statements, self.policy)
         self._gains.replace(OPENING, matching.counted_gains.withColumn("refreshed", F.lit(False)))
 
@@ -50,7 +51,7 @@ class GainsStore:
     def redate(self, change: str) -> None:
         """Replace the gains of the positions whose totals the named change has set."""
         touched = self.positions.touched_by(change).dropna(subset=list(POSITION))
-        statements = lookup(self.statements, touched, POSITION, "left_semi")
+        statements = self._statements.read(among=touched.select(*POSITION))
         gains = Matching(touched, statements, self.policy).counted_gains
         self._gains.replace(change, gains.withColumn("refreshed", F.lit(True)), touched)
 
@@ -66,6 +67,10 @@ class GainsStore:
         """The bucket totals of every position with sells."""
         return KeyedTable(self.folder / "positions", position_columns(self.policy), POSITION)
 
+    @property
+    def _statements(self) -> KeyedTable:
+        return KeyedTable(self.folder / "statements", {**STATEMENT, "type": "string"}, POSITION)
+
     @property
     def _gains(self) -> KeyedTable:
         return KeyedTable(self.folder / "gains", _GAINS, POSITION)

@@ -36,13 +36,17 @@ def _defect() -> Column:
     return F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()))
 
 
+def judged(tradebook: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
+    """Every row under its base symbol, with the ``reason`` if it is invalid."""
+    return with_base_symbols(tradebook, policy).withColumn("reason", _defect())
+
+
 def judged_versions(tradebook: DataFrame, policy: TaxPolicy = ENACTED) -> DataFrame:
     """The last received version of each trade, with the ``reason`` if it is invalid.
 
     An older version never stands in for an invalid one: the correction withdrew it.
     """
-    versions = with_base_symbols(latest(tradebook, ["trade_id"], ["received_at"]), policy)
-    return versions.withColumn("reason", _defect())
+    return judged(latest(tradebook, ["trade_id"], ["received_at"]), policy)
 
 
 def valid_trades(versions: DataFrame) -> DataFrame:

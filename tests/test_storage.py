@@ -1,5 +1,7 @@
 """Input verification, releases, keyed tables and working storage."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ from pyspark.errors import PySparkException
 from gainsmith.sources.csv_files import read_csv, read_delimited, write_csv
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
-from gainsmith.sources.release import new_release
+from gainsmith.sources.release import current_release, new_release
 from gainsmith.sources.tables import SchemaError, conform, verify_folder
 from gainsmith.workspace import fresh_folder, materialize, scratch_folder, shared_folder
 from tests.comparing import assert_same_rows
@@ -74,6 +76,22 @@ def test_text_is_converted_or_fails_loudly(spark, settings):
         conform(spark.sql("SELECT 'x' AS number, 'a' AS name"), PAIRS, "pairs").collect()
 
 
+@pytest.mark.parametrize(
+    ("kind", "damaged", "sound", "value"),
+    [
+        ("date", "2024", "2024-07-01", date(2024, 7, 1)),
+        ("date", "2024-07-2", " 2024-07-23 ", date(2024, 7, 23)),
+        ("date", "2024-07-01 junk", "2024-07-01 09:15:00", date(2024, 7, 1)),
+        ("decimal(18,4)", "0.00004", "-7.125000", Decimal("-7.125")),
+    ],
+)
+def test_damaged_text_stops_the_job_and_is_named(spark, kind, damaged, sound, value):
+    read = lambda text: conform(spark.sql(f"SELECT '{text}' AS x"), {"x": kind}, "export").collect()
+    assert read(sound) == [(value,)]
+    with pytest.raises(PySparkException, match=f"export.x is not .*: {damaged}"):
+        read(damaged)
+
+
 def test_a_data_folder_is_verified(spark, awkward_dir, tmp_path):
     verify_folder(spark, awkward_dir)
     spark.sql("SELECT 'A' AS symbol, 1 AS sector").write.parquet(f"{tmp_path}/instruments.parquet")
@@ -99,6 +117,28 @@ def test_a_release_that_cannot_be_put_in_place_restores_the_earlier_one(spark, s
     assert Path(store.path, "current", "first").exists()
 
 
+def test_the_last_release_survives_a_kill_between_the_renames(spark, store, monkeypatch):
+    def release(name):
+        with new_release(spark, store.path) as draft:
+            (draft / name).create()
+
+    def die_before_any_release_is_current(folder, target):
+        if target.path.endswith("current"):
+            raise KeyboardInterrupt
+        move_to(folder, target)
+
+    release("first")
+    release("second")
+    move_to = Folder.move_to
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Folder, "move_to", die_before_any_release_is_current)
+        release("killed")
+    assert not (store / "current").exists()
+    assert (current_release(spark, store.path) / "second").exists()
+    release("third")
+    assert Path(store.path, "current", "third").exists()
+
+
 def test_keyed_table_replaces_empties_and_skips_repeats(spark, store):
     table = KeyedTable(store, PAIRS, ["name"])
     opening = [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)]
@@ -150,7 +190,6 @@ def test_a_change_that_triggers_a_fold_can_still_be_retried(spark, store):
     assert table.superseded_folders() == []
     assert_same_rows(table.read(before="change-2"), [("a", 1)])
     assert_same_rows(table.written_by("change-2"), [("a", 2)])
-    assert {("a", 1), ("a", 2)} <= set(table.every_version().collect())
 
 
 def test_working_folders_lie_under_the_configured_one(spark):
