@@ -4,18 +4,20 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from gainsmith.jobs import publishing
+from gainsmith.jobs import investor_files, publishing
 from gainsmith.jobs.branch_exports import BranchExport
 from gainsmith.jobs.gains_store import GainsStore
 from gainsmith.jobs.statement_store import StatementStore
+from gainsmith.operators.statements import as_of
 from gainsmith.operators.summaries import preview
 from gainsmith.plans.catalog import all_queries
 from gainsmith.plans.inputs import load_statements
@@ -30,6 +32,7 @@ from gainsmith.streaming.gains import DatedGains, PeriodBuckets
 from gainsmith.streaming.intake import FileIntake
 from gainsmith.streaming.revisions import RevisedYearTax
 from gainsmith.streaming.trades import CleanTrades, FifoTax
+from gainsmith.workspace import scratch_folder
 
 FAILED = 1
 SOME_WITHHELD = 3
@@ -58,14 +61,23 @@ def _locations(options: argparse.Namespace) -> BookLocations:
     return BookLocations(*paths, delimited=options.format == "text", multi_line=options.multi_line)
 
 
-def _show(title: str, rows: DataFrame) -> None:
+def _show(title: str, rows: DataFrame, size: int = 100) -> None:
     print(title)
-    preview(rows).drop("row_no").show(100, truncate=False)
+    preview(rows, size=size).drop("row_no").show(size, truncate=False)
+
+
+def _show_inputs(books: Books) -> None:
+    for name, rows in books.inputs().items():
+        _show(name, rows, size=20)
 
 
 def _report(published: publishing.Publication) -> int:
     _show("Tax by period", published.table(publishing.PERIOD_REPORT))
     _show("Tax on the whole year at the old rates", published.table(publishing.YEAR_REPORT))
+    return _report_withheld(published)
+
+
+def _report_withheld(published: publishing.Publication) -> int:
     if (
         publishing.WITHHELD not in published.schemas
         or published.table(publishing.WITHHELD).isEmpty()
@@ -92,8 +104,38 @@ def _publish_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
     )
 
 
+def _investor(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Turn one investor's three exports into the CSV file that --output names."""
+    books = _locations(options).read(spark)
+    if options.preview:
+        _show_inputs(books)
+    differences = investor_files.publish_one(books, options.output, _policy(options))
+    if differences.isEmpty():
+        return 0
+    _show("Not written; dating would lose or double these rows", differences)
+    return SOME_WITHHELD
+
+
+def _investor_files(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write one CSV file per investor from a table of uploaded exports."""
+    files = conform(spark.read.parquet(options.files), TABLES["broker_files"], "broker files")
+    published = investor_files.publish_all(files, options.output, _policy(options))
+    return _report_withheld(published)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store every version of every statement row, and show those in force at a time."""
+    revisions = load(spark, options.data, "statement_revisions")
+    history = publishing.publish_statement_history(
+        load_statements(spark, options.data), revisions, options.output
+    )
+    _show("Statements", as_of(history, options.at) if options.at else history)
+    return 0
+
+
 def _stages(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Store and preview every stage of the matching."""
+    """Preview the inputs, then store and preview every stage of the matching."""
+    _show_inputs(_locations(options).read(spark))
     stored = publishing.publish_stages(spark, _locations(options), options.output, _policy(options))
     for stage in stored.schemas:
         _show(stage, stored.table(stage))
@@ -162,7 +204,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--output", required=True, help="the folder that the job writes to")
+    job.add_argument("--output", required=True, help="where the job writes to")
     job.add_argument("--policy", choices=_POLICIES, default="enacted")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the day the rates changed")
     for rate in RATE_NAMES:
@@ -191,6 +233,14 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--files", required=True, metavar="PATH")
     uploads.add_argument("--single-file", action="store_true", help="write the gains as one file")
 
+    investor = command("investor", _investor, books, job)
+    investor.add_argument("--preview", action="store_true", help="show 20 rows of each input")
+    command("investor-files", _investor_files, job).add_argument("--files", required=True)
+
+    history = command("history", _history, job)
+    history.add_argument("--data", required=True, metavar="FOLDER")
+    history.add_argument("--at", type=datetime.fromisoformat, metavar="TIME")
+
     command("stages", _stages, books, job)
 
     export = command("export-branches", _export_branches, job)
@@ -228,8 +278,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.data:
             verify_folder(spark, options.data)
-        return options.run(spark, options)
-    except (SchemaError, PySparkException) as problem:
+        # A stream removes the working tables of each batch by itself.
+        with nullcontext() if options.command == "stream" else scratch_folder(spark):
+            return options.run(spark, options)
+    except (SchemaError, IsADirectoryError, PySparkException) as problem:
         cause = str(problem)
     except Py4JJavaError as problem:
         cause = problem.java_exception.getMessage()

@@ -3,8 +3,8 @@
 Each run writes one release, which replaces the previous one only if all of it was written.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gainsmith.operators import summaries, tax, uploads
+from gainsmith.operators import statements, summaries, tax, uploads
 from gainsmith.operators.bags import expand
 from gainsmith.operators.conservation import conservation_differences
 from gainsmith.operators.documents import document_parts, whole_documents
@@ -22,7 +22,7 @@ from gainsmith.policy import CUTOFF_DAY_BEFORE, ENACTED, HALF_EVEN, TaxPolicy
 from gainsmith.sources.csv_files import read_csv, write_csv
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.release import current_release, new_release
-from gainsmith.sources.schemas import DATED_GAINS, STATEMENT_HEADERS, TABLES
+from gainsmith.sources.schemas import DATED_GAINS, POSITION, STATEMENT_HEADERS, TABLES, Columns
 from gainsmith.sources.tables import BookLocations, Books, conform
 from gainsmith.workspace import checkpoint, concurrently
 
@@ -31,14 +31,22 @@ WITHHELD = "withheld"
 PERIOD_REPORT = "tax_by_period"
 YEAR_REPORT = "tax_whole_year"
 DOCUMENTS = "documents"
+HISTORY = "statement_history"
+
+_STAGE_ORDERS = {"buckets": (*POSITION, "date_group"), "symbol_totals": POSITION}
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The tables of a release, read back from where they were written."""
+    """The tables of a release, read back from where they were written.
+
+    Spark reads the files of a table in no fixed order, so ``orders`` names those to deliver sorted.
+    """
 
     folder: Folder
     schemas: Mapping[str, StructType] = field(default_factory=dict)
+    orders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    gains_columns: Columns = field(default_factory=DATED_GAINS.copy)
 
     @classmethod
     def write(
@@ -57,13 +65,14 @@ class Publication:
 
     def gains(self) -> DataFrame:
         """The dated gains in the release's CSV folder."""
-        return read_csv(self.folder.spark, (self.folder / GAINS).path, DATED_GAINS)
+        return read_csv(self.folder.spark, (self.folder / GAINS).path, self.gains_columns)
 
     def table(self, name: str) -> DataFrame:
         """One of the release's Parquet tables, such as a report or the withheld accounts."""
-        return self.folder.spark.read.load(
+        rows = self.folder.spark.read.load(
             (self.folder / name).path, "parquet", self.schemas.get(name)
         )
+        return rows.orderBy(*self.orders[name]) if name in self.orders else rows
 
     def preview(self, name: str, size: int = 100) -> DataFrame:
         """The first rows of a Parquet table, in the order of its columns."""
@@ -87,14 +96,18 @@ def _publish(
     policy: TaxPolicy,
     single_file: bool,
     headers: Mapping[str, str] = STATEMENT_HEADERS,
+    without: Sequence[str] = (),
     **tables: DataFrame,
 ) -> Publication:
+    columns = {name: kind for name, kind in DATED_GAINS.items() if name not in without}
+
     def write_gains(draft: Folder) -> None:
-        write_csv(expand(gains).select(*DATED_GAINS), (draft / GAINS).path, headers, single_file)
+        write_csv(expand(gains).select(*columns), (draft / GAINS).path, headers, single_file)
 
     tables[PERIOD_REPORT] = tax.tax_by_period(gains, policy)
     tables[YEAR_REPORT] = tax.tax_whole_year(gains, policy)
-    return Publication.write(output, tables, write_gains)
+    tables = {name: rows.drop(*without) for name, rows in tables.items()}
+    return replace(Publication.write(output, tables, write_gains), gains_columns=columns)
 
 
 def publish_gains(
@@ -109,8 +122,11 @@ def publish_gains(
     A failing account does not hold up the others. It is listed in the ``withheld`` table with
     the rows that dating lost or doubled.
     """
-    gains, differences = checked_gains(inputs.read(spark), policy)
-    return _publish(gains, output, policy, single_file, withheld=differences)
+    books = inputs.read(spark)
+    gains, differences = checked_gains(books, policy)
+    return _publish(
+        gains, output, policy, single_file, without=books.added_columns, withheld=differences
+    )
 
 
 def publish_unchecked(
@@ -121,9 +137,10 @@ def publish_unchecked(
     single_file: bool = False,
 ) -> Publication:
     """Publish all accounts' gains and reports without a check, under lower-case headers."""
-    gains = checkpoint(Matching.of(inputs.read(spark), policy).counted_gains)
+    books = inputs.read(spark)
+    gains = checkpoint(Matching.of(books, policy).counted_gains)
     headers = {name: header.lower() for name, header in STATEMENT_HEADERS.items()}
-    return _publish(gains, output, policy, single_file, headers)
+    return _publish(gains, output, policy, single_file, headers, books.added_columns)
 
 
 def publish_uploads(
@@ -138,7 +155,7 @@ def publish_uploads(
     The ``withheld`` table gives the reason for each account that could not be published.
     """
     uploaded = conform(spark.read.parquet(files), TABLES["broker_files"], "broker files")
-    intake = uploads.take_in(uploads.current_files(uploaded), policy)
+    intake = uploads.take_in_all(uploaded, policy)
     withheld = intake.statuses.where(F.col("status") != uploads.PUBLISHED)
     return _publish(
         intake.gains,
@@ -153,9 +170,15 @@ def publish_stages(
     spark: SparkSession, inputs: BookLocations, output: str, policy: TaxPolicy = CUTOFF_DAY_BEFORE
 ) -> Publication:
     """Store every stage of the matching as a table of its own, unchecked, for inspection."""
-    return Publication.write(
-        output, Matching.of(inputs.read(spark), policy).checkpointed().stages()
-    )
+    books = inputs.read(spark)
+    stages = Matching.of(books, policy).checkpointed().stages()
+    stages = {name: rows.drop(*books.added_columns) for name, rows in stages.items()}
+    orders = {
+        name: [key for key in keys if key not in books.added_columns]
+        for name, keys in _STAGE_ORDERS.items()
+    }
+    stages |= {name: stages[name].orderBy(*keys) for name, keys in orders.items()}
+    return replace(Publication.write(output, stages), orders=orders)
 
 
 def publish_documents(books: Books, output: str, policy: TaxPolicy = ENACTED) -> DataFrame:
@@ -163,3 +186,9 @@ def publish_documents(books: Books, output: str, policy: TaxPolicy = ENACTED) ->
     gains, differences = checked_gains(books, policy)
     stored = Publication.write(output, {DOCUMENTS: document_parts(gains), WITHHELD: differences})
     return whole_documents(stored.table(DOCUMENTS))
+
+
+def publish_statement_history(issued: DataFrame, revisions: DataFrame, output: str) -> DataFrame:
+    """Store every version of every tagged statement row, so that a filing can be reproduced."""
+    history = statements.versions(issued, revisions)
+    return Publication.write(output, {HISTORY: history}).table(HISTORY)

@@ -1,6 +1,6 @@
 """Each investor's dated gains as a CSV document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.functions.delimited import quoted
@@ -9,15 +9,11 @@ from gainsmith.operators.bags import copies_in
 from gainsmith.operators.running import Groups, sum_of, within_groups
 from gainsmith.sources.schemas import STATEMENT_AMOUNTS, STATEMENT_HEADERS
 
-_HEADER = ",".join([*STATEMENT_HEADERS.values(), "trade_date", "date_group", "type"]) + "\n"
+HEADER = ",".join([*STATEMENT_HEADERS.values(), "trade_date", "date_group", "type"]) + "\n"
 
 
-def document_parts(gains: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
-    """Each account's document, cut into numbered parts of under twice ``lines_per_part`` lines.
-
-    Lines are sorted, so reruns give the same text. Nearly every document is a single part; a
-    dealer's is built by many tasks, and a download can stream it part by part.
-    """
+def csv_line() -> Column:
+    """A dated gain as the line below :data:`HEADER`, without a line end."""
     fields = [
         quoted(F.col("symbol")),
         *(plain_number(F.col(name)) for name in STATEMENT_AMOUNTS),
@@ -25,8 +21,17 @@ def document_parts(gains: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
         F.col("date_group"),
         F.col("type"),
     ]
+    return F.array_join(F.array(*fields), ",", "")
+
+
+def document_parts(gains: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
+    """Each account's document, cut into numbered parts of under twice ``lines_per_part`` lines.
+
+    Lines are sorted, so reruns give the same text. Nearly every document is a single part; a
+    dealer's is built by many tasks, and a download can stream it part by part.
+    """
     runs = (
-        gains.groupBy("account_id", F.array_join(F.array(*fields), ",", "").alias("line"))
+        gains.groupBy("account_id", csv_line().alias("line"))
         .agg(F.sum(copies_in(gains)).alias("count"))
         .withColumn("remaining", F.explode(F.sequence("count", F.lit(1), F.lit(-lines_per_part))))
         .withColumn("count", F.least("remaining", F.lit(lines_per_part)).cast("int"))
@@ -40,7 +45,7 @@ def document_parts(gains: DataFrame, lines_per_part: int = 50_000) -> DataFrame:
         run = F.struct(
             "line", F.repeat(F.concat("line", F.lit("\n")), F.col("count")).alias("text")
         )
-        header = F.when(F.col("part_no") == 0, _HEADER)
+        header = F.when(F.col("part_no") == 0, HEADER)
         return (
             numbered.rows.groupBy("account_id", part_no)
             .agg(F.sum("count").alias("row_count"), F.sort_array(F.collect_list(run)).alias("runs"))

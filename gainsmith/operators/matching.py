@@ -132,6 +132,7 @@ class Matching:
     positions: DataFrame
     statements: DataFrame
     policy: TaxPolicy = ENACTED
+    stored_comparison: DataFrame | None = None
 
     @classmethod
     def of(cls, books: Books, policy: TaxPolicy = ENACTED) -> Self:
@@ -140,12 +141,15 @@ class Matching:
         return cls(positions, tagged(books.short_term, books.long_term), policy)
 
     def checkpointed(self) -> Self:
-        """The same matching on positions computed once, for work that takes several actions."""
-        return replace(self, positions=checkpoint(self.positions))
+        """The same matching with its join computed once, for work that takes several actions."""
+        fixed = replace(self, positions=checkpoint(self.positions))
+        return replace(fixed, stored_comparison=checkpoint(fixed.compared))
 
     @cached_property
     def compared(self) -> DataFrame:
         """Statement rows beside their position's buckets and totals, null if it has no sells."""
+        if self.stored_comparison is not None:
+            return self.stored_comparison
         positions = self.positions.selectExpr("*", "true AS has_sells")
         rows = lookup(self.statements, positions, POSITION)
         # Always true. It keeps the dates from being pruned in some stages only, so that all
@@ -201,8 +205,8 @@ class Matching:
     def stages(self) -> dict[str, DataFrame]:
         """Every intermediate table by name, in the order of the work."""
         return {
-            "buckets": period_buckets(self.positions, self.policy).orderBy(*POSITION, "date_group"),
-            "symbol_totals": symbol_totals(self.positions).orderBy(*POSITION),
+            "buckets": period_buckets(self.positions, self.policy),
+            "symbol_totals": symbol_totals(self.positions),
             "exact_matches": self.exact_matches(),
             "leftovers": self.leftovers(),
             "fallback_dates": self.fallback_dates(),

@@ -1,10 +1,13 @@
 """The broker's gains statements as one table, and the revisions that correct them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.operators.bags import latest
 from gainsmith.operators.joins import lookup
+from gainsmith.operators.running import Groups, Span, min_of, within_groups
 from gainsmith.policy import LONG_TERM, SHORT_TERM, TERMS
 from gainsmith.sources.schemas import STATEMENT, STATEMENT_AMOUNTS
 
@@ -33,9 +36,8 @@ def unusable_revisions(revisions: DataFrame) -> DataFrame:
     return unusable.distinct()
 
 
-def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """The last usable revision of each statement entry, by when it was decided."""
-    usable = revisions.where(_revision_defect().isNull()).select(
+def _usable(revisions: DataFrame) -> DataFrame:
+    return revisions.where(_revision_defect().isNull()).select(
         "account_id",
         "symbol",
         *STATEMENT_AMOUNTS,
@@ -43,7 +45,11 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
         *REVISION_ORDER,
         (F.col("change_kind") == "delete").alias("deleted"),
     )
-    return latest(usable, ENTRY, REVISION_ORDER)
+
+
+def winning_revisions(revisions: DataFrame) -> DataFrame:
+    """The last usable revision of each statement entry, by when it was decided."""
+    return latest(_usable(revisions), ENTRY, REVISION_ORDER)
 
 
 def unrevised(statements: DataFrame) -> DataFrame:
@@ -67,3 +73,33 @@ def revised(statements: DataFrame, revisions: DataFrame) -> DataFrame:
     winners = winning_revisions(revisions)
     untouched = lookup(unrevised(statements), winners.select(*ENTRY), ENTRY, "left_anti")
     return in_force(untouched.unionByName(winners))
+
+
+def versions(statements: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every row that the statements ever had, in force from ``valid_from`` until ``valid_to``.
+
+    The first bound is inclusive and the second exclusive; null is unbounded. A row lasts until the
+    next revision of its entry. One that was replaced in the same instant was never in force.
+    """
+
+    def until_the_next(usable: DataFrame, groups: Groups) -> DataFrame:
+        following = min_of(F.col("revised_at"), Span.LATER)
+        return groups.ordered(usable, *REVISION_ORDER).with_totals(valid_to=following).rows
+
+    usable = _usable(revisions)
+    first_revised = usable.groupBy(*ENTRY).agg(F.min("revised_at").alias("valid_to"))
+    issued = lookup(unrevised(statements), first_revised, ENTRY)
+    later = within_groups(usable.distinct(), ENTRY, until_the_next, sized_by=usable)
+    return (
+        issued.unionByName(later)
+        .where("NOT deleted AND (revised_at < valid_to) IS NOT FALSE")
+        .selectExpr(*STATEMENT, "type", "revision_id", "revised_at AS valid_from", "valid_to")
+    )
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """Both statements as they stood at a local time, from their :func:`versions`."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    lasting = F.isnull("valid_to") | (then < F.col("valid_to"))
+    return history.where(begun & lasting).drop("valid_from", "valid_to")

@@ -7,7 +7,7 @@ built-in expressions.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainsmith.functions.delimited import (
@@ -23,7 +23,7 @@ from gainsmith.functions.money import total
 from gainsmith.functions.text import ascii_lower
 from gainsmith.operators.bags import latest
 from gainsmith.operators.conservation import conservation_check
-from gainsmith.operators.joins import lookup, spread
+from gainsmith.operators.joins import broadcast_if_few, lookup, spread
 from gainsmith.operators.matching import Matching
 from gainsmith.operators.running import Groups, Span, max_of, within_groups
 from gainsmith.policy import ENACTED, LONG_TERM, SHORT_TERM, TERMS, TaxPolicy
@@ -277,14 +277,32 @@ class Intake:
     gains: DataFrame
 
 
-def current_files(files: DataFrame) -> DataFrame:
-    """Each account's last upload of each kind. An older file never stands in for it."""
-    return latest(files, FILE_SLOT, UPLOAD_ORDER)
+def files_to_read(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each account's last upload of each kind, if it has all three kinds.
+
+    An older file never stands in for a later one. No text is read to decide this.
+    """
+    needed = files.where(F.col("file_kind").isin(*FILE_KINDS)).select(*FILE_SLOT, *UPLOAD_ORDER)
+    return (
+        latest(needed, FILE_SLOT, UPLOAD_ORDER)
+        .withColumn("kinds", F.count("*").over(Window.partitionBy("account_id")))
+        .where(F.col("kinds") == len(FILE_KINDS))
+        .select("file_id")
+    )
 
 
-def take_in(current: DataFrame, policy: TaxPolicy = ENACTED) -> Intake:
-    """Parse each account's current files once, then date and check the gains they hold."""
-    lines = checkpoint(parse_lines(current).select(*FILE_SLOT, "line_no", "reason", *_VALUES))
+def take_in_all(files: DataFrame, policy: TaxPolicy = ENACTED) -> Intake:
+    """:func:`take_in` for every account in a table of uploads."""
+    chosen = files.join(broadcast_if_few(files_to_read(files)), "file_id", "left_semi")
+    return take_in(files, chosen, policy)
+
+
+def take_in(uploaders: DataFrame, chosen: DataFrame, policy: TaxPolicy = ENACTED) -> Intake:
+    """Parse the ``chosen`` :func:`files_to_read` once, then date and check the gains they hold.
+
+    Every account in ``uploaders`` gets a status, also if it has no such files.
+    """
+    lines = checkpoint(parse_lines(chosen).select(*FILE_SLOT, "line_no", "reason", *_VALUES))
     books = Books(
         _good_lines(lines, TRADEBOOK).select(*TRADES),
         _good_lines(lines, SHORT_TERM).select(*STATEMENT),
@@ -293,13 +311,12 @@ def take_in(current: DataFrame, policy: TaxPolicy = ENACTED) -> Intake:
     matching = Matching.of(books, policy)
     gains = checkpoint(matching.counted_gains)
 
-    needed = F.col("file_kind").isin(*FILE_KINDS)
-    uploads = lines.groupBy("account_id").agg(
-        F.count_if(needed & (F.col("line_no") < 2)).alias("kinds"),
-        F.count_if(needed & F.col("reason").isNotNull()).alias("defects"),
+    accounts = uploaders.select("account_id").unionByName(lines, allowMissingColumns=True)
+    uploads = accounts.groupBy("account_id").agg(
+        F.count("line_no").alias("lines"), F.count("reason").alias("defects")
     )
     status = (
-        F.when(F.col("kinds") < len(FILE_KINDS), "incomplete")
+        F.when(F.col("lines") == 0, "incomplete")
         .when(F.col("defects") > 0, "unreadable")
         .when(~F.col("passed"), "failed_check")
         .otherwise(PUBLISHED)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainsmith.operators import holdings, lot_reports, lots
+from gainsmith.operators import holdings, lot_reports, lots, returns
 from gainsmith.operators.tax import tax_by_period
 from gainsmith.plans.inputs import load_gains, load_history, load_statements
 from gainsmith.sources.tables import load
@@ -60,3 +60,10 @@ def loss_sales_rebought(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_cost_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's proceeds and cost of sales per period, at moving average cost."""
     return lots.average_cost_gains(load_history(spark, data_dir))
+
+
+def money_weighted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly rate of return that each account's trades and year-end holdings imply."""
+    actions = load(spark, data_dir, "corporate_actions")
+    closes = load(spark, data_dir, "closing_prices")
+    return returns.money_weighted_returns(load_history(spark, data_dir), actions, closes)

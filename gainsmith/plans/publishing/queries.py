@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainsmith.jobs import publishing
+from gainsmith.jobs import investor_files, publishing
 from gainsmith.jobs.branch_exports import BranchExport
 from gainsmith.jobs.gains_store import GainsStore
 from gainsmith.jobs.statement_store import StatementStore
@@ -73,3 +73,18 @@ def render_account_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_documents(
         Books.load(spark, data_dir), fresh_folder(spark, "documents")
     )
+
+
+def publish_investor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files, one per investor, that their uploaded exports give."""
+    files, output = load(spark, data_dir, "broker_files"), fresh_folder(spark, "investor-files")
+    return investor_files.read_files(investor_files.publish_all(files, output))
+
+
+def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every statement row, with the time during which it was in force."""
+    return publishing.publish_statement_history(
+        load_statements(spark, data_dir),
+        load(spark, data_dir, "statement_revisions"),
+        fresh_folder(spark, "statement-history"),
+    )

@@ -25,6 +25,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        file_system, path = self.located()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         file_system, path = self.located()

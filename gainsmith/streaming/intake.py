@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import TAX, or_zero, total
 from gainsmith.operators.bags import COPIES, expand, latest
 from gainsmith.operators.tax import tax_by_period
-from gainsmith.operators.uploads import FILE_SLOT, PUBLISHED, UPLOAD_ORDER, Intake, take_in
+from gainsmith.operators.uploads import (
+    FILE_SLOT,
+    PUBLISHED,
+    UPLOAD_ORDER,
+    Intake,
+    files_to_read,
+    take_in,
+)
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.keyed_table import KeyedTable
@@ -17,6 +24,7 @@ from gainsmith.streaming.feeds import StreamJob
 from gainsmith.workspace import concurrently
 
 _ACCOUNT = ["account_id"]
+_LISTED = (*FILE_SLOT, *UPLOAD_ORDER)
 _STATUSES = {
     "account_id": "bigint",
     "file_count": "bigint",
@@ -36,18 +44,19 @@ class FileIntake(StreamJob):
     def __init__(self, folder: Folder, policy: TaxPolicy = ENACTED) -> None:
         columns = TABLES[self.table]
         super().__init__(folder, KeyedTable(folder / "uploads", columns, ["file_id"]), policy)
-        counted_columns = {**columns, "file_count": "bigint"}
-        self._files = KeyedTable(folder / "current_files", counted_columns, _ACCOUNT)
+        # Texts stay where they landed; the table that is searched by account only points to them.
+        listed = {name: columns[name] for name in _LISTED} | {"file_count": "bigint"}
+        self._files = KeyedTable(folder / "current_files", listed, _ACCOUNT)
         self._gains = KeyedTable(folder / "gains", {**DATED_GAINS, COPIES: "bigint"}, _ACCOUNT)
         self._statuses = KeyedTable(folder / "statuses", _STATUSES, _ACCOUNT)
 
     def derive(self, change: str, landed: DataFrame) -> None:
         on_file = self._files.read(among=landed.select("account_id"), before=change)
-        counted = on_file.unionByName(landed.withColumn("file_count", F.lit(1)))
+        counted = on_file.unionByName(landed.select(*_LISTED, F.lit(1).alias("file_count")))
         self._files.replace(change, latest(counted, FILE_SLOT, UPLOAD_ORDER, summed=["file_count"]))
 
         files = self._files.written_by(change)
-        intake = take_in(files, self.policy)
+        intake = take_in(files, self.landing.read(among=files_to_read(files)), self.policy)
         concurrently(
             self.folder.spark,
             partial(self._gains.replace, change, intake.gains, intake.statuses),

@@ -93,6 +93,19 @@ def stated(symbol, quantity, buy_value, sell_value, account=1) -> dict:
     }
 
 
+def revision(revision_id, symbol, day, kind="upsert", **amounts) -> dict:
+    """A revision of account 1's short-term statement, decided and received at midnight."""
+    times = dict.fromkeys(("revised_at", "received_at"), datetime.fromisoformat(day))
+    entry = {"account_id": 1, "term": "short_term", "symbol": symbol}
+    return {"revision_id": revision_id, **entry, "change_kind": kind, **amounts, **times}
+
+
+def upload(file_id, kind, text, account=1) -> dict:
+    """An uploaded file. All have the same time, so a higher id makes a later version."""
+    place = {"file_id": file_id, "account_id": account, "file_kind": kind}
+    return {**place, "uploaded_at": datetime(2025, 5, 1), "file_text": text}
+
+
 def _sometimes(random: Random, usual, odd: list, chance: float = 0.06):
     return random.choice(odd) if random.random() < chance else usual
 

@@ -54,3 +54,11 @@ def write_exports(folder) -> list[str]:
         ]
         path.write_text("\n".join([header, *lines]))
     return [str(path) for path in paths]
+
+
+def book_options(paths) -> list[str]:
+    """The three files as command-line options."""
+    return [
+        f"{option}={path}"
+        for option, path in zip(("--tradebook", "--short-term", "--long-term"), paths)
+    ]

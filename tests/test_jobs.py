@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and how they behave when repeated, stopped or failing."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,27 +12,20 @@ from gainsmith.jobs.cleaning import store_clean_trades
 from gainsmith.jobs.gains_store import GainsStore
 from gainsmith.jobs.statement_store import StatementStore
 from gainsmith.operators.documents import document_parts, whole_documents
-from gainsmith.operators.statements import tagged
+from gainsmith.operators.statements import as_of, revised, tagged
 from gainsmith.plans.definitions import sql_definition
 from gainsmith.plans.inputs import load_statements
 from gainsmith.sources.folders import Folder
 from gainsmith.sources.tables import BookLocations, Books, load, table_path
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import stated, trade, write_folder
-from tests.one_investor import write_exports
+from tests.one_investor import book_options, write_exports
 
 
 def contents(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def book_options(paths):
-    return [
-        f"{option}={path}"
-        for option, path in zip(("--tradebook", "--short-term", "--long-term"), paths)
-    ]
-
-
 def test_one_investor_publishes_from_their_exports(spark, tmp_path, capsys):
     command = [
         "publish",
@@ -44,16 +38,13 @@ def test_one_investor_publishes_from_their_exports(spark, tmp_path, capsys):
     (first,) = tmp_path.glob("out/current/gains/*.csv")
     lines = first.read_text().splitlines()
     assert (
-        lines[0]
-        == "account_id,Symbol,Quantity,Buy Value,Sell Value,Realized P&L,trade_date,date_group,type"
+        lines[0] == "Symbol,Quantity,Buy Value,Sell Value,Realized P&L,trade_date,date_group,type"
     )
     assert len(lines) == 13 and "36.36" in capsys.readouterr().out
 
     assert cli.main([*command, "--unchecked", "--policy=half-even"]) == 0
     (second,) = tmp_path.glob("out/current/gains/*.csv")
-    assert second.read_text().startswith(
-        "account_id,symbol,quantity,buy value,sell value,realized p&l,"
-    )
+    assert second.read_text().startswith("symbol,quantity,buy value,sell value,realized p&l,")
     (kept,) = tmp_path.glob("out/history/*/gains/*.csv")
     assert kept.read_text().splitlines() == lines
 
@@ -74,6 +65,34 @@ def test_every_stage_is_stored_from_all_text_inputs(spark, tmp_path, store):
     }
 
 
+def test_buckets_and_totals_come_back_sorted_from_several_files(spark, settings, sample_dir, store):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = publishing.publish_stages(spark, BookLocations.in_folder(sample_dir), store.path)
+    for name, width in (("buckets", 3), ("symbol_totals", 2)):
+        rows = stored.table(name)
+        keys = [row[:width] for row in rows.collect()]
+        assert len(rows.inputFiles()) > 1 and keys == rows_of(keys)
+
+
+def test_a_command_leaves_no_working_tables(spark, awkward_dir):
+    tables = lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("table-*"))
+    earlier = tables()
+    assert cli.main(["query", "fifo_lot_gains_adjusted", f"--data={awkward_dir}"]) == 0
+    assert tables() == earlier
+
+
+def test_the_statements_can_be_shown_as_they_stood_at_any_time(spark, awkward, awkward_dir, store):
+    issued = load_statements(spark, awkward_dir)
+    revisions = load(spark, awkward_dir, "statement_revisions")
+    times = sorted({row["revised_at"] for row in awkward["statement_revisions"]})
+    command = ["history", f"--data={awkward_dir}", f"--output={store.path}", f"--at={times[0]}"]
+    assert cli.main(command) == 0
+    history = publishing.Publication(store / "current").table(publishing.HISTORY)
+    for moment in (times[0] - timedelta(seconds=1), times[0], times[-1]):
+        decided = revisions.where(f"revised_at <= timestamp_ntz '{moment}'")
+        assert_same_rows(as_of(history, moment), revised(issued, decided))
+
+
 def test_failing_accounts_are_withheld_from_rows_and_reports(spark, awkward_dir, store):
     published = publishing.publish_gains(spark, BookLocations.in_folder(awkward_dir), store.path)
     assert assert_matches_sql(

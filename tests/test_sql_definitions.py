@@ -18,6 +18,7 @@ OPEN_ENDED = {
     "estimate_missing_buy_values",
     "learn_sale_period",
     "match_sale_subsets",
+    "money_weighted_returns",
     "score_statement_anomalies",
 }
 STREAM_RESULTS = {
@@ -61,6 +62,7 @@ def test_on_sample_data(spark, sample_dir, name):
         "open_lots_valuation",
         "render_account_files",
         "split_sales_by_term",
+        "statement_history",
     ],
 )
 def test_with_groups_split_into_blocks(spark, settings, awkward_dir, name):
@@ -76,6 +78,7 @@ def test_with_groups_split_into_blocks(spark, settings, awkward_dir, name):
         "clean_trades",
         "preview_sorted_gains",
         "publish_gains_from_files",
+        "publish_investor_files",
         "publish_validated_gains",
         "refresh_gains_late_trades",
         "resume_branch_exports",

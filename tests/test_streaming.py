@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, whatever the order of input and wherever they fail."""
 
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gainsmith import cli
+from gainsmith.operators.statements import tagged
 from gainsmith.plans.definitions import sql_definition
 from gainsmith.plans.inputs import load_statements
 from gainsmith.sources.keyed_table import KeyedTable
@@ -17,7 +19,7 @@ from gainsmith.streaming.intake import FileIntake
 from gainsmith.streaming.revisions import RevisedYearTax
 from gainsmith.streaming.trades import CleanTrades, FifoTax
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.made_up import arrow_table, stated, trade, write_folder
+from tests.made_up import arrow_table, revision, stated, trade, upload, write_folder
 
 
 def deliver(inbox, name, table, rows):
@@ -25,6 +27,12 @@ def deliver(inbox, name, table, rows):
     pq.write_table(arrow_table(table, rows), inbox / f"{name}.parquet")
 
 
+def feed(job, inbox, name, rows):
+    deliver(inbox, name, job.table, rows)
+    arrivals = read_feed(job.folder.spark, str(inbox), job.table)
+    job.start(arrivals, availableNow=True).awaitTermination()
+
+
 @pytest.fixture
 def run_with_failure(spark, awkward, tmp_path, monkeypatch):
     """Stream a table in random order, dying once just after the second batch wrote one table."""
@@ -72,6 +80,59 @@ def test_clean_trades(run_with_failure, store, awkward, awkward_dir):
     assert_same_rows(accounted_for, {(row["trade_id"],) for row in awkward["tradebook"]})
 
 
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0, 0]]])
+def test_a_corrected_row_is_quarantined_however_it_arrives(store, tmp_path, batches):
+    versions = [
+        trade("A", "buy", "2024-05-02", 1, price, trade_id=1, received_at=datetime(2024, 5, day))
+        for day, price in ((2, 0), (3, 10))
+    ]
+    job = CleanTrades(store)
+    for number, batch in enumerate(batches):
+        feed(job, tmp_path / "inbox", number, [versions[at] for at in batch])
+    assert_same_rows(job.quarantine().select("price", "reason"), [(0, "bad_price")])
+    assert_same_rows(job.result().select("price"), [(10,)])
+
+
+def test_lots_roll_forward_and_are_replayed_only_for_a_late_or_corrected_trade(
+    store, tmp_path, records_read
+):
+    closed = [trade("A", side, "2024-04-02", 1, 10) for side in ["buy", "sell"] * 10_000]
+    held = trade("A", "buy", "2024-05-02", 5, 10)
+    moved = held | {"symbol": "B", "received_at": datetime(2025, 2, 1)}
+    steps = [
+        (trade("A", "sell", "2024-08-01", 2, 30), False, [(1, 40)]),
+        (trade("A", "sell", "2024-08-02", 9, 20), False, [(2, 70)]),
+        (trade("A", "buy", "2024-05-01", 1, 4), True, [(3, 86)]),
+        (moved, True, [(1, 26)]),
+    ]
+    job, inbox = FifoTax(store), tmp_path / "inbox"
+    feed(job, inbox, "history", [*closed, held])
+    for number, (row, replays, expected) in enumerate(steps):
+        read = records_read(lambda: feed(job, inbox, number, [row]))
+        assert read > len(closed) if replays else read < len(closed) / 10
+        after = job.result().where("date_group LIKE 'After%'")
+        assert_same_rows(after.select("lot_count", "net"), expected)
+
+
+@pytest.mark.parametrize("job_type", [FifoTax, DailySells, DatedGains, RevisedYearTax, FileIntake])
+def test_a_batch_of_one_row_reads_under_a_tenth_of_the_store(
+    store, table, tmp_path, records_read, job_type
+):
+    accounts, executed = range(-10_000, 10_000), datetime(2024, 12, 31, 12)
+    sell = lambda account: trade("A", "sell", "2024-12-31", 1, 10, account, executed_at=executed)
+    rows = {
+        "tradebook": [*map(sell, accounts), sell(1)],
+        "broker_files": [upload(n, "tradebook", "", at) for n, at in enumerate([*accounts, 1])],
+        "statement_revisions": [revision(1, "A", "2025-04-01"), revision(2, "A", "2025-04-02")],
+    }[job_type.table]
+    issued = table("short_term_statement", [stated("A", 1, 5, 10, account) for account in accounts])
+    needs_statements = job_type in (DatedGains, RevisedYearTax)
+    job = job_type(store, tagged(issued, issued.limit(0))) if needs_statements else job_type(store)
+    feed(job, tmp_path / "inbox", "history", rows[:-1])
+    read = records_read(lambda: feed(job, tmp_path / "inbox", "one", rows[-1:]))
+    assert 0 < read < len(accounts) / 10
+
+
 def test_lot_tax(run_with_failure, store, awkward_dir):
     job = run_with_failure(FifoTax(store), "lot_totals")
     assert_matches_sql(job.result(), sql_definition("lot_tax"), awkward_dir)
