@@ -5,6 +5,7 @@ longest first (Pouransari et al., 2024). Every piece is one sequence, and pieces
 form a bucket. So no sequence crosses documents, none is padded and no token is dropped.
 """
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -36,6 +37,8 @@ class _Encoder:
     """A tokenizer that remembers the words it has seen, where that cannot change its result."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
@@ -66,6 +69,7 @@ class _Encoder:
             pa.concat_arrays([self.words, new]),
             pa.concat_arrays([self.ids, self._tokenize(new)]),
         )
+        pa.default_memory_pool().release_unused()
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
