@@ -120,12 +120,15 @@ class Packets:
 
 
 def _relayed(rows: DataFrame, packets: Packets, hop: int, lanes: int) -> DataFrame:
-    """Merge the packets of each route, in lanes the size of a target, and split them further."""
+    """Merge the packets of each route, in lanes the size of a target, and split them further.
+
+    Lanes go by the sending task, so a record takes the same way when a lost task is run again.
+    """
 
     def repack(group: pa.Table) -> pa.Table:
         return pa.table(packets.pack(packets.unpack(group), hop + 1))
 
-    in_lanes = rows.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(lanes)))
+    in_lanes = rows.withColumn("lane", F.spark_partition_id() % lanes)
     return in_lanes.groupBy("route", "lane").applyInArrow(repack, PACKETS)
 
 

@@ -71,7 +71,8 @@ def _hashed_windows(docs: DataFrame, width: int, windows: Packets) -> DataFrame:
                 )
             )
 
-    return docs.mapInArrow(send, PACKETS)
+    # A lost task must form the same batches when it is run again, whatever order its rows come in.
+    return docs.sortWithinPartitions("doc_id", "text").mapInArrow(send, PACKETS)
 
 
 def _repeated_windows(hashed: DataFrame, windows: Packets, places: Packets) -> DataFrame:
