@@ -2,30 +2,28 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to
 the session's shared folder and read again, so a lost executor never repeats an earlier stage.
-The two classifiers learn from the ``labels`` table of the data folder.
+The two classifiers learn from the data folder's ``labels`` and the ``documents`` that they mark.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainsmith.llm import queries
-from gainsmith.llm.labels import in_fold
 from gainsmith.llm.minhash import MinHash, drop_near_duplicates
 from gainsmith.llm.packing import pack_by_powers_of_two
-from gainsmith.llm.quality import fit_quality_model, quality_score
+from gainsmith.llm.quality import quality_score
 from gainsmith.llm.shuffles import stored
 from gainsmith.llm.substrings import without_repeated_passages
-from gainsmith.llm.toxicity import fit_lexicon, toxicity_score
+from gainsmith.llm.toxicity import toxicity_score
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the quality classifier accepts, unchanged.
 
-    Each row is judged by its whole text alone, a null text as an empty one. Unless the labels of
-    these documents show both classes, there is nothing to reject by and every row stays.
+    Each row is judged by its whole text alone, a null text as an empty one. Unless the labels show
+    both classes, there is nothing to reject by and every row stays.
     """
-    labels = queries.corpus_table(spark, sf_dir, "labels")
-    model = fit_quality_model(docs, labels.where(~in_fold(*queries.QUALITY_HOLD_OUT)))
+    model = queries.learned_quality_model(spark, sf_dir)
     return docs.where(quality_score(model) >= queries.GOOD_FROM) if model.discriminates else docs
 
 
@@ -33,10 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the toxicity lexicon accepts, unchanged.
 
     Each row is judged by its whole text alone. Null and empty texts stay, and so does every row
-    if none of these documents is labelled toxic.
+    if no document is labelled toxic.
     """
-    labels = queries.corpus_table(spark, sf_dir, "labels")
-    lexicon = fit_lexicon(docs, labels.where(~in_fold(*queries.TOXICITY_HOLD_OUT)))
+    lexicon = queries.learned_lexicon(spark, sf_dir)
     return docs.where(toxicity_score(lexicon) < queries.TOXIC_FROM)
 
 

@@ -13,11 +13,11 @@ from gainsmith.llm.minhash import MinHash, near_duplicate_groups
 from gainsmith.llm.neighbours import build_index, calibrate, search
 from gainsmith.llm.packing import pack_by_powers_of_two
 from gainsmith.llm.piece_lattice import PieceModel
-from gainsmith.llm.quality import fit_quality_model, quality_score
+from gainsmith.llm.quality import QualityModel, fit_quality_model, quality_score
 from gainsmith.llm.sentence_pieces import decoded, encode_documents
 from gainsmith.llm.similar_vectors import similar_vector_groups
 from gainsmith.llm.substrings import cut_repeated_passages
-from gainsmith.llm.toxicity import fit_lexicon, toxicity_score
+from gainsmith.llm.toxicity import Lexicon, fit_lexicon, toxicity_score
 from gainsmith.sources.tables import table_path
 
 # The scores from which a text counts as toxic, and as good.
@@ -48,17 +48,28 @@ def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon of a data folder's labelled documents, less the held-out fifth."""
+    labels = corpus_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
+    return fit_lexicon(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def learned_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a data folder's labelled documents, less the held-out quarter."""
+    labels = corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
+    return fit_quality_model(corpus_table(spark, data_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a lexicon learned from four fifths of the labels."""
+    """Score every document with the :func:`learned_lexicon`."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLD_OUT)
-    lexicon = fit_lexicon(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(docs, held_out, toxicity_score(lexicon), TOXIC_FROM)
+    return _verdicts(docs, held_out, toxicity_score(learned_lexicon(spark, data_dir)), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a discriminant learned from three quarters of the labels."""
+    """Score every document with the :func:`learned_quality_model`."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLD_OUT)
-    model = fit_quality_model(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    model = learned_quality_model(spark, data_dir)
     return _verdicts(docs, held_out, quality_score(model), GOOD_FROM)
 
 
