@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainsmith.llm.arrays import lists, matrix_rows, mix, run_sums, text_slices
+from gainsmith.llm.arrays import lists, matrix_rows, mix, run_sums, scaled, text_slices
 from gainsmith.llm.components import connected_components, with_component
 from gainsmith.llm.shuffles import stored
 from gainsmith.llm.words import Words, shingle_sets
@@ -31,6 +31,7 @@ from gainsmith.workspace import task_count
 _EMPTY_BIN = np.uint64(2**64 - 1)
 _SHINGLES_PER_CELL = 4_000_000
 _HUB_GROWTH = 64
+_PARITY_WORDS = 32
 
 Size = int | Column
 
@@ -113,9 +114,8 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(
-        sketch, "doc_id long, n_shingles long, digest_low long, digest_high long, buckets array<long>"
-    )
+    schema = "doc_id long, n_shingles long, digest_low long, digest_high long, buckets array<long>"
+    return docs.mapInArrow(sketch, schema)
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -165,24 +165,41 @@ def _confirmed(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     return stored(pairs.applyInArrow(confirm, "doc_id long, hub long"))
 
 
-def _with_shareable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Add ``shareable``, a limit on the shingles that a member shares with other components.
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bitmap per set in which each shingle flips one bit.
 
-    Members that this limit keeps from linking with even the smallest set of their bucket leave
-    it. That settles, in linear time and without losing a link, the large buckets that a common
-    passage makes and the stragglers around a large group of near copies.
+    Shared shingles cancel, so two sets differ in at least as many shingles as their bitmaps do in
+    bits (Sandes et al., 2020).
     """
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    bits = scaled(shingles, 64 * _PARITY_WORDS)
+    bitmaps = np.zeros((len(offsets) - 1, _PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(bitmaps.ravel(), rows * _PARITY_WORDS + bits // 64, 1 << bits % 64)
+    return bitmaps
+
 
-    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_bounds(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add each member's ``parity`` bitmap, and how many shingles are ``shareable`` at most.
+
+    A shingle is not shareable if no other component has it. Members that this keeps from linking
+    with even the smallest set of their bucket leave it. That empties, in linear time and without
+    losing a link, the large buckets that a common passage makes.
+    """
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, offsets = minhash.shingles(batch["text"])
-            column = lists(shingles.view(np.int64), offsets)
-            yield batch.drop_columns("text").append_column("shingles", column)
+            yield (
+                batch.drop_columns("text")
+                .append_column("shingles", lists(shingles.view(np.int64), offsets))
+                .append_column("parity", matrix_rows(_parities(shingles, offsets)))
+            )
 
+    wanted = lookup(members.select("doc_id", "component_id").distinct(), texts, ["doc_id"], "inner")
+    schema = "doc_id long, component_id long, shingles array<long>, parity array<long>"
+    sets = stored(wanted.mapInArrow(with_sets, schema))
     private = (
-        lookup(members.select("doc_id", "component_id").distinct(), texts, ["doc_id"], "inner")
-        .mapInArrow(with_shingles, "doc_id long, component_id long, shingles array<long>")
-        .select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
+        sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(
             (F.min("component_id") == F.max("component_id")).alias("is_private"),
@@ -193,14 +210,30 @@ def _with_shareable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         .groupBy("doc_id")
         .agg(F.count("*").alias("private"))
     )
+    bounds = sets.select("doc_id", "parity").join(private, "doc_id", "left")
+    best_partner = F.greatest("smallest_set", "shareable")
     return (
-        lookup(members, private, ["doc_id"])
+        lookup(members, bounds, ["doc_id"], "inner")
         .withColumn("shareable", F.col("n_shingles") - F.coalesce("private", F.lit(0)))
-        .where(
-            minhash.links(
-                F.col("shareable"), F.col("n_shingles"), F.greatest("smallest_set", "shareable")
-            )
-        )
+        .where(minhash.links(F.col("shareable"), F.col("n_shingles"), best_partner))
+    )
+
+
+def _further_stars(members: DataFrame, hubs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The edges from hubs to members of other components that neither exact bound rules out."""
+    renamed = {"doc_id": "hub", "n_shingles": "hub_shingles"} | {
+        name: f"hub_{name}" for name in ("shareable", "parity", "component_id")
+    }
+    differing = F.expr(
+        " + ".join(f"bit_count(parity[{at}] ^ hub_parity[{at}])" for at in range(_PARITY_WORDS))
+    )
+    sizes = F.col("n_shingles"), F.col("hub_shingles")
+    hubs = hubs.select("bucket", *renamed).withColumnsRenamed(renamed)
+    return (
+        lookup(members, hubs, ["bucket"], "inner")
+        .where("component_id != hub_component_id")
+        .where(minhash.links(F.least("shareable", "hub_shareable"), *sizes))
+        .where(minhash.links(F.shiftright(sum(sizes) - differing, 1), *sizes))
     )
 
 
@@ -233,8 +266,8 @@ def _components(originals: DataFrame, docs: DataFrame, minhash: MinHash) -> Data
     unsettled = _in_open_buckets(leaves.select("bucket", "doc_id", "n_shingles"), components)
     if unsettled.isEmpty():
         return components
-    columns = ["bucket", "doc_id", "n_shingles", "shareable"]
-    unsettled = _with_shareable(unsettled, texts, minhash)
+    columns = ["bucket", "doc_id", "n_shingles", "shareable", "parity"]
+    unsettled = _with_bounds(unsettled, texts, minhash)
     for step in itertools.count(1):
         unsettled = _in_open_buckets(unsettled.select(columns), components)
         if unsettled.isEmpty():
@@ -245,12 +278,7 @@ def _components(originals: DataFrame, docs: DataFrame, minhash: MinHash) -> Data
             (F.col("component_id") != F.col("largest"))
             & (draw * F.col("outsiders") < _HUB_GROWTH**step)
         )
-        hubs = unsettled.where(is_hub).select(*columns, "component_id")
-        hubs = hubs.toDF("bucket", "hub", "hub_shingles", "hub_shareable", "hub_component")
-        may_link = (F.col("component_id") != F.col("hub_component")) & minhash.links(
-            F.least("shareable", "hub_shareable"), F.col("n_shingles"), F.col("hub_shingles")
-        )
-        edges = lookup(unsettled, hubs, ["bucket"], "inner").where(may_link)
+        edges = _further_stars(unsettled, unsettled.where(is_hub), minhash)
         links = _confirmed(edges, texts, minhash)
         if not links.isEmpty():
             components = connected_components(links.union(components))
