@@ -2,13 +2,15 @@
 
 Each row is measured by several deviations. Their distributions are learned per asset class and
 term as histograms, and a deviation's surprise is the negative log of the share of peers that
-deviate at least as much. The score is the sum, as in tail-probability outlier detection (Li et
-al., "ECOD", 2022). Training is a few sums, so it covers all rows, and every score has a cause.
+deviate at least as much, as in tail-probability outlier detection (Li et al., "ECOD", 2022). The
+score is their soft maximum, since a defect shows in one deviation and a sum would drown it in the
+others. Training is a few sums, so it covers all rows, and every score has a cause.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gainsmith.functions.money import value_of
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.positions import is_sell
 from gainsmith.operators.running import Groups, sum_of, within_groups
@@ -23,6 +25,8 @@ _SIGNALS = (
     "price_vs_peers",
     "return_vs_peers",
     "arithmetic",
+    "proceeds_vs_trades",
+    "repeats",
 )
 # Relative deviations below this are rounding. Each further bin is twice as wide as the last.
 _NOISE = 1e-4
@@ -41,13 +45,13 @@ def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame
     sold = trades.where(is_sell()).select(
         *POSITION,
         F.col("quantity").alias("sold"),
-        (F.col("price") * F.col("quantity")).alias("proceeds"),
+        value_of(F.col("quantity"), F.col("price")).alias("proceeds"),
     )
     positions = (
-        statements.select(*POSITION, F.col("quantity").alias("stated"))
+        statements.selectExpr(*POSITION, "quantity AS stated", "sell_value AS claimed")
         .unionByName(sold, allowMissingColumns=True)
         .groupBy(*POSITION)
-        .agg(*(F.sum(name).alias(name) for name in ("stated", "sold", "proceeds")))
+        .agg(*(F.sum(name).alias(name) for name in ("stated", "claimed", "sold", "proceeds")))
     )
     usual = statements.groupBy("symbol", "type").agg(
         F.avg(unit_price).alias("usual_price"), F.avg(log_return).alias("usual_return")
@@ -59,6 +63,9 @@ def _deviations(statements: DataFrame, trades: DataFrame, instruments: DataFrame
         unit_price - F.col("usual_price"),
         log_return - F.col("usual_return"),
         slip.cast("double") / F.greatest(F.abs("sell_value"), F.lit(1)),
+        # Where the units agree, so should the money, to the cent and whatever its size.
+        F.expr("if(stated = sold, round(claimed - proceeds, 2), 0)"),
+        F.col("row_count") - 1,
     )
     bins = (F.floor(F.log2(1 + F.abs(deviation) / _NOISE)) for deviation in deviations)
     rows = lookup(lookup(rows, positions, POSITION), usual, ["symbol", "type"])
@@ -112,7 +119,7 @@ def score_anomalies(statements: DataFrame, trades: DataFrame, instruments: DataF
     scored = lookup(rows, _surprises(rows), _PEERS).select(
         *_ROW,
         "row_count",
-        F.round(sum(surprises.values()), 6).alias("anomaly_score"),
+        F.round(F.log(sum(map(F.exp, surprises.values()))), 6).alias("anomaly_score"),
         F.greatest(*causes)["name"].alias("main_signal"),
     )
 

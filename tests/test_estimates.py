@@ -21,7 +21,7 @@ from gainsmith.plans.definitions import sql_definition
 from gainsmith.plans.estimates import queries
 from gainsmith.plans.inputs import load_matching, load_statements
 from gainsmith.policy import ENACTED
-from gainsmith.sources.tables import Books, load
+from gainsmith.sources.tables import Books, load, table_path
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import cents, stated, trade
 
@@ -214,3 +214,14 @@ def test_every_statement_row_is_scored_and_ranked(spark, awkward_dir):
         )
         assert ranks == tuple(range(1, len(ranks) + 1))
         assert list(scores) == sorted(scores, reverse=True) and all(map(isfinite, scores))
+
+
+def test_the_ranking_puts_first_what_auditors_found_defective(spark, sample_dir):
+    entry = ["account_id", "type", "symbol"]
+    scored = queries.score_statement_anomalies(spark, sample_dir)
+    scores = scored.groupBy(entry).max("anomaly_score")
+    audits = spark.read.parquet(table_path(sample_dir, "statement_audits"))
+    rows = audits.withColumnRenamed("term", "type").dropna().join(scores, entry).collect()
+    defective = np.array([row[-1] for row in rows if row.finding != "sound"])
+    sound = np.array([row[-1] for row in rows if row.finding == "sound"])
+    assert (defective[:, None] > sound).mean() >= 0.85
