@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to
 the session's shared folder and read again, so a lost executor never repeats an earlier stage.
 The two classifiers learn from the data folder's ``labels`` and the ``documents`` that they mark.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from gainsmith.llm import queries
 from gainsmith.llm.minhash import MinHash, drop_near_duplicates
 from gainsmith.llm.packing import pack_by_powers_of_two
 from gainsmith.llm.quality import quality_score
-from gainsmith.llm.shuffles import stored
 from gainsmith.llm.substrings import without_repeated_passages
 from gainsmith.llm.toxicity import toxicity_score
+from gainsmith.session import build_session
+from gainsmith.workspace import fresh_folder, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +79,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder. No documents give no sequences."""
     docs = queries.corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = stored(stage(spark, docs, sf_dir))
-    # Packing stores its own result, which a second copy would only repeat.
-    return last(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        path = fresh_folder(spark, name)
+        with scratch_folder(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+    return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write a data folder's training sequences to a new folder, with a subfolder per length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_folder(spark):
+        run(spark, options.data).write.partitionBy("length").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 """The stages in order, on a made-up corpus with planted junk, insults, copies and passages."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -28,8 +29,9 @@ def write_corpus(spark, folder, rows, marks):
 @pytest.fixture(scope="module")
 def texts():
     random = Random(1)
-    length = lambda: int(2 ** random.uniform(0, 11))
+    length = lambda: int(2 ** random.uniform(1, 11))
     texts = [prose(random, 300), prose(random, 60), *(prose(random, length()) for _ in CLEAN[2:])]
+    assert len(set(texts)) == len(CLEAN)
     texts += [junk(random, 40 + length()) for _ in JUNK]
     texts += [with_insults(random, prose(random, 20 + length()), INSULTS) for _ in TOXIC]
     texts += [texts[0], texts[0] + " One more.", f"{prose(random, 80)}\n{texts[1]}"]
@@ -61,7 +63,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tex
     assert np.frombuffer(quoting, "<u4").tolist() == tokenizer.encode(expected[QUOTING]).ids + [2]
 
 
-@pytest.mark.parametrize(("rows", "kept"), [([], []), ([(1, "a"), (2, "A"), (3, None)], [1, 3])])
-def test_a_whole_run_without_labels(spark, tmp_path, rows, kept):
-    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
-    assert sorted(piece.doc_id for piece in pieces.collect()) == kept
+def test_a_whole_run_without_labels_leaves_only_its_output(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, [(1, "a"), (2, "A"), (3, None)], [])
+    working_files = lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+    earlier = working_files()
+    corpus_pipeline.main([data_dir, f"{tmp_path}/out"])
+    sequences = spark.read.parquet(f"{tmp_path}/out").select("doc_id", "length")
+    assert sorted(sequences.collect()) == [(1, 2), (3, 1)] and working_files() == earlier
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
