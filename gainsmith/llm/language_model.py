@@ -20,7 +20,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainsmith.llm.arrays import matrix_rows, mix, offsets_of, run_sums, scaled, text_slices
+from gainsmith.llm.arrays import (
+    SLICE_BYTES,
+    matrix_rows,
+    mix,
+    offsets_of,
+    run_sums,
+    scaled,
+    text_slices,
+)
 from gainsmith.llm.shuffles import (
     PACKETS,
     Packets,
@@ -60,7 +68,7 @@ class _Totals:
     vocabulary: int
 
 
-def _token_blocks(docs: DataFrame) -> DataFrame:
+def _token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """A few megabytes of texts per row, as their distinct words and each token's place in them."""
 
     def block(batch: pa.RecordBatch, is_deleted: bool) -> pa.RecordBatch:
@@ -85,7 +93,8 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for is_deleted in (False, True):
-                for part in text_slices([batch.filter(pc.equal(batch["is_deleted"], is_deleted))]):
+                alike = batch.filter(pc.equal(batch["is_deleted"], is_deleted))
+                for part in text_slices([alike], block_bytes):
                     yield block(part, is_deleted)
 
     return docs.mapInArrow(blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
@@ -259,14 +268,19 @@ def _learn_weights(
 
 
 def interpolated_scores(
-    docs: DataFrame, trains: Column, order: int = 3, deleted_share: float = 0.1
+    docs: DataFrame,
+    trains: Column,
+    order: int = 3,
+    deleted_share: float = 0.1,
+    block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Score every text with a model of the texts for which ``trains`` holds.
 
     Tokens are the words with A-Z in lower case, and one end token. Per row there are ``doc_id``,
     ``trains``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``score`` (the
     log10 probability) and ``base_score`` (the same under an add-one unigram model). The weights are
-    learned on ``deleted_share`` of the training texts; scores use the counts of all of them.
+    learned on ``deleted_share`` of the training texts; scores use the counts of all of them. The
+    commonest n-gram costs its bucket 33 bytes per block, so give terabytes of text larger blocks.
 
     Null and empty texts have the end token only. Texts of any length are scored whole. Every row is
     counted and scored by itself, also if its id is null or repeated; a null ``trains`` is false.
@@ -278,7 +292,8 @@ def interpolated_scores(
     trains = F.coalesce(trains, F.lit(False))
     is_deleted = trains & (F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 1000 * deleted_share)
     roles = [trains.alias("trains"), is_deleted.alias("is_deleted")]
-    blocks = stored(_token_blocks(docs.select(F.col("doc_id").cast("long"), "text", *roles)))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *roles)
+    blocks = stored(_token_blocks(docs, block_bytes))
 
     sizes = blocks.selectExpr(
         "count(*) AS blocks",
