@@ -59,8 +59,8 @@ def _balance_sign(flows: Column, rate: Column, noise: float = 0.0) -> Column:
 
     Growth is taken relative to that of the flow which grows most, so that none overflows.
     """
-    reference = F.try_element_at(flows, F.when(rate > 0, -1).otherwise(1))["days"]
-    grown = F.transform(flows, lambda f: f["net"] * F.pow(1 + rate, (f["days"] - reference) / 365))
+    anchor = F.try_element_at(flows, F.when(rate > 0, -1).otherwise(1))["days"]
+    grown = F.transform(flows, lambda f: f["net"] * F.pow(1 + rate, (f["days"] - anchor) / 365))
     balance = F.aggregate(grown, F.lit(0.0), lambda so_far, term: so_far + term)
     if not noise:
         return F.signum(balance)
