@@ -7,6 +7,9 @@ For a unigram model, a path costs the negated sum of its pieces' scores. A BPE m
 sum: it applies the best-ranked merge first, the leftmost on a tie. Its segmentation is therefore
 the path whose merges, sorted by rank and place, come first in dictionary order. That order is kept
 when paths are extended, so the same fold finds it.
+
+Single characters are left out of the fold, which halves its work. A longer piece is charged what
+it costs beyond its characters, and those that the best path leaves uncovered are put in at the end.
 """
 
 import math
@@ -23,9 +26,14 @@ from gainsmith.workspace import task_count
 
 SPACE_MARK = "▁"
 
-# A merge is one number: its rank, and below that its place in the word.
-_PLACES = 1 << 20
-_AFTER_ALL_MERGES = 2**63 - 1
+# A path is a sorted array of keys, each of which packs a rank, a start, a size and an id. Merges
+# have a rank and a start. Pieces follow them under a rank of their own, and one key ends the path.
+_SIZE_SHIFT, _START_SHIFT, _RANK_SHIFT = 20, 32, 44
+_PIECE = (2**19 - 2) << _RANK_SHIFT
+_END_OF_PATH = 2**63 - 1
+_NO_ID = 2**_SIZE_SHIFT - 1
+MAX_WORD_LENGTH = 2**12 - 1
+
 _NORMALISATION_PROBE = " A  ﬁ\té\n"
 _CHARACTERS_PER_TASK = 150_000
 
@@ -74,109 +82,134 @@ class PieceModel:
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges that build a piece from its characters, or None if they never arrive at it."""
-    cuts, merges = list(range(len(piece) + 1)), [0]
+    """The keys of the merges that build a piece, or None if merging never arrives at it.
+
+    A merge that outranks the one which made it possible happens at once. It sorts directly ahead of
+    that one, where its own rank decides between it and others of its kind.
+    """
+    cuts, keys, latest, at_once = list(range(len(piece) + 1)), [], 0, 0
     while len(cuts) > 2:
-        pairs = ((piece[start:end], start, cut) for start, cut, end in zip(cuts, cuts[1:], cuts[2:]))
-        options = [(ranks[pair] * _PLACES + start, cut) for pair, start, cut in pairs if pair in ranks]
+        pairs = ((piece[at:end], at, cut) for at, cut, end in zip(cuts, cuts[1:], cuts[2:]))
+        options = [(ranks[pair], start, cut) for pair, start, cut in pairs if pair in ranks]
         if not options:
             return None
-        merge, cut = min(options)
+        rank, start, cut = min(options)
         cuts.remove(cut)
-        # A merge cannot come before the one that made it possible.
-        merges.append(max(merge, merges[-1]))
-    return merges[1:]
+        if (key := rank << _RANK_SHIFT | start << _START_SHIFT) >= latest:
+            latest, at_once = key, 0
+        else:
+            at_once = max(at_once, rank + 1)
+            key = latest - (1 << _START_SHIFT) + at_once
+        keys.append(key)
+    return keys
 
 
 def _piece_table(model: PieceModel) -> pa.Table:
-    """The pieces with what each adds to a path: a ``cost`` or its ``merges``."""
+    """The pieces, with the ``cost`` and the ``keys`` that each adds to a path if it starts at 0."""
     pieces = model.pieces()
-    if model.is_bpe:
-        rank_of = {score: n for n, score in enumerate(sorted(set(model.scores.values()))[::-1])}
-        ranks = {piece: rank_of[model.scores[piece_id]] for piece, piece_id in pieces.items()}
-        rows = [(piece, piece_id, 0.0, _merges(piece, ranks)) for piece, piece_id in pieces.items()]
-    else:
-        rows = [(piece, piece_id, -model.scores[piece_id], []) for piece, piece_id in pieces.items()]
-    types = dict(piece=pa.string(), id=pa.int32(), cost=pa.float64(), merges=pa.list_(pa.int64()))
-    return pa.table(list(map(list, zip(*rows))), schema=pa.schema(types)).drop_null()
-
-
-def _edges(words: DataFrame, pieces: DataFrame, longest: int, unknown_cost: float) -> DataFrame:
-    """Every piece that occurs in a word, and every single character that is ``unknown``."""
-    substrings = (
+    scores = {piece: model.scores[piece_id] for piece, piece_id in pieces.items()}
+    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    ranks = {piece: rank_of[score] for piece, score in scores.items()}
+    # SentencePiece's penalty for a character without a piece.
+    unknown = min(scores.values()) - 10
+
+    rows = []
+    for piece, piece_id in pieces.items():
+        if model.is_bpe:
+            cost, merges = 0.0, _merges(piece, ranks)
+        else:
+            cost, merges = sum(scores.get(each, unknown) for each in piece) - scores[piece], []
+        if merges is not None:
+            keys = [*merges, _PIECE | len(piece) << _SIZE_SHIFT | piece_id]
+            rows.append({"piece": piece, "id": piece_id, "cost": cost, "keys": keys})
+    return pa.Table.from_pylist(rows)
+
+
+def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """Per word, its longer pieces as ``edges`` by their end, and its ``characters`` as keys."""
+    end, size = F.col("end"), F.col("size")
+    shift = F.shiftleft((end - size).cast("long"), _START_SHIFT)
+    edge = F.struct(end, (end - size).alias("start"), shift.alias("shift"), "cost", "keys")
+    character = _PIECE + shift + F.coalesce("id", F.lit(_NO_ID))
+    return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
-        .withColumn("piece", F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")))
-    )
-    is_known = F.col("id").isNotNull()
-    edge = F.struct(
-        "end",
-        "size",
-        "id",
-        F.coalesce("cost", F.lit(unknown_cost)).alias("cost"),
-        "merges",
-        F.when(~is_known, F.col("piece").cast("binary")).alias("unknown"),
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        .withColumn("piece", F.substring("word", end - size + 1, size))
+        .join(F.broadcast(pieces), "piece", "left")
+        .where(F.isnotnull("id") | (size == 1))
+        .groupBy(words.columns)
+        .agg(
+            F.sort_array(F.collect_list(F.when(size > 1, edge))).alias("edges"),
+            F.collect_list(F.when(size == 1, character)).alias("characters"),
+        )
     )
-    matched = substrings.join(F.broadcast(pieces), "piece", "left")
-    return matched.where(is_known | (F.col("size") == 1)).select(*words.columns, edge.alias("edge"))
+
+
+def _best_pieces(edges: Column) -> Column:
+    """The keys of the pieces on the best path. The fold's state has the best path to each place."""
+
+    def relax(paths: Column, edge: Column) -> Column:
+        reached = F.size(paths)
+        latest, origin = paths[reached - 1], paths[F.least(edge["start"], reached - 1)]
+        keys = F.transform(edge["keys"], lambda key: key + edge["shift"])
+        rival = F.struct(
+            (origin["cost"] + edge["cost"]).alias("cost"),
+            F.sort_array(F.concat(origin["keys"], keys)).alias("keys"),
+        )
+        before_end = (
+            F.when(reached == edge["end"], paths)
+            .when(reached > edge["end"], F.slice(paths, 1, edge["end"]))
+            .otherwise(F.concat(paths, F.array_repeat(latest, edge["end"] - reached)))
+        )
+        return F.concat(before_end, F.array(F.least(latest, rival)))
+
+    empty = F.array(F.struct(F.lit(0.0), F.array(F.lit(_END_OF_PATH))))
+    paths = F.aggregate(edges, empty.cast("array<struct<cost: double, keys: array<long>>>"), relax)
+    best = F.element_at(paths, -1)["keys"]
+    return F.filter(best, lambda key: key.between(_PIECE, _END_OF_PATH - 1))
+
+
+def _field(key: Column, shift: int) -> Column:
+    return F.shiftright(key, shift).bitwiseAND(MAX_WORD_LENGTH)
 
 
 def _fallback_ids(character: Column, model: PieceModel) -> Column:
     if model.first_byte_id is None:
         return F.array(F.lit(model.unknown_id))
-    byte = lambda place: F.conv(F.hex(F.substring(character, place, F.lit(1))), 16, 10).cast("int")
-    places = F.sequence(F.lit(1), F.length(character))
+    data = character.cast("binary")
+    byte = lambda place: F.conv(F.hex(F.substring(data, place, F.lit(1))), 16, 10).cast("int")
+    places = F.sequence(F.lit(1), F.length(data))
     return F.transform(places, lambda place: byte(place) + model.first_byte_id)
 
 
-def _best_path(edges: Column, model: PieceModel, longest: int) -> Column:
-    """The ids along the best path through edges that are sorted by their end, then their size.
+def _ids(pieces: Column, characters: Column, model: PieceModel) -> Column:
+    """The ids of the chosen pieces, and of the characters that they leave uncovered, in order."""
 
-    The state lists the best path to each of the last ``longest`` places, the latest first. The
-    single character that ends at a place opens it; longer edges then compete for it.
-    """
+    def is_uncovered(character: Column) -> Column:
+        distance = lambda piece: _field(character, _START_SHIFT) - _field(piece, _START_SHIFT)
+        covers = lambda piece: F.pmod(distance(piece), MAX_WORD_LENGTH) < _field(piece, _SIZE_SHIFT)
+        return ~F.exists(pieces, covers)
 
-    def path(cost: Column, merges: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), merges.alias("merges"), ids.alias("ids"))
+    def ids_of(key: Column) -> Column:
+        piece_id = key.bitwiseAND(_NO_ID).cast("int")
+        character = F.substring("word", _field(key, _START_SHIFT) + 1, F.lit(1))
+        fallback = _fallback_ids(character, model)
+        return F.when(piece_id != _NO_ID, F.array(piece_id)).otherwise(fallback)
 
-    def step(paths: Column, edge: Column) -> Column:
-        latest, origin, own_id = paths[0], paths[edge["size"]], F.array(edge["id"])
-        fallback = _fallback_ids(edge["unknown"], model)
-        character_ids = F.when(edge["id"].isNotNull(), own_id).otherwise(fallback)
-        opened = path(
-            latest["cost"] + edge["cost"], latest["merges"], F.concat(latest["ids"], character_ids)
-        )
-        merges = F.transform(edge["merges"], lambda merge: merge + (edge["end"] - edge["size"]))
-        rival = path(
-            origin["cost"] + edge["cost"],
-            F.sort_array(F.concat(merges, origin["merges"])),
-            F.concat(origin["ids"], own_id),
-        )
-        return F.when(
-            edge["size"] == 1, F.concat(F.array(opened), F.slice(paths, 1, longest))
-        ).otherwise(F.concat(F.array(F.least(latest, rival)), F.slice(paths, 2, longest)))
-
-    empty = path(F.lit(0.0), F.array(F.lit(_AFTER_ALL_MERGES)), F.array())
-    start = F.array(empty).cast("array<struct<cost: double, merges: array<long>, ids: array<int>>>")
-    return F.aggregate(edges, start, step)[0]["ids"]
+    in_order = F.sort_array(F.concat(pieces, F.filter(characters, is_uncovered)))
+    return F.flatten(F.transform(in_order, ids_of))
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the piece ``ids`` to a table with one row per non-empty ``word``.
+    """Add the piece ``ids`` to distinct values of ``word`` of 1 to 4095 characters.
 
     Words are dealt out before their edges are made, so only the words are shuffled. The piece table
     is broadcast: its size is that of the vocabulary, whatever the corpus.
     """
     spark, table = words.sparkSession, _piece_table(model)
     longest = max(map(len, table["piece"].to_pylist()))
-    # SentencePiece's penalty for a character without a piece.
-    unknown_cost = 0.0 if model.is_bpe else 10 - min(model.scores.values())
     characters = words.select(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(task_count(spark), math.ceil(characters / _CHARACTERS_PER_TASK))
-    pieces = spark.createDataFrame(table)
-    lattices = (
-        _edges(words.repartition(tasks, "word"), pieces, longest, unknown_cost)
-        .groupBy(words.columns)
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
-    return lattices.select(*words.columns, _best_path(F.col("edges"), model, longest).alias("ids"))
+    lattices = _lattices(words.repartition(tasks, "word"), spark.createDataFrame(table), longest)
+    ids = _ids(F.col("pieces"), F.col("characters"), model).alias("ids")
+    return lattices.withColumn("pieces", _best_pieces(F.col("edges"))).select(*words.columns, ids)

@@ -3,27 +3,27 @@
 A text is cut into words wherever no piece of the model could span the cut. Each distinct word of
 the corpus is segmented once, by :mod:`gainsmith.llm.piece_lattice`. The commonest words are then
 broadcast, up to a fixed size, and the others are joined to the documents that have them. So no
-frequent word is ever a join key.
+frequent word is ever a join key. Within a task, a word is looked up by a 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsmith.llm.arrays import lists, offsets_of, ranges, text_slices
-from gainsmith.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
+from gainsmith.llm.piece_lattice import MAX_WORD_LENGTH, SPACE_MARK, PieceModel, segment_words
 from gainsmith.llm.shuffles import stored
+from gainsmith.llm.words import string_hashes
 from gainsmith.operators.joins import lookup
 
-_TEXTS_AT_ONCE = 256
-
 
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
@@ -79,6 +79,23 @@ def _word_counts(docs: DataFrame, splitter: _Splitter) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _by_hash(entries: pa.Table) -> pa.RecordBatch:
+    """Dictionary entries as the sorted ``hash`` of each word, and its ``ids`` in a narrow type."""
+    words, ids = (column.combine_chunks() for column in entries.columns)
+    narrow = pa.from_numpy_dtype(np.min_scalar_type(pc.max(ids.flatten()).as_py() or 0))
+    entries = pa.record_batch({"hash": string_hashes(words), "ids": ids.cast(pa.list_(narrow))})
+    return entries.sort_by("hash")
+
+
+def _ids_in(entries: pa.RecordBatch, hashes: np.ndarray) -> pa.Array:
+    """The ids of the words with some hashes, or null for those that the entries lack."""
+    known = entries["hash"].to_numpy()
+    places = np.searchsorted(known, hashes)
+    is_missing = places == len(known)
+    is_missing[~is_missing] = known[places[~is_missing]] != hashes[~is_missing]
+    return entries["ids"].take(pa.array(places, mask=is_missing)).cast(pa.list_(pa.int32()))
+
+
 def _commonest(dictionary: DataFrame, max_bytes: int) -> pa.RecordBatch:
     """The entries of the most frequent words that together stay within a size."""
     level = F.floor(4 * F.log2("n")).alias("level")
@@ -87,8 +104,7 @@ def _commonest(dictionary: DataFrame, max_bytes: int) -> pa.RecordBatch:
     for reached, added in sorted(dictionary.groupBy(level).agg(size).collect(), reverse=True):
         if (total := total + added) <= max_bytes:
             floor = reached
-    entries = dictionary.where(level >= floor).select("word", "ids").toArrow()
-    return pa.record_batch([column.combine_chunks() for column in entries.columns], entries.schema)
+    return _by_hash(dictionary.where(level >= floor).select("word", "ids").toArrow())
 
 
 def _rare_entries(
@@ -99,8 +115,8 @@ def _rare_entries(
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, offsets = splitter.words(batch["text"])
-            is_rare = _places(words.dictionary, common.value["word"]) < 0
-            at = np.flatnonzero(is_rare[words.indices])
+            is_rare = _ids_in(common.value, string_hashes(words.dictionary)).is_null()
+            at = np.flatnonzero(np.asarray(is_rare)[words.indices])
             keys = batch["key"].take(np.searchsorted(offsets, at, "right") - 1)
             yield pa.record_batch({"key": keys, "word": words.take(at).dictionary_decode()})
 
@@ -109,12 +125,13 @@ def _rare_entries(
     return entries.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("entries"))
 
 
-def _places(distinct: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each of a few distinct words lies among many known ones, or -1."""
-    found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-    places = np.full(len(distinct), -1)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    return places
+def _recoded(texts: pa.Array, codec: Callable[[bytes], bytes]) -> pa.Array:
+    recoded = [text and codec(text) for text in texts.cast(pa.binary()).to_pylist()]
+    return pa.array(recoded, pa.binary())
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    return _recoded(texts, zstandard.ZstdCompressor(level=1).compress)
 
 
 def encode_documents(
@@ -123,13 +140,16 @@ def encode_documents(
     """Per row: ``doc_id``, ``text`` and its piece ``ids``.
 
     The ids are those that SentencePiece itself gives. The exception is a stretch of more than
-    ``max_word_bytes`` without any safe cut, such as one letter repeated: it is segmented in parts of
-    that size, which decode to the same text. As in SentencePiece, U+2581 stands for a space.
+    ``max_word_bytes`` without any safe cut, such as one letter repeated: it is segmented in parts
+    of that size, which decode to the same text. As in SentencePiece, U+2581 stands for a space.
 
-    A null text has null ids and an empty text has none. Texts of any length are encoded whole.
-    Between equally good paths the smaller ids win. Every row is encoded by itself, also if its id is
-    null or repeated. Other columns are ignored. An empty table gives an empty result.
+    A null text has null ids and an empty text has none. Texts of any length are encoded whole. Of
+    equally good paths, the one whose longer pieces start and end first wins. Every row is encoded
+    by itself, also if its id is null or repeated. Other columns are ignored. An empty table gives
+    an empty result.
     """
+    if not 4 <= max_word_bytes <= MAX_WORD_LENGTH - 4:
+        raise ValueError(f"Words must be cut after 4 to {MAX_WORD_LENGTH - 4} bytes")
     splitter = _Splitter.of(model, max_word_bytes)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
@@ -138,18 +158,23 @@ def encode_documents(
     rare = stored(_rare_entries(docs, dictionary, common, splitter))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        decompress = zstandard.ZstdDecompressor().decompress
+        restored = (b.set_column(1, "text", _recoded(b["text"], decompress)) for b in batches)
+        for batch in text_slices(restored):
             words, offsets = splitter.words(batch["text"])
-            own = batch["entries"].flatten()
-            known, their_ids = (
-                pa.concat_arrays([column, own.field(name).cast(column.type)])
-                for name, column in zip(("word", "ids"), common.value.columns)
-            )
-            of_words = their_ids.take(_places(words.dictionary, known)).take(words.indices)
-            ids = lists(of_words.values, of_words.offsets.to_numpy()[offsets])
-            yield batch.select(["doc_id", "text"]).append_column("ids", ids)
-
-    encoded = lookup(docs, rare, ["key"]).mapInArrow(encode, "doc_id long, text string, ids array<int>")
+            hashes = string_hashes(words.dictionary)
+            own = _by_hash(pa.Table.from_struct_array(batch["entries"].flatten()))
+            of_words = pc.coalesce(_ids_in(common.value, hashes), _ids_in(own, hashes))
+            in_order = of_words.take(words.indices)
+            ids = lists(in_order.values, in_order.offsets.to_numpy()[offsets])
+            text = batch["text"].cast(pa.string())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "ids": ids})
+
+    # The texts are most of what is shuffled, and Spark's own codec leaves them a third larger.
+    travelling = docs.withColumn("text", F.arrow_udf(_compressed, "binary")("text"))
+    encoded = lookup(travelling, rare, ["key"]).mapInArrow(
+        encode, "doc_id long, text string, ids array<int>"
+    )
     return encoded.withColumn("ids", F.when(F.col("text").isNotNull(), F.col("ids")))
 
 
@@ -159,17 +184,8 @@ def decoded(model: PieceModel, ids: Column | str = "ids") -> Column:
     A null array gives null and an empty one the empty text. Control ids give nothing. Null ids and
     ids outside the vocabulary read as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
-
-    def decode(rows: pa.Array) -> pa.Array:
-        texts = []
-        for start in range(0, len(rows), _TEXTS_AT_ONCE):
-            some = rows[start : start + _TEXTS_AT_ONCE]
-            found = some.flatten().fill_null(unknown_id).to_numpy()
-            pieces = surfaces.take(np.where((found >= 0) & (found < len(surfaces)), found, unknown_id))
-            offsets = offsets_of(some.value_lengths().fill_null(0).to_numpy())
-            for data in pc.binary_join(lists(pieces, offsets), b"").to_pylist():
-                texts.append(data.removeprefix(b" ").decode(errors="replace"))
-        return pa.array(texts, pa.string(), mask=np.asarray(rows.is_null()))
-
-    return F.arrow_udf(decode, "string")(ids)
+    # A byte piece may be part of a character, so pieces are joined before they are validated.
+    listed = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
+    surfaces = F.transform(ids, lambda piece_id: F.get(listed, piece_id))
+    data = F.unhex(F.array_join(surfaces, "", model.surfaces[model.unknown_id].hex()))
+    return F.regexp_replace(F.make_valid_utf8(data.cast("string")), r"\A ", "")

@@ -10,8 +10,9 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gainsmith.llm.arrays import mix, offsets_of, ranges, run_sums
+from gainsmith.llm.arrays import lists, mix, offsets_of, ranges, run_sums
 
 _CHUNK = 8
 # Odd multipliers, so that their powers can be inverted modulo 2**64.
@@ -58,19 +59,31 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over all of its bytes."""
-        sizes = self.ends - self.starts
-        hashes = mix(self._chunks(self.starts, sizes)) + sizes.view(np.uint64)
-        long = np.flatnonzero(sizes > _CHUNK)
-        further = (sizes[long] - 1) // _CHUNK
-        word, skipped = np.repeat(long, further), ranges(further, 1) * _CHUNK
-        chunks = self._chunks(self.starts[word] + skipped, sizes[word] - skipped)
-        hashes[long] += run_sums(mix(chunks ^ mix(skipped)), offsets_of(further), np.uint64)
-        return mix(hashes)
-
-    def _chunks(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The first eight bytes at most of each stretch of the data, as one integer."""
-        at_every_byte = np.ndarray(len(self.data) - _CHUNK + 1, "<u8", self.data, strides=(1,))
-        return at_every_byte[starts] << (8 * np.maximum(_CHUNK - sizes, 0)).view(np.uint64)
+        return _span_hashes(self.data, self.starts, self.ends - self.starts)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes, eight at a time. The data must end in eight spare bytes."""
+    at_every_byte = np.ndarray(len(data) - _CHUNK + 1, "<u8", data, strides=(1,))
+
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return at_every_byte[at] << (8 * np.maximum(_CHUNK - left, 0)).view(np.uint64)
+
+    hashes = mix(chunks(starts, sizes)) + sizes.view(np.uint64)
+    long = np.flatnonzero(sizes > _CHUNK)
+    further = (sizes[long] - 1) // _CHUNK
+    span, skipped = np.repeat(long, further), ranges(further, 1) * _CHUNK
+    later = chunks(starts[span] + skipped, sizes[span] - skipped)
+    hashes[long] += run_sums(mix(later ^ mix(skipped)), offsets_of(further), np.uint64)
+    return mix(hashes)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some non-empty strings."""
+    sizes = pc.binary_length(strings).to_numpy().astype(np.int64)
+    joined = pc.binary_join(lists(strings.cast(pa.binary()), np.array([0, len(strings)])), b"")
+    data = np.frombuffer(joined[0].as_py() + bytes(_CHUNK), np.uint8)
+    return _span_hashes(data, offsets_of(sizes)[:-1], sizes)
 
 
 def _powers(base: int, count: int) -> np.ndarray:

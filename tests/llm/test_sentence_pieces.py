@@ -1,5 +1,6 @@
 """The lattice encoder against the SentencePiece library and brute force, and its round trip."""
 
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -49,7 +50,7 @@ def test_stretches_without_a_safe_cut_still_round_trip(spark, model):
     assert_same_rows(encoded.select("doc_id", decoded(model)), rows)
 
 
-def test_unigram_paths_are_the_most_probable_and_ties_go_to_smaller_ids(spark):
+def test_unigram_paths_are_the_most_probable_and_ties_go_to_earlier_pieces(spark):
     random = Random(2)
     pieces = ["?", "a", "b", "ab", "ba", "aa", "aba", "bab", "abab"]
     scores = {piece_id: -random.randint(2, 9) / 2 for piece_id in range(1, len(pieces))}
@@ -63,8 +64,15 @@ def test_unigram_paths_are_the_most_probable_and_ties_go_to_smaller_ids(spark):
                 for cost, ids in paths(word.removeprefix(pieces[piece_id])):
                     yield cost - scores[piece_id], [piece_id, *ids]
 
+    def preference(path):
+        cost, ids = path
+        ends = accumulate(len(pieces[piece_id]) for piece_id in ids)
+        spans = [(end - len(pieces[piece_id]), end) for piece_id, end in zip(ids, ends)]
+        return cost, [span for span in spans if span[1] - span[0] > 1] + [(99, 99)]
+
     words = {"".join(random.choices("ab", k=random.randint(1, 11))) for _ in range(150)}
-    expected = [*((word, min(paths(word))[1]) for word in words), ("aéb", [1, 0, 2])]
+    expected = [(word, min(paths(word), key=preference)[1]) for word in words]
+    expected.append(("aéb", [1, 0, 2]))
     table = spark.createDataFrame([(word,) for word, _ in expected], "word string")
     assert_same_rows(segment_words(table, model), expected)
     assert encode_documents(documents(spark, []), model).count() == 0
