@@ -126,6 +126,7 @@ def _answers(blocks: DataFrame, order: int, questions: Packets, answers: Packets
 
     ``distinct`` sums to the number of different n-grams in the training texts. A block asks about
     an n-gram once however often it has it, and n-grams that were never counted get no answer.
+    The commonest n-grams are in every block, so a bucket is unpacked only a chunk at a time.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,23 +147,28 @@ def _answers(blocks: DataFrame, order: int, questions: Packets, answers: Packets
                 )
             )
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        asked = questions.unpack(bucket)
-        _, gram = np.unique(asked["gram"], return_inverse=True)
-        total = np.bincount(gram, asked["count"])
-        kept = np.bincount(gram, asked["count"] * ~asked["is_deleted"])
-        known = np.flatnonzero(total[gram])
-        packets = answers.pack(
-            answers.records(
-                asked["block"][known],
+    def answer(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(bucket)
+        grams, total, kept = np.empty(0, np.uint64), np.empty(0), np.empty(0)
+        for asked in questions.chunks(received):
+            grams, places = np.unique(np.append(grams, asked["gram"]), return_inverse=True)
+            total = np.bincount(places, np.append(total, asked["count"]))
+            kept = np.bincount(places, np.append(kept, asked["count"] * ~asked["is_deleted"]))
+
+        unreported = np.count_nonzero(total)
+        for asked in questions.chunks(received):
+            places = np.searchsorted(grams, asked["gram"])
+            records = answers.records(
+                asked["block"],
                 order=order,
-                slot=asked["slot"][known],
-                total=total[gram[known]],
-                kept=kept[gram[known]] * asked["is_deleted"][known],
+                slot=asked["slot"],
+                total=total[places],
+                kept=kept[places] * asked["is_deleted"],
             )
-        )
-        distinct = np.count_nonzero(total) * (np.arange(len(packets)) == 0)
-        return pa.table(packets.append_column("distinct", pa.array(distinct)))
+            packets = answers.pack(records.compress(records["total"] > 0))
+            distinct = unreported * (np.arange(len(packets)) == 0)
+            unreported -= distinct.sum()
+            yield packets.append_column("distinct", pa.array(distinct))
 
     asked = by_target(blocks.mapInArrow(ask, PACKETS), questions)
     return asked.applyInArrow(answer, f"{PACKETS}, distinct long")
@@ -279,8 +285,8 @@ def interpolated_scores(
     Tokens are the words with A-Z in lower case, and one end token. Per row there are ``doc_id``,
     ``trains``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``score`` (the
     log10 probability) and ``base_score`` (the same under an add-one unigram model). The weights are
-    learned on ``deleted_share`` of the training texts; scores use the counts of all of them. The
-    commonest n-gram costs its bucket 33 bytes per block, so give terabytes of text larger blocks.
+    learned on ``deleted_share`` of the training texts; scores use the counts of all of them.
+    A task works on ``block_bytes`` of text at a time; larger blocks ask fewer questions.
 
     Null and empty texts have the end token only. Texts of any length are scored whole. Every row is
     counted and scored by itself, also if its id is null or repeated; a null ``trains`` is false.

@@ -1,7 +1,7 @@
 """Shuffling one small record per word of a corpus, and freeing the disk afterwards."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ PACKETS = "route long, payload binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_BYTES = 32 << 20
 _RECORDS_PER_BUCKET = 600_000
+_RECORDS_PER_CHUNK = 1_000_000
 _BUCKETS_PER_TASK = 16
 
 
@@ -105,18 +106,24 @@ class Packets:
         payloads = pa.array([compress(part) for part in parts], pa.binary())
         return pa.record_batch({"route": coded.dictionary, "payload": payloads})
 
-    def each_unpacked(self, packets: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The records of one packet after another."""
-        dtype = self.dtype
-        return (decompress(payload.as_py(), dtype) for payload in packets["payload"])
-
     def joined(self, parts: list[np.ndarray]) -> np.ndarray:
         """Several arrays of records as one."""
         return np.frombuffer(b"".join(parts), self.dtype)
 
-    def unpack(self, packets: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """The records of all the packets."""
-        return self.joined(list(self.each_unpacked(packets)))
+    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The records of packed rows, about a million at a time."""
+        dtype, held, count = self.dtype, [], 0
+        for payload in (payload for batch in batches for payload in batch["payload"]):
+            held.append(decompress(payload.as_py(), dtype))
+            if (count := count + len(held[-1])) >= _RECORDS_PER_CHUNK:
+                yield self.joined(held)
+                held, count = [], 0
+        if held:
+            yield self.joined(held)
+
+    def unpack(self, packets: pa.Table) -> np.ndarray:
+        """The records of packed rows, all at once."""
+        return self.joined(list(self.chunks(packets.to_batches())))
 
 
 def _relayed(rows: DataFrame, packets: Packets, hop: int, lanes: int) -> DataFrame:

@@ -32,7 +32,6 @@ _PLACE = (("doc_id", "i8"), ("start", "i4"))
 _WINDOW = (*_PLACE, ("hash", "u8"), ("is_repeat", "?"))
 _SPANS = "array<struct<start: int, end: int>>"
 _BYTES_PER_WORD = 6
-_WINDOWS_HELD = 1_000_000
 
 
 def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -81,26 +80,16 @@ def _repeated_windows(hashed: DataFrame, windows: Packets, places: Packets) -> D
     A bucket is read as a stream, and only the earliest holder of each hash stays in memory.
     """
 
-    def settle(held: list[np.ndarray]) -> tuple[np.ndarray, pa.RecordBatch]:
-        found = windows.joined(held)
-        is_repeat = found["is_repeat"].copy()
-        unsettled = np.flatnonzero(~is_repeat)
-        is_repeat[unsettled] = _seen_earlier(found["hash"][unsettled], found["doc_id"][unsettled])
-        doc_ids, starts = found["doc_id"][is_repeat], found["start"][is_repeat]
-        repeats = places.records(scaled(mix(doc_ids), places.targets), doc_id=doc_ids, start=starts)
-        return found.compress(~is_repeat), places.pack(repeats)
-
     def mark(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, arrived = [], 0
-        for batch in bucket:
-            for records in windows.each_unpacked(batch):
-                held.append(records)
-                arrived += len(records)
-                if arrived > _WINDOWS_HELD:
-                    earliest, repeats = settle(held)
-                    held, arrived = [earliest], 0
-                    yield repeats
-        yield settle(held)[1]
+        earliest = windows.joined([])
+        for arrived in windows.chunks(bucket):
+            found = windows.joined([earliest, arrived])
+            is_repeat, new = found["is_repeat"].copy(), ~found["is_repeat"]
+            is_repeat[new] = _seen_earlier(found["hash"][new], found["doc_id"][new])
+            earliest = found.compress(~is_repeat)
+            doc_ids, starts = found["doc_id"][is_repeat], found["start"][is_repeat]
+            targets = scaled(mix(doc_ids), places.targets)
+            yield places.pack(places.records(targets, doc_id=doc_ids, start=starts))
 
     return by_target(hashed, windows).applyInArrow(mark, PACKETS)
 

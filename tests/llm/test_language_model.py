@@ -3,13 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gainsmith.llm import queries
+from gainsmith.llm import language_model, queries, shuffles
 from gainsmith.llm.language_model import interpolated_scores, mixture_weights
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, words_of
@@ -50,12 +51,15 @@ def chain_text(random, length):
     return " ".join(f"w{word}" for word in words)
 
 
-def test_counts_and_mixtures_against_brute_force(spark):
+def test_counts_and_mixtures_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "_RECORDS_PER_CHUNK", 50)
+    monkeypatch.setattr(language_model, "Packets", partial(shuffles.Packets, fan_out=3))
     random = Random(1)
     texts = [" ".join(random.choices("aAbcÉéxyz", k=random.randint(0, 30))) for _ in range(60)]
     rows = [*enumerate([*texts, "unseen words a", None, "", chain_text(random, 50_000)])]
     rows += [(64, chain_text(random, 50_000)), (None, "a b"), (1, texts[1]), (1, "c c\n\tc")]
-    scores = interpolated_scores(documents(spark, rows), F.col("doc_id") % 3 > 0, deleted_share=0)
+    trains = F.col("doc_id") % 3 > 0
+    scores = interpolated_scores(documents(spark, rows), trains, deleted_share=0, block_bytes=200)
     assert_same_rows(scores, brute_force(rows, lambda doc_id: bool(doc_id and doc_id % 3)))
 
 

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from gainsmith.llm import queries, shuffles, substrings
+from gainsmith.llm import queries, shuffles
 from gainsmith.llm.definitions import REPEATED_PASSAGE_CUTS_SQL
 from gainsmith.llm.substrings import cut_repeated_passages, without_repeated_passages
 from tests.comparing import assert_same_rows
@@ -61,7 +61,7 @@ def test_worked_example_with_odd_rows(spark):
 @pytest.mark.parametrize("cramped", [False, True])
 def test_random_texts_against_brute_force(spark, monkeypatch, cramped):
     if cramped:
-        monkeypatch.setattr(substrings, "_WINDOWS_HELD", 10)
+        monkeypatch.setattr(shuffles, "_RECORDS_PER_CHUNK", 10)
         monkeypatch.setattr(shuffles, "_MAX_BROADCAST_BYTES", 0)
     random = Random(5)
     ids = random.sample(range(-(2**62), 2**62 - 1), 152)
