@@ -12,6 +12,7 @@ Single characters are left out of the fold, which halves its work. A longer piec
 it costs beyond its characters, and those that the best path leaves uncovered are put in at the end.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from pathlib import Path
@@ -31,7 +32,7 @@ SPACE_MARK = "▁"
 _SIZE_SHIFT, _START_SHIFT, _RANK_SHIFT = 20, 32, 44
 _PIECE = (2**19 - 2) << _RANK_SHIFT
 _END_OF_PATH = 2**63 - 1
-_NO_ID = 2**_SIZE_SHIFT - 1
+_ID_MASK = 2**_SIZE_SHIFT - 1
 MAX_WORD_LENGTH = 2**12 - 1
 
 _NORMALISATION_PROBE = " A  ﬁ\té\n"
@@ -121,30 +122,33 @@ def _piece_table(model: PieceModel) -> pa.Table:
             cost, merges = sum(scores.get(each, unknown) for each in piece) - scores[piece], []
         if merges is not None:
             keys = [*merges, _PIECE | len(piece) << _SIZE_SHIFT | piece_id]
-            rows.append({"piece": piece, "id": piece_id, "cost": cost, "keys": keys})
+            rows.append({"piece": piece, "cost": cost, "keys": keys})
     return pa.Table.from_pylist(rows)
 
 
 def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """Per word, its longer pieces as ``edges`` by their end, and its ``characters`` as keys."""
+    """Per word, the pieces of two or more characters in it, as ``edges`` sorted by their end."""
     end, size = F.col("end"), F.col("size")
     shift = F.shiftleft((end - size).cast("long"), _START_SHIFT)
     edge = F.struct(end, (end - size).alias("start"), shift.alias("shift"), "cost", "keys")
-    character = _PIECE + shift + F.coalesce("id", F.lit(_NO_ID))
+    sizes = F.sequence(F.least(end, F.lit(longest)), F.least(end, F.lit(2)))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        .withColumn("size", F.explode(sizes))
         .withColumn("piece", F.substring("word", end - size + 1, size))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.isnotnull("id") | (size == 1))
+        # The first character's row keeps a word that has no edge at all.
+        .where(F.isnotnull("keys") | (end == 1))
         .groupBy(words.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.when(size > 1, edge))).alias("edges"),
-            F.collect_list(F.when(size == 1, character)).alias("characters"),
-        )
+        .agg(F.sort_array(F.collect_list(F.when(size > 1, edge))).alias("edges"))
     )
 
 
+def _joined(*arrays: Column) -> Column:
+    """Like ``concat``, which is slower within a higher-order function."""
+    return F.flatten(F.array(*arrays))
+
+
 def _best_pieces(edges: Column) -> Column:
     """The keys of the pieces on the best path. The fold's state has the best path to each place."""
 
@@ -154,14 +158,14 @@ def _best_pieces(edges: Column) -> Column:
         keys = F.transform(edge["keys"], lambda key: key + edge["shift"])
         rival = F.struct(
             (origin["cost"] + edge["cost"]).alias("cost"),
-            F.sort_array(F.concat(origin["keys"], keys)).alias("keys"),
+            F.sort_array(_joined(origin["keys"], keys)).alias("keys"),
         )
         before_end = (
             F.when(reached == edge["end"], paths)
             .when(reached > edge["end"], F.slice(paths, 1, edge["end"]))
-            .otherwise(F.concat(paths, F.array_repeat(latest, edge["end"] - reached)))
+            .otherwise(_joined(paths, F.array_repeat(latest, edge["end"] - reached)))
         )
-        return F.concat(before_end, F.array(F.least(latest, rival)))
+        return _joined(before_end, F.array(F.least(latest, rival)))
 
     empty = F.array(F.struct(F.lit(0.0), F.array(F.lit(_END_OF_PATH))))
     paths = F.aggregate(edges, empty.cast("array<struct<cost: double, keys: array<long>>>"), relax)
@@ -182,22 +186,27 @@ def _fallback_ids(character: Column, model: PieceModel) -> Column:
     return F.transform(places, lambda place: byte(place) + model.first_byte_id)
 
 
-def _ids(pieces: Column, characters: Column, model: PieceModel) -> Column:
-    """The ids of the chosen pieces, and of the characters that they leave uncovered, in order."""
+def _ids(word: Column, pieces: Column, model: PieceModel) -> Column:
+    """The ids of a word's chosen pieces, and of the characters that they leave uncovered."""
+    singles = {piece: [piece_id] for piece, piece_id in model.pieces().items() if len(piece) == 1}
+    ids_by_character = F.from_json(F.lit(json.dumps(singles)), "map<string, array<int>>")
 
-    def is_uncovered(character: Column) -> Column:
-        distance = lambda piece: _field(character, _START_SHIFT) - _field(piece, _START_SHIFT)
-        covers = lambda piece: F.pmod(distance(piece), MAX_WORD_LENGTH) < _field(piece, _SIZE_SHIFT)
-        return ~F.exists(pieces, covers)
+    def places(piece: Column) -> Column:
+        start = _field(piece, _START_SHIFT)
+        return F.sequence(start, start + _field(piece, _SIZE_SHIFT) - 1)
 
     def ids_of(key: Column) -> Column:
-        piece_id = key.bitwiseAND(_NO_ID).cast("int")
-        character = F.substring("word", _field(key, _START_SHIFT) + 1, F.lit(1))
-        fallback = _fallback_ids(character, model)
-        return F.when(piece_id != _NO_ID, F.array(piece_id)).otherwise(fallback)
+        character = F.substring(word, _field(key, _START_SHIFT) + 1, F.lit(1))
+        return F.coalesce(
+            F.when(_field(key, _SIZE_SHIFT) > 0, F.array(key.bitwiseAND(_ID_MASK).cast("int"))),
+            F.try_element_at(ids_by_character, character),
+            _fallback_ids(character, model),
+        )
 
-    in_order = F.sort_array(F.concat(pieces, F.filter(characters, is_uncovered)))
-    return F.flatten(F.transform(in_order, ids_of))
+    everywhere = F.sequence(F.lit(0), F.length(word).cast("long") - 1)
+    uncovered = F.array_except(everywhere, F.flatten(F.transform(pieces, places)))
+    characters = F.transform(uncovered, lambda place: _PIECE + F.shiftleft(place, _START_SHIFT))
+    return F.flatten(F.transform(F.sort_array(_joined(pieces, characters)), ids_of))
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -211,5 +220,5 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     characters = words.select(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(task_count(spark), math.ceil(characters / _CHARACTERS_PER_TASK))
     lattices = _lattices(words.repartition(tasks, "word"), spark.createDataFrame(table), longest)
-    ids = _ids(F.col("pieces"), F.col("characters"), model).alias("ids")
+    ids = _ids(F.col("word"), F.col("pieces"), model).alias("ids")
     return lattices.withColumn("pieces", _best_pieces(F.col("edges"))).select(*words.columns, ids)
