@@ -97,7 +97,11 @@ def _ids_in(entries: pa.RecordBatch, hashes: np.ndarray) -> pa.Array:
 
 
 def _commonest(dictionary: DataFrame, max_bytes: int) -> pa.RecordBatch:
-    """The entries of the most frequent words that together stay within a size."""
+    """The entries of the most frequent words that together stay within a size.
+
+    A word that occurs once is needed by one task, so it is never worth sending to all of them.
+    """
+    dictionary = dictionary.where("n > 1")
     level = F.floor(4 * F.log2("n")).alias("level")
     size = F.sum(F.octet_length("word") + 4 * F.size("ids") + 8)
     floor, total = float("inf"), 0
