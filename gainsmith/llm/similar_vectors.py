@@ -5,7 +5,8 @@ as a stored correction factor, the code gives an unbiased estimate of any inner
 confidence bound. A pair is computed exactly only if that bound reaches the threshold.
 
 Pairs are looked for within cells. Each cell is a random direction, and a vector joins the few that
-lie nearest to it. The number of cells grows with the table, so their size does not.
+lie nearest to it. The number of cells grows with the table, so their size does not. Only
+codes travel to all of a vector's cells; the vector follows to those where they leave a pair open.
 
 A large group of near copies crowds its cells all the same. Vectors within half the threshold's
 angle of such a group's centre are certain to link, so they are counted as a clique, not compared.
@@ -19,7 +20,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gainsmith.llm.arrays import matrix_rows
@@ -34,7 +35,7 @@ from gainsmith.llm.vectors import (
     usable_vectors,
     with_digest,
 )
-from gainsmith.operators.joins import lookup
+from gainsmith.operators.joins import broadcast_if_few, lookup
 
 _TRIAL_PAIRS = 20_000
 _ROWS_AT_ONCE = 256
@@ -68,6 +69,19 @@ class Quantizer:
         codes = np.packbits(rotated > 0, axis=1).view(np.int64)
         return codes, np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
 
+    def sketch(self, rotated: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """Four-bit ``levels``, the ``step`` between them and the length of the ``error``."""
+        steps = np.abs(rotated).max(axis=1) / 7.5
+        levels = np.rint(rotated / steps[:, None] + 7.5).astype(np.uint8)
+        packed = np.ascontiguousarray(levels[:, 0::2] << 4 | levels[:, 1::2]).view(np.int64)
+        errors = lengths(rotated - self.restored(packed, steps))
+        return {"levels": matrix_rows(packed), "step": steps, "error": errors}
+
+    def restored(self, packed: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The rotated vectors as nearly as their sketches give them."""
+        levels = np.stack(np.divmod(packed.view(np.uint8), 16), axis=2).reshape(len(packed), -1)
+        return (levels - np.float32(7.5)) * steps[:, None]
+
     def estimates(self, codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
         """Unbiased estimates of the cosine between every coded vector and every rotated one."""
         signs = np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
@@ -128,18 +142,22 @@ class Cells:
 
 
 def _coded(originals: DataFrame, quantizer: Quantizer, cells: Cells) -> DataFrame:
-    """Add each vector's ``code``, correction ``factor`` and ``cells``."""
+    """Add each vector's ``code``, correction ``factor``, ``cells`` and four-bit sketch."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             rotated = quantizer.rotated(as_matrix(batch["embedding"], len(quantizer.rotation)))
             codes, factors = quantizer.encode(rotated)
             yield pa.record_batch(
-                [*batch.columns, matrix_rows(codes), factors, matrix_rows(cells.nearest(rotated))],
-                names=[*batch.column_names, "code", "factor", "cells"],
+                dict(zip(batch.column_names, batch.columns))
+                | {"code": matrix_rows(codes), "factor": factors}
+                | {"cells": matrix_rows(cells.nearest(rotated)), **quantizer.sketch(rotated)}
             )
 
-    added = "code array<long>, factor float, cells array<long>"
+    added = (
+        "code array<long>, factor float, cells array<long>, "
+        "levels array<long>, step float, error float"
+    )
     return originals.mapInArrow(encode, f"{originals.schema.toDDL()}, {added}")
 
 
@@ -173,12 +191,11 @@ def _with_cliques(coded: DataFrame, cosine: float, block_rows: int) -> DataFrame
     return stored(lookup(coded, cliques, DIGEST))
 
 
-def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
     """The members of each cell in blocks, once for each pair of blocks that they are part of.
 
     A cell's largest clique, its core, has the last blocks to itself. These are not paired up.
     """
-    members = coded.drop(*DIGEST).withColumn("cell", F.explode("cells"))
     clique_size = F.when(F.isnotnull("clique"), F.col("count"))
     core_size = F.coalesce(F.max(clique_size), F.lit(0))
     layout = (
@@ -196,42 +213,58 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(in_core, others + one_of(core)).otherwise(one_of(others))
     partners = F.when(in_core, others).otherwise(others + core)
     return (
-        lookup(members, layout, ["cell"], "inner")
+        lookup(members, broadcast_if_few(layout), ["cell"], "inner")
         .where(partners > 0)
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*members.columns, "block", "low", "high")
+        .groupBy("cell", "low", "high")
     )
 
 
-def _links_in_tile(
+def _matrix(tile: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1)
+
+
+def _undecided_pairs(
     tile: pa.Table, quantizer: Quantizer, cosine: float, confidence: float
-) -> pa.Table:
-    """Per linked vector of a tile: how many vectors it links with, and the smallest it reaches.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs outside cliques whose upper bound reaches the cosine, as rows, columns and a mask.
 
-    A link belongs to the clique that both vectors are in, or else to the first cell they share.
+    The code of one vector meets the sketch of the other, whose error widens the bound.
     """
-    ids, copies, factors = (tile[name].to_numpy() for name in ("vec_id", "copies", "factor"))
-    codes, cells = (
-        pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1) for name in ("code", "cells")
-    )
+    factors, steps, errors = (tile[name].to_numpy() for name in ("factor", "step", "error"))
+    codes, sketches = _matrix(tile, "code"), quantizer.restored(_matrix(tile, "levels"), steps)
+    floors = cosine - quantizer.margins(factors, cosine, confidence)
     cliques = pc.coalesce(tile["clique"], ~np.arange(len(tile))).to_numpy()
-    vectors = as_matrix(tile["embedding"], len(quantizer.rotation))
-    rotated, norms = quantizer.rotated(vectors), lengths(vectors)
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    floors = cosine - quantizer.margins(factors, cosine, confidence)
 
-    n_links, forest = np.zeros(len(tile), np.int64), (ids[:0], ids[:0])
     for start in range(0, len(left), _ROWS_AT_ONCE):
         rows, columns = left[start : start + _ROWS_AT_ONCE], right[start if low == high else 0 :]
-        estimates = quantizer.estimates(codes[rows], factors[rows], rotated[columns])
-        undecided = (estimates >= floors[rows, None]) & (cliques[rows, None] != cliques[columns])
+        estimates = quantizer.estimates(codes[rows], factors[rows], sketches[columns])
+        undecided = estimates + errors[columns] / factors[rows, None] >= floors[rows, None]
+        undecided &= cliques[rows, None] != cliques[columns]
         if low == high:
             undecided &= rows[:, None] < columns
         in_rows, in_columns = undecided.any(axis=1), undecided.any(axis=0)
-        rows, columns = rows[in_rows], columns[in_columns]
-        undecided = undecided[in_rows][:, in_columns]
+        yield rows[in_rows], columns[in_columns], undecided[in_rows][:, in_columns]
+
+
+def _links_in_tile(
+    tile: pa.Table, quantizer: Quantizer, cosine: float, confidence: float
+) -> pa.Table:
+    """Per linked vector of a tile: how many vectors it links with, and the smallest it reaches.
+
+    A link belongs to the clique that both vectors are in, or else to the first cell they share.
+    """
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    cell, cells = tile["cell"][0].as_py(), _matrix(tile, "cells")
+    vectors = as_matrix(tile["embedding"], len(quantizer.rotation))
+    norms = lengths(vectors)
+
+    n_links, forest = np.zeros(len(tile), np.int64), (ids[:0], ids[:0])
+    for rows, columns, undecided in _undecided_pairs(tile, quantizer, cosine, confidence):
         for earlier in np.intersect1d(cells[rows][cells[rows] < cell], cells[columns]):
             is_there = ((cells[side] == earlier).any(axis=1) for side in (rows, columns))
             undecided &= ~np.outer(*is_there)
@@ -291,10 +324,19 @@ def similar_vector_groups(
     )
     coded = _with_cliques(stored(_coded(originals, quantizer, cells)), cosine, block_rows)
 
+    def screen(tile: pa.Table) -> pa.Table:
+        is_needed = np.zeros(len(tile), bool)
+        for left, right, _ in _undecided_pairs(tile, quantizer, cosine, confidence):
+            is_needed[left] = is_needed[right] = True
+        return tile.select(["vec_id", "cell"]).filter(is_needed)
+
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, quantizer, cosine, confidence)
 
-    tiles = _tiles(coded, block_rows).groupBy("cell", "low", "high")
+    members = coded.withColumn("cell", F.explode("cells"))
+    codes = members.drop(*DIGEST, "copies", "embedding", "cells")
+    needed = _tiles(codes, block_rows).applyInArrow(screen, "vec_id long, cell long").distinct()
+    tiles = _tiles(stored(lookup(needed, coded.drop(*DIGEST), ["vec_id"], "inner")), block_rows)
     compared = tiles.applyInArrow(compare, "vec_id long, n_links long, root long")
     found = stored(compared.union(_links_in_cliques(coded)))
     components = connected_components(found.select("vec_id", "root"))
