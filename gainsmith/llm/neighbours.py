@@ -11,12 +11,11 @@ measures it against brute force instead of leaving it to a guess.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gainsmith.llm.arrays import matrix_rows, offsets_of, ranges, run_offsets
@@ -35,9 +34,9 @@ from gainsmith.workspace import task_count
 _FOUND = "query_id long, vec_id long, score double"
 _MAX_PIVOTS = 8192
 _SAMPLE_PER_PIVOT = 3
-_POSTINGS_PER_SHARD = 32_768
-_POSTINGS_AT_ONCE = 2048
-_QUERIES_PER_BLOCK = 1024
+_ENTRIES_PER_SHARD = 65_536
+_QUERIES_PER_BLOCK = 65_536
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,8 @@ def _sample(rows: DataFrame, size: int, purpose: str) -> pa.Table:
 def build_index(vectors: DataFrame, prefix_length: int = 32, postings: int = 3) -> PermutationIndex:
     """Index every usable vector under about four times the square root of their number of pivots.
 
-    The pivots, 8192 at most, are chosen from a sample of three vectors per pivot.
+    The pivots, 8192 at most, are chosen from a sample of three vectors per pivot. Repeats of a row
+    make one entry.
     """
     rows, dimensions = usable_vectors(vectors)
     count = min(math.ceil(4 * math.sqrt(rows.count())), _MAX_PIVOTS)
@@ -104,11 +104,12 @@ def build_index(vectors: DataFrame, prefix_length: int = 32, postings: int = 3)
 
     def prefix(embeddings: pa.Array) -> pa.Array:
         matrix = as_matrix(embeddings, dimensions)
-        parts = np.array_split(matrix, math.ceil(len(matrix) / _QUERIES_PER_BLOCK))
+        parts = np.array_split(matrix, math.ceil(len(matrix) / _ROWS_AT_ONCE))
         nearest = [_pivot_order(part, pivots)[:, :prefix_length].copy() for part in parts]
         return matrix_rows(np.vstack(nearest).astype(np.int16))
 
-    entries = rows.withColumn("prefix", F.arrow_udf(prefix, "array<short>")("embedding"))
+    distinct = rows.dropDuplicates([*DIGEST, "vec_id"])
+    entries = distinct.withColumn("prefix", F.arrow_udf(prefix, "array<short>")("embedding"))
     return PermutationIndex(pivots, stored(entries), postings)
 
 
@@ -167,30 +168,75 @@ def calibrate(
     return Effort(enough(files), enough(footrules), float(reached.mean()))
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Where entries lie: in the order of their *home*, or nearest pivot, cut into equal shards.
+
+    Home ``p`` fills the slots from ``edges[p]`` on. Row ``f`` of ``homes`` is a bitmap of the homes
+    of the entries in file ``f``. All of it is bounded by the number of pivots, to about 8 MB.
+    """
+
+    edges: np.ndarray
+    shard_size: int
+    file_sizes: np.ndarray
+    homes: np.ndarray
+
+    def shards(self, files: np.ndarray) -> np.ndarray:
+        """The shards that may hold an entry of one of the files."""
+        bitmap = np.bitwise_or.reduce(self.homes[files]).view(np.uint8)
+        homes = np.flatnonzero(np.unpackbits(bitmap, bitorder="little"))
+        first = self.edges[homes] // self.shard_size
+        last = (self.edges[homes + 1] - 1) // self.shard_size
+        return np.unique(ranges(last - first + 1, first))
+
+    def placed(self, entries: DataFrame) -> DataFrame:
+        """Each entry with its ``shard``."""
+        slots = np.diff(self.edges)
+        homes = pa.table({"home": np.arange(len(slots)), "first": self.edges[:-1], "slots": slots})
+        homes = F.broadcast(entries.sparkSession.createDataFrame(homes))
+        slot = F.col("first") + F.pmod(F.xxhash64("vec_id", *DIGEST), "slots")
+        return entries.join(homes, F.col("prefix")[0] == F.col("home")).select(
+            F.floor(slot / self.shard_size).alias("shard"), "vec_id", "embedding", "prefix"
+        )
+
+
+def _layout(entries: DataFrame, pivots: int, postings: int) -> _Layout:
+    home = F.col("prefix")[0].alias("home")
+    words = (
+        entries.select(home, F.explode(F.slice("prefix", 1, postings)).alias("file"))
+        .groupBy("file", F.expr("home div 64"))
+        .agg(F.expr("bit_or(1L << (home % 64))"), F.count("*"), F.expr("count_if(file = home)"))
+    )
+    file, word, bits, posted, at_home = (column.to_numpy() for column in words.toArrow().columns)
+    homes = np.zeros((pivots, math.ceil(pivots / 64)), "<i8")
+    homes[file, word] = bits
+    edges = offsets_of(np.bincount(file, at_home, pivots))
+    shard_size = min(int(edges[-1]) // task_count(entries.sparkSession) + 1, _ENTRIES_PER_SHARD)
+    return _Layout(edges, shard_size, np.bincount(file, posted, pivots), homes)
+
+
+def _first_copies(entries: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, the ``count`` with the smallest ids. Only digests are ranked for that."""
+    copy = F.row_number().over(Window.partitionBy(*DIGEST).orderBy("vec_id"))
+    ranked = entries.select(*DIGEST, F.col("vec_id").alias("last_id"), copy.alias("copy"))
+    last_ids = broadcast_if_few(ranked.where(F.col("copy") == count).drop("copy"))
+    return lookup(entries, last_ids, DIGEST, "left_anti", where="vec_id > last_id")
+
+
 def _visits(
-    queries: DataFrame,
-    pivots: np.ndarray,
-    edges: np.ndarray,
-    shard_size: int,
-    files: int,
-    rows: int,
+    queries: DataFrame, pivots: np.ndarray, layout: _Layout, files: int, rows: int
 ) -> DataFrame:
     """Each query once for every shard that holds part of a file it reads.
 
-    File ``p`` fills the slots from ``edges[p]`` on. A query reads at least ``files`` files, and
-    more if those have fewer than ``rows`` postings.
+    A query reads at least ``files`` files, and more if those have fewer than ``rows`` postings.
     """
-    sizes, first_shards = np.diff(edges), edges[:-1] // shard_size
-    shard_counts = np.where(sizes > 0, (edges[1:] - 1) // shard_size - first_shards + 1, 0)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, _ROWS_AT_ONCE):
             orders = _pivot_order(as_matrix(batch["embedding"], pivots.shape[1]), pivots)
-            counts = np.maximum((sizes[orders].cumsum(axis=1) < rows).sum(axis=1) + 1, files)
-            shards = [
-                np.unique(ranges(shard_counts[order[:count]], first_shards[order[:count]]))
-                for order, count in zip(orders, counts)
-            ]
+            too_few = (layout.file_sizes[orders].cumsum(axis=1) < rows).sum(axis=1)
+            counts = np.maximum(too_few + 1, files)
+            shards = [layout.shards(order[:count]) for order, count in zip(orders, counts)]
             yield pa.record_batch(
                 [batch["vec_id"], batch["embedding"], counts, pa.array(shards)],
                 names=["query_id", "query", "files", "shards"],
@@ -203,84 +249,89 @@ def _visits(
     return routed.select("query_id", "query", "files", F.explode("shards").alias("shard"))
 
 
+def _footrules(ranks: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """Spearman's footrule between each query's ranks of the pivots and each prefix."""
+    ranks_by_pivot = np.ascontiguousarray(ranks.T)
+    sums = np.zeros((len(prefixes), len(ranks)), np.int32)
+    for place, pivot in enumerate(prefixes.T):
+        moves = ranks_by_pivot[pivot]
+        moves -= place
+        sums += np.abs(moves, out=moves)
+    return sums.T
+
+
 def _search_shard(
-    postings: pa.Table, visits: pa.Table, pivots: np.ndarray, k: int, reach: int
+    tiles: list[pa.Table], visits: pa.Table, pivots: np.ndarray, postings: int, k: int, reach: int
 ) -> pa.Table:
-    """For each visiting query, the ``k`` best entries of the parts of files in one shard."""
-    postings = postings.sort_by([("pivot", "ascending"), ("vec_id", "ascending")])
-    vec_ids, files = postings["vec_id"].to_numpy(), postings["pivot"].to_numpy()
-    vectors = as_matrix(postings["embedding"], pivots.shape[1])
+    """For each of a few queries, the ``k`` best entries of the parts of its files in one shard."""
     query_ids, queries = visits["query_id"].to_numpy(), as_matrix(visits["query"], pivots.shape[1])
-    ranks = _pivot_ranks(_pivot_order(queries, pivots))
+    ranks = _pivot_ranks(_pivot_order(queries, pivots)).astype(np.int16)
     reads = ranks < visits["files"].to_numpy()[:, None]
 
-    found = [(query_ids[:0], vec_ids[:0], np.empty(0))]
-    parts = np.union1d(run_offsets(files), np.arange(0, len(files), _POSTINGS_AT_ONCE))
-    for start, end in pairwise(parts):
-        if not len(readers := np.flatnonzero(reads[:, files[start]])):
+    found = [(query_ids[:0], query_ids[:0], np.empty(0))]
+    for tile in tiles:
+        vec_ids, prefixes = tile["vec_id"].to_numpy(), _prefixes(tile)
+        is_read = reads[:, prefixes[:, :postings].T].any(axis=1) & (query_ids[:, None] != vec_ids)
+        if not len(readers := np.flatnonzero(is_read.any(axis=1))):
             continue
-        ranks_by_pivot = np.ascontiguousarray(ranks[readers].T)
-        places = enumerate(_prefixes(postings[start:end]).T)
-        footrules = sum(np.abs(ranks_by_pivot[pivot] - place) for place, pivot in places).T
-        # One more than k, as the query may find itself.
-        last = min(k, end - start - 1)
+        footrules = np.where(is_read[readers], _footrules(ranks[readers], prefixes), np.inf)
+        last = min(k, len(tile)) - 1
         cutoffs = np.maximum(np.partition(footrules, last, axis=1)[:, [last]], reach)
-        is_other = query_ids[readers, None] != vec_ids[start:end]
-        shortlist = np.nonzero((footrules <= cutoffs) & is_other)
+        shortlist = np.nonzero((footrules <= cutoffs) & is_read[readers])
+        vectors = as_matrix(tile["embedding"], pivots.shape[1])
         scores = np.full(footrules.shape, -np.inf)
-        scores[shortlist] = paired_cosines(queries[readers], vectors[start:end], *shortlist)
+        scores[shortlist] = paired_cosines(queries[readers], vectors, *shortlist)
         rows, columns = _top_cells(scores, k)
-        found.append((query_ids[readers[rows]], vec_ids[start + columns], scores[rows, columns]))
+        found.append((query_ids[readers[rows]], vec_ids[columns], scores[rows, columns]))
 
     table = pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-    table = table.group_by(table.column_names, use_threads=False).aggregate([])
+    best = table.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
     order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
-    table = table.sort_by(order)
+    table = best.rename_columns({"score_max": "score"}).sort_by(order)
     return table.filter(ranges(np.diff(run_offsets(table["query_id"].to_numpy()))) < k)
 
 
+def _in_slices(rows: pa.Table) -> list[pa.Table]:
+    return [rows.slice(start, _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
 def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest.
 
-    The inverted files lie end to end and are cut into shards of equal size, and the queries of a
-    shard into blocks, so neither a crowded pivot nor a popular one makes a large task.
+    An entry lies in one shard with all its postings, so it travels and is ranked once however many
+    files list it. Shards are of equal size and their queries are cut into blocks, so neither a
+    crowded pivot nor a popular one makes a large task.
 
     A query never finds an entry with its own id, and finds all others if there are ``k`` at most.
     Ties go to the smaller id. Rows that :func:`usable_vectors` leaves out take no part on either
     side. Rows that share an id count as one, with their best score. Other columns are ignored. An
     empty table on either side gives an empty result.
     """
-    pivots = index.pivots
-    # Of equal vectors, only those with the smallest ids can be among anyone's nearest.
-    copy = F.dense_rank().over(Window.partitionBy(*DIGEST).orderBy("vec_id"))
-    first_copies = index.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    eligible = stored(first_copies.dropDuplicates([*DIGEST, "vec_id"]))
-    pivot = F.explode(F.slice("prefix", 1, index.postings)).alias("pivot")
-    postings = eligible.select(pivot, "vec_id", "embedding", "prefix")
-
-    sizes = np.zeros(len(pivots), np.int64)
-    for file, size in postings.groupBy("pivot").count().collect():
-        sizes[file] = size
-    edges = offsets_of(sizes)
-    shard_size = min(int(edges[-1]) // task_count(queries.sparkSession) + 1, _POSTINGS_PER_SHARD)
-    layout = pa.table({"pivot": np.arange(len(sizes)), "first_slot": edges[:-1], "slots": sizes})
-    slot = F.col("first_slot") + F.pmod(F.xxhash64("vec_id"), "slots")
-    postings = postings.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "pivot")
-    postings = postings.withColumn("shard", F.floor(slot / shard_size)).drop("first_slot", "slots")
+    pivots, postings = index.pivots, index.postings
+    # Later copies cannot be among anyone's nearest. One more than k stays, as it may be the query.
+    eligible = _first_copies(index.entries, k + 1)
+    layout = _layout(eligible, len(pivots), postings)
 
     asking, _ = usable_vectors(queries, pivots.shape[1])
-    visits = _visits(asking, pivots, edges, shard_size, effort.files, (k + 1) * index.postings)
+    visits = _visits(asking, pivots, layout, effort.files, (k + 1) * postings)
     blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
     blocks = broadcast_if_few(blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("query_id"), "blocks")
-    postings = lookup(postings, blocks, ["shard"], "inner").withColumn("block", every_block)
-    visits = lookup(visits, blocks, ["shard"], "inner").withColumn("block", own_block)
 
-    def in_shard(shard_postings: pa.Table, shard_visits: pa.Table) -> pa.Table:
-        return _search_shard(shard_postings, shard_visits, pivots, k, effort.footrule)
+    def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+        rows = lookup(rows, blocks, ["shard"], "inner").withColumn("block", block)
+        return rows.drop("blocks").groupBy("shard", "block")
+
+    def in_shard(entries: pa.Table, visitors: pa.Table) -> pa.Table:
+        by_home = entries.take(pc.sort_indices(pc.list_element(entries["prefix"], 0)))
+        tiles = [tile.sort_by("vec_id") for tile in _in_slices(by_home)]
+        return pa.concat_tables(
+            _search_shard(tiles, some, pivots, postings, k, effort.footrule)
+            for some in _in_slices(visitors) or [visitors]
+        )
 
-    pairs = postings.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("query_id"), "blocks")
+    pairs = in_blocks(layout.placed(eligible), every_block).cogroup(in_blocks(visits, own_block))
     found = pairs.applyInArrow(in_shard, _FOUND)
     distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return _best(distinct, k).select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,7 @@ import pytest
 
 from gainsmith.llm import neighbours, queries
 from gainsmith.llm.definitions import NEAR_DUPLICATE_EMBEDDINGS_SQL
-from gainsmith.llm.neighbours import build_index, calibrate, search
+from gainsmith.llm.neighbours import Effort, build_index, calibrate, search
 from gainsmith.llm.similar_vectors import Quantizer, similar_vector_groups
 from gainsmith.llm.vectors import directions
 from tests.comparing import assert_same_rows
@@ -46,7 +46,7 @@ def recall(found, cosines, k):
 
 
 def test_clustered_vectors_are_searched_with_little_effort(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_POSTINGS_PER_SHARD", 500)
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_SHARD", 500)
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 40)
     generator = np.random.default_rng(1)
     centres = generator.standard_normal((40, 32))[[0] * 1000 + list(range(40)) * 50]
@@ -59,6 +59,21 @@ def test_clustered_vectors_are_searched_with_little_effort(spark, monkeypatch):
     assert share_of_files < 0.1
 
 
+def test_a_query_reaches_every_entry_of_its_files_in_any_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_SHARD", 20)
+    vectors = np.random.default_rng(6).standard_normal((600, 6)).astype(np.float32)
+    table = as_table(spark, vectors)
+    index, cosines = build_index(table), all_cosines(vectors)
+    posted_in = {row.vec_id: set(row.prefix[: index.postings]) for row in index.entries.collect()}
+    expected = []
+    for query in range(0, 600, 20):
+        files = set(np.argsort(-(index.pivots @ vectors[query]))[:2])
+        listed = [other for other in posted_in if other != query and posted_in[other] & files]
+        expected.append((query, max(listed, key=cosines[query].__getitem__)))
+    found = search(index, table.where("vec_id % 20 = 0"), 1, Effort(files=2, footrule=10**6))
+    assert_same_rows(found.select("query_id", "vec_id"), expected)
+
+
 def test_recall_on_the_sample_embeddings(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     stored = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
