@@ -38,8 +38,10 @@ HARMLESS_PHRASES = (
 
 # Added to every length, so that one stray match does not condemn a short text.
 _LENGTH_SMOOTHING = 50
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(4, 8)
 _FIT_STEPS = 400
+# Without a ridge term, an insult gets no weight if others happen to accompany it in the sample.
+_RIDGE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -106,17 +108,25 @@ def toxicity_score(lexicon: Lexicon, text: Column | str = "text") -> Column:
     return F.arrow_udf(score, "double")(text)
 
 
+def _terms_in(text: str | None) -> list[str]:
+    """Every word and stem that would match a text, once."""
+    stems = set(fold(text).split())
+    terms = list(stems)
+    for letters in reversed(_STEM_LETTERS):
+        stems = {stem[:letters] for stem in stems}
+        terms += [stem + "*" for stem in stems if len(stem) == letters]
+    return terms
+
+
 def _candidate_terms(sample: DataFrame, max_terms: int, min_lift: float) -> list[str]:
     """The words and stems that are in at least ``min_lift`` times the share of toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches, 8 << 20):
             for label in (0, 1):
                 holders = Counter()
                 for text in batch["text"].filter(batch["label"].to_numpy() == label).to_pylist():
-                    words = set(fold(text).split())
-                    holders.update(words)
-                    holders.update({w[:_STEM_LETTERS] + "*" for w in words if w[_STEM_LETTERS:]})
+                    holders.update(_terms_in(text))
                 texts = np.fromiter(holders.values(), np.int64)
                 terms = pa.array(list(holders), pa.string())
                 yield pa.record_batch({"term": terms, "toxic": texts * label, "texts": texts})
@@ -139,18 +149,19 @@ def _candidate_terms(sample: DataFrame, max_terms: int, min_lift: float) -> list
 def _sparse_logistic_fit(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Non-negative weights under an L1 penalty, for a matrix given by its non-zero cells.
+    """Non-negative weights under an elastic-net penalty, for a matrix given by its non-zero cells.
 
     Column 0 is the bias, which is neither bounded nor penalised. The method is accelerated
     projected gradient descent, with steps from a diagonal bound on the curvature.
     """
     row_sums = np.bincount(rows, values, len(labels))
     steps = 4 / np.maximum(np.bincount(columns, values * row_sums[rows]), 1e-9)
+    shrink = steps[1:] * penalty
     weights = ahead = np.zeros(len(steps))
     for step in range(_FIT_STEPS):
         errors = _probability(np.bincount(rows, values * ahead[columns], len(labels))) - labels
         moved = ahead - steps * np.bincount(columns, values * errors[rows])
-        moved[1:] = np.maximum(moved[1:] - steps[1:] * penalty, 0)
+        moved[1:] = np.maximum(moved[1:] - shrink, 0) / (1 + _RIDGE_SHARE * shrink)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
 
@@ -162,7 +173,7 @@ def fit_lexicon(
     max_training_rows: int = 50_000,
     max_terms: int = 2_000,
     min_lift: float = 4.0,
-    penalty: float = 0.2,
+    penalty: float = 0.1,
 ) -> Lexicon:
     """Learn a lexicon for ``labels.toxic`` from at most ``max_training_rows`` documents.
 

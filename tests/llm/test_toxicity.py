@@ -82,6 +82,16 @@ def test_a_lexicon_is_learned_in_any_language_despite_a_group_of_copies(spark):
     assert [score >= 0.5 for score in found] == [False] * 100 + [True] * 41
 
 
+def test_a_short_stem_is_learned_from_endings_that_never_repeat(spark):
+    random = Random(4)
+    clean = [prose(random, 60) for _ in range(120)]
+    toxic = [f"{text} zorg{end}a zorg{end}o" for text, end in zip(clean, "abcdefghjkmnpqrstuvw")]
+    marks = [(at, int(at >= 100)) for at in range(115)]
+    texts = documents(spark, enumerate(clean[20:] + toxic[:15]))
+    found = scores(spark, fit_lexicon(texts, labels(spark, marks)), clean[15:20] + toxic[15:])
+    assert [score >= 0.5 for score in found] == [False] * 5 + [True] * 5
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0)]])
 def test_without_toxic_examples_everything_is_harmless(spark, marks):
     lexicon = fit_lexicon(documents(spark, [(0, "some text")]), labels(spark, marks))
