@@ -61,8 +61,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def records_read(spark, tmp_path_factory):
-    """Run an action, and sum the records that its tasks read according to an event log."""
+def task_metrics(spark, tmp_path_factory):
+    """Run an action, and list the metrics of its tasks according to an event log."""
 
     def measure(action):
         context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
@@ -83,11 +83,25 @@ def records_read(spark, tmp_path_factory):
             log.stop()
         lines = (line for path in folder.rglob("events_*") for line in path.read_text().split("\n"))
         tasks = (json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line)
-        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+        return [task["Task Metrics"] for task in tasks]
 
     return measure
 
 
+@pytest.fixture
+def records_read(task_metrics):
+    """Run an action, and sum the records that its tasks read."""
+    return lambda run: sum(task["Input Metrics"]["Records Read"] for task in task_metrics(run))
+
+
+@pytest.fixture
+def shuffled(task_metrics):
+    """Run an action, and sum the ``Bytes`` or ``Records`` that its tasks shuffle."""
+    return lambda unit, run: sum(
+        task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in task_metrics(run)
+    )
+
+
 @pytest.fixture
 def table(spark):
     """Make a DataFrame of an input table from rows."""

@@ -196,6 +196,16 @@ def test_working_folders_lie_under_the_configured_one(spark):
     assert fresh_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_table_that_mostly_grows_shuffles_only_its_replaced_keys(spark, store, shuffled):
+    table = KeyedTable(store, PAIRS, ["name"], fold_after=2, mostly_grows=True)
+    changing, others = [("gone", 1), ("back", 1), (None, 1)], [(str(n), n) for n in range(1000)]
+    table.replace("opened", pairs(spark, *changing, *others[:500]))
+    table.replace("emptied", pairs(spark, (None, 2)), pairs(spark, *changing))
+    table.replace("refilled", pairs(spark, ("back", 3), *others[500:]))
+    assert_same_rows(table.read(), [(None, 2), ("back", 3), *others])
+    assert shuffled("Records", lambda: table.read().collect()) < 50
+
+
 def test_only_the_working_tables_of_a_block_are_removed(spark):
     kept = materialize(spark.range(3))
     with scratch_folder(spark) as scratch:

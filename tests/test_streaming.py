@@ -138,6 +138,31 @@ def test_lot_tax(run_with_failure, store, awkward_dir):
     assert_matches_sql(job.result(), sql_definition("lot_tax"), awkward_dir)
 
 
+def test_lot_tax_with_carried_lots_and_crowded_sieves(
+    run_with_failure, store, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr("gainsmith.operators.joins._SIEVE_WORDS", 4)
+    monkeypatch.setattr("gainsmith.sources.keyed_table._KEYS_PUSHED_DOWN", 1)
+    job = run_with_failure(FifoTax(store, carry_from=2), "open_lots")
+    assert_matches_sql(job.result(), sql_definition("lot_tax"), awkward_dir)
+
+
+def test_a_large_batch_of_trades_is_not_shuffled_over_and_over(store, table, tmp_path, shuffled):
+    random, accounts = Random(4), range(2_000)
+    buys, sells = (
+        [trade("A", side, day, 1, random.randint(1, 10**6), at) for at in [*accounts] * count]
+        for side, day, count in (("buy", "2024-05-02", 1), ("sell", "2024-06-03", 20))
+    )
+    job, inbox = FifoTax(store), tmp_path / "inbox"
+    feed(job, inbox, "first", [*buys, sells[0]])
+    batch = [*sells, buys[0] | {"quantity": None, "received_at": datetime(2025, 2, 1)}]
+    once = shuffled("Bytes", table("tradebook", batch).repartition("trade_id").toArrow)
+    assert shuffled("Bytes", lambda: feed(job, inbox, "second", batch)) < 3 * once
+    assert_same_rows(
+        job.result().select("account_id", "lot_count"), [(at, 1) for at in accounts[1:]]
+    )
+
+
 def test_daily_sells(run_with_failure, store, awkward_dir):
     job = run_with_failure(DailySells(store), "counted")
     assert_matches_sql(job.result(), sql_definition("daily_sells"), awkward_dir)
