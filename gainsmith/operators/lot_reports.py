@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gainsmith.functions.money import TAX, TOTAL, VALUE, or_zero, total
 from gainsmith.operators.joins import lookup
 from gainsmith.operators.lots import UNCOVERED, History, fifo_lots
-from gainsmith.operators.positions import is_sell
+from gainsmith.operators.running import Ordered
 from gainsmith.operators.tax import NET, REPORT_LINE
 from gainsmith.policy import ENACTED, TaxPolicy
 from gainsmith.sources.schemas import POSITION
@@ -99,19 +99,23 @@ def loss_sales_rebought(history: History, within_days: int = 30) -> DataFrame:
     """The sales at a loss that were followed, on a later day, by a buy of the same symbol.
 
     Buys are summed per day first. The look-ahead then runs over days, which the calendar
-    bounds, and each sale finds its answer in a single row.
+    bounds, and each sale finds its answer in a single row. Days and lots are two walks of one
+    history, so the trades are cleaned once for both.
     """
-    is_buy = ~is_sell()
+
+    def by_day(trades: Ordered) -> DataFrame:
+        is_buy = ~F.col("is_sell")
+        return trades.rows.groupBy(*POSITION, F.col("trade_date").alias("sell_date")).agg(
+            F.bool_or("is_sell").alias("has_sells"),
+            F.count_if(is_buy).alias("buys"),
+            total(F.when(is_buy, F.col("quantity"))).alias("bought"),
+        )
+
     ahead = (
         Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(1, within_days)
     )
     rebuys = (
-        history.trades.groupBy(*POSITION, F.col("trade_date").alias("sell_date"))
-        .agg(
-            F.bool_or(is_sell()).alias("has_sells"),
-            F.count_if(is_buy).alias("buys"),
-            total(F.when(is_buy, F.col("quantity"))).alias("bought"),
-        )
+        history.walk(by_day)
         .withColumns(
             {
                 "first_rebuy_date": F.min(

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, Phase, given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
+from gainsmith.operators.lot_reports import loss_sales_rebought
 from gainsmith.operators.lots import History, fifo_lots, open_lots
 from gainsmith.operators.running import GROUP_ROWS_SETTING
 from tests.comparing import assert_same_rows
@@ -76,6 +77,29 @@ def test_on_any_sequence_of_trades(table, steps):
     assert_agrees_with_queues(History.of(table("tradebook", rows)))
 
 
+def test_rebuys_beside_an_oversized_position_need_no_further_shuffle_of_the_trades(
+    spark, table, settings, shuffled
+):
+    steps = (("buy", "2024-05-02", 10), ("sell", "2024-05-03", 7), ("buy", "2024-05-06", 10))
+    rows = [
+        trade("A", side, day, 1, price, account)
+        for account in [0] * 200 + [*range(1, 201)] * 20
+        for side, day, price in steps
+    ]
+    tradebook, found = table("tradebook", rows), []
+
+    def find():
+        found.extend(loss_sales_rebought(History.of(tradebook)).collect())
+
+    with settings({GROUP_ROWS_SETTING: "200"}):
+        # Twice for all trades, by id and by position; then only sales and the oversized position.
+        assert shuffled("Records", find) < 3 * len(rows)
+    assert sorted((row.realized_pnl, row.rebuy_count) for row in found) == (
+        [(-3, 20)] * 4000 + [(-3, 200)] * 200
+    )
+    assert not spark.catalog.listTables(pattern="gainsmith_*")
+
+
 def test_a_holding_turns_long_term_after_365_days(table):
     rows = [trade("A", "buy", "2023-07-24", 2, 10)]
     rows += [
