@@ -206,6 +206,20 @@ def test_a_table_that_mostly_grows_shuffles_only_its_replaced_keys(spark, store,
     assert shuffled("Records", lambda: table.read().collect()) < 50
 
 
+@pytest.mark.parametrize(("keys_broadcast", "scans"), [(2, 1), (1, 2)])
+def test_a_table_that_mostly_grows_is_scanned_once_unless_many_keys_were_replaced(
+    spark, store, records_read, shuffled, monkeypatch, keys_broadcast, scans
+):
+    monkeypatch.setattr("gainsmith.sources.keyed_table._KEYS_BROADCAST", keys_broadcast)
+    table = KeyedTable(store, PAIRS, ["name"], mostly_grows=True)
+    changing, others = [("gone", 1), (None, 1)], [(str(n), n) for n in range(1000)]
+    table.replace("opened", pairs(spark, *changing, *others))
+    table.replace("changed", pairs(spark, (None, 2)), pairs(spark, *changing))
+    assert_same_rows(table.read(), [(None, 2), *others])
+    assert records_read(lambda: table.read().collect()) // len(others) == scans
+    assert shuffled("Records", lambda: table.read().collect()) < 50
+
+
 def test_only_the_working_tables_of_a_block_are_removed(spark):
     kept = materialize(spark.range(3))
     with scratch_folder(spark) as scratch:

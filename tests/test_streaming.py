@@ -163,6 +163,32 @@ def test_a_large_batch_of_trades_is_not_shuffled_over_and_over(store, table, tmp
     )
 
 
+def test_a_batch_does_not_scan_the_stored_trades_over_and_over(store, tmp_path, records_read):
+    accounts = range(300)
+    buys = [trade("A", "buy", "2024-05-02", 1, 10, at) for at in [*accounts] * 100]
+    batch = [trade("A", "sell", "2024-06-03", 1, 12, at) for at in accounts]
+    batch += [row | {"price": 9, "received_at": datetime(2025, 2, 1)} for row in buys[:300]]
+    job, inbox = FifoTax(store), tmp_path / "inbox"
+    feed(job, inbox, "first", buys)
+    # Earlier deliveries for their ids and their versions; the history for a sample and the lots.
+    assert records_read(lambda: feed(job, inbox, "second", batch)) < 5 * len(buys)
+    assert_same_rows(job.result().select("account_id", "net"), [(at, 3) for at in accounts])
+
+
+def test_lot_tax_on_empty_invalid_and_repeated_deliveries(store, tmp_path):
+    buy, sell = trade("A", "buy", "2024-05-02", 2, 10), trade("A", "sell", "2024-06-03", 1, 12)
+    steps = [
+        ([], []),
+        ([buy, sell, sell, trade(None, "sell", "2024-06-03", 1, 12)], [(1, 2)]),
+        ([buy, trade("A", "sell", None, 1, 12)], [(1, 2)]),
+        ([buy | {"symbol": None, "received_at": datetime(2025, 2, 1)}], []),
+    ]
+    job = FifoTax(store, carry_from=2)
+    for number, (rows, expected) in enumerate(steps):
+        feed(job, tmp_path / "inbox", number, rows)
+        assert_same_rows(job.result().select("lot_count", "net"), expected)
+
+
 def test_daily_sells(run_with_failure, store, awkward_dir):
     job = run_with_failure(DailySells(store), "counted")
     assert_matches_sql(job.result(), sql_definition("daily_sells"), awkward_dir)
