@@ -59,6 +59,15 @@ def test_tables_compare_as_bags_in_any_column_order(spark):
         bags.compare(expected, actual.withColumnRenamed("name", "label"))
 
 
+@pytest.mark.parametrize("prunable", [[], ["name"]])
+def test_the_latest_row_among_nulls_and_repeats(spark, prunable):
+    last = [(1, 2, None), (2, 1, "twice"), (None, 2, "keyless")]
+    others = [(1, 1, "old"), (1, None, "untimed"), last[1], (None, 1, "old"), (3, None, "untimed")]
+    rows = spark.createDataFrame(others + last, "id int, at int, name string")
+    assert_same_rows(bags.latest(rows, ["id"], ["at"], prunable=prunable), [*last, (3, None, None)])
+    assert bags.latest(rows.limit(0), ["id"], ["at"], prunable=prunable).isEmpty()
+
+
 def test_copies_expand_beyond_one_array(spark):
     rows = spark.sql(
         "SELECT n, n AS copies FROM VALUES (1L), (10000L), (10001L), (25000L) AS rows(n)"

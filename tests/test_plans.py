@@ -58,6 +58,14 @@ def test_matching_reads_only_the_sells_and_columns_it_needs(
     assert "EqualTo(trade_type,sell)" in plan and "received_at" not in plan
 
 
+def test_lots_read_no_order_ids_and_shuffle_one_version_per_trade_and_task(
+    spark, settings, awkward_dir, final_plan
+):
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(all_queries()["fifo_tax_comparison"](spark, awkward_dir))
+    assert "order_id" not in plan and re.search(r"WindowGroupLimit \[trade_id.* Partial", plan)
+
+
 @pytest.mark.parametrize("name", ["top_gains_and_losses", "sample_gains_for_review"])
 def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, final_plan, name):
     assert re.search(
