@@ -114,25 +114,27 @@ def loss_sales_rebought(history: History, within_days: int = 30) -> DataFrame:
     ahead = (
         Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(1, within_days)
     )
-    rebuys = (
-        history.walk(by_day)
-        .withColumns(
+
+    def with_rebuys(days: DataFrame) -> DataFrame:
+        buy_date = F.when(F.col("buys") > 0, F.col("sell_date"))
+        return days.withColumns(
             {
-                "first_rebuy_date": F.min(
-                    F.when(F.col("buys") > 0, F.col("sell_date"))
-                ).over(ahead),
+                "first_rebuy_date": F.min(buy_date).over(ahead),
                 "rebuy_count": F.sum("buys").over(ahead),
                 "rebuy_quantity": F.sum("bought").over(ahead).cast(TOTAL),
             }
+        ).where(F.col("has_sells") & (F.col("rebuy_count") > 0))
+
+    def at_a_loss(lots: DataFrame) -> DataFrame:
+        return (
+            lots.groupBy(*POSITION, "sell_date", "sell_trade_id")
+            .agg(total("realized_pnl", VALUE).alias("realized_pnl"))
+            .where(F.col("realized_pnl") < 0)
         )
-        .where(F.col("has_sells") & (F.col("rebuy_count") > 0))
-    )
-    loss_sales = (
-        fifo_lots(history)
-        .groupBy(*POSITION, "sell_date", "sell_trade_id")
-        .agg(total("realized_pnl", VALUE).alias("realized_pnl"))
-        .where(F.col("realized_pnl") < 0)
-    )
+
+    # Both are filtered within their walk, whose result need no longer be partitioned by position.
+    rebuys = history.walk(lambda trades: with_rebuys(by_day(trades)))
+    loss_sales = fifo_lots(history, summary=at_a_loss)
     return lookup(loss_sales, rebuys, [*POSITION, "sell_date"], "inner").select(
         "sell_trade_id",
         *POSITION,

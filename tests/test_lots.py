@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from gainsmith.operators.lot_reports import loss_sales_rebought
 from gainsmith.operators.lots import History, fifo_lots, open_lots
 from gainsmith.operators.running import GROUP_ROWS_SETTING
-from tests.comparing import assert_same_rows
+from gainsmith.plans.definitions import sql_definition
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import trade
 
 
@@ -100,6 +101,28 @@ def test_rebuys_beside_an_oversized_position_need_no_further_shuffle_of_the_trad
     assert not spark.catalog.listTables(pattern="gainsmith_*")
 
 
+def test_an_oversized_position_makes_no_other_positions_days_and_sales_move(
+    table, settings, shuffled
+):
+    rows = [
+        trade("A", side, date(2024, 1, 1) + timedelta(day + later), 1, price, account)
+        for account in [0] * 20 + [*range(1, 301)]
+        for day in range(0, 40, 2)
+        for side, later, price in (("buy", 0, 10), ("sell", 40, 12))
+    ]
+    history = History.of(table("tradebook", rows))
+    with settings({GROUP_ROWS_SETTING: "200"}):
+        assert shuffled("Records", lambda: loss_sales_rebought(history).collect()) < 2.5 * len(rows)
+
+
+def test_rebuys_among_awkward_trades_with_oversized_positions(
+    table, settings, awkward, awkward_dir
+):
+    with settings({GROUP_ROWS_SETTING: "20"}):
+        found = loss_sales_rebought(History.of(table("tradebook", awkward["tradebook"])))
+        assert assert_matches_sql(found, sql_definition("loss_sales_rebought"), awkward_dir)
+
+
 def test_a_holding_turns_long_term_after_365_days(table):
     rows = [trade("A", "buy", "2023-07-24", 2, 10)]
     rows += [
